@@ -42,12 +42,12 @@ def percent_half_up(part: Column, whole: Column) -> Column:
 
     Spark rounds a quotient of wide decimals to six places, and rounding that again would turn
     12.24999998 into 12.3. Dropping the remainder first makes the division exact. The result is
-    null if ``whole`` is 0.
+    null if ``whole`` is 0, or if it has too many digits for its type.
     """
     divisor = F.nullif(whole, F.lit(0))
     scaled = part * 10_000
     hundredths = (scaled - scaled % divisor) / divisor
-    return F.round(hundredths * Decimal("0.01"), 1).cast(PERCENT)
+    return F.round(hundredths * Decimal("0.01"), 1).try_cast(PERCENT)
 
 
 def percent_half_even(count: Column, rows: Column) -> Column:

@@ -70,8 +70,9 @@ def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> lis
         .persist()
     )
     try:
-        if cells.isEmpty():
-            return [[0.0] * len(point)]
+        few = cells.take(count + 1)
+        if len(few) <= count:
+            return sorted(cell.features.tolist() for cell in few) or [[0.0] * len(point)]
         search = KMeans(k=count, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed)
         return sorted(centre.tolist() for centre in search.fit(cells).clusterCenters())
     finally:

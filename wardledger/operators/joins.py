@@ -50,6 +50,18 @@ def lookup(
     return salted_join(rows, table, hot, row_id=row_id, how=how)
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str, *, child_id: str) -> DataFrame:
+    """A left join from one to many: each parent beside each child, or alone if it has none.
+
+    The children are the large side, so they look up their parent, and the childless parents are
+    added afterwards. A plain outer join from the parents would always shuffle the children, and
+    could not split a hot key.
+    """
+    paired = lookup(children, parents, key, row_id=child_id, how="inner")
+    childless = parents.join(children.select(key).distinct(), key, "anti")
+    return childless.unionByName(paired, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, hot: HotKeys, *, row_id: str, how: JoinType = "left"
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardledger.operators.skew import find_hot_keys, shuffle_partitions
@@ -13,6 +15,117 @@ from wardledger.sources.workspace import materialize
 BLOCK = "_block"
 
 
+class RunningValue(Protocol):
+    """A value that can be computed block by block and then joined up."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        """The value on each row, as far as the rows of its own block tell."""
+
+    def of_block(self, position: Column) -> Column:
+        """An aggregate for what a block hands on."""
+
+    def carried(self, of_block: str, blocks: WindowSpec) -> Column:
+        """What a block is handed by all the blocks before it."""
+
+    def joined(self, own: Column, carried: Column, is_first: Column) -> Column:
+        """The final value on a row; ``is_first`` marks the first row of a block."""
+
+
+@dataclass(frozen=True)
+class RunningSum:
+    """The sum up to and including the row. It skips nulls, and is null until there is a value."""
+
+    column: Column | str
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.column).over(_up_to(rows, 0))
+
+    def of_block(self, position: Column) -> Column:
+        return F.sum(self.column)
+
+    def carried(self, of_block: str, blocks: WindowSpec) -> Column:
+        return F.sum(of_block).over(_up_to(blocks, -1))
+
+    def joined(self, own: Column, carried: Column, is_first: Column) -> Column:
+        return F.coalesce(own + carried, own, carried)
+
+
+@dataclass(frozen=True)
+class RunningMax:
+    """The largest value up to and including the row, or with ``before`` on the earlier rows only."""
+
+    column: Column | str
+    before: bool = False
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.max(self.column).over(_up_to(rows, -1 if self.before else 0))
+
+    def of_block(self, position: Column) -> Column:
+        return F.max(self.column)
+
+    def carried(self, of_block: str, blocks: WindowSpec) -> Column:
+        return F.max(of_block).over(_up_to(blocks, -1))
+
+    def joined(self, own: Column, carried: Column, is_first: Column) -> Column:
+        return F.greatest(own, carried)
+
+
+@dataclass(frozen=True)
+class Previous:
+    """The value on the row before."""
+
+    column: Column | str
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lag(self.column).over(rows)
+
+    def of_block(self, position: Column) -> Column:
+        return F.max_by(self.column, position)
+
+    def carried(self, of_block: str, blocks: WindowSpec) -> Column:
+        return F.lag(of_block).over(blocks)
+
+    def joined(self, own: Column, carried: Column, is_first: Column) -> Column:
+        return F.when(is_first, carried).otherwise(own)
+
+
+def running(rows: DataFrame, key: str, order: Sequence[str], /, **values: RunningValue) -> DataFrame:
+    """Add running values over each key's rows, taken in ascending ``order``, which has no ties.
+
+    Ordinary groups get a plain window. Hot groups are worked block by block, and each block starts
+    from what the earlier ones carry in.
+    """
+
+    def window(*partition: str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*order)
+
+    ordinary, blocks = split_hot_groups(rows, key, order)
+    result = ordinary.withColumns({name: value.over(window(key)) for name, value in values.items()})
+    if blocks is None:
+        return result
+
+    summaries = blocks.groupBy(F.col(key).alias("_key"), F.col(BLOCK).alias("_into")).agg(
+        *(value.of_block(F.struct(*order)).alias(name) for name, value in values.items())
+    )
+    in_turn = Window.partitionBy("_key").orderBy("_into")
+    carry = F.struct(*(value.carried(name, in_turn).alias(name) for name, value in values.items()))
+    # One row per block of a hot key: at most four per shuffle partition, whatever the data.
+    carries = F.broadcast(summaries.select("_key", "_into", carry.alias("_carry")))
+
+    in_block = window(key, BLOCK)
+    own = {name: value.over(in_block) for name, value in values.items()}
+    final = {
+        name: value.joined(F.col(name), F.col("_carry")[name], F.col("_place") == 1)
+        for name, value in values.items()
+    }
+    joined_up = (
+        blocks.withColumns({**own, "_place": F.row_number().over(in_block)})
+        .join(carries, F.equal_null(key, "_key") & (F.col(BLOCK) == F.col("_into")))
+        .withColumns({name: final[name].cast(result.schema[name].dataType) for name in values})
+    )
+    return result.unionByName(joined_up.select(result.columns))
+
+
 def split_hot_groups(
     rows: DataFrame, key: str, order: Sequence[str], *, keys_from: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -25,81 +138,10 @@ def split_hot_groups(
     hot = find_hot_keys(rows if keys_from is None else keys_from, [key])
     if not hot:
         return rows, None
-    ranges = rows.where(hot.contains_row()).repartitionByRange(
-        2 * shuffle_partitions(rows), key, *order
-    )
-    blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
-    return rows.where(~hot.contains_row()), blocks
-
-
-def running(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, str] | None = None,
-    maxima: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add running values over each key's rows, taken in ascending ``order``, which has no ties.
-
-    Each mapping leads from a new column to an existing one. ``sums`` and ``maxima`` cover the rows
-    up to and including the current one and skip nulls; ``previous`` is the value on the row before.
-    Hot groups are worked block by block, and each block starts from what the earlier ones carry in.
-    """
-    sums, maxima, previous = sums or {}, maxima or {}, previous or {}
-
-    def within(part: DataFrame, *partition: str) -> DataFrame:
-        ordered = Window.partitionBy(*partition).orderBy(*order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return part.withColumns(
-            {
-                "_first": F.row_number().over(ordered) == 1,
-                **{new: F.sum(name).over(so_far) for new, name in sums.items()},
-                **{new: F.max(name).over(so_far) for new, name in maxima.items()},
-                **{new: F.lag(name).over(ordered) for new, name in previous.items()},
-            }
-        )
+    is_hot = hot.contains_row()
+    ranges = rows.where(is_hot).repartitionByRange(2 * shuffle_partitions(rows), key, *order)
+    return rows.where(~is_hot), materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
-    ordinary, blocks = split_hot_groups(rows, key, order)
-    result = within(ordinary, key).drop("_first")
-    if blocks is None:
-        return result
 
-    # One row per block of a hot key: at most four per shuffle partition, whatever the data.
-    carried = F.broadcast(_carried_in(blocks, key, order, sums, maxima, previous))
-    updates = {}
-    for new in sums:
-        own, carry = F.col(new), F.col(f"_carry.{new}")
-        updates[new] = F.coalesce(own + carry, own, carry).cast(result.schema[new].dataType)
-    for new in maxima:
-        updates[new] = F.greatest(new, f"_carry.{new}")
-    for new in previous:
-        updates[new] = F.when(F.col("_first"), F.col(f"_carry.{new}")).otherwise(F.col(new))
-    same_block = F.col(key).eqNullSafe(F.col("_key")) & (F.col(BLOCK) == F.col("_into"))
-    joined_up = within(blocks, key, BLOCK).join(carried, same_block).withColumns(updates)
-    return result.unionByName(joined_up.select(result.columns))
-
-
-def _carried_in(
-    blocks: DataFrame,
-    key: str,
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    maxima: Mapping[str, str],
-    previous: Mapping[str, str],
-) -> DataFrame:
-    """For each key and block, the running values at the end of the block before."""
-    per_block = blocks.groupBy(F.col(key).alias("_key"), BLOCK).agg(
-        *(F.sum(name).alias(new) for new, name in sums.items()),
-        *(F.max(name).alias(new) for new, name in maxima.items()),
-        *(F.max_by(name, F.struct(*order)).alias(new) for new, name in previous.items()),
-    )
-    ordered = Window.partitionBy("_key").orderBy(BLOCK)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *(F.sum(new).over(earlier).alias(new) for new in sums),
-        *(F.max(new).over(earlier).alias(new) for new in maxima),
-        *(F.lag(new).over(ordered).alias(new) for new in previous),
-    )
-    return per_block.select("_key", F.col(BLOCK).alias("_into"), carry.alias("_carry"))
+def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, offset)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import visit_day
 from wardledger.functions.text import appointment_label, bill_label
 from wardledger.functions.visits import is_completed, is_no_show
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, with_children
 from wardledger.plans.extracts.patient import extract_patients, with_lineage
 from wardledger.plans.totals import totals_per_visit
 from wardledger.schemas import DATE, FLAT_LAYOUT
@@ -23,16 +23,9 @@ _LINEAGE = ("source_schema", "extracted_date")
 
 
 def flat_bills(source: Source, run_date: date | None = None) -> DataFrame:
-    """Real data in the flat layout: each patient beside each of their bills, or alone without any.
-
-    The bills are the large side, so they look up their patient, and the patients without bills are
-    added afterwards. An outer join from the patients could neither skip the shuffle of the bills
-    nor split the walk-in account.
-    """
+    """Real data in the flat layout: each patient beside each of their bills, or else alone."""
     patients, billing = source.table("patients"), source.table("billing")
-    billed = lookup(billing, patients, "patient_id", row_id="bill_id", how="inner")
-    unbilled = patients.join(billing.select("patient_id").distinct(), "patient_id", "anti")
-    rows = billed.unionByName(unbilled, allowMissingColumns=True)
+    rows = with_children(patients, billing, "patient_id", child_id="bill_id")
     printed = {
         "blood_type": F.col("blood_group"),
         "bill_id": bill_label(F.col("bill_id")),

@@ -9,9 +9,10 @@ from wardledger.functions.dates import visit_day
 from wardledger.functions.money import PLACEHOLDER_CHARGE, bill_balance, has_real_charge
 from wardledger.functions.visits import is_completed
 from wardledger.operators.changes import update_where
+from wardledger.operators.duplicates import later_copies
 from wardledger.operators.joins import lookup
 from wardledger.operators.ranking import percentile_of_ranks, value_ranks
-from wardledger.operators.running import running
+from wardledger.operators.running import RunningMax, running
 from wardledger.sources.tables import Location, read_table, read_tables
 from wardledger.sources.workspace import materialize
 
@@ -46,22 +47,9 @@ def masked_update(spark: SparkSession, source: Location) -> DataFrame:
 def duplicate_bills(spark: SparkSession, source: Location) -> DataFrame:
     """Bills that repeat the patient, visit, charge and date of one with a smaller id."""
     required = ["patient_id", "amount_charged", "bill_date"]
-    # Inside a struct, two missing appointments are equal.
-    entries = (
-        read_table(spark, source, "billing")
-        .dropna(subset=required)
-        .select("bill_id", F.struct(*required, "appointment_id").alias("entry"))
-    )
-    repeated = (
-        entries.groupBy("entry")
-        .agg(F.min("bill_id").alias("original_bill_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
-    return (
-        lookup(entries, materialize(repeated), "entry", row_id="bill_id", how="inner")
-        .where("bill_id <> original_bill_id")
-        .select("bill_id", "original_bill_id", "entry.patient_id", "entry.amount_charged", "group_size")
-    )
+    bills = read_table(spark, source, "billing").dropna(subset=required)
+    copies = later_copies(bills, [*required, "appointment_id"], row_id="bill_id")
+    return copies.drop("bill_date", "appointment_id")
 
 
 def charge_outliers(spark: SparkSession, source: Location, *, spreads: int = 3) -> DataFrame:
@@ -115,7 +103,7 @@ def match_bills_to_visits(spark: SparkSession, source: Location) -> DataFrame:
     timeline = lost.unionByName(visits, allowMissingColumns=True).withColumn(
         "is_bill", F.isnull("visit")
     )
-    seen = running(timeline, "patient_id", ["day", "is_bill", "id"], maxima={"latest": "visit"})
+    seen = running(timeline, "patient_id", ["day", "is_bill", "id"], latest=RunningMax("visit"))
     return seen.where("is_bill").selectExpr(
         "id AS bill_id",
         "patient_id",

@@ -34,10 +34,15 @@ def contact_links(patients: DataFrame) -> DataFrame:
     return lookup(contacts, shared, ["born", "contact"], row_id="a", how="inner").select("a", "b")
 
 
+def registration_groups(patients: DataFrame) -> DataFrame:
+    """``(patient_id, group_id)`` for all who are linked to another; the smallest id names a group."""
+    return connected_components(contact_links(patients)).toDF("patient_id", "group_id")
+
+
 def duplicate_patient_groups(spark: SparkSession, source: Location) -> DataFrame:
     """Registrations that chains of shared birth date and contact tie together, with their billing."""
     patients, billing = read_tables(spark, source, "patients", "billing")
-    members = connected_components(contact_links(patients)).toDF("patient_id", "group_id")
+    members = registration_groups(patients)
     groups = (
         members.join(totals_per_patient(billing), "patient_id", "left")
         .groupBy("group_id")
@@ -47,6 +52,29 @@ def duplicate_patient_groups(spark: SparkSession, source: Location) -> DataFrame
     return grouped.select("patient_id", "group_id", "group_size", "group_billed")
 
 
+def merged_patient_records(spark: SparkSession, source: Location) -> DataFrame:
+    """One proposed record for each person who is registered more than once.
+
+    It has the smallest id and earliest date of the registrations, and for each detail the value
+    from the latest registration that has a usable one.
+    """
+    patients = read_table(spark, source, "patients")
+    usable = {name: F.trim(name) != "" for name in ("first_name", "last_name", "city", "insurance_type")}
+    usable |= {"email": email_key("email").isNotNull(), "phone": phone_key("phone").isNotNull()}
+    recency = F.struct("registered_at", "patient_id")
+    return (
+        patients.join(registration_groups(patients), "patient_id")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("num_registrations"),
+            F.min("registered_at").alias("registered_at"),
+            F.min("date_of_birth").alias("date_of_birth"),
+            *(F.max_by(name, F.when(usable[name], recency)).alias(name) for name in usable),
+        )
+        .withColumnRenamed("group_id", "patient_id")
+    )
+
+
 def fuzzy_patient_matching(spark: SparkSession, source: Location, *, max_edits: int = 2) -> DataFrame:
     """All pairs of patients with the same birth date and first name and nearly the same last name."""
     names = read_table(spark, source, "patients").select(

@@ -51,6 +51,17 @@ def broken_references(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def misfiled_bills(spark: SparkSession, source: Location) -> DataFrame:
+    """Bills that are charged to one patient for the visit of another."""
+    billing, appointments = read_tables(spark, source, "billing", "appointments")
+    visitors = appointments.selectExpr("appointment_id", "patient_id AS visit_patient_id")
+    return (
+        lookup(billing, visitors, "appointment_id", row_id="bill_id", how="inner")
+        .where("patient_id <> visit_patient_id")
+        .select("bill_id", "appointment_id", "patient_id", "visit_patient_id", "amount_charged")
+    )
+
+
 def impossible_dates(
     spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
 ) -> DataFrame:

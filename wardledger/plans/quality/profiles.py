@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.money import MONEY_COLUMNS
 from wardledger.operators.profiling import amount_defects, category_values, missing_values
 from wardledger.operators.stacking import stack
-from wardledger.sources.tables import Location, open_source, read_table
+from wardledger.sources.tables import Location, open_source, read_table, read_tables
 
 CATEGORY_COLUMNS = {
     "patients": ("gender", "city", "insurance_type", "blood_group"),
@@ -18,6 +18,23 @@ CATEGORY_COLUMNS = {
 }
 
 
+def profile_shape(
+    spark: SparkSession,
+    source: Location,
+    *,
+    tables: Sequence[str] = ("patients", "billing", "appointments", "doctors", "departments"),
+) -> DataFrame:
+    """The number of rows and columns of each table."""
+    return stack(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("num_rows"),
+            F.lit(len(rows.columns)).alias("num_cols"),
+        )
+        for name, rows in zip(tables, read_tables(spark, source, *tables), strict=True)
+    )
+
+
 def profile_nulls(
     spark: SparkSession,
     source: Location,

@@ -128,12 +128,16 @@ def approx_frequent_patients(
             F.count("*").alias("bills"),
             F.expr(f"approx_top_k_accumulate(patient_id, {counters})").alias("sketch"),
         )
-        .selectExpr("sum(bills) AS total_bills", f"approx_top_k_combine(sketch, {counters}) AS sketch")
+        # Grouping on a constant gives no row for no bills, where merging no sketches would fail.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("bills").alias("total_bills"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        )
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     return (
-        merged.where("total_bills > 0")
-        .select(F.inline(leaders), "total_bills")
+        merged.select(F.inline(leaders), "total_bills")
         .where(F.col("count") >= F.col("total_bills") * (share * 3 / 4))
         .toDF("patient_id", "approx_bills", "total_bills")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import bill_balance, total
 from wardledger.operators.ranking import top_per_group
-from wardledger.operators.running import running
+from wardledger.operators.running import Previous, RunningSum, running
 from wardledger.plans.totals import totals_per_patient
 from wardledger.schemas import BALANCE
 from wardledger.settings import CLOSING_DATE
@@ -72,15 +72,15 @@ def patient_running_balance(spark: SparkSession, source: Location) -> DataFrame:
             "bill_date",
             F.isnull("bill_date").alias("undated"),
             bill_balance().alias("balance"),
-            F.lit(1).alias("one"),
         )
     )
     statements = running(
         lines,
         "patient_id",
         ["undated", "bill_date", "bill_id"],
-        sums={"line_no": "one", "running_balance": "balance"},
-        previous={"previous_date": "bill_date"},
+        line_no=RunningSum(F.lit(1)),
+        running_balance=RunningSum("balance"),
+        previous_date=Previous("bill_date"),
     )
     return statements.select(
         "bill_id",

@@ -7,11 +7,13 @@ import re
 import threading
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import parse_qsl, unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CONNECT_TIMEOUT_SECONDS = 10
@@ -89,7 +91,7 @@ class Database:
 
         def attempt() -> None:
             try:
-                self._connect(spark)
+                self._connect(spark).close()
                 outcome.set_result(None)
             except Exception as error:
                 outcome.set_result(str(getattr(error, "java_exception", error)))
@@ -103,6 +105,17 @@ class Database:
         if problem is not None:
             raise DatabaseUnreachable(redact(f"cannot reach {self.url}: {problem}"))
 
+    def table_names(self, spark: SparkSession, schema: str) -> list[str]:
+        """The tables and views of a schema, in lower case."""
+        self.check(spark)
+        with closing(self._connect(spark)) as connection:
+            catalog = connection.getMetaData()
+            stored = schema.upper() if catalog.storesUpperCaseIdentifiers() else schema.lower()
+            tables, names = catalog.getTables(None, stored, "%", None), []
+            while tables.next():
+                names.append(tables.getString("TABLE_NAME").lower())
+        return names
+
     def read_table(
         self, spark: SparkSession, table: str, conditions: Sequence[str] | None = None
     ) -> DataFrame:
@@ -154,11 +167,11 @@ class Database:
                 passed += part.rows
         return slice_conditions(column, list(starts.values())[1:])
 
-    def _connect(self, spark: SparkSession) -> None:
+    def _connect(self, spark: SparkSession) -> JavaObject:
         properties = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        spark._jvm.java.sql.DriverManager.getConnection(self.url, properties).close()
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
     def _read(
         self, spark: SparkSession, relation: str, conditions: Sequence[str] | None

@@ -100,7 +100,7 @@ class DatabaseSource(Source):
         return conform(rows, TABLES.get(name))
 
     def table_names(self) -> list[str]:
-        return list(TABLES)
+        return self.database.table_names(self.spark, self.schema)
 
     def _slices_of(self, table: str) -> list[str] | None:
         """Slices of the table's first integer column, which is its key by convention."""

@@ -12,7 +12,7 @@ from wardledger.operators.sampling import exact_sample
 from wardledger.settings import DEFAULT_SEED
 from wardledger.sources.tables import Location, read_table
 from wardledger.synthetic import defects
-from wardledger.synthetic.generator import BLANK_RATES
+from wardledger.synthetic.generator import BLANK_RATES, CHARGE_RANGE, POOLS
 
 
 def sample_exact(
@@ -60,6 +60,28 @@ def inject_sentinels(
     return defects.plant_placeholders(_charges(spark, source), draws, "amount_charged", rate)
 
 
+def invented_charges(
+    spark: SparkSession, source: Location, *, max_shift_days: int = 14, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A uniformly drawn charge for each real bill, with its date moved a few days either way."""
+    draws = Draws("bill_id", seed)
+    shift = draws.integer("shift", -max_shift_days, max_shift_days)
+    return read_table(spark, source, "billing").select(
+        "bill_id",
+        draws.amount("charge", *CHARGE_RANGE).alias("amount_charged"),
+        F.date_add("bill_date", shift).alias("bill_date"),
+    )
+
+
+def invented_identities(
+    spark: SparkSession, source: Location, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A name, gender, city and insurance from the generator's pools for each real patient id."""
+    patients, draws = read_table(spark, source, "patients"), Draws("patient_id", seed)
+    drawn = (draws.choice(name, POOLS[name]).alias(name) for name in POOLS if name in patients.columns)
+    return patients.select("patient_id", *drawn)
+
+
 def generate_payment_split(
     spark: SparkSession,
     source: Location,
