@@ -30,7 +30,8 @@ ODD_DAYS = [
     date(2015, 7, 1), date(2025, 6, 30), date(2025, 7, 1), date(9999, 11, 30),
 ]
 ODD_FIELDS = [
-    "", " 1", "1 ", "+1", "-0", "-0.00", "-0.001", "1.", ".5", "1e3", "١٢", "1\n", "0.005", "-2.675",
+    "", " 1", "1 ", "+1", "1.", ".5", "1e3", "١٢", "1\n",
+    "-0", "-0.00", "-0.001", "0.005", "-2.675",
     "99999.99", "99999.990", "1" * 15 + ".995", "1" * 16, "9" * 18, "9" * 19, "0." + "4" * 60,
     "0000-01-01", "0001-01-01", "2023-02-29", "2024-02-29", "2024-1-1", "2024-01-01 ", *ODD_TEXT,
 ]
@@ -93,8 +94,12 @@ class _Maker:
         return {"patient_id": number} | self.with_gaps(
             first_name=self.mostly(self.pick("Ann", " ann", "ANN ", "Bo"), ODD_TEXT, 0.2),
             last_name=self.mostly(self.pick("", "", "van der ", "x" * 14) + letters, ODD_TEXT, 0.2),
-            email=self.mostly(f"{self.pick('a', ' A')}{self.random.randrange(300)}@x.example", ODD_TEXT),
-            phone=self.mostly(f"{self.pick('(5) ', '5-')}{self.random.randrange(300)}", ["0-0", "n/a"]),
+            email=self.mostly(
+                f"{self.pick('a', ' A')}{self.random.randrange(300)}@x.example", ODD_TEXT
+            ),
+            phone=self.mostly(
+                f"{self.pick('(5) ', '5-')}{self.random.randrange(300)}", ["0-0", "n/a"]
+            ),
             date_of_birth=self.mostly(date(1980, 5, 5), ODD_DAYS, 0.5),
             gender=self.mostly(self.pick("F", "M", "f "), ODD_TEXT),
             city=self.mostly("Dunmarsh", ODD_TEXT, 0.6),
@@ -168,7 +173,9 @@ class _Maker:
         usual = {"bigint": "12", "date": "2024-03-01", "decimal(18,2)": "10.5", "string": "x"}
         file = self.link(150)
         fields = [
-            self.mostly(usual[column.dataType.simpleString()], ODD_FIELDS, 0.07) if place != file else ""
+            self.mostly(usual[column.dataType.simpleString()], ODD_FIELDS, 0.07)
+            if place != file
+            else ""
             for place, column in enumerate(FLAT_LAYOUT)
         ]
         line = io.StringIO()
@@ -178,7 +185,9 @@ class _Maker:
             None, "", ",".join(FLAT_LAYOUT.names), "," * 20, text + ",", text + "\n", text[:40],
             '"' + text, text + '"', text.replace(",", ";"),
         ]
-        return {"record_id": number, "file_name": f"{file}.csv", "csv_text": self.mostly(text, damaged)}
+        return {
+            "record_id": number, "file_name": f"{file}.csv", "csv_text": self.mostly(text, damaged)
+        }
 
     def query(self) -> dict:
         return {

@@ -61,7 +61,9 @@ def unordered(rows: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     """All rows in a fixed order that neither nulls nor noise in floats can upset."""
 
     def place(row: tuple) -> list:
-        return [(1, value) if value is not None else (0,) for value in row if type(value) is not float]
+        return [
+            (1, value) if value is not None else (0,) for value in row if type(value) is not float
+        ]
 
     return sorted(rows if isinstance(rows, list) else tuples(rows), key=place)
 
@@ -97,7 +99,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def assert_scales(rows: DataFrame):
-    """The plan pairs no row with all others, runs no Python and has no window over a whole table."""
+    """The plan pairs no row with all others, runs no Python and has no table-wide window."""
     plan = plan_of(rows)
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)

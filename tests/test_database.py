@@ -22,7 +22,9 @@ URL = "jdbc:derby:memory:hospital"
 def database(spark, small):
     for name in ("patients", "billing"):
         table = read_table(spark, small, name)
-        table.toDF(*map(str.upper, table.columns)).write.jdbc(f"{URL};create=true", f"healthcare.{name}")
+        table.toDF(*map(str.upper, table.columns)).write.jdbc(
+            f"{URL};create=true", f"healthcare.{name}"
+        )
     return Database.from_url(URL)
 
 
@@ -36,7 +38,9 @@ def test_slices_are_even_although_the_ids_have_a_wide_gap(spark, small, database
 
 @pytest.mark.parametrize("cuts", [[], [-5], [10**12], [90, 3, 3, 40]])
 def test_any_cuts_on_a_column_with_nulls_give_each_row_once(spark, small, database, cuts):
-    read = database.read_table(spark, "healthcare.billing", slice_conditions("appointment_id", cuts))
+    read = database.read_table(
+        spark, "healthcare.billing", slice_conditions("appointment_id", cuts)
+    )
     assert unordered(read) == unordered(read_table(spark, small, "billing"))
 
 
@@ -78,7 +82,7 @@ def test_a_postgresql_url_becomes_jdbc_with_the_credentials_apart():
 
 def test_credentials_are_masked_in_messages():
     assert redact("at postgresql://a:b@c@host/db.") == "at postgresql://***@host/db."
-    assert redact("jdbc:x://h/d?user=a&Password=b;ssl=1") == "jdbc:x://h/d?user=***&Password=***;ssl=1"
+    assert redact("jdbc:x:d?user=a&Password=b;ssl=1") == "jdbc:x:d?user=***&Password=***;ssl=1"
 
 
 def test_an_unreachable_database_is_reported_without_its_password(spark):

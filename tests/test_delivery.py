@@ -40,7 +40,9 @@ def test_a_rerun_leaves_one_copy_in_order_and_the_report_describes_it(
 ):
     with settings(spark, MANY_PARTS):
         for _ in range(2):
-            report = extract_save_report(spark, awkward, output=str(tmp_path), single_file=single_file)
+            report = extract_save_report(
+                spark, awkward, output=str(tmp_path), single_file=single_file
+            )
     expected, saved = run_spec(patient_billing_extract, awkward), tmp_path / "raw-data.csv"
 
     assert saved.is_file() if single_file else len(parts_of(saved)) > 1
@@ -117,7 +119,9 @@ def test_full_run_delivers_and_audits_everything(spark, awkward, tmp_path):
 
 def test_a_failed_report_does_not_stop_the_run(spark, small):
     patients, billing = read_tables(spark, small, "patients", "billing")
-    trail = full_run(spark, {"patients": patients.drop("blood_group"), "billing": billing}).collect()
+    trail = full_run(
+        spark, {"patients": patients.drop("blood_group"), "billing": billing}
+    ).collect()
     assert [row.status == "success" for row in trail] == [True, False, True, True, True, True]
     assert (trail[1].rows, trail[1].cols) == (0, 0)
 

@@ -32,7 +32,9 @@ def test_distinct_patients_per_period(spark, folder, tmp_path):
         assert num_bills == len(periods[period]) and abs(estimate - exact) <= 0.05 * exact + 2
 
     stored = estimates.stored_month_summaries(spark, str(tmp_path)).read()
-    recombined = tuples(estimates.combine_months(stored, F.lit("all")).select("period", "num_bills"))
+    recombined = tuples(
+        estimates.combine_months(stored, F.lit("all")).select("period", "num_bills")
+    )
     assert recombined == [row[:2] for row in found if row[0] == "all"]
 
 

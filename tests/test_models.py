@@ -1,6 +1,5 @@
 """The models on held-out rows, on awkward and empty tables, and against leaks from the future."""
 
-import json
 import math
 import random
 from datetime import date
@@ -14,6 +13,7 @@ from tests.support import assert_scales, tuples, unordered, write_tables
 from wardledger.models import risks
 from wardledger.models.anomalies import unusual_billing_review
 from wardledger.models.charges import missing_charge_model
+from wardledger.models.evaluation import stored_quality
 from wardledger.models.forecast import billing_forecast, monthly_bills, trend_weights
 from wardledger.models.scorecard import fit_scorecard
 from wardledger.models.segments import patient_segments
@@ -40,7 +40,14 @@ def altered(spark, folder, table, condition, **values):
             "bill_date",
             ["payment_status", "payment_method", "insurance_paid", "patient_paid"],
         ),
-        (risks.no_show_model, risks.NO_SHOW, 0.70, "appointments", "scheduled_at", ["visit_status"]),
+        (
+            risks.no_show_model,
+            risks.NO_SHOW,
+            0.70,
+            "appointments",
+            "scheduled_at",
+            ["visit_status"],
+        ),
     ],
 )
 def test_risks_are_sharp_calibrated_saved_and_blind_to_later_outcomes(
@@ -54,8 +61,8 @@ def test_risks_are_sharp_calibrated_saved_and_blind_to_later_outcomes(
     happened, risk = known[model.outcome].to_numpy(), known[model.risk].to_numpy()
     auc = (np.sign(risk[happened][:, None] - risk[~happened]).mean() + 1) / 2
     assert auc >= least_auc and abs(risk.mean() - happened.mean()) <= 0.05
-    (report,) = tmp_path.glob("quality.json/part-*")
-    assert json.loads(report.read_text())["auc"] == pytest.approx(auc, abs=0.001)
+    (report,) = stored_quality(spark, str(tmp_path)).read().collect()
+    assert report.num_rows == len(known) and report.auc == pytest.approx(auc, abs=0.001)
 
     rescored = model.score(open_source(spark, medium), TRAINING_CUTOFF, str(tmp_path))
     assert unordered(rescored) == unordered(scored)
@@ -89,7 +96,9 @@ def test_estimated_charges_beat_the_median_without_seeing_the_charge(spark, medi
     (median,) = earlier.agg(F.median("amount_charged")).first()
     error, baseline = (
         estimates.where("kind = 'holdout'")
-        .selectExpr(*(f"avg(abs(ln({guess} / amount_charged)))" for guess in ("estimated_charge", median)))
+        .selectExpr(
+            *(f"avg(abs(ln({guess} / amount_charged)))" for guess in ("estimated_charge", median))
+        )
         .first()
     )
     assert error <= 0.65 * baseline
@@ -99,7 +108,9 @@ def test_estimated_charges_beat_the_median_without_seeing_the_charge(spark, medi
 
 def test_segments_are_tight(spark, medium):
     patients = patient_segments(spark, medium).toArrow().to_pandas()
-    points = np.c_[np.log(patients.num_bills), np.log(patients.mean_charge), patients.days_since_last]
+    points = np.c_[
+        np.log(patients.num_bills), np.log(patients.mean_charge), patients.days_since_last
+    ]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(patients.segment) == set(range(5))
     centres = np.array([points[patients.segment == segment].mean(axis=0) for segment in range(5)])
@@ -110,7 +121,12 @@ def test_segments_are_tight(spark, medium):
 
 def test_patients_who_are_all_alike_share_a_segment(spark, tmp_path):
     usable = [(patient, "0.10", "2025-06-20") for patient in (1, 2, 3)]
-    unusable = [(1, "99999.99", "2025-06-21"), (2, "5", "2022-12-31"), (3, "0", None), (9, "5", "2025-01-01")]
+    unusable = [
+        (1, "99999.99", "2025-06-21"),
+        (2, "5", "2022-12-31"),
+        (3, "0", None),
+        (9, "5", "2025-01-01"),
+    ]
     bills = [
         {"bill_id": number, "patient_id": patient, "amount_charged": charge, "bill_date": day}
         for number, (patient, charge, day) in enumerate(usable + unusable)
@@ -121,7 +137,8 @@ def test_patients_who_are_all_alike_share_a_segment(spark, tmp_path):
 
 def test_trend_weights_carry_on_a_straight_line():
     weights = trend_weights(27, 29)
-    assert sum(weight * (5 + 2 * month) for month, weight in enumerate(weights)) == pytest.approx(63)
+    carried_on = sum(weight * (5 + 2 * month) for month, weight in enumerate(weights))
+    assert carried_on == pytest.approx(63)
 
 
 def test_the_forecast_beats_the_mean_and_ignores_later_bills(spark, sample_data):
@@ -152,7 +169,9 @@ def test_an_overcharging_doctor_outranks_a_costly_department(spark, tmp_path):
         tmp_path,
         patients=[{"patient_id": number} for number in range(97)],
         doctors=[{"doctor_id": number, "department_id": number // 20} for number in range(30)],
-        appointments=[{"appointment_id": n, "doctor_id": n % 30, "patient_id": n % 97} for n in visits],
+        appointments=[
+            {"appointment_id": n, "doctor_id": n % 30, "patient_id": n % 97} for n in visits
+        ],
         billing=[
             {
                 "bill_id": n,
@@ -182,7 +201,9 @@ def test_an_overcharging_doctor_outranks_a_costly_department(spark, tmp_path):
         (unusual_billing_review, "score", 0, 1e9),
     ],
 )
-def test_awkward_and_empty_tables_give_sound_values(spark, awkward, empty, no_broadcast, job, column, low, high):
+def test_awkward_and_empty_tables_give_sound_values(
+    spark, awkward, empty, no_broadcast, job, column, low, high
+):
     result = job(spark, awkward)
     assert_scales(result)
     values = [value for (value,) in tuples(result.select(column))]

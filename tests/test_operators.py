@@ -138,7 +138,9 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, rival in enumerate(other):
-            costs.append(min(above[column + 1] + 1, costs[-1] + 1, above[column] + (letter != rival)))
+            costs.append(
+                min(above[column + 1] + 1, costs[-1] + 1, above[column] + (letter != rival))
+            )
     return costs[-1]
 
 

@@ -47,7 +47,9 @@ def clinic(tmp_path_factory):
 
 def test_totals_rates_and_order(spark, clinic):
     extract = patient_billing_extract(spark, clinic)
-    figures = ["patient_id", "num_bills", "lifetime_billed", "recovery_rate_pct", "outstanding_balance"]
+    figures = [
+        "patient_id", "num_bills", "lifetime_billed", "recovery_rate_pct", "outstanding_balance"
+    ]
     assert extract.schema.simpleString() == PATIENT_EXTRACT.simpleString()
     assert tuples(extract.select(figures)) == [
         (9, 1, Decimal("999999.92"), Decimal("12.2"), Decimal("877499.93")),
@@ -94,6 +96,8 @@ def test_bills_are_totalled_before_their_only_shuffle(spark, clinic, no_broadcas
 
 
 def test_filters_reach_the_scan_and_the_top_list_needs_no_full_sort(spark, clinic):
-    assert "PushedFilters: [In(blood_group" in plan_of(standard.patients_by_blood_group(spark, clinic))
+    assert "PushedFilters: [In(blood_group" in plan_of(
+        standard.patients_by_blood_group(spark, clinic)
+    )
     top_plan = plan_of(standard.top_billed_patients(spark, clinic))
     assert "TakeOrderedAndProject" in top_plan and "rangepartitioning" not in top_plan

@@ -30,7 +30,9 @@ def test_a_schema_name_cannot_carry_sql(spark, small):
 
 def test_catalog_tables_get_the_declared_names_and_types(spark):
     spark.sql("CREATE DATABASE branch")
-    spark.sql("CREATE VIEW branch.billing AS SELECT 1 AS BILL_ID, 1.5D AS amount_charged, 'x' AS Till")
+    spark.sql(
+        "CREATE VIEW branch.billing AS SELECT 1 AS BILL_ID, 1.5D AS amount_charged, 'x' AS Till"
+    )
     source = open_source(spark, "catalog:", "branch")
     assert source.table_names() == ["billing"]
     assert source.table("billing").dtypes == [

@@ -26,7 +26,10 @@ def two_schemas(tmp_path):
     [
         ("SELECT 1; SELECT 2;\n", ["SELECT 1", "SELECT 2"]),
         ("SELECT ';', \"a;\", `b;`", ["SELECT ';', \"a;\", `b;`"]),
-        (r"SELECT 'it''s;', 'a\';', r'\'; SELECT 2", [r"SELECT 'it''s;', 'a\';', r'\'", "SELECT 2"]),
+        (
+            r"SELECT 'it''s;', 'a\';', r'\'; SELECT 2",
+            [r"SELECT 'it''s;', 'a\';', r'\'", "SELECT 2"],
+        ),
         ("-- don't; stop\nSELECT /* ; */ 1; -- the end;", ["-- don't; stop\nSELECT /* ; */ 1"]),
         (" ; /* nothing\n*/ ;", []),
     ],
@@ -74,13 +77,15 @@ def test_values_are_bound_and_never_read_as_sql(spark, two_schemas):
 
 
 def test_a_result_keeps_its_order_and_any_column_names(spark, small):
-    result = SqlRunner(spark, small).run("SELECT bill_id, bill_id, NULL FROM billing ORDER BY 1 DESC")
+    result = SqlRunner(spark, small).run(
+        "SELECT bill_id, bill_id, NULL FROM billing ORDER BY 1 DESC"
+    )
     ids = [row[0] for row in result.collect()]
     assert result.columns == ["bill_id", "bill_id", "NULL"] and ids == sorted(ids, reverse=True)
 
 
 def test_a_file_runs_its_statements_in_order(spark, two_schemas, tmp_path):
-    job = "CREATE OR REPLACE TEMP VIEW step AS SELECT 'é;' AS a;\nSELECT a || :b FROM step;\n-- end\n"
+    job = "CREATE OR REPLACE TEMP VIEW v AS SELECT 'é;' AS a;\nSELECT a || :b FROM v;\n-- end\n"
     (tmp_path / "job.sql").write_text(job, encoding="utf-8-sig")
     runner = SqlRunner(spark, two_schemas, sql_folder=tmp_path)
     assert tuples(runner.run_file("job.sql", {"b": "!"})) == [("é;!",)]

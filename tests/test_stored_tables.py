@@ -102,15 +102,21 @@ def test_a_backfill_resumes_and_a_redo_touches_one_date(spark, small, tmp_path,
 
     assert snapshots.store_snapshots(source, str(stored), [first], redo=True) == [first]
     assert complete - data_files(stored) == of_first
-    assert_matches_spec(snapshots.read_snapshots(spark, str(stored)), snapshots.extract_backfill, small)
+    assert_matches_spec(
+        snapshots.read_snapshots(spark, str(stored)), snapshots.extract_backfill, small
+    )
 
 
-def test_loading_flat_files_again_adds_nothing_and_rejects_keep_their_text(spark, awkward, tmp_path):
+def test_loading_flat_files_again_adds_nothing_and_rejects_keep_their_text(
+    spark, awkward, tmp_path
+):
     sent = read_table(spark, awkward, "flat_records")
     flat_file_ingest(spark, {"flat_records": sent.where("record_id < 500")}, output=str(tmp_path))
     flat_file_ingest(spark, awkward, output=str(tmp_path))
     loaded = data_files(tmp_path)
-    assert_matches_spec(flat_file_ingest(spark, awkward, output=str(tmp_path)), flat_file_ingest, awkward)
+    assert_matches_spec(
+        flat_file_ingest(spark, awkward, output=str(tmp_path)), flat_file_ingest, awkward
+    )
     assert data_files(tmp_path) == loaded
 
     quarantined = spark.read.parquet(str(tmp_path / "flat-rows" / "outcome=quarantined"))

@@ -44,7 +44,7 @@ STREAMS = {
     matching.stream_visit_bill_match: (
         ["appointments", "billing"],
         lambda source, visits, bills, folder: matching.start_visit_bill_match(
-            visits, bills, folder, past_bills=source.table("billing")
+            visits, bills, folder
         ),
     ),
 }
@@ -65,7 +65,9 @@ def test_a_crash_after_writing_a_batch_loses_and_doubles_nothing(spark, awkward,
             shuffled = random.Random(name).sample(range(len(table)), len(table))
             (tmp_path / name).mkdir(exist_ok=True)
             pq.write_table(table.take(shuffled[half::2]), tmp_path / name / f"{half}.parquet")
-        streams = (spark.readStream.schema(TABLES[name]).parquet(str(tmp_path / name)) for name in names)
+        streams = (
+            spark.readStream.schema(TABLES[name]).parquet(str(tmp_path / name)) for name in names
+        )
         return start(open_source(spark, awkward), *streams, str(output)).finish()
 
     assert not deliver_and_run(0).isEmpty()

@@ -1,4 +1,4 @@
-"""Generated rows and test copies have the promised defects, at their rates, for any split of rows."""
+"""Generated rows and test copies have their defects at the set rates, however rows are split."""
 
 from datetime import date
 from itertools import combinations
@@ -43,7 +43,8 @@ def test_generated_rows_have_the_flat_layout_and_values_in_range(generated):
         "datediff(extracted_date, registered_at) BETWEEN 0 AND 1095",
         "datediff(extracted_date, bill_date) BETWEEN 0 AND 180",
         "abs(amount_charged) BETWEEN 50 AND 5000 OR amount_charged = 99999.99",
-        "nullif(amount_charged, 99999.99) IS NOT NULL OR coalesce(insurance_paid, patient_paid) IS NULL",
+        "nullif(amount_charged, 99999.99) IS NOT NULL"
+        " OR coalesce(insurance_paid, patient_paid) IS NULL",
         "insurance_paid + patient_paid <=> amount_charged"
         " OR patient_paid - amount_charged BETWEEN 10 AND 100",
     )
@@ -93,7 +94,9 @@ def test_the_generator_follows_its_seed_and_the_size_of_the_source(spark, small,
     ],
 )
 def test_copies_depend_on_the_seed_but_not_on_the_split(spark, awkward, job):
-    reshuffled = {name: read_table(spark, awkward, name).repartition(5) for name in ("patients", "billing")}
+    reshuffled = {
+        name: read_table(spark, awkward, name).repartition(5) for name in ("patients", "billing")
+    }
     rows = unordered(job(spark, awkward))
     assert rows == unordered(job(spark, reshuffled))
     assert rows != unordered(job(spark, awkward, seed=7))
@@ -118,13 +121,17 @@ def test_columns_are_blanked_independently(spark, sample_data):
     )
     for one, other in [*combinations(rates, 2), *zip(rates, rates, strict=True)]:
         filled = f"old.{one} IS NOT NULL AND old.{other} IS NOT NULL"
-        size, blanked = counts_of(both, filled, f"{filled} AND coalesce(new.{one}, new.{other}) IS NULL")
+        size, blanked = counts_of(
+            both, filled, f"{filled} AND coalesce(new.{one}, new.{other}) IS NULL"
+        )
         assert_near_count(blanked, size * rates[one] * (rates[other] if other != one else 1))
 
 
 def test_negatives_only_change_the_sign(spark, medium):
     rows = copies.inject_negatives(spark, medium)
-    assert_always(rows, "amount_charged <=> original_charge OR amount_charged <=> -abs(original_charge)")
+    assert_always(
+        rows, "amount_charged <=> original_charge OR amount_charged <=> -abs(original_charge)"
+    )
     positive, changed = counts_of(rows, "original_charge > 0", "amount_charged <> original_charge")
     assert_near_count(changed, positive * 0.02)
 

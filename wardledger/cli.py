@@ -105,11 +105,15 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
         default=settings.database_url,
         help="a folder of Parquet tables, a database URL or 'catalog:' (default: $DB_URL)",
     )
-    reading.add_argument("--schema", default=settings.schema, help="default: $INDUSTRY or healthcare")
+    reading.add_argument(
+        "--schema", default=settings.schema, help="default: $INDUSTRY or healthcare"
+    )
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--run-date", type=date.fromisoformat, metavar="YYYY-MM-DD")
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--save", metavar="PATH", help="as CSV if PATH ends in .csv, else as Parquet")
+    result.add_argument(
+        "--save", metavar="PATH", help="as CSV if PATH ends in .csv, else as Parquet"
+    )
     result.add_argument("--show", type=int, default=20, help="rows to print if nothing is saved")
 
     parser = argparse.ArgumentParser(prog="wardledger")
@@ -124,7 +128,9 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     run = add(_run, reading, dated)
     run.add_argument("--output", required=True, help="the folder for all that is delivered")
     run.add_argument("--skip-reports", action="store_true", help="deliver only the extract")
-    run.add_argument("--fallback", action="store_true", help="use generated rows if the source fails")
+    run.add_argument(
+        "--fallback", action="store_true", help="use generated rows if the source fails"
+    )
     run.add_argument("--single-file", action="store_true", help="save the extract as one file")
 
     job = add(_job, reading, dated, result)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field with its inner quotes doubled, or a plain one. The possessive quantifiers keep
-# matching linear and off the stack, however long the field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
+# The possessive quantifiers keep matching linear and off the stack, however long a field is.
+_PLAIN = r'[^",\r\n]*+'
+_IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_IN_QUOTES}"|{_PLAIN})'
+_CONTENT_BEFORE_COMMA = f'"?((?<="){_IN_QUOTES}|{_PLAIN})"?,'
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -19,23 +21,15 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def has_fields(record: Column, count: int) -> Column:
-    """Whether the record is exactly ``count`` well-formed fields; false for null."""
-    field = f"(?:{_FIELD})"
-    return record.isNotNull() & matches_whole(record, f"{field}(?:,{field}){{{count - 1}}}")
+def record_fields(record: Column, count: int) -> Column:
+    """The fields without their outer quotes, or null unless there are ``count`` well-formed ones.
 
+    Inner quotes are still doubled, since only those who keep a field as text need ``undoubled``.
+    """
+    is_sound = matches_whole(record, f"{_FIELD}(?:,{_FIELD}){{{count - 1}}}")
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA), 1)
+    return F.when(is_sound, F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")))
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a well-formed record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
-
-def field_value(raw_field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty."""
-    inner = F.substring(raw_field, 2, F.length(raw_field) - 2)
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(raw_field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
+def undoubled(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))

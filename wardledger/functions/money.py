@@ -40,14 +40,15 @@ def total_or_zero(amount: Column | str, kind: DecimalType = TOTAL) -> Column:
 def percent_half_up(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole`` to one decimal, halves away from zero.
 
-    Spark rounds a quotient of wide decimals to six places, and rounding that again would turn
-    12.24999998 into 12.3. Dropping the remainder first makes the division exact. The result is
-    null if ``whole`` is 0, or if it has too many digits for its type.
+    Spark rounds a quotient of wide decimals to six places, and rounding that again turns
+    12.24999998 into 12.3. Multiplying back is exact, so it shows when that has happened. The result
+    is null if ``whole`` is 0, or if it has too many digits for its type.
     """
-    divisor = F.nullif(whole, F.lit(0))
-    scaled = part * 10_000
-    hundredths = (scaled - scaled % divisor) / divisor
-    return F.round(hundredths * Decimal("0.01"), 1).try_cast(PERCENT)
+    tenth = Decimal("0.1")
+    rounded = F.round(F.try_divide(part * 100, whole), 1).try_cast(PERCENT)
+    holds = (F.abs(rounded) - tenth / 2) * F.abs(whole) <= F.abs(part) * 100
+    step_back = F.when(holds, 0).when(rounded > 0, tenth).otherwise(-tenth)
+    return (rounded - step_back).cast(PERCENT)
 
 
 def percent_half_even(count: Column, rows: Column) -> Column:

@@ -25,7 +25,9 @@ def phone_key(phone: Column | str) -> Column:
 
 def bill_label(bill_id: Column) -> Column:
     """``BILL-000042``. Ids of more than six digits are kept whole, and null stays null."""
-    return F.when(bill_id.isNotNull(), F.format_string("BILL-%06d", bill_id))
+    # Formatting is slow, and in a large table few ids are short enough to need it.
+    padded = F.when(bill_id < 100_000, F.format_string("%06d", bill_id))
+    return F.concat(F.lit("BILL-"), padded.otherwise(bill_id.cast("string")))
 
 
 def appointment_label(appointment_id: Column) -> Column:

@@ -1,4 +1,4 @@
-"""All jobs by name. A job is a public function whose first parameters are ``spark`` and ``source``."""
+"""All jobs by name. A job is a public function of ``spark`` and ``source``, and any options."""
 
 from __future__ import annotations
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import bill_balance, has_real_charge, total
-from wardledger.models.context import with_visit
+from wardledger.models.context import with_insurance, with_visit
 from wardledger.operators.joins import lookup
 from wardledger.operators.ranking import with_rank
 from wardledger.operators.stacking import stack
@@ -16,25 +16,16 @@ from wardledger.sources.workspace import materialize
 # Who is ranked, with the table that lists them and its key.
 _SUBJECTS = {"doctor": ("doctors", "doctor_id"), "patient": ("patients", "patient_id")}
 
+# What makes bills comparable. Insurers differ widely in what they deny.
+_SAME_VISIT = ("department_id", "visit_type")
+_SAME_CLAIM = (*_SAME_VISIT, "insurance")
+_COMPARED_BY = {"denials": _SAME_CLAIM}
+
 _EVEN_AMOUNT = 25
 # Added to each variance, so that one rare event on an account's only bill does not look extreme.
 _PRIOR_VARIANCE = 1.0
 
 
-def _signals() -> dict[str, Column]:
-    """What an auditor looks for in a bill. More is more suspect, and null means it can't be told."""
-    charge = F.when(has_real_charge(), F.col("amount_charged"))
-    return {
-        "high_charges": F.ln(charge),
-        "even_amounts": charge % _EVEN_AMOUNT == 0,
-        "defective_charges": ~has_real_charge().eqNullSafe(True),
-        "denials": F.col("payment_status") == "denied",
-        "overpayments": F.when(charge.isNotNull(), bill_balance() < 0),
-        "visits_not_held": F.col("visit_status").isin("cancelled", "no_show"),
-        "other_patients_visits": F.col("visit_patient_id") != F.col("patient_id"),
-    }
-
-
 def unusual_billing_review(spark: SparkSession, source: Location) -> DataFrame:
     """Rank all billed doctors, and all billed accounts, by how unusual their bills are.
 
@@ -43,57 +34,84 @@ def unusual_billing_review(spark: SparkSession, source: Location) -> DataFrame:
     a signal exceeds what that mix of bills would give. ``score`` combines the excesses, and
     ``main_reason`` names the largest.
     """
-    tables = open_source(spark, source)
-    signals = list(_signals())
-    bills = _against_peers(tables)
+    tables, signals = open_source(spark, source), _signals()
+    bills = materialize(_bill_signals(tables, signals))
+    compared = lookup(bills, materialize(_norms(bills, signals)), "peers", row_id="bill_id")
     measures = [
         F.count("*").alias("num_bills"),
         total("amount_charged").alias("total_billed"),
-        *(
-            F.expr(
-                f"round(coalesce(sum({name} - mean_{name}) / sqrt({_PRIOR_VARIANCE}"
-                f" + sum(variance_{name}) FILTER (WHERE {name} IS NOT NULL)), 0), 3) AS {name}_z"
-            )
-            for name in signals
-        ),
+        *map(_standard_score, signals),
     ]
     subjects = stack(
         tables.table(table)
         .select(key, F.concat_ws(" ", "first_name", "last_name").alias("name"))
-        .join(bills.groupBy(key).agg(*measures), key)
+        .join(compared.groupBy(key).agg(*measures), key)
         .withColumnRenamed(key, "subject_id")
-        .select(F.lit(subject).alias("subject"), "*")
+        .withColumn("subject", F.lit(subject))
         for subject, (table, key) in _SUBJECTS.items()
     )
+
     excesses = {name: F.greatest(f"{name}_z", F.lit(0.0)) for name in signals}
-    largest = F.greatest(*(F.struct(z.alias("z"), F.lit(n).alias("name")) for n, z in excesses.items()))
-    scored = subjects.withColumns(
-        {
-            "score": F.round(F.sqrt(sum(z * z for z in excesses.values())), 3),
-            "main_reason": F.when(largest["z"] > 0, largest["name"]),
-        }
+    largest = F.greatest(
+        *(F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excesses.items())
     )
-    leading = ["subject", "rank", "subject_id", "name", "score", "main_reason"]
-    ranked = with_rank(scored, ["subject"], "score", row_id="subject_id")
+    verdict = {
+        "score": F.round(F.sqrt(sum(z * z for z in excesses.values())), 3),
+        "main_reason": F.when(largest["z"] > 0, largest["name"]),
+    }
+    ranked = with_rank(subjects.withColumns(verdict), ["subject"], "score", row_id="subject_id")
+    leading = ["subject", "rank", "subject_id", "name", *verdict]
     return ranked.select(*leading, *(name for name in ranked.columns if name not in leading))
 
 
-def _against_peers(source: Source) -> DataFrame:
-    """Each bill's signals, with their mean and variance over the comparable bills."""
-    signals = _signals()
-    visit = ("doctor_id", "department_id", "visit_type", "visit_status", "visit_patient_id")
-    bills = materialize(
-        with_visit(source.table("billing"), source, *visit).select(
-            "bill_id",
-            "patient_id",
-            "doctor_id",
-            "amount_charged",
-            F.struct("department_id", "visit_type").alias("peers"),
-            *(signal.cast("double").alias(name) for name, signal in signals.items()),
-        )
+def _signals() -> dict[str, Column]:
+    """What an auditor looks for in a bill. More is more suspect; null means it can't be told."""
+    charge = F.when(has_real_charge(), F.col("amount_charged").cast("double"))
+    return {
+        "high_charges": F.ln(charge),
+        "even_amounts": charge % _EVEN_AMOUNT == 0,
+        "defective_charges": charge.isNull(),
+        "denials": F.col("payment_status") == "denied",
+        "overpayments": F.when(charge.isNotNull(), bill_balance() < 0),
+        "visits_not_held": F.col("visit_status").isin("cancelled", "no_show"),
+        "other_patients_visits": F.col("visit_patient_id") != F.col("patient_id"),
+    }
+
+
+def _bill_signals(source: Source, signals: dict[str, Column]) -> DataFrame:
+    billing = source.table("billing")
+    visit = ("doctor_id", "visit_status", "visit_patient_id", *_SAME_VISIT)
+    return with_insurance(with_visit(billing, source, *visit), source, keys_from=billing).select(
+        "bill_id",
+        "patient_id",
+        "doctor_id",
+        "amount_charged",
+        F.struct(*_SAME_CLAIM).alias("peers"),
+        *(signal.cast("double").alias(name) for name, signal in signals.items()),
     )
-    norms = bills.groupBy("peers").agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in signals),
-        *(F.var_pop(name).alias(f"variance_{name}") for name in signals),
+
+
+def _norms(bills: DataFrame, signals: dict[str, Column]) -> DataFrame:
+    """For each kind of claim, the mean and variance of each signal over the comparable bills."""
+    moments = bills.groupBy("peers").agg(
+        *(
+            F.expr(f"struct(count({x}) AS n, sum({x}) AS sum, sum({x} * {x}) AS squares) AS {x}")
+            for x in signals
+        )
     )
-    return lookup(bills, materialize(norms), "peers", row_id="bill_id")
+    norms = {}
+    for name in signals:
+        peers = Window.partitionBy(*(f"peers.{key}" for key in _COMPARED_BY.get(name, _SAME_VISIT)))
+        mean, mean_square = (
+            F.try_divide(F.sum(f"{name}.{part}").over(peers), F.sum(f"{name}.n").over(peers))
+            for part in ("sum", "squares")
+        )
+        norms |= {f"mean_{name}": mean, f"variance_{name}": mean_square - mean * mean}
+    return moments.withColumns(norms).select("peers", *norms)
+
+
+def _standard_score(signal: str) -> Column:
+    excess = F.sum(F.col(signal) - F.col(f"mean_{signal}"))
+    variance = F.sum(F.when(F.isnotnull(signal), F.col(f"variance_{signal}")))
+    score = F.zeroifnull(excess / F.sqrt(variance + _PRIOR_VARIANCE))
+    return F.round(score, 3).alias(f"{signal}_z")

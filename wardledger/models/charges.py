@@ -31,7 +31,9 @@ def missing_charge_model(
 
     def with_features(bills: DataFrame) -> DataFrame:
         steps = F.rint(F.log2(booked_minutes()) * _LENGTH_STEPS_PER_DOUBLING)
-        lengths = {"log_minutes": steps / _LENGTH_STEPS_PER_DOUBLING, "has_minutes": steps.isNotNull()}
+        lengths = {
+            "log_minutes": steps / _LENGTH_STEPS_PER_DOUBLING, "has_minutes": steps.isNotNull()
+        }
         visited = with_visit(bills, tables, "visit_type", "duration_minutes", "department_id")
         return visited.withColumns(lengths)
 

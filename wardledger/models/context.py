@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardledger.functions.text import fold
 from wardledger.operators.joins import lookup
 from wardledger.sources.tables import Source
 
@@ -16,4 +17,11 @@ def with_visit(bills: DataFrame, source: Source, *columns: str) -> DataFrame:
     appointments = source.table("appointments").withColumnRenamed("patient_id", "visit_patient_id")
     departments = source.table("doctors").select("doctor_id", "department_id")
     visits = lookup(appointments, departments, "doctor_id", row_id="appointment_id")
-    return lookup(bills, visits.select("appointment_id", *columns), "appointment_id", row_id="bill_id")
+    wanted = visits.select("appointment_id", *columns)
+    return lookup(bills, wanted, "appointment_id", row_id="bill_id")
+
+
+def with_insurance(bills: DataFrame, source: Source, *, keys_from: DataFrame) -> DataFrame:
+    """The bills with ``insurance``, their patient's insurance type in its folded spelling."""
+    types = source.table("patients").select("patient_id", fold("insurance_type").alias("insurance"))
+    return lookup(bills, types, "patient_id", row_id="bill_id", keys_from=keys_from)

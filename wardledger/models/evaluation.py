@@ -5,10 +5,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.schemas import DOUBLE, LONG, layout
+from wardledger.sources.versioned import VersionedTable
 
 RISK_QUALITY = layout(num_rows=LONG, observed_rate=DOUBLE, mean_risk=DOUBLE, auc=DOUBLE)
 
@@ -44,3 +45,8 @@ def risk_quality(scored: DataFrame, outcome: str, risk: str) -> RiskQuality:
         mean_risk=float(risks.sum() / rows.sum()),
         auc=float(ordered_right / pairs) if pairs else None,
     )
+
+
+def stored_quality(spark: SparkSession, folder: str) -> VersionedTable:
+    """The quality report of the model in a folder, with one version for each training."""
+    return VersionedTable(spark, f"{folder}/quality", RISK_QUALITY)

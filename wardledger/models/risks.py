@@ -18,8 +18,8 @@ from wardledger.functions.dates import completed_years, known_birth_date, visit_
 from wardledger.functions.money import has_real_charge
 from wardledger.functions.text import fold
 from wardledger.functions.visits import is_completed, is_no_show
-from wardledger.models.context import with_visit
-from wardledger.models.evaluation import RISK_QUALITY, risk_quality
+from wardledger.models.context import with_insurance, with_visit
+from wardledger.models.evaluation import RISK_QUALITY, risk_quality, stored_quality
 from wardledger.models.scorecard import Scorecard, fit_scorecard
 from wardledger.operators.joins import lookup
 from wardledger.settings import TRAINING_CUTOFF
@@ -48,14 +48,18 @@ class RiskModel:
         examples = materialize(self.examples(source))
         earlier = examples.where(F.col("day") < F.lit(cutoff))
         scorecard = fit_scorecard(
-            earlier, F.col(self.outcome), "binomial", numbers=self.numbers, categories=self.categories
+            earlier,
+            F.col(self.outcome),
+            "binomial",
+            numbers=self.numbers,
+            categories=self.categories,
         )
         scorecard.save(source.spark, f"{folder}/model")
         scored = self._scored(examples, scorecard, cutoff)
         quality = risk_quality(scored, self.outcome, self.risk)
         log.info("Quality of %s from %s on: %s", self.risk, cutoff, quality)
         report = literal_rows(source.spark, [quality], RISK_QUALITY)
-        report.write.json(f"{folder}/quality.json", mode="overwrite")
+        stored_quality(source.spark, folder).replace(report)
         return scored
 
     def score(self, source: Source, since: date, folder: str) -> DataFrame:
@@ -71,18 +75,19 @@ class RiskModel:
 def claim_examples(source: Source) -> DataFrame:
     """Each dated bill with its features. ``denied`` is null while the claim is undecided."""
     billing = source.table("billing").where("bill_date IS NOT NULL")
-    insurance = source.table("patients").select("patient_id", "insurance_type")
     bills = with_visit(billing, source, "visit_type", "scheduled_at", "department_id")
-    bills = lookup(bills, insurance, "patient_id", row_id="bill_id", keys_from=billing)
+    bills = with_insurance(bills, source, keys_from=billing)
     status = F.col("payment_status")
     return bills.select(
         "bill_id",
         F.col("bill_date").alias("day"),
-        F.when(status == "denied", True).when(status.isin("paid", "partial"), False).alias("denied"),
+        F.when(status == "denied", True)
+        .when(status.isin("paid", "partial"), False)
+        .alias("denied"),
         F.when(has_real_charge(), F.rint(F.log2("amount_charged"))).alias("log_charge"),
         has_real_charge().eqNullSafe(True).alias("has_charge"),
         (F.datediff("bill_date", visit_day()) > _LATE_CLAIM_DAYS).alias("late_claim"),
-        fold("insurance_type").alias("insurance"),
+        "insurance",
         "visit_type",
         "department_id",
     )
@@ -133,7 +138,7 @@ def denial_risk_model(
     output: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Learn which claims get denied and score the later bills, so that risky ones are checked first."""
+    """Learn which claims get denied and score the later bills, to check the risky ones first."""
     return DENIAL.train(open_source(spark, source), cutoff, output or new_folder(spark, "denial"))
 
 

@@ -36,7 +36,7 @@ _STORED_TERM = layout(place=INT, family=TEXT, feature=TEXT, level=TEXT, weight=D
 
 
 class Term(NamedTuple):
-    """The intercept has no feature, a number's slope no level, and a category one term per level."""
+    """The intercept has no feature and a slope has no level; a category has a term per level."""
 
     feature: str | None
     level: str | None
@@ -98,7 +98,9 @@ def fit_scorecard(
     )
     try:
         count, label_sum, varies = cells.selectExpr(
-            "coalesce(sum(_rows), 0)", "coalesce(sum(_rows * _label), 0)", "min(_label) < max(_label)"
+            "coalesce(sum(_rows), 0)",
+            "coalesce(sum(_rows * _label), 0)",
+            "min(_label) < max(_label)",
         ).first()
         if not varies:
             return _constant(family, count, label_sum)
@@ -150,4 +152,4 @@ def _encoded(numbers: Sequence[str], levels: Sequence[tuple[str, str]]) -> Colum
 
 
 def _stored(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _STORED_TERM, ["place"])
+    return VersionedTable(spark, folder, _STORED_TERM)

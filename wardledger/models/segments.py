@@ -46,7 +46,9 @@ def patient_segments(
         )
         .join(patients, "patient_id", "semi")
     )
-    point = _standardized(habits, [F.ln("num_bills"), F.ln("mean_charge"), F.col("days_since_last")])
+    point = _standardized(
+        habits, [F.ln("num_bills"), F.ln("mean_charge"), F.col("days_since_last")]
+    )
     return habits.withColumn("segment", _nearest(point, _centres(habits, point, segments, seed)))
 
 
@@ -73,7 +75,9 @@ def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> lis
         few = cells.take(count + 1)
         if len(few) <= count:
             return sorted(cell.features.tolist() for cell in few) or [[0.0] * len(point)]
-        search = KMeans(k=count, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed)
+        search = KMeans(
+            k=count, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed
+        )
         return sorted(centre.tolist() for centre in search.fit(cells).clusterCenters())
     finally:
         cells.unpersist()
@@ -81,6 +85,9 @@ def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> lis
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     distances = F.array(
-        *(sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres)
+        *(
+            sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True))
+            for centre in centres
+        )
     )
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

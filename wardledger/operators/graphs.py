@@ -1,4 +1,4 @@
-"""Following links between rows to any depth, in a number of passes that grows with its logarithm."""
+"""Following links between rows to any depth, in a logarithmic number of passes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.joins import fits_broadcast, lookup
 from wardledger.operators.stacking import stack
-from wardledger.sources.workspace import materialize, materialize_measured
+from wardledger.sources.workspace import materialize_measured
 
 # Jumps over a broadcast table need no shuffle, so a pass may as well take several.
 _JUMPS_PER_BROADCAST = 7
@@ -17,15 +17,13 @@ def chain_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, up to a parent that has no link of its own.
 
     Returns ``(node, root, depth)`` for every node with a link. Root and depth are null for nodes
-    that lie on a loop or lead into one.
+    that lie on a loop or lead into one. The links are read more than once, so store costly ones.
 
     Each pass moves every open node to where its ancestor already points, which at least doubles
     its reach. The open node nearest to a root always arrives, so a pass in which none does proves
     that only loops are left.
     """
-    open_nodes = materialize(
-        links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
-    )
+    open_nodes = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
     settled: list[DataFrame] = []
     while True:
         pointers = stack([open_nodes, *settled]).selectExpr(

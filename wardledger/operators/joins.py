@@ -26,6 +26,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not among ``keys``, provided that takes no shuffle.
+
+    This only saves work ahead of a step that ignores the other rows anyway.
+    """
+    return rows.join(keys, keys.columns, "semi") if fits_broadcast(keys) else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -68,7 +76,6 @@ def salted_join(
     """Join on ``hot.columns``, dealing the rows of each hot key out over copies of its match.
 
     The salt is a hash of ``row_id``, so a retried task sends each row where it went before.
-    Either side may be a stream.
     """
     keys = list(hot.columns)
     for key in keys:

@@ -74,7 +74,7 @@ def amount_defects(
 
 
 def category_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value of some text columns with its frequency, its folded form and that form's spellings."""
+    """Each value of some text columns, with its frequency, folded form and rival spellings."""
     values = rows.unpivot([], list(columns), "column_name", "raw_value")
     counted = values.groupBy("column_name", "raw_value").agg(F.count("*").alias("num_rows"))
     spellings = Window.partitionBy("column_name", "folded_value")

@@ -11,8 +11,8 @@ from wardledger.operators.joins import lookup
 from wardledger.operators.skew import shuffle_partitions
 from wardledger.sources.workspace import materialize
 
-# A band spans about 0.4% of its values, which is 400 distinct amounts of money around 1,000.
-_BANDS_PER_LOG_UNIT = 256
+# A band spans 1.6% of its values, and all amounts from a cent to a billion need 1,300 bands.
+_BANDS_PER_LOG_UNIT = 64
 
 
 def value_ranks(
@@ -24,30 +24,38 @@ def value_ranks(
     smaller one, and ``group_rows``. Each row counts ``weight`` times, and null keys form groups.
 
     Equal values are counted before the shuffle. The distinct ones are then sorted in narrow bands
-    of magnitude, and only the band totals, a few thousand at most, are sorted per group.
+    of magnitude. Only the sizes of a group's bands meet in one place, and the range of the numbers
+    bounds how many there are.
     """
     ties = F.sum(weight) if weight else F.count("*")
-    band = F.rint(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_LOG_UNIT)
+    magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
     counted = (
-        rows.where(F.col(value).isNotNull())
+        rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
         .agg(ties.alias("ties"))
-        .withColumn("_band", F.struct(*keys, band.alias("_magnitude")))
+        .withColumn("_band", F.struct(*keys, F.rint(magnitude * _BANDS_PER_LOG_UNIT).alias("_at")))
     )
-
-    group = Window.partitionBy(*(f"_band.{key}" for key in keys))
-    lower_bands = group.orderBy("_band._magnitude").rowsBetween(Window.unboundedPreceding, 0)
-    bands = counted.groupBy("_band").agg(F.sum("ties").alias("_rows"))
-    offsets = bands.select(
-        "_band",
-        (F.sum("_rows").over(lower_bands) - F.col("_rows")).alias("_offset"),
-        F.sum("_rows").over(group).alias("group_rows"),
-    )
-
     in_band = Window.partitionBy("_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     below = F.col("_offset") + F.sum("ties").over(in_band) - F.col("ties")
-    return counted.join(offsets, "_band").select(
-        *keys, value, "ties", below.alias("below"), "group_rows"
+    placed = counted.join(_band_offsets(counted, keys), "_band")
+    return placed.select(*keys, value, "ties", below.alias("below"), "group_rows")
+
+
+def _band_offsets(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each band, the rows in the lower bands of its group, and in the whole group."""
+    add_band = "(sums, size) -> sums || array(element_at(sums, -1) + size)"
+    return (
+        counted.groupBy(*keys, F.col("_band._at").alias("_at"))
+        .agg(F.sum("ties").alias("size"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("_at", "size"))).alias("bands"))
+        .withColumn("sums", F.expr(f"aggregate(bands.size, array(0L), {add_band})"))
+        .select(*keys, "sums", F.posexplode("bands._at").alias("index", "_at"))
+        .select(
+            F.struct(*keys, "_at").alias("_band"),
+            F.get("sums", "index").alias("_offset"),
+            F.element_at("sums", -1).alias("group_rows"),
+        )
     )
 
 

@@ -52,7 +52,7 @@ class RunningSum:
 
 @dataclass(frozen=True)
 class RunningMax:
-    """The largest value up to and including the row, or with ``before`` on the earlier rows only."""
+    """The largest value up to and including the row; with ``before``, excluding the row."""
 
     column: Column | str
     before: bool = False
@@ -89,7 +89,9 @@ class Previous:
         return F.when(is_first, carried).otherwise(own)
 
 
-def running(rows: DataFrame, key: str, order: Sequence[str], /, **values: RunningValue) -> DataFrame:
+def running(
+    rows: DataFrame, key: str, order: Sequence[str], /, **values: RunningValue
+) -> DataFrame:
     """Add running values over each key's rows, taken in ascending ``order``, which has no ties.
 
     Ordinary groups get a plain window. Hot groups are worked block by block, and each block starts

@@ -56,11 +56,11 @@ class Extract:
         return cls(stored, generated, counts["rows"], nulls, counts["negatives"])
 
     def save(self, path: str, *, single_file: bool = False) -> int:
-        """Save the rows as CSV and return the bytes written. With no rows, ``path`` is left as is."""
+        """Save the rows as CSV and return the bytes written. Without rows, nothing is written."""
         if not self.num_rows:
             log.error("The extract has no rows; %s was left as it was", path)
             return 0
-        rows = self.rows.orderBy("patient_id") if self.generated else largest_balance_first(self.rows)
+        rows = self.rows.sort("patient_id") if self.generated else largest_balance_first(self.rows)
         write_csv(rows, path, single_file=single_file)
         size = files.size_in_bytes(self.rows.sparkSession, path)
         log.info("Saved %d rows (%.1f KB) to %s", self.num_rows, size / 1024, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.operators.changes import apply_changes
-from wardledger.operators.joins import fits_broadcast
+from wardledger.operators.joins import narrowed_to
 from wardledger.plans.extracts.patient import as_extract, extract_patients
 from wardledger.plans.totals import totals_per_patient
 from wardledger.schemas import BILLING, LONG, PATIENT_EXTRACT, layout
@@ -29,7 +29,9 @@ def is_delete() -> Column:
 
 def bills_after(billing: DataFrame, changes: DataFrame) -> DataFrame:
     """The bills once the log is applied, each with the id of the change that decided it, if any."""
-    merged = apply_changes(billing.select(BILLING.names), changes, ["bill_id"], "change_id", is_delete())
+    merged = apply_changes(
+        billing.select(BILLING.names), changes, ["bill_id"], "change_id", is_delete()
+    )
     return merged.withColumnRenamed("change_id", "last_change_id")
 
 
@@ -61,11 +63,7 @@ def refreshed_rows(source: Source, run_date: date | None = None) -> DataFrame:
     changed_bills = billing.join(changes.select("bill_id").distinct(), "bill_id", "semi")
     holders = changed_bills.select("patient_id").union(changes.select("patient_id"))
     touched = materialize(holders.dropna().distinct())
-
-    # Dropping the other patients' bills early pays off only while that takes no shuffle.
-    if fits_broadcast(touched):
-        billing = billing.join(touched, "patient_id", "semi")
-    totals = totals_per_patient(bills_after(billing, changes))
+    totals = totals_per_patient(bills_after(narrowed_to(billing, touched), changes))
     patients = source.table("patients").join(touched, "patient_id", "semi")
     return as_extract(patients.join(totals, "patient_id", "left"), source.schema, run_date)
 
@@ -77,7 +75,9 @@ def moved_totals(old: DataFrame, new: DataFrame) -> DataFrame:
         return extract.select("patient_id", F.struct(*_WATCHED_TOTALS).alias(side))
 
     pairs = totals(old, "old").join(totals(new, "new"), "patient_id").where("old <> new")
-    both = (f"{side}.{name} AS {side}_{name}" for name in _WATCHED_TOTALS for side in ("old", "new"))
+    both = (
+        f"{side}.{name} AS {side}_{name}" for name in _WATCHED_TOTALS for side in ("old", "new")
+    )
     return pairs.selectExpr("patient_id", *both)
 
 
@@ -97,5 +97,4 @@ def extract_incremental_refresh(
     extract = stored_extract(spark, output or new_folder(spark, "refresh"))
     if extract.latest_version() is None:
         extract.replace(extract_patients(spark, tables, run_date=run_date, ordered=False))
-    extract.upsert(refreshed_rows(tables, run_date))
-    return moved_totals(extract.read(version=0), extract.read())
+    return moved_totals(extract.read(version=0), extract.upsert(refreshed_rows(tables, run_date)))

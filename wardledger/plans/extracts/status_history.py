@@ -16,7 +16,7 @@ def bill_status_history(spark: SparkSession, source: Location) -> DataFrame:
     """One row per unbroken run of changes that left a bill in the same status.
 
     A period ends with the change that sets another status or deletes the bill; the current one has
-    no end. A bill with very many changes is worked in blocks, whose outer periods are then joined up.
+    no end. A bill with very many changes is worked in blocks, which are then joined up.
     """
     log = read_table(spark, source, "billing_changes")
     changes = log.select(
@@ -25,7 +25,9 @@ def bill_status_history(spark: SparkSession, source: Location) -> DataFrame:
         F.struct(is_delete().alias("deleted"), "payment_status").alias("state"),
         F.col("changed_at").alias("valid_from"),
     ).distinct()
-    periods = changes.withColumns({"valid_to": F.lit(None).cast(TIMESTAMP), "num_changes": F.lit(1)})
+    periods = changes.withColumns(
+        {"valid_to": F.lit(None).cast(TIMESTAMP), "num_changes": F.lit(1)}
+    )
 
     ordinary, blocks = split_hot_groups(periods, "bill_id", ["change_id"], keys_from=log)
     parts = [_joined_up(ordinary, "bill_id")]
@@ -35,7 +37,9 @@ def bill_status_history(spark: SparkSession, source: Location) -> DataFrame:
     return (
         stack(parts)
         .where("NOT state.deleted")
-        .select("change_id", "bill_id", "state.payment_status", "valid_from", "valid_to", "num_changes")
+        .select(
+            "change_id", "bill_id", "state.payment_status", "valid_from", "valid_to", "num_changes"
+        )
     )
 
 

@@ -30,7 +30,7 @@ _CHECKS = layout(check_name=TEXT, expected=LONG, found=LONG)
 def check_saved_csv(
     spark: SparkSession, path: str, expected_rows: int, required_columns: Sequence[str]
 ) -> DataFrame:
-    """One row per check of what is really on disk. A missing output fails them; it doesn't raise."""
+    """One row per check of what is really on disk. A missing output fails every check."""
     found_rows, header = 0, []
     if files.size_in_bytes(spark, path):
         saved = read_csv(spark, path, infer_types=False)
@@ -81,7 +81,7 @@ def extract_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
     """Tie the extract's totals back to billing, and account for the bills that it leaves out.
 
     The total over all bills is taken straight from billing, so that it checks the other three rows.
-    ``balance_gap`` is the money on bills that have no balance, because one of their amounts is null.
+    ``balance_gap`` is the money on bills that have no balance, because an amount is missing.
     """
     tables = open_source(spark, source)
     patients, billing = tables.table("patients"), tables.table("billing")

@@ -1,4 +1,4 @@
-"""Wider and finer extracts than the patient extract: per bill, per visit, and with visit history."""
+"""Extracts beyond the patient extract: per bill, per visit, and with visit history."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ def flat_bills(source: Source, run_date: date | None = None) -> DataFrame:
         "appointment_id": appointment_label(F.col("appointment_id")),
         **{day.name: F.col(day.name).cast("string") for day in FLAT_LAYOUT if day.dataType == DATE},
     }
-    return with_lineage(rows, source.schema, run_date).withColumns(printed).select(FLAT_LAYOUT.names)
+    stamped = with_lineage(rows, source.schema, run_date)
+    return stamped.withColumns(printed).select(FLAT_LAYOUT.names)
 
 
 def patient_histories(source: Source, run_date: date | None = None) -> DataFrame:

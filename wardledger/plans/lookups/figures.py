@@ -96,7 +96,9 @@ def bills_as_text(spark: SparkSession, source: Location) -> DataFrame:
 
 def patient_dates_as_text(spark: SparkSession, source: Location) -> DataFrame:
     """Each patient's dates of birth and registration in ISO 8601."""
-    days = (F.date_format(day, "yyyy-MM-dd").alias(day) for day in ("date_of_birth", "registered_at"))
+    days = (
+        F.date_format(day, "yyyy-MM-dd").alias(day) for day in ("date_of_birth", "registered_at")
+    )
     return read_table(spark, source, "patients").select("patient_id", *days)
 
 
@@ -114,6 +116,6 @@ def query_milliseconds(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def run_durations(spark: SparkSession, source: Location) -> DataFrame:
-    """The query time of each past run, summed in decimals so that the order of rows can't matter."""
+    """The query time of each past run, summed exactly as decimals."""
     exact = F.sum(F.col("duration_ms").cast("decimal(18, 1)")).alias("total_ms")
     return read_table(spark, source, "query_history").distinct().groupBy("run_id").agg(exact)

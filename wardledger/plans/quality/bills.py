@@ -34,7 +34,8 @@ def defective_bills(spark: SparkSession, source: Location) -> DataFrame:
     """The bills with missing, negative, placeholder or mismatched amounts, with a flag for each."""
     flags = defect_flags()
     flagged = read_table(spark, source, "billing").withColumns(flags)
-    return flagged.where(F.greatest(*flags)).select("bill_id", "patient_id", "amount_charged", *flags)
+    defective = flagged.where(F.greatest(*flags))
+    return defective.select("bill_id", "patient_id", "amount_charged", *flags)
 
 
 def masked_update(spark: SparkSession, source: Location) -> DataFrame:
@@ -53,7 +54,7 @@ def duplicate_bills(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def charge_outliers(spark: SparkSession, source: Location, *, spreads: int = 3) -> DataFrame:
-    """Real charges more than a few interquartile ranges above the upper quartile of their visit type.
+    """Real charges that lie several interquartile ranges above their visit type's upper quartile.
 
     The quartiles are exact. Bills without a known visit type are judged together.
     """

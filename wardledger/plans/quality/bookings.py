@@ -13,8 +13,11 @@ from wardledger.sources.tables import Location, read_table
 
 def duplicate_bookings(spark: SparkSession, source: Location) -> DataFrame:
     """Bookings that repeat the patient, doctor and time of one with a smaller id."""
-    bookings = read_table(spark, source, "appointments").dropna(subset=["patient_id", "scheduled_at"])
-    return later_copies(bookings, ["patient_id", "doctor_id", "scheduled_at"], row_id="appointment_id")
+    appointments = read_table(spark, source, "appointments")
+    bookings = appointments.dropna(subset=["patient_id", "scheduled_at"])
+    return later_copies(
+        bookings, ["patient_id", "doctor_id", "scheduled_at"], row_id="appointment_id"
+    )
 
 
 def overlapping_bookings(spark: SparkSession, source: Location) -> DataFrame:
@@ -39,5 +42,6 @@ def overlapping_bookings(spark: SparkSession, source: Location) -> DataFrame:
         "doctor_id",
         "scheduled_at",
         "busy.appointment_id AS earlier_appointment_id",
-        "int((least(ends_at, busy.ends_at) - scheduled_at) DIV INTERVAL 1 MINUTE) AS overlap_minutes",
+        "int((least(ends_at, busy.ends_at) - scheduled_at) DIV INTERVAL 1 MINUTE)"
+        " AS overlap_minutes",
     )

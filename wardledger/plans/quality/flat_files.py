@@ -9,9 +9,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from wardledger.functions.csv_fields import field_value, has_fields, matches_whole, raw_fields
+from wardledger.functions.csv_fields import matches_whole, record_fields, undoubled
 from wardledger.functions.money import PLACEHOLDER_CHARGE, percent_half_even
 from wardledger.schemas import DATE, FLAT_LAYOUT, LONG, MONEY, TEXT, layout
 from wardledger.sources.parquet import read_stored, write_partitions
@@ -23,8 +23,7 @@ LOADED_RECORD = StructType(
 )
 
 _HEADER_START = f"{FLAT_LAYOUT.names[0]},"
-_INTEGER = "-?[0-9]+"
-_NUMBER = rf"{_INTEGER}(\.[0-9]+)?"
+_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 _NEGATIVE_NUMBER = rf"(?=-.*[1-9]){_NUMBER}"
 
 # How a value of each type must be written. A cast alone would also take ' 7', '1e3' or '2024-1'.
@@ -39,48 +38,29 @@ _INFERRED_TYPES = ["empty", "integer", "float", "text"]
 
 
 def split_records(records: DataFrame) -> DataFrame:
-    """The records but for headers, each with ``readable`` and its fields as text.
-
-    A field is null if it is empty or if the record does not have the flat layout.
-    """
+    """The records but for headers, with their ``fields``, which is null for an unreadable one."""
     text = F.col("csv_text")
     body = records.where(text.isNull() | ~text.startswith(_HEADER_START))
-    fields = F.when(has_fields(text, len(FLAT_LAYOUT)), raw_fields(text))
-    values = (
-        field_value(F.get("fields", place)).alias(name) for place, name in enumerate(FLAT_LAYOUT.names)
-    )
-    return body.withColumn("fields", fields).select(
-        *records.columns, F.isnotnull("fields").alias("readable"), *values
-    )
+    return body.withColumn("fields", record_fields(text, len(FLAT_LAYOUT)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """The records with typed fields, or with a ``reject_reason`` and their raw ``csv_text``."""
-    typed = {
-        column.name: F.when(
-            matches_whole(F.col(column.name), _NOTATION[column.dataType]),
-            F.col(column.name).try_cast(column.dataType),
-        ).alias(f"typed_{column.name}")
-        for column in FLAT_LAYOUT
-        if column.dataType in _NOTATION
-    }
-    lost_a_value = " OR ".join(f"({name} IS NOT NULL AND typed_{name} IS NULL)" for name in typed)
-    reason = F.when(~F.col("readable"), "layout").when(F.expr(lost_a_value), "value")
-    fields = (
-        f"if(reject_reason IS NULL, {f'typed_{name}' if name in typed else name}, NULL) AS {name}"
+    typed = {column.name: _typed(column) for column in FLAT_LAYOUT if column.dataType != TEXT}
+    unread = (F.isnull(name) & (_field(name) != "") for name in typed)
+    reason = F.when(F.isnull("fields"), "layout").when(F.greatest(*unread), "value")
+    judged = split_records(records).withColumns(typed).withColumn("reject_reason", reason)
+
+    accepted = F.isnull("reject_reason")
+    texts = F.transform("fields", lambda field: F.when(field != "", undoubled(field)))
+    values = {
+        name: F.when(accepted, F.col(name)) if name in typed else _field(name)
         for name in FLAT_LAYOUT.names
-    )
+    }
     return (
-        split_records(records)
-        .select("*", *typed.values())
-        .withColumn("reject_reason", reason)
-        .selectExpr(
-            "record_id",
-            "file_name",
-            *fields,
-            "reject_reason",
-            "if(reject_reason IS NULL, NULL, csv_text) AS csv_text",
-        )
+        judged.withColumn("fields", F.when(accepted, texts))
+        .withColumns({**values, "csv_text": F.when(~accepted, F.col("csv_text"))})
+        .select(*LOADED_RECORD.names, "csv_text")
     )
 
 
@@ -98,7 +78,9 @@ def load_records(records: DataFrame, table: str) -> None:
     write_partitions(sorted_out, table, "outcome", "load_id")
 
 
-def flat_file_ingest(spark: SparkSession, source: Location, *, output: str | None = None) -> DataFrame:
+def flat_file_ingest(
+    spark: SparkSession, source: Location, *, output: str | None = None
+) -> DataFrame:
     """Load the flat records into a typed table, quarantine the unreadable, and return them all."""
     table = f"{output or new_folder(spark, 'ingest')}/flat-rows"
     load_records(read_table(spark, source, "flat_records"), table)
@@ -106,53 +88,65 @@ def flat_file_ingest(spark: SparkSession, source: Location, *, output: str | Non
 
 
 def flat_file_report(spark: SparkSession, source: Location) -> DataFrame:
-    """Per file: readable and unreadable records, empty values, and negative or placeholder charges."""
-    readable, charge = F.col("readable"), F.col("amount_charged")
+    """Per file: readable and unreadable records, empty values, and suspect charges."""
+    charge = _field("amount_charged")
     conditions = {
-        ("rows", None): readable,
-        ("unreadable", None): ~readable,
-        **{("nulls", name): readable & F.isnull(name) for name in FLAT_LAYOUT.names},
+        ("rows", None): F.isnotnull("fields"),
+        ("unreadable", None): F.isnull("fields"),
+        **{("nulls", name): _field(name) == "" for name in FLAT_LAYOUT.names},
         ("negative", "amount_charged"): matches_whole(charge, _NEGATIVE_NUMBER),
         ("placeholder", "amount_charged"): charge == str(PLACEHOLDER_CHARGE),
     }
-    findings = (
-        F.struct(F.lit(metric), F.lit(column).cast(TEXT), F.count_if(condition))
-        for (metric, column), condition in conditions.items()
-    )
-    share = percent_half_even(F.col("total"), F.col("records"))
+    metric, column = (F.get(F.lit(list(names)), "place") for names in zip(*conditions, strict=True))
+    share = percent_half_even(F.col("total"), F.col("readable"))
     return (
         split_records(read_table(spark, source, "flat_records"))
         .groupBy("file_name")
-        .agg(F.count_if(readable).alias("records"), F.array(*findings).alias("findings"))
-        .select("file_name", "records", F.inline("findings").alias("metric", "column_name", "total"))
+        .agg(
+            F.count("fields").alias("readable"),
+            F.array(*map(F.count_if, conditions.values())).alias("totals"),
+        )
+        .select("file_name", "readable", F.posexplode("totals").alias("place", "total"))
         .where("total > 0")
-        .withColumn("pct", F.when(F.col("metric") == "nulls", share))
-        .drop("records")
+        .select(
+            "file_name",
+            metric.alias("metric"),
+            column.alias("column_name"),
+            "total",
+            F.when(metric == "nulls", share).alias("pct"),
+        )
     )
 
 
 def flat_file_infer_types(spark: SparkSession, source: Location) -> DataFrame:
     """The narrowest type that holds all values of each column in each file, which shows drift."""
-
-    def summary(name: str) -> Column:
-        value = F.col(name)
-        needed = (
-            F.when(value.isNull(), _INFERRED_TYPES.index("empty"))
-            .when(~matches_whole(value, _NUMBER), _INFERRED_TYPES.index("text"))
-            .when(value.contains("."), _INFERRED_TYPES.index("float"))
-            .otherwise(_INFERRED_TYPES.index("integer"))
-        )
-        return F.struct(F.lit(name), F.count(value), F.max(needed))
-
+    value = F.col("value")
+    needed = (
+        F.when(value == "", _INFERRED_TYPES.index("empty"))
+        .when(~matches_whole(value, _NUMBER), _INFERRED_TYPES.index("text"))
+        .when(value.contains("."), _INFERRED_TYPES.index("float"))
+        .otherwise(_INFERRED_TYPES.index("integer"))
+    )
     return (
         split_records(read_table(spark, source, "flat_records"))
-        .groupBy("file_name")
+        # Ahead of a plain explode, Spark would split each record again to test for no fields.
+        .select("file_name", F.posexplode_outer("fields").alias("place", "value"))
+        .where("place IS NOT NULL")
+        .groupBy("file_name", "place")
         .agg(
-            F.bool_or("readable").alias("readable"),
-            F.array(*map(summary, FLAT_LAYOUT.names)).alias("columns"),
+            F.get(F.lit(FLAT_LAYOUT.names), "place").alias("column_name"),
+            F.count_if(value != "").alias("num_values"),
+            F.get(F.lit(_INFERRED_TYPES), F.max(needed)).alias("inferred_type"),
         )
-        .where("readable")
-        .select("file_name", F.inline("columns").alias("column_name", "num_values", "widest"))
-        .withColumn("inferred_type", F.get(F.lit(_INFERRED_TYPES), "widest"))
-        .drop("widest")
+        .drop("place")
     )
+
+
+def _field(name: str) -> Column:
+    return F.get("fields", FLAT_LAYOUT.names.index(name))
+
+
+def _typed(column: StructField) -> Column:
+    """A field in its declared type; null if it is empty or can't be read as that type."""
+    field = _field(column.name)
+    return F.when(matches_whole(field, _NOTATION[column.dataType]), field.try_cast(column.dataType))

@@ -35,12 +35,12 @@ def contact_links(patients: DataFrame) -> DataFrame:
 
 
 def registration_groups(patients: DataFrame) -> DataFrame:
-    """``(patient_id, group_id)`` for all who are linked to another; the smallest id names a group."""
+    """``(patient_id, group_id)`` for all linked patients. A group goes by its smallest id."""
     return connected_components(contact_links(patients)).toDF("patient_id", "group_id")
 
 
 def duplicate_patient_groups(spark: SparkSession, source: Location) -> DataFrame:
-    """Registrations that chains of shared birth date and contact tie together, with their billing."""
+    """Registrations linked by chains of shared birth date and contact, and their billing."""
     patients, billing = read_tables(spark, source, "patients", "billing")
     members = registration_groups(patients)
     groups = (
@@ -59,7 +59,9 @@ def merged_patient_records(spark: SparkSession, source: Location) -> DataFrame:
     from the latest registration that has a usable one.
     """
     patients = read_table(spark, source, "patients")
-    usable = {name: F.trim(name) != "" for name in ("first_name", "last_name", "city", "insurance_type")}
+    usable = {
+        name: F.trim(name) != "" for name in ("first_name", "last_name", "city", "insurance_type")
+    }
     usable |= {"email": email_key("email").isNotNull(), "phone": phone_key("phone").isNotNull()}
     recency = F.struct("registered_at", "patient_id")
     return (
@@ -75,14 +77,22 @@ def merged_patient_records(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
-def fuzzy_patient_matching(spark: SparkSession, source: Location, *, max_edits: int = 2) -> DataFrame:
-    """All pairs of patients with the same birth date and first name and nearly the same last name."""
+def fuzzy_patient_matching(
+    spark: SparkSession, source: Location, *, max_edits: int = 2
+) -> DataFrame:
+    """All pairs of patients with the same birth date and first name, and a similar last name."""
     names = read_table(spark, source, "patients").select(
         "patient_id",
         known_birth_date().alias("date_of_birth"),
         *(F.nullif(fold(name), F.lit("")).alias(name) for name in ("first_name", "last_name")),
     )
     pairs = close_pairs(
-        names, ["date_of_birth", "first_name"], "last_name", row_id="patient_id", max_edits=max_edits
+        names,
+        ["date_of_birth", "first_name"],
+        "last_name",
+        row_id="patient_id",
+        max_edits=max_edits,
+    )
+    return pairs.selectExpr(
+        "id_a AS patient_id_a", "id_b AS patient_id_b", "date_of_birth", "edits"
     )
-    return pairs.selectExpr("id_a AS patient_id_a", "id_b AS patient_id_b", "date_of_birth", "edits")

@@ -66,7 +66,9 @@ def impossible_dates(
     spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """Patients and bills with two dates in an order that can't be, and by how many days."""
-    patients, billing, appointments = read_tables(spark, source, "patients", "billing", "appointments")
+    patients, billing, appointments = read_tables(
+        spark, source, "patients", "billing", "appointments"
+    )
     bills = billing.withColumnRenamed("bill_id", "record_id")
 
     def bills_with(table: DataFrame, key: str, column: str) -> DataFrame:
@@ -83,7 +85,9 @@ def impossible_dates(
         "billed_in_future": (bills, "bill_date", F.lit(run_date)),
     }
     gaps = stack(
-        rows.select(F.lit(rule).alias("rule"), "record_id", F.datediff(first, then).alias("days_off"))
+        rows.select(
+            F.lit(rule).alias("rule"), "record_id", F.datediff(first, then).alias("days_off")
+        )
         for rule, (rows, first, then) in rules.items()
     )
     return gaps.where("days_off > 0")

@@ -35,7 +35,8 @@ def billing_concentration(spark: SparkSession, source: Location) -> DataFrame:
     def places_up_to(decile: str) -> Column:
         return F.expr(f"(({decile}) * group_rows + {_DECILES - 1}) DIV {_DECILES}")
 
-    overlap = F.least("after", places_up_to("decile")) - F.greatest("ahead", places_up_to("decile - 1"))
+    overlap_end = F.least("after", places_up_to("decile"))
+    overlap = overlap_end - F.greatest("ahead", places_up_to("decile - 1"))
     deciles = (
         ranks.selectExpr("*", "group_rows - below - ties AS ahead", "group_rows - below AS after")
         .withColumn(
@@ -89,7 +90,12 @@ def registration_cohorts(spark: SparkSession, source: Location) -> DataFrame:
         )
     )
     return activity.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "cohort_size", "billed_patients", "num_bills", "total_billed"
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "billed_patients",
+        "num_bills",
+        "total_billed",
     )
 
 

@@ -49,8 +49,11 @@ def receivables_aging(
 def top_debtors_by_city(spark: SparkSession, source: Location, *, count: int = 10) -> DataFrame:
     """Collection lists: the patients who owe most in each city, and what all its debtors owe."""
     patients, billing = read_tables(spark, source, "patients", "billing")
-    debtors = patients.join(totals_per_patient(billing), "patient_id").where("outstanding_balance > 0")
-    leaders = top_per_group(debtors, "city", "outstanding_balance", row_id="patient_id", count=count)
+    accounts = patients.join(totals_per_patient(billing), "patient_id")
+    debtors = accounts.where("outstanding_balance > 0")
+    leaders = top_per_group(
+        debtors, "city", "outstanding_balance", row_id="patient_id", count=count
+    )
     return leaders.select(
         "patient_id",
         "city",
@@ -62,7 +65,7 @@ def top_debtors_by_city(spark: SparkSession, source: Location, *, count: int = 1
 
 
 def patient_running_balance(spark: SparkSession, source: Location) -> DataFrame:
-    """Account statements: each patient's bills by date, undated ones last, with a running balance."""
+    """Account statements: each patient's bills by date, undated last, with a running balance."""
     lines = (
         read_table(spark, source, "billing")
         .where("patient_id IS NOT NULL")

@@ -12,7 +12,7 @@ from wardledger.sources.tables import Location, read_table, read_tables
 
 
 def monthly_revenue(spark: SparkSession, source: Location) -> DataFrame:
-    """Amounts billed and paid per month, with the change on the month before and the year to date."""
+    """Amounts billed and paid per month, with the monthly change and the year to date."""
     months = (
         read_table(spark, source, "billing")
         .where("bill_date IS NOT NULL")

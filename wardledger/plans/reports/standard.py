@@ -38,14 +38,17 @@ def patients_by_insurance(
 ) -> DataFrame:
     """The patients with one of the given insurance types."""
     patients = read_table(spark, source, "patients")
-    return patients.where(F.col("insurance_type").isin(*types)).select("first_name", "insurance_type")
+    insured = patients.where(F.col("insurance_type").isin(*types))
+    return insured.select("first_name", "insurance_type")
 
 
 def billing_summary(spark: SparkSession, source: Location) -> DataFrame:
     """Bills and payments per patient id, from billing alone, so unknown and null ids show too."""
     return (
         totals_per_patient(read_table(spark, source, "billing"))
-        .select("patient_id", "num_bills", "lifetime_billed", "paid_by_patient", "paid_by_insurance")
+        .select(
+            "patient_id", "num_bills", "lifetime_billed", "paid_by_patient", "paid_by_insurance"
+        )
         .orderBy(F.asc_nulls_last("patient_id"))
     )
 
@@ -56,7 +59,10 @@ def top_billed_patients(spark: SparkSession, source: Location, *, count: int = 1
     return (
         patients.join(totals_per_patient(billing), "patient_id", "left")
         .withColumns(
-            {"num_bills": F.zeroifnull("num_bills"), "total_billed": F.zeroifnull("lifetime_billed")}
+            {
+                "num_bills": F.zeroifnull("num_bills"),
+                "total_billed": F.zeroifnull("lifetime_billed"),
+            }
         )
         .orderBy(F.desc("total_billed"), "patient_id")
         .select("first_name", "last_name", "insurance_type", "num_bills", "total_billed")

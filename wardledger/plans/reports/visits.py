@@ -16,13 +16,16 @@ from wardledger.operators.ranking import percentile_of_ranks, value_ranks, with_
 from wardledger.plans.totals import totals_per_visit
 from wardledger.settings import CLOSING_DATE
 from wardledger.sources.tables import Location, read_table, read_tables
+from wardledger.sources.workspace import materialize
 
 _PROMPT_BILLING_DAYS = 30
 
 
 def doctor_activity(spark: SparkSession, source: Location) -> DataFrame:
     """Each doctor's visits, no-shows, patients and billing, ranked by billing in the department."""
-    doctors, appointments, billing = read_tables(spark, source, "doctors", "appointments", "billing")
+    doctors, appointments, billing = read_tables(
+        spark, source, "doctors", "appointments", "billing"
+    )
     work = (
         appointments.join(totals_per_visit(billing), "appointment_id", "left")
         .groupBy("doctor_id")
@@ -35,7 +38,9 @@ def doctor_activity(spark: SparkSession, source: Location) -> DataFrame:
         )
     )
     measures = (F.zeroifnull(name).alias(name) for name in work.columns[1:])
-    activity = doctors.join(work, "doctor_id", "left").select("doctor_id", "department_id", *measures)
+    activity = doctors.join(work, "doctor_id", "left").select(
+        "doctor_id", "department_id", *measures
+    )
     ranked = with_rank(activity, ["department_id"], "total_billed", row_id="doctor_id")
     return ranked.withColumn("billed_rank", F.col("rank").cast("int")).drop("rank")
 
@@ -65,7 +70,9 @@ def billing_lag(spark: SparkSession, source: Location) -> DataFrame:
 
     Visits that were billed before they took place are left out.
     """
-    billing, appointments, doctors = read_tables(spark, source, "billing", "appointments", "doctors")
+    billing, appointments, doctors = read_tables(
+        spark, source, "billing", "appointments", "doctors"
+    )
     # The calendar bounds the lags of a doctor, so these counts can be joined without salting.
     lags = (
         appointments.join(totals_per_visit(billing), "appointment_id")
@@ -89,7 +96,7 @@ def billing_lag(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def return_visits(spark: SparkSession, source: Location, *, within_days: int = 30) -> DataFrame:
-    """How often a completed visit is followed by another on a later day soon after, per month and type.
+    """How often patients come back soon after a completed visit, per month and type of visit.
 
     Visits are counted per patient, day and type first. Even the walk-in account then has only a few
     rows for each day of the calendar.
@@ -123,16 +130,13 @@ def care_episode_costs(spark: SparkSession, source: Location) -> DataFrame:
     leading into one, have no first visit and belong to no episode.
     """
     appointments, billing = read_tables(spark, source, "appointments", "billing")
-    links = lookup(
-        appointments.selectExpr("appointment_id AS node", "follows_appointment_id AS parent").dropna(),
-        appointments.selectExpr("appointment_id AS parent"),
-        "parent",
-        row_id="node",
-        how="semi",
-    )
+    links = appointments.selectExpr("appointment_id AS node", "follows_appointment_id AS parent")
+    known = appointments.selectExpr("appointment_id AS parent")
+    sound_links = lookup(links.dropna(), known, "parent", row_id="node", how="semi")
+    roots = chain_roots(materialize(sound_links))
     is_first = F.col("node").isNull()
     return (
-        appointments.join(chain_roots(links), F.col("appointment_id") == F.col("node"), "left")
+        appointments.join(roots, F.col("appointment_id") == F.col("node"), "left")
         .where(is_first | F.col("root").isNotNull())
         .join(totals_per_visit(billing), "appointment_id", "left")
         .groupBy(F.coalesce("root", "appointment_id").alias("episode_id"))

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _entries(spark: SparkSession, path: str) -> list:
-    system, location = _locate(spark, path)
+def _entries(spark: SparkSession, path: str) -> list[JavaObject]:
+    system, location = locate(spark, path)
     return list(system.listStatus(location)) if system.exists(location) else []
 
 
-def is_hidden(name: str) -> bool:
+def _is_hidden(name: str) -> bool:
     """Whether Spark's readers skip a file or folder of this name."""
     return name.startswith(("_", "."))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -35,12 +37,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of the visible files directly inside a folder."""
     entries = _entries(spark, path)
-    return sum(entry.getLen() for entry in entries if not is_hidden(entry.getPath().getName()))
+    return sum(entry.getLen() for entry in entries if not _is_hidden(entry.getPath().getName()))
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder holds all that it should, creating the folder if need be."""
-    system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     system.createNewFile(marker)
 
 
@@ -50,8 +52,8 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of one file to another, which may lie on a different file system."""
-    source_system, source_location = _locate(spark, source)
-    target_system, target_location = _locate(spark, target)
+    source_system, source_location = locate(spark, source)
+    target_system, target_location = locate(spark, target)
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
         source_system.open(source_location),
         target_system.create(target_location),

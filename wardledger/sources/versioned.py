@@ -34,13 +34,14 @@ class VersionedTable:
     Every write goes to a folder of its own and counts only once it is complete, so a stop never
     damages what was there. Writing a version number again, as a replayed micro-batch does, adds
     nothing. Reading merges the changes since the last snapshot, and a new snapshot is taken after
-    ``max_changes`` of them. One job writes at a time, and nothing is ever deleted.
+    ``max_changes`` of them. Only upserts need ``keys``. One job writes at a time, and nothing is
+    ever deleted.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     max_changes: int = 20
 
     def latest_version(self) -> int | None:
@@ -67,8 +68,11 @@ class VersionedTable:
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, *, remove_if: Column | None = None
-    ) -> None:
-        """Add or replace rows by key, one row per key; those that meet ``remove_if`` go away."""
+    ) -> DataFrame:
+        """Add or replace rows by key, one row per key; those that meet ``remove_if`` go away.
+
+        Returns the given rows as they were stored, to spare the caller computing them again.
+        """
         version = self._or_next(version)
         changes = rows.to(self.schema).withColumns(
             {
@@ -76,9 +80,10 @@ class VersionedTable:
                 "_removed": F.lit(False) if remove_if is None else remove_if,
             }
         )
-        self._write(changes, version, "changes")
+        path = self._write(changes, version, "changes")
         if sum(not write.is_snapshot for write in self._writes_behind(version)) >= self.max_changes:
             self.replace(self.read(version), version)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def superseded_folders(self, keep_from: int) -> list[str]:
         """The folders that no version from ``keep_from`` on needs, for a retention job to clear."""
@@ -92,10 +97,11 @@ class VersionedTable:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         path = f"{self.folder}/{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(path)
         files.mark_complete(self.spark, path)
+        return path
 
     def _writes(self) -> list[_Write]:
         """All writes, complete or not: the latest first, and a snapshot before its changes."""

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wardledger.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -31,17 +33,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardledger/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path inside a new folder, which is removed again when the application ends."""
+    folder = new_folder(spark, "scratch")
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return f"{folder}/rows"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table that lasts until the application ends.
+    """Compute the rows once into a scratch table.
 
     Unlike a checkpoint, the table is read by column and has a true size, which later joins rely on.
     """
-    spark = rows.sparkSession
-    scratch = new_folder(spark, "scratch")
-    rows.write.parquet(scratch)
-    location = spark._jvm.org.apache.hadoop.fs.Path(scratch)
-    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:

@@ -42,7 +42,7 @@ _OUTCOMES = layout(attempt=INT, label=TEXT, succeeded=BOOLEAN, num_rows=LONG, er
 
 
 def sql_adhoc(spark: SparkSession, source: Location, *, text: str | None = None) -> DataFrame:
-    """Any SQL over the source tables; by default, the patients billed above their insurance peers."""
+    """Any SQL over the source tables; by default, the patients billed above their peers."""
     runner = SqlRunner(spark, source)
     return runner.query(text or runner.load("billed_above_peers.sql"))
 
@@ -50,7 +50,7 @@ def sql_adhoc(spark: SparkSession, source: Location, *, text: str | None = None)
 def sql_named_params(
     spark: SparkSession, source: Location, *, searches: Sequence[Mapping[str, Any]] = BILL_SEARCHES
 ) -> DataFrame:
-    """One search for bills by status, least amount and first date, run for several sets of values."""
+    """One search for bills by status, amount and date, run for several sets of values."""
     runner = SqlRunner(spark, source)
     text = runner.load("bill_search.sql")
     return stack(
@@ -70,7 +70,9 @@ def sql_file_job(
     return SqlRunner(spark, source, sql_folder=sql_folder).run_file(name)
 
 
-def account_totals(spark: SparkSession, source: Location, *, schema: str | None = None) -> DataFrame:
+def account_totals(
+    spark: SparkSession, source: Location, *, schema: str | None = None
+) -> DataFrame:
     """Each patient's totals from one SQL template that fits any schema, stamped with the schema."""
     runner = SqlRunner(spark, source, schema=schema)
     return runner.query(runner.load("account_totals.sql"))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.functions.money import MONEY_COLUMNS
 from wardledger.operators.joins import lookup
 from wardledger.plans.extracts.patient import as_extract, with_lineage
 from wardledger.plans.extracts.refresh import stored_extract
@@ -108,7 +109,8 @@ def stream_patient_extract(
 ) -> DataFrame:
     """Build the patient extract from billing as a stream, updating it after each batch."""
     tables, folder = open_source(spark, source), output or new_folder(spark, "live-extract")
-    bills, patients = replay(tables, "billing", folder, batches), tables.table("patients")
+    bills = replay(tables, "billing", folder, batches, ["patient_id", "bill_date", *MONEY_COLUMNS])
+    patients = tables.table("patients")
     job = start_patient_extract(bills, patients, folder, schema=tables.schema, run_date=run_date)
     return job.finish()
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,12 +17,13 @@ from wardledger.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
 
-# State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State without a watermark outgrows the heap, so by default it is kept on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,7 +46,7 @@ def start_query(
     """Run a batch every ``interval``, such as ``"5 minutes"``; without one, catch up and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _defaults(spark, _STATE_DEFAULTS):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def start_upserts(
@@ -55,24 +57,38 @@ def start_upserts(
     return StreamJob(start_query(table.spark, writer, folder, interval), table.read)
 
 
-def replay(source: Source, name: str, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A stored table as a stream that arrives in about ``batches`` batches.
+def replay(
+    source: Source,
+    name: str,
+    folder: str,
+    batches: int = DEFAULT_BATCHES,
+    columns: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Some columns of a stored table as a stream that arrives in about ``batches`` batches.
 
     A Parquet table of enough files is streamed where it lies. Any other is first written out as
     files in the job's folder, once, so that a restart finds the same ones.
     """
-    spark, rows = source.spark, source.table(name)
+    spark, rows = source.spark, source.table(name).select(*columns)
     if isinstance(source, FolderSource) and len(rows.inputFiles()) >= max(batches, 2):
         path = source.path_of(name)
     else:
-        path = f"{folder}/arrivals/{name}"
-        if not files.is_complete(spark, path):
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(path, mode="overwrite")
-            files.mark_complete(spark, path)
+        path = _as_files(rows, f"{folder}/arrivals/{name}", batches)
     file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    files_per_batch = max(1, math.ceil(file_count / batches))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", max(1, round(file_count / batches)))
+    return reader.schema(rows.schema).parquet(path)
+
+
+def _as_files(rows: DataFrame, folder: str, count: int) -> str:
+    """The path of a complete copy of the rows in at least ``count`` files, written if need be."""
+    spark = rows.sparkSession
+    for attempt in files.names_in(spark, folder):
+        if files.is_complete(spark, f"{folder}/{attempt}"):
+            return f"{folder}/{attempt}"
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(path)
+    files.mark_complete(spark, path)
+    return path
 
 
 @contextmanager

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardledger.functions.dates import visit_day
-from wardledger.operators.joins import salted_join
-from wardledger.operators.skew import HotKeys, find_hot_keys
-from wardledger.schemas import INT, LONG, layout
-from wardledger.sources.literals import literal_rows
-from wardledger.sources.parquet import read_stored
+from wardledger.operators.joins import lookup, narrowed_to
+from wardledger.schemas import DATE, INT, LONG, MONEY, layout
+from wardledger.sources.parquet import read_stored, write_partitions
 from wardledger.sources.tables import Location, open_source
-from wardledger.sources.versioned import VersionedTable
 from wardledger.sources.workspace import new_folder
 from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, replay, start_query
 
-_KEY = ["appointment_id"]
-_HOT_VISIT = layout(key_hash=LONG, pieces=INT)
+MATCH = layout(
+    bill_id=LONG,
+    appointment_id=LONG,
+    doctor_id=LONG,
+    visit_date=DATE,
+    lag_days=INT,
+    amount_charged=MONEY,
+)
+
+_LEDGER = StructType([*MATCH, *layout(bill_date=DATE, batch_id=LONG)])
+_VISIT = ["appointment_id", "doctor_id", "visit_date"]
+_BILL = ["appointment_id", "bill_id", "bill_date", "amount_charged"]
 
 
 def start_visit_bill_match(
@@ -26,31 +36,20 @@ def start_visit_bill_match(
     folder: str,
     *,
     max_lag_days: int = 30,
-    past_bills: DataFrame | None = None,
     interval: str | None = None,
 ) -> StreamJob:
     """Append each bill that is dated soon after its visit, once, whichever of the two comes first.
 
-    Either may be late by any time, so the few columns needed of both stay in the join's state. Pass
-    a table of ``past_bills`` to spread the visits that draw very many bills over many tasks.
+    Either may be late by any time. A stream-stream join would therefore hold every bill for ever,
+    and all those of a hot visit in one task. This job keeps the visits and only the bills that
+    still wait for theirs, in Parquet beside the matches, and salts its joins batch by batch.
     """
-    spark, table = bills.sparkSession, f"{folder}/matches"
-    visits = appointments.select("appointment_id", "doctor_id", visit_day().alias("visit_date"))
-    paired = salted_join(
-        _matchable(bills),
-        visits.where("visit_date IS NOT NULL"),
-        _hot_visits(spark, folder, past_bills),
-        row_id="bill_id",
-        how="inner",
-    )
-    matches = (
-        paired.withColumn("lag_days", F.datediff("bill_date", "visit_date"))
-        .where(F.col("lag_days").between(0, max_lag_days))
-        .select("bill_id", "appointment_id", "doctor_id", "visit_date", "lag_days", "amount_charged")
-    )
-    writer = matches.writeStream.format("parquet").option("path", table)
+    spark, ledger = bills.sparkSession, f"{folder}/ledger"
+    visits = appointments.withColumn("visit_date", visit_day()).select(_VISIT)
+    arrivals = visits.unionByName(bills.select(_BILL), allowMissingColumns=True)
+    writer = arrivals.writeStream.foreachBatch(partial(_match_batch, ledger, max_lag_days))
     query = start_query(spark, writer, folder, interval)
-    return StreamJob(query, lambda: read_stored(spark, table, matches.schema))
+    return StreamJob(query, lambda: read_stored(spark, f"{ledger}/kind=match", MATCH))
 
 
 def stream_visit_bill_match(
@@ -62,22 +61,36 @@ def stream_visit_bill_match(
 ) -> DataFrame:
     """Stream visits and bills side by side, and credit each prompt bill to its doctor."""
     tables, folder = open_source(spark, source), output or new_folder(spark, "visit-matches")
-    appointments = replay(tables, "appointments", folder, batches)
-    bills = replay(tables, "billing", folder, batches)
-    job = start_visit_bill_match(appointments, bills, folder, past_bills=tables.table("billing"))
-    return job.finish()
+    appointments = replay(
+        tables, "appointments", folder, batches, ["appointment_id", "doctor_id", "scheduled_at"]
+    )
+    bills = replay(tables, "billing", folder, batches, _BILL)
+    return start_visit_bill_match(appointments, bills, folder).finish()
+
 
+def _match_batch(ledger: str, max_lag_days: int, batch: DataFrame, batch_id: int) -> None:
+    """Read only what earlier batches wrote, so that a batch that is run again writes the same."""
 
-def _matchable(bills: DataFrame) -> DataFrame:
-    needed = bills.select("bill_id", "appointment_id", "bill_date", "amount_charged")
-    return needed.dropna(subset=["appointment_id", "bill_date"])
+    def earlier(kind: str, columns: list[str]) -> DataFrame:
+        rows = read_stored(batch.sparkSession, f"{ledger}/kind={kind}", _LEDGER)
+        return rows.where(F.col("batch_id") < batch_id).select(columns)
 
+    key = "appointment_id"
+    visits = batch.dropna(subset=[key, "visit_date"]).select(_VISIT)
+    bills = batch.dropna(subset=[key, "bill_date"]).select(_BILL)
+    known = narrowed_to(earlier("visit", _VISIT), bills.select(key)).unionByName(visits)
+    tried = lookup(bills, known, key, row_id="bill_id")
+    woken = lookup(earlier("waiting", _BILL), visits, key, row_id="bill_id", how="inner")
 
-def _hot_visits(spark: SparkSession, folder: str, past_bills: DataFrame | None) -> HotKeys:
-    """The hot visits as of the first start. Their salt is part of the state, so it can't change."""
-    stored = VersionedTable(spark, f"{folder}/hot-visits", _HOT_VISIT, ["key_hash"])
-    if stored.latest_version() is not None:
-        return HotKeys(_KEY, dict(stored.read().collect()))
-    hot = HotKeys(_KEY) if past_bills is None else find_hot_keys(_matchable(past_bills), _KEY)
-    stored.replace(literal_rows(spark, hot.pieces.items(), _HOT_VISIT))
-    return hot
+    lag = F.datediff("bill_date", "visit_date")
+    kind = (
+        F.when(F.isnull("bill_date"), "visit")
+        .when(F.isnull("visit_date"), "waiting")
+        .when(lag.between(0, max_lag_days), "match")
+    )
+    rows = (
+        tried.unionByName(woken)
+        .unionByName(visits, allowMissingColumns=True)
+        .withColumns({"lag_days": lag, "kind": kind, "batch_id": F.lit(batch_id)})
+    )
+    write_partitions(rows.dropna(subset="kind"), ledger, "kind", "batch_id")

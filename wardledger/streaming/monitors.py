@@ -15,6 +15,9 @@ from wardledger.sources.versioned import VersionedTable
 from wardledger.sources.workspace import new_folder
 from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, replay, start_upserts
 
+_CHANGE_COLUMNS = ["change_id", "change_type", "changed_at", "received_at", "amount_charged"]
+_BILL_COLUMNS = ["bill_date", "amount_charged"]
+
 
 def start_hourly_changes(
     changes: DataFrame,
@@ -29,7 +32,7 @@ def start_hourly_changes(
     """
     is_late = F.col("received_at") > F.col("changed_at") + F.lit(late_after)
     hours = (
-        changes.select("change_id", "change_type", "changed_at", "received_at", "amount_charged")
+        changes.select(_CHANGE_COLUMNS)
         .dropDuplicates(["change_id"])
         .groupBy(hour_start(F.col("changed_at")).alias("hour_start"), "change_type")
         .agg(
@@ -61,9 +64,13 @@ def start_defect_monitor(
             F.count_if(flags["negative_charge"]).alias("num_negative"),
             F.count_if(flags["placeholder_charge"]).alias("num_sentinel"),
         )
-        .withColumn("defect_rate", F.expr("(num_missing + num_negative + num_sentinel) / num_bills"))
+        .withColumn(
+            "defect_rate", F.expr("(num_missing + num_negative + num_sentinel) / num_bills")
+        )
+    )
+    table = VersionedTable(
+        bills.sparkSession, f"{folder}/defects", windows.schema, ["window_start"]
     )
-    table = VersionedTable(bills.sparkSession, f"{folder}/defects", windows.schema, ["window_start"])
     return start_upserts(windows, table, folder, interval)
 
 
@@ -76,7 +83,9 @@ def stream_hourly_changes(
 ) -> DataFrame:
     """Stream the change log into counts per hour and type, with repeats counted once."""
     folder = output or new_folder(spark, "hourly-changes")
-    changes = replay(open_source(spark, source), "billing_changes", folder, batches)
+    changes = replay(
+        open_source(spark, source), "billing_changes", folder, batches, _CHANGE_COLUMNS
+    )
     return start_hourly_changes(changes, folder).finish()
 
 
@@ -89,5 +98,5 @@ def stream_defect_monitor(
 ) -> DataFrame:
     """Stream billing into counts of defective charges over a sliding week."""
     folder = output or new_folder(spark, "defect-monitor")
-    bills = replay(open_source(spark, source), "billing", folder, batches)
+    bills = replay(open_source(spark, source), "billing", folder, batches, _BILL_COLUMNS)
     return start_defect_monitor(bills, folder).finish()

@@ -78,7 +78,9 @@ def invented_identities(
 ) -> DataFrame:
     """A name, gender, city and insurance from the generator's pools for each real patient id."""
     patients, draws = read_table(spark, source, "patients"), Draws("patient_id", seed)
-    drawn = (draws.choice(name, POOLS[name]).alias(name) for name in POOLS if name in patients.columns)
+    drawn = (
+        draws.choice(name, POOLS[name]).alias(name) for name in POOLS if name in patients.columns
+    )
     return patients.select("patient_id", *drawn)
 
 

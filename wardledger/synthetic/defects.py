@@ -1,4 +1,4 @@
-"""Steps that plant one kind of defect in any keyed table. They chain with ``DataFrame.transform``."""
+"""Steps that plant one kind of defect in a keyed table. Chain them with ``transform``."""
 
 from __future__ import annotations
 
@@ -30,7 +30,8 @@ _SHARE = DecimalType(13, 12)
 def blank_values(rows: DataFrame, draws: Draws, rates: Mapping[str, float]) -> DataFrame:
     """Set each of the named columns to null at its own rate, independently of the others."""
     kept = {
-        name: F.when(~draws.chance(f"blank {name}", rate), F.col(name)) for name, rate in rates.items()
+        name: F.when(~draws.chance(f"blank {name}", rate), F.col(name))
+        for name, rate in rates.items()
     }
     return rows.withColumns(kept)
 
@@ -73,7 +74,7 @@ def overpay(
 ) -> DataFrame:
     """Pick an exact share of the bills and have their patients pay more than the whole charge.
 
-    A picked bill stays as it is if its charge or the insurer's payment is 0. With ``flag``, a column
+    A picked bill stays as it is if its charge or insurance payment is 0. With ``flag``, a column
     of that name tells which bills were picked.
     """
     picked = in_exact_sample(bills, draws, share, tag="overpay")
