@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import NO_BROADCAST, settings, write_tables
+from tests.support import MANY_TASKS, NO_BROADCAST, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +57,7 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Plan as if every table were too large to broadcast."""
-    with settings(spark, NO_BROADCAST):
+def as_if_large(spark):
+    """Plan as if every table were too large to broadcast or to fit in one task."""
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
         yield

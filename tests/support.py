@@ -22,6 +22,7 @@ from wardledger.schemas import DATE, MONEY, TABLES, TIMESTAMP
 from wardledger.specs import spec_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 _FROM_TEXT = {DATE: date.fromisoformat, TIMESTAMP: datetime.fromisoformat, MONEY: Decimal}
 

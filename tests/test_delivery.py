@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import run_spec, settings, tuples
+from tests.support import MANY_TASKS, run_spec, settings, tuples
 from wardledger.plans.extracts import wide
 from wardledger.plans.extracts.delivery import extract_save_report, take_extract
 from wardledger.plans.extracts.patient import patient_billing_extract
@@ -18,8 +18,6 @@ from wardledger.schemas import FLAT_LAYOUT
 from wardledger.sources.tables import open_source, read_tables
 from wardledger.synthetic.generator import GENERATED_LABEL
 
-MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 def parts_of(path: Path) -> list[Path]:
     return sorted(path.glob("part-*.csv")) if path.is_dir() else [path]
@@ -38,7 +36,7 @@ def saved_rows(path: Path) -> list[dict[str, str]]:
 def test_a_rerun_leaves_one_copy_in_order_and_the_report_describes_it(
     spark, awkward, tmp_path, single_file
 ):
-    with settings(spark, MANY_PARTS):
+    with settings(spark, MANY_TASKS):
         for _ in range(2):
             report = extract_save_report(
                 spark, awkward, output=str(tmp_path), single_file=single_file

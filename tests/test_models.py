@@ -202,7 +202,7 @@ def test_an_overcharging_doctor_outranks_a_costly_department(spark, tmp_path):
     ],
 )
 def test_awkward_and_empty_tables_give_sound_values(
-    spark, awkward, empty, no_broadcast, job, column, low, high
+    spark, awkward, empty, as_if_large, job, column, low, high
 ):
     result = job(spark, awkward)
     assert_scales(result)

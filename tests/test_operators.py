@@ -47,7 +47,7 @@ def names(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_salted_lookup_equals_the_plain_join(no_broadcast, skewed, names, how):
+def test_a_salted_lookup_equals_the_plain_join(as_if_large, skewed, names, how):
     found = lookup(skewed, names, "key", row_id="id", how=how)
     assert "_salt" in plan_of(found)
     assert unordered(found) == unordered(skewed.join(names, "key", how))
@@ -69,7 +69,7 @@ def test_keys_of_different_types_are_refused(skewed, names):
         lookup(skewed, names.selectExpr("int(key) AS key"), "key", row_id="id")
 
 
-def test_running_values_equal_a_plain_window(skewed):
+def test_running_values_equal_a_plain_window(as_if_large, skewed):
     found = running(
         skewed,
         "key",
@@ -90,7 +90,7 @@ def test_running_values_equal_a_plain_window(skewed):
     assert unordered(found) == unordered(expected)
 
 
-def test_hot_groups_are_cut_into_small_blocks(skewed):
+def test_hot_groups_are_cut_into_small_blocks(as_if_large, skewed):
     ordinary, blocks = split_hot_groups(skewed, "key", ["id"])
     assert ordinary.where("key = 0 OR key IS NULL").isEmpty()
     assert max(size for _, size in blocks.groupBy(BLOCK).count().collect()) < ROWS / 16

@@ -88,7 +88,7 @@ def test_top_list_keeps_namesakes_apart_and_breaks_ties_by_id(spark, clinic):
     assert tuples(top) == [("Hal", 1), ("Flo", 1), ("Ann", 2), ("Ann", 2), ("Gus", 1), ("Ben", 0)]
 
 
-def test_bills_are_totalled_before_their_only_shuffle(spark, clinic, no_broadcast):
+def test_bills_are_totalled_before_their_only_shuffle(spark, clinic, as_if_large):
     plan = plan_of(extract_patients(spark, clinic, ordered=False))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_sum" in plan

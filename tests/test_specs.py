@@ -22,7 +22,7 @@ def test_sample_tables(spark, small, job):
 
 
 @each_job
-def test_awkward_tables_too_large_to_broadcast(spark, awkward, no_broadcast, job):
+def test_awkward_tables(spark, awkward, as_if_large, job):
     result = job(spark, awkward)
     assert_scales(result)
     assert_matches_spec(result, job, awkward, in_order=is_ordered(job))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wardledger.schemas import DOUBLE, INT, TEXT, layout
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.versioned import VersionedTable
+from wardledger.sources.workspace import materialize_measured
 
 Family = Literal["binomial", "gaussian"]
 
@@ -90,30 +91,24 @@ def fit_scorecard(
     """
     features = [_number(name).alias(name) for name in numbers]
     features += [_level(name).alias(name) for name in categories]
-    cells = (
+    cells, summary = materialize_measured(
         rows.where(label.isNotNull())
         .groupBy(features)
-        .agg(F.count("*").alias("_rows"), F.avg(label.cast("double")).alias("_label"))
-        .persist()
+        .agg(F.count("*").alias("_rows"), F.avg(label.cast("double")).alias("_label")),
+        rows=F.expr("coalesce(sum(_rows), 0)"),
+        label_sum=F.expr("coalesce(sum(_rows * _label), 0)"),
+        varies=F.expr("min(_label) < max(_label)"),
     )
-    try:
-        count, label_sum, varies = cells.selectExpr(
-            "coalesce(sum(_rows), 0)",
-            "coalesce(sum(_rows * _label), 0)",
-            "min(_label) < max(_label)",
-        ).first()
-        if not varies:
-            return _constant(family, count, label_sum)
-        levels = _frequent_levels(cells, categories)
-        model = GeneralizedLinearRegression(
-            family=family,
-            labelCol="_label",
-            weightCol="_rows",
-            regParam=max(_PRIOR_ROWS[family] / count, _MIN_PENALTY),
-            tol=10**-_WEIGHT_DECIMALS,
-        ).fit(cells.withColumn("features", _encoded(numbers, levels)))
-    finally:
-        cells.unpersist()
+    if not summary["varies"]:
+        return _constant(family, summary["rows"], summary["label_sum"])
+    levels = _frequent_levels(cells, categories)
+    model = GeneralizedLinearRegression(
+        family=family,
+        labelCol="_label",
+        weightCol="_rows",
+        regParam=max(_PRIOR_ROWS[family] / summary["rows"], _MIN_PENALTY),
+        tol=10**-_WEIGHT_DECIMALS,
+    ).fit(cells.withColumn("features", _encoded(numbers, levels)))
     names = [(None, None), *((name, None) for name in numbers), *levels]
     weights = (round(float(w), _WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients))
     return Scorecard(family, tuple(Term(*name, w) for name, w in zip(names, weights, strict=True)))

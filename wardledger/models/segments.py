@@ -65,22 +65,15 @@ def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> lis
 
     The grid hardly grows with the rows, so the iterations cost the same at any size.
     """
-    cells = (
-        rows.groupBy(F.array(*(F.rint(axis * _CELLS_PER_DEVIATION) for axis in point)))
-        .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
-        .persist()
-    )
-    try:
-        few = cells.take(count + 1)
-        if len(few) <= count:
-            return sorted(cell.features.tolist() for cell in few) or [[0.0] * len(point)]
-        search = KMeans(
-            k=count, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed
-        )
-        return sorted(centre.tolist() for centre in search.fit(cells).clusterCenters())
-    finally:
-        cells.unpersist()
+    grid = rows.groupBy(F.array(*(F.rint(axis * _CELLS_PER_DEVIATION) for axis in point)))
+    occupied = grid.agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
+    cells = materialize(occupied.select("mean", "weight"))
+    few = cells.take(count + 1)
+    if len(few) <= count:
+        return sorted(cell.mean for cell in few) or [[0.0] * len(point)]
+    search = KMeans(k=count, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed)
+    model = search.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import fits_broadcast, lookup
+from wardledger.operators.joins import fits_broadcast, lookup, narrowed_to
 from wardledger.operators.stacking import stack
 from wardledger.sources.workspace import materialize_measured
 
@@ -26,18 +26,10 @@ def chain_roots(links: DataFrame) -> DataFrame:
     open_nodes = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
     settled: list[DataFrame] = []
     while True:
-        pointers = stack([open_nodes, *settled]).selectExpr(
-            "node AS ancestor", "struct(ancestor, depth, arrived) AS onward"
-        )
-        for _ in range(_JUMPS_PER_BROADCAST if fits_broadcast(pointers) else 1):
-            open_nodes = lookup(open_nodes, pointers, "ancestor", row_id="node").selectExpr(
-                "node",
-                "coalesce(onward.ancestor, ancestor) AS ancestor",
-                "depth + coalesce(onward.depth, 0) AS depth",
-                "coalesce(onward.arrived, true) AS arrived",
-            )
         moved, counts = materialize_measured(
-            open_nodes, nodes=F.count("*"), arrivals=F.count_if("arrived")
+            _jumped(open_nodes, stack([open_nodes, *settled])),
+            nodes=F.count("*"),
+            arrivals=F.count_if("arrived"),
         )
         settled.append(moved.where("arrived"))
         open_nodes = moved.where("NOT arrived")
@@ -73,6 +65,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.unionByName(roots.selectExpr("root AS node", "root AS component").distinct())
 
 
+def _jumped(open_nodes: DataFrame, all_nodes: DataFrame) -> DataFrame:
+    """The open nodes, moved on to where their ancestors point."""
+    pointers = all_nodes.selectExpr(
+        "node AS ancestor", "struct(ancestor, depth, arrived) AS onward"
+    )
+    if fits_broadcast(pointers):
+        jumps = _JUMPS_PER_BROADCAST
+    else:
+        jumps, pointers = 1, narrowed_to(pointers, open_nodes.select("ancestor"))
+    for _ in range(jumps):
+        open_nodes = lookup(open_nodes, pointers, "ancestor", row_id="node").selectExpr(
+            "node",
+            "coalesce(onward.ancestor, ancestor) AS ancestor",
+            "depth + coalesce(onward.depth, 0) AS depth",
+            "coalesce(onward.arrived, true) AS arrived",
+        )
+    return open_nodes
+
+
 def _renamed(edges: DataFrame, end: str, roots: DataFrame, stored: DataFrame) -> DataFrame:
     """The edges with one end replaced by its root, where it has one."""
     found = lookup(

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardledger.operators.skew import find_hot_keys, shuffle_partitions
+from wardledger.operators.skew import find_hot_keys
 from wardledger.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -111,7 +111,7 @@ def running(
     )
     in_turn = Window.partitionBy("_key").orderBy("_into")
     carry = F.struct(*(value.carried(name, in_turn).alias(name) for name, value in values.items()))
-    # One row per block of a hot key: at most four per shuffle partition, whatever the data.
+    # One row per block of a hot key: at most six per shuffle partition, whatever the data.
     carries = F.broadcast(summaries.select("_key", "_into", carry.alias("_carry")))
 
     in_block = window(key, BLOCK)
@@ -141,7 +141,7 @@ def split_hot_groups(
     if not hot:
         return rows, None
     is_hot = hot.contains_row()
-    ranges = rows.where(is_hot).repartitionByRange(2 * shuffle_partitions(rows), key, *order)
+    ranges = rows.where(is_hot).repartitionByRange(2 * hot.task_loads, key, *order)
     return rows.where(~is_hot), materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 

@@ -31,6 +31,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    @property
+    def task_loads(self) -> int:
+        """About how many tasks the hot rows would fill, rounded up."""
+        return math.ceil(sum(self.pieces.values()) / _PIECES_PER_TASK)
+
     def contains_row(self) -> Column:
         """Whether a row's key is hot; never null."""
         return self._hash_in(self.pieces) if self else F.lit(False)

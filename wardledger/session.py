@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works in any session."""
+"""The Spark session of the command line. The jobs take whichever session they are given."""
 
 from __future__ import annotations
 

@@ -59,7 +59,9 @@ class VersionedTable:
             return rows
         reader = self.spark.read.schema(StructType([*self.schema, *_CHANGE_COLUMNS]))
         changes = reader.parquet(*(write.path for write in writes))
-        merged = apply_changes(rows, changes, self.keys, "_version", F.col("_removed"))
+        merged = apply_changes(
+            rows, changes, self.keys, "_version", F.col("_removed"), null_keys=True
+        )
         return merged.drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -108,7 +108,7 @@ def query_audit(
     folder = f"{output or new_folder(spark, 'audit')}/audit"
     runner = SqlRunner(spark, source, audit_folder=folder, fail_soft=True)
     for text in texts:
-        runner.run(text)
+        runner.measure(text)
     return runner.audit.this_run().select(
         "seq",
         "sql_preview",

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import bill_balance, total
 from wardledger.operators.changes import latest_per_key
+from wardledger.operators.joins import narrowed_to
 from wardledger.plans.extracts.refresh import is_delete
 from wardledger.schemas import BALANCE, LONG, layout
 from wardledger.sources.tables import Location, open_source
 from wardledger.sources.versioned import VersionedTable
 from wardledger.sources.workspace import new_folder
-from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, replay, start_query
+from wardledger.streaming.lifecycle import (
+    DEFAULT_BATCHES,
+    StreamJob,
+    add_to_sums,
+    computed_once,
+    replay,
+    start_query,
+)
 
 OPEN_BALANCE = layout(patient_id=LONG, open_bills=LONG, amount_due=BALANCE)
 
@@ -37,8 +45,8 @@ def start_open_balances(
     if balances.latest_version() is None:
         opening = billing.withColumns({"change_id": F.lit(None).cast(LONG), "due": _due()})
         bills.replace(opening.where("due IS NOT NULL"), version=0)
-        owed = bills.read(0).selectExpr("patient_id", "1 AS open_bills", "due AS amount_due")
-        balances.replace(_per_account(owed), version=0)
+        owed = bills.read(0).groupBy("patient_id").agg(F.count("*"), total("due", BALANCE))
+        balances.replace(owed.toDF(*OPEN_BALANCE.names), version=0)
     writer = changes.writeStream.foreachBatch(partial(_apply_batch, bills, balances))
     return StreamJob(start_query(spark, writer, folder, interval), balances.read)
 
@@ -57,13 +65,7 @@ def stream_open_balances(
 
 
 def _due() -> Column:
-    return F.when(bill_balance() > 0, bill_balance())
-
-
-def _per_account(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("patient_id").agg(
-        F.sum("open_bills").alias("open_bills"), total("amount_due", BALANCE).alias("amount_due")
-    )
+    return F.when(bill_balance() > 0, bill_balance()).cast(BALANCE)
 
 
 def _apply_batch(
@@ -71,23 +73,14 @@ def _apply_batch(
 ) -> None:
     """Take both tables from version ``batch_id`` to the next; run again, it writes the same."""
     proposed = batch.withColumn("due", F.when(~is_delete(), _due())).select(_BILL_STATE.names)
-    before = bills.read(batch_id).join(proposed.select("bill_id").distinct(), "bill_id", "semi")
-    accepted = (
+    before = narrowed_to(bills.read(batch_id), proposed.select("bill_id"))
+    newer = (
         latest_per_key(proposed, ["bill_id"], "change_id")
         .join(before.select("bill_id", F.struct("*").alias("old")), "bill_id", "left")
         .where("old.change_id IS NULL OR change_id > old.change_id")
-        .persist()
     )
-    try:
+    with computed_once(newer) as accepted:
         bills.upsert(accepted, batch_id + 1)
-        entries = accepted.selectExpr(
-            "stack(2, old.patient_id, -1L, -old.due, patient_id, 1L, CAST(due AS DECIMAL(30, 2)))"
-            " AS (patient_id, open_bills, amount_due)"
-        )
-        moves = _per_account(entries.where("amount_due IS NOT NULL"))
-        moved = moves.selectExpr("patient_id AS moved_id")
-        current = balances.read(batch_id).join(moved, F.expr("patient_id <=> moved_id"), "semi")
-        settled = F.col("open_bills") == 0
-        balances.upsert(_per_account(current.unionByName(moves)), batch_id + 1, remove_if=settled)
-    finally:
-        accepted.unpersist()
+        entries = accepted.selectExpr("stack(2, old.patient_id, -1, -old.due, patient_id, 1, due)")
+        moves = entries.toDF(*OPEN_BALANCE.names).where("amount_due IS NOT NULL")
+        add_to_sums(balances, moves, batch_id + 1, remove_if=F.col("open_bills") == 0)

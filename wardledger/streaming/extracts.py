@@ -18,7 +18,13 @@ from wardledger.sources.literals import literal_rows
 from wardledger.sources.parquet import read_stored, write_partitions
 from wardledger.sources.tables import Location, open_source
 from wardledger.sources.workspace import new_folder
-from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, replay, start_query
+from wardledger.streaming.lifecycle import (
+    DEFAULT_BATCHES,
+    StreamJob,
+    computed_once,
+    replay,
+    start_query,
+)
 
 EXPORTED_BILL = layout(
     bill_id=LONG,
@@ -57,14 +63,10 @@ def start_patient_extract(
         unbilled = patients.join(literal_rows(spark, [], totals.schema), "patient_id", "left")
         extract.replace(as_extract(unbilled, schema, run_date), version=0)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        # The state is saved only if the whole batch is read, which a join need not do.
-        changed.persist().count()
-        try:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as changed:
             rows = as_extract(patients.join(changed, "patient_id"), schema, run_date)
             extract.upsert(rows, version=batch_id + 1)
-        finally:
-            changed.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(start_query(spark, writer, folder, interval), extract.read)

@@ -1,4 +1,4 @@
-"""Starting a streaming job, and feeding one from a stored table."""
+"""Starting a streaming job, storing what its batches give, and feeding it from a stored table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.sources import files
@@ -49,12 +50,35 @@ def start_query(
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def start_upserts(
-    aggregates: DataFrame, table: VersionedTable, folder: str, interval: str | None
-) -> StreamJob:
-    """After each batch, upsert the groups of a streaming aggregate that it changed into a table."""
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(start_query(table.spark, writer, folder, interval), table.read)
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache what a batch uses more than once.
+
+    All rows are computed up front, because a stateful stream saves its state only when the whole
+    batch is read, and a join may stop short of that.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def add_to_sums(
+    table: VersionedTable, deltas: DataFrame, version: int, *, remove_if: Column | None = None
+) -> None:
+    """Write a version of a table of sums: the version before it plus the deltas."""
+    key = F.struct(*table.keys)
+    sums = [
+        F.sum(column.name).cast(column.dataType).alias(column.name)
+        for column in table.schema
+        if column.name not in table.keys
+    ]
+    with computed_once(deltas.groupBy(*table.keys).agg(*sums)) as moves:
+        moved = moves.select(key.alias("_moved"))
+        current = table.read(version - 1).join(moved, key == F.col("_moved"), "semi")
+        updated = current.unionByName(moves).groupBy(*table.keys).agg(*sums)
+        table.upsert(updated, version, remove_if=remove_if)
 
 
 def replay(

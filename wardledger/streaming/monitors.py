@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import hour_start
-from wardledger.functions.money import total
 from wardledger.plans.quality.bills import defect_flags
+from wardledger.schemas import LONG, TEXT, TIMESTAMP, TOTAL, layout
 from wardledger.sources.tables import Location, open_source
 from wardledger.sources.versioned import VersionedTable
 from wardledger.sources.workspace import new_folder
-from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, replay, start_upserts
+from wardledger.streaming.lifecycle import (
+    DEFAULT_BATCHES,
+    StreamJob,
+    add_to_sums,
+    replay,
+    start_query,
+)
+
+HOURLY_CHANGES = layout(
+    hour_start=TIMESTAMP, change_type=TEXT, num_changes=LONG, num_late=LONG, total_charged=TOTAL
+)
 
 _CHANGE_COLUMNS = ["change_id", "change_type", "changed_at", "received_at", "amount_charged"]
 _BILL_COLUMNS = ["bill_date", "amount_charged"]
@@ -28,22 +38,30 @@ def start_hourly_changes(
 ) -> StreamJob:
     """Count the changes per hour and type, and how many of them were slow to arrive.
 
-    A change may be sent again at any time, so the id of each one seen is kept as state.
+    A change may be sent again at any time, so each one seen is kept as state, with the times of the
+    first and last batch that brought it. It is new while those are the same batch. Unlike
+    ``dropDuplicates``, this aggregate shrinks a flood of copies before the shuffle.
     """
+    spark = changes.sparkSession
+    table = VersionedTable(spark, f"{folder}/hours", HOURLY_CHANGES, ["hour_start", "change_type"])
     is_late = F.col("received_at") > F.col("changed_at") + F.lit(late_after)
-    hours = (
-        changes.select(_CHANGE_COLUMNS)
-        .dropDuplicates(["change_id"])
-        .groupBy(hour_start(F.col("changed_at")).alias("hour_start"), "change_type")
-        .agg(
-            F.count("*").alias("num_changes"),
-            F.count_if(is_late).alias("num_late"),
-            total("amount_charged").alias("total_charged"),
+    seen = (
+        changes.withColumn("batch_time", F.current_timestamp())
+        .groupBy(
+            "change_id",
+            hour_start(F.col("changed_at")).alias("hour_start"),
+            "change_type",
+            is_late.cast("int").alias("num_late"),
+            F.col("amount_charged").alias("total_charged"),
         )
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    keys = ["hour_start", "change_type"]
-    table = VersionedTable(changes.sparkSession, f"{folder}/hourly-changes", hours.schema, keys)
-    return start_upserts(hours, table, folder, interval)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_to_sums(table, batch.where("is_new").withColumn("num_changes", F.lit(1)), batch_id)
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(start_query(spark, writer, folder, interval), table.read)
 
 
 def start_defect_monitor(
@@ -53,7 +71,7 @@ def start_defect_monitor(
 
     The windows are built from dates, because ``window`` would cut the days at midnight in UTC.
     """
-    flags = defect_flags()
+    spark, flags = bills.sparkSession, defect_flags()
     windows = (
         bills.where("bill_date IS NOT NULL")
         .withColumn("days_in", F.explode(F.lit(list(range(window_days)))))
@@ -68,10 +86,9 @@ def start_defect_monitor(
             "defect_rate", F.expr("(num_missing + num_negative + num_sentinel) / num_bills")
         )
     )
-    table = VersionedTable(
-        bills.sparkSession, f"{folder}/defects", windows.schema, ["window_start"]
-    )
-    return start_upserts(windows, table, folder, interval)
+    table = VersionedTable(spark, f"{folder}/windows", windows.schema, ["window_start"])
+    writer = windows.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return StreamJob(start_query(spark, writer, folder, interval), table.read)
 
 
 def stream_hourly_changes(
