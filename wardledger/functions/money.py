@@ -15,10 +15,14 @@ PLACEHOLDER_CHARGE = Decimal("99999.99")
 
 MONEY_COLUMNS = ("amount_charged", "insurance_paid", "patient_paid")
 
+# What is left to pay on a bill; null if the charge or either payment is unknown.
+BILL_BALANCE = "amount_charged - patient_paid - insurance_paid"
+
+_CENTS_PER_CARRY = 10**9
+
 
 def bill_balance() -> Column:
-    """What is left to pay on a bill; null if the charge or either payment is unknown."""
-    return F.col("amount_charged") - F.col("patient_paid") - F.col("insurance_paid")
+    return F.expr(BILL_BALANCE)
 
 
 def has_real_charge() -> Column:
@@ -27,6 +31,19 @@ def has_real_charge() -> Column:
     return (charge > 0) & (charge != PLACEHOLDER_CHARGE)
 
 
+def total_of_bills(amount: str, kind: DecimalType = TOTAL) -> Column:
+    """The exact sum of an amount of single bills, given as SQL; null with nothing to add.
+
+    Spark adds integers twice as fast as wide decimals, so whole cents are summed as integers.
+    Billions of cents are counted apart, which leaves as much room as the decimal sum has. An amount
+    of any other type is summed as it is; that choice is made once, when the query is planned.
+    """
+    cents, carry = f"bigint(({amount}) * 100)", _CENTS_PER_CARRY
+    in_cents = f"(sum({cents} DIV {carry}) * {carry}BD + sum({cents} % {carry})) * 0.01"
+    is_money = f"typeof(max({amount})) IN ('decimal(18,2)', 'decimal(20,2)')"
+    return F.expr(f"CAST(if({is_money}, {in_cents}, sum({amount})) AS {kind.simpleString()})")
+
+
 def total(amount: Column | str, kind: DecimalType = TOTAL) -> Column:
     """Sum to a fixed decimal type, however often the amounts were summed before."""
     return F.sum(amount).cast(kind)

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.money import bill_balance, total_or_zero
+from wardledger.functions.money import total_or_zero
 from wardledger.operators.stacking import stack
 from wardledger.plans.extracts.delivery import EXTRACT_NAME
 from wardledger.plans.extracts.patient import extract_patients
 from wardledger.plans.extracts.wide import flat_bills
-from wardledger.plans.totals import totals_per_patient
+from wardledger.plans.totals import bill_totals, totals_per_patient
 from wardledger.schemas import BALANCE, LONG, PATIENT_EXTRACT, TEXT, layout
 from wardledger.settings import CLOSING_DATE
 from wardledger.sources import files
@@ -86,21 +86,12 @@ def extract_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
     tables = open_source(spark, source)
     patients, billing = tables.table("patients"), tables.table("billing")
     has_patient = F.col("patient_id").isNotNull()
-    single_bills = billing.withColumns(
-        {
-            "num_bills": F.lit(1),
-            "lifetime_billed": F.col("amount_charged"),
-            "paid_by_patient": F.col("patient_paid"),
-            "paid_by_insurance": F.col("insurance_paid"),
-            "outstanding_balance": bill_balance(),
-        }
-    )
     named = totals_per_patient(billing).where(has_patient)
     buckets = {
         "in_extract": extract_patients(spark, tables, ordered=False),
         "unknown_patient": named.join(patients, "patient_id", "anti"),
-        "null_patient": single_bills.where(~has_patient),
-        "all_bills": single_bills,
+        "null_patient": billing.where(~has_patient).agg(*bill_totals()),
+        "all_bills": billing.agg(*bill_totals()),
     }
     sums = [
         F.zeroifnull(F.sum("num_bills")).alias("num_bills"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import completed_years, known_birth_date, month_number
-from wardledger.functions.money import total
+from wardledger.functions.money import total, total_of_bills
 from wardledger.operators.ranking import percentile_of_ranks, value_ranks
 from wardledger.plans.totals import totals_per_patient
 from wardledger.schemas import BALANCE
@@ -76,7 +76,7 @@ def registration_cohorts(spark: SparkSession, source: Location) -> DataFrame:
     )
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     patient_months = billing.groupBy("patient_id", month_number("bill_date").alias("month")).agg(
-        F.count("*").alias("bills"), F.sum("amount_charged").alias("billed")
+        F.count("*").alias("bills"), total_of_bills("amount_charged").alias("billed")
     )
     activity = (
         patient_months.join(members, "patient_id")

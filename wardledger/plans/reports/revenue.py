@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.money import bill_balance, recovery_rate, total, total_or_zero
+from wardledger.functions.money import BILL_BALANCE, recovery_rate, total, total_of_bills
 from wardledger.plans.totals import totals_per_patient, totals_per_visit
 from wardledger.schemas import BALANCE
 from wardledger.sources.tables import Location, read_table, read_tables
@@ -19,9 +19,9 @@ def monthly_revenue(spark: SparkSession, source: Location) -> DataFrame:
         .groupBy(F.trunc("bill_date", "month").alias("bill_month"))
         .agg(
             F.count("*").alias("num_bills"),
-            total_or_zero("amount_charged").alias("total_billed"),
-            total_or_zero("patient_paid").alias("paid_by_patient"),
-            total_or_zero("insurance_paid").alias("paid_by_insurance"),
+            F.zeroifnull(total_of_bills("amount_charged")).alias("total_billed"),
+            F.zeroifnull(total_of_bills("patient_paid")).alias("paid_by_patient"),
+            F.zeroifnull(total_of_bills("insurance_paid")).alias("paid_by_insurance"),
         )
     )
     # A December also goes into the next year, where January needs it as its month before.
@@ -68,8 +68,8 @@ def payment_mix(spark: SparkSession, source: Location) -> DataFrame:
         .groupBy(*axes)
         .agg(
             F.count("*").alias("num_bills"),
-            F.sum("amount_charged").alias("total_billed"),
-            F.sum(bill_balance()).alias("outstanding_balance"),
+            total_of_bills("amount_charged").alias("total_billed"),
+            total_of_bills(BILL_BALANCE, BALANCE).alias("outstanding_balance"),
         )
     )
     # A cube of nothing has no rows, but even an empty table has a grand total.

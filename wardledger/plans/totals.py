@@ -7,27 +7,32 @@ rows. Spark computes only the totals that a job goes on to use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.money import bill_balance, total
+from wardledger.functions.money import BILL_BALANCE, total_of_bills
 from wardledger.schemas import BALANCE
 
 
-def totals_per_patient(billing: DataFrame) -> DataFrame:
-    """One row per patient id on a bill, null included. Works on a stream of bills as well.
+def bill_totals() -> list[Column]:
+    """The aggregates of the patient extract. A sum with nothing to add is null.
 
     The balance is summed bill by bill, so a bill with a missing amount adds nothing to it. It is
     therefore not the difference of the three other sums.
     """
-    return billing.groupBy("patient_id").agg(
+    return [
         F.count("*").alias("num_bills"),
-        total("amount_charged").alias("lifetime_billed"),
-        total("patient_paid").alias("paid_by_patient"),
-        total("insurance_paid").alias("paid_by_insurance"),
-        total(bill_balance(), BALANCE).alias("outstanding_balance"),
+        total_of_bills("amount_charged").alias("lifetime_billed"),
+        total_of_bills("patient_paid").alias("paid_by_patient"),
+        total_of_bills("insurance_paid").alias("paid_by_insurance"),
+        total_of_bills(BILL_BALANCE, BALANCE).alias("outstanding_balance"),
         F.max("bill_date").alias("last_claim_date"),
-    )
+    ]
+
+
+def totals_per_patient(billing: DataFrame) -> DataFrame:
+    """One row per patient id on a bill, null included. Works on a stream of bills as well."""
+    return billing.groupBy("patient_id").agg(*bill_totals())
 
 
 def totals_per_visit(billing: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def totals_per_visit(billing: DataFrame) -> DataFrame:
     return billing.groupBy("appointment_id").agg(
         F.count("*").alias("num_bills"),
         F.count_if(F.col("payment_status") == "denied").alias("num_denied"),
-        total("amount_charged").alias("total_billed"),
-        total(bill_balance(), BALANCE).alias("outstanding_balance"),
+        total_of_bills("amount_charged").alias("total_billed"),
+        total_of_bills(BILL_BALANCE, BALANCE).alias("outstanding_balance"),
         F.min("bill_date").alias("first_bill_date"),
     )
