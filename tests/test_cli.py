@@ -43,6 +43,13 @@ def test_a_job_takes_a_run_date_and_saves_its_result(spark, small, tmp_path):
     assert main(["job", "bill_count", *arguments]) == 1
 
 
+def test_a_job_takes_its_own_options(spark, small, tmp_path):
+    saved = str(tmp_path / "largest")
+    arguments = ["--source", small, "--set", "count", "3", "--save", saved]
+    assert main(["job", "largest_bills", *arguments]) == 0
+    assert spark.read.parquet(saved).count() == 3
+
+
 def test_sql_takes_parameters(small, capsys):
     text = "SELECT DISTINCT upper(payment_status) FROM {industry}.billing WHERE payment_status = :s"
     assert main(["sql", text, "--source", small, "--param", "s", "denied"]) == 0

@@ -62,6 +62,17 @@ def test_jobs_and_sql_run_on_a_database_url(spark, small, database):
     assert counted.first().doctors == read_table(spark, small, "patients").count()
 
 
+def test_a_query_in_the_dialect_of_the_database_is_audited(spark, database):
+    runner = SqlRunner(spark, database, fail_soft=True)
+    first = runner.run_in_database(
+        "SELECT bill_id FROM {industry}.billing FETCH FIRST 3 ROWS ONLY;"
+    )
+    assert first.count() == 3 and runner.run_in_database("SELECT nothing").isEmpty()
+    assert [(entry.num_rows, entry.error is None) for entry in runner.history] == [
+        (3, True), (0, False)
+    ]
+
+
 # The credentials in the following tests are made up.
 
 

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from wardledger.jobs import all_jobs, summary_of
-from wardledger.plans.extracts.run import full_run
+from wardledger.plans.extracts.run import EXTRACT_REPORT_NAME, full_run
 from wardledger.session import start_session
 from wardledger.settings import DEFAULT_SEED, Settings
-from wardledger.sources.csv_files import write_csv
+from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.tables import Source, open_source
 from wardledger.sql.audit import describe_error
 from wardledger.sql.runner import SqlRunner
 from wardledger.synthetic.generator import DEFAULT_ROWS, generate_flat_rows
 
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
 log = logging.getLogger(__package__)
 
 
@@ -38,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Deliver the standard reports and the patient extract, and print the audit trail."""
+    """Deliver the standard reports and the patient extract, and print what was delivered."""
     source = _open(options)
     trail = full_run(
         source.spark,
@@ -50,14 +54,17 @@ def _run(options: argparse.Namespace) -> None:
         single_file=options.single_file,
     )
     trail.show(truncate=False)
+    report = read_csv(source.spark, f"{options.output}/{EXTRACT_REPORT_NAME}", infer_types=False)
+    report.fillna("").show(report.count(), truncate=False)
 
 
 def _job(options: argparse.Namespace) -> None:
     """Run one job by name."""
     job = all_jobs()[options.name]
     given = {name: value for name in ("output", "run_date") if (value := getattr(options, name))}
-    for name in given.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{options.name} takes no --{name.replace('_', '-')}")
+    given |= {name: _option_value(text) for name, text in options.set}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.name} has no option {', '.join(sorted(unknown))}")
     source = _open(options)
     _present(job(source.spark, source, **given), options)
 
@@ -67,7 +74,10 @@ def _sql(options: argparse.Namespace) -> None:
     text = options.file.read_text(encoding="utf-8-sig") if options.file else options.text
     source = _open(options)
     runner = SqlRunner(source.spark, source, audit_folder=options.audit)
-    _present(runner.run(text, dict(options.param)), options)
+    if options.in_database:
+        _present(runner.run_in_database(text), options)
+    else:
+        _present(runner.run(text, dict(options.param)), options)
 
 
 def _generate(options: argparse.Namespace) -> None:
@@ -83,6 +93,13 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:30}{summary_of(job)}")
 
 
+def _option_value(text: str) -> object:
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return parse(text)
+    return text
+
+
 def _open(options: argparse.Namespace) -> Source:
     if not options.source:
         log.warning("There is no source: give --source or set DB_URL")
@@ -136,12 +153,15 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     job = add(_job, reading, dated, result)
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="see the command 'list'")
     job.add_argument("--output", help="the folder for the tables and files that the job keeps")
+    job.add_argument("--set", **_PAIRS, help="another option of the job, as JSON, a date or text")
 
     sql = add(_sql, reading, result)
     statements = sql.add_mutually_exclusive_group(required=True)
     statements.add_argument("text", nargs="?")
     statements.add_argument("--file", type=Path)
-    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    engine = sql.add_mutually_exclusive_group()
+    engine.add_argument("--param", **_PAIRS, help="bind the marker :NAME to a text")
+    engine.add_argument("--in-database", action="store_true", help="let the database evaluate it")
     sql.add_argument("--audit", metavar="FOLDER", help="the audit table to append to")
 
     generate = add(_generate, dated, result)

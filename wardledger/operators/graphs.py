@@ -10,7 +10,7 @@ from wardledger.operators.stacking import stack
 from wardledger.sources.workspace import materialize_measured
 
 # Jumps over a broadcast table need no shuffle, so a pass may as well take several.
-_JUMPS_PER_BROADCAST = 7
+_JUMPS_PER_BROADCAST = 3
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def _jumped(open_nodes: DataFrame, all_nodes: DataFrame) -> DataFrame:
     if fits_broadcast(pointers):
         jumps = _JUMPS_PER_BROADCAST
     else:
-        jumps, pointers = 1, narrowed_to(pointers, open_nodes.select("ancestor"))
+        jumps, pointers = 1, narrowed_to(pointers, open_nodes, "ancestor")
     for _ in range(jumps):
         open_nodes = lookup(open_nodes, pointers, "ancestor", row_id="node").selectExpr(
             "node",

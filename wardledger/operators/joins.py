@@ -26,12 +26,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows whose key is not among ``keys``, provided that takes no shuffle.
+def narrowed_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Keep only the part of a table that ``rows`` match, provided that this takes no shuffle.
 
-    This only saves work ahead of a step that ignores the other rows anyway.
+    It saves work ahead of a step that ignores the rest anyway, as when a small batch of a stream
+    meets a large table.
     """
-    return rows.join(keys, keys.columns, "semi") if fits_broadcast(keys) else rows
+    return table.join(rows, _names(on), "semi") if fits_broadcast(rows) else table
 
 
 def lookup(
@@ -50,12 +51,14 @@ def lookup(
     Adaptive execution can't stand in for that: it splits no join that has an aggregate on one side.
     If ``rows`` is costly to compute, pass the table that its keys came from as ``keys_from``.
     """
-    keys = [on] if isinstance(on, str) else on
+    keys = _names(on)
+    for key in keys:
+        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} needs the same type on both sides, or its hashes would differ")
     if fits_broadcast(table):
-        hot = HotKeys(keys)
-    else:
-        hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    return salted_join(rows, table, hot, row_id=row_id, how=how)
+        return rows.join(table, keys, how)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
+    return _salted_join(rows, table, hot, row_id, how)
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str, *, child_id: str) -> DataFrame:
@@ -70,20 +73,20 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, *, child_id
     return childless.unionByName(paired, allowMissingColumns=True)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, *, row_id: str, how: JoinType = "left"
+def _salted_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, row_id: str, how: JoinType
 ) -> DataFrame:
-    """Join on ``hot.columns``, dealing the rows of each hot key out over copies of its match.
+    """Deal the rows of each hot key out over as many copies of its match.
 
     The salt is a hash of ``row_id``, so a retried task sends each row where it went before.
     """
-    keys = list(hot.columns)
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-            raise TypeError(f"{key} needs the same type on both sides, or its hashes would differ")
     if not hot:
-        return rows.join(table, keys, how)
+        return rows.join(table, list(hot.columns), how)
     pieces = hot.pieces_of_row()
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), pieces).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return dealt.join(copied, [*hot.columns, _SALT], how).drop(_SALT)
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -63,7 +63,7 @@ def refreshed_rows(source: Source, run_date: date | None = None) -> DataFrame:
     changed_bills = billing.join(changes.select("bill_id").distinct(), "bill_id", "semi")
     holders = changed_bills.select("patient_id").union(changes.select("patient_id"))
     touched = materialize(holders.dropna().distinct())
-    totals = totals_per_patient(bills_after(narrowed_to(billing, touched), changes))
+    totals = totals_per_patient(bills_after(narrowed_to(billing, touched, "patient_id"), changes))
     patients = source.table("patients").join(touched, "patient_id", "semi")
     return as_extract(patients.join(totals, "patient_id", "left"), source.schema, run_date)
 
@@ -91,10 +91,11 @@ def extract_incremental_refresh(
     """Upsert the touched patients into the stored extract and list those whose totals moved.
 
     The first run stores the extract of billing as it is. Moves are measured from that version, so a
-    repeated run gives the same list.
+    repeated run gives the same list. Untouched patients keep the date of their last extraction.
     """
     tables = open_source(spark, source)
     extract = stored_extract(spark, output or new_folder(spark, "refresh"))
     if extract.latest_version() is None:
         extract.replace(extract_patients(spark, tables, run_date=run_date, ordered=False))
-    return moved_totals(extract.read(version=0), extract.upsert(refreshed_rows(tables, run_date)))
+    refreshed = extract.upsert(refreshed_rows(tables, run_date))
+    return moved_totals(extract.read(version=0), refreshed)

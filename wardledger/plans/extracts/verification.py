@@ -40,6 +40,17 @@ def check_saved_csv(
     return literal_rows(spark, checks, _CHECKS).withColumn("passed", F.expr("found = expected"))
 
 
+def describe_saved_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The size of a saved extract per source label; more than one row means that it is a mix."""
+    saved = read_csv(spark, path, infer_types=False)
+    sizes = saved.groupBy("source_schema").agg(
+        F.count("*").alias("rows_saved"),
+        F.lit(len(saved.columns)).alias("cols_saved"),
+        F.count_distinct("patient_id").alias("distinct_patients"),
+    )
+    return sizes.select("rows_saved", "cols_saved", "distinct_patients", "source_schema")
+
+
 def verify_extract(
     spark: SparkSession,
     source: Location,

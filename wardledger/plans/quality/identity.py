@@ -9,7 +9,7 @@ from wardledger.functions.dates import known_birth_date
 from wardledger.functions.money import total
 from wardledger.functions.text import email_key, fold, phone_key
 from wardledger.operators.graphs import connected_components
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, narrowed_to
 from wardledger.operators.similarity import close_pairs
 from wardledger.plans.totals import totals_per_patient
 from wardledger.sources.tables import Location, read_table, read_tables
@@ -43,8 +43,9 @@ def duplicate_patient_groups(spark: SparkSession, source: Location) -> DataFrame
     """Registrations linked by chains of shared birth date and contact, and their billing."""
     patients, billing = read_tables(spark, source, "patients", "billing")
     members = registration_groups(patients)
+    totals = totals_per_patient(narrowed_to(billing, members, "patient_id"))
     groups = (
-        members.join(totals_per_patient(billing), "patient_id", "left")
+        members.join(totals, "patient_id", "left")
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), total("lifetime_billed").alias("group_billed"))
     )

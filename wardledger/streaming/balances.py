@@ -73,7 +73,7 @@ def _apply_batch(
 ) -> None:
     """Take both tables from version ``batch_id`` to the next; run again, it writes the same."""
     proposed = batch.withColumn("due", F.when(~is_delete(), _due())).select(_BILL_STATE.names)
-    before = narrowed_to(bills.read(batch_id), proposed.select("bill_id"))
+    before = narrowed_to(bills.read(batch_id), proposed, "bill_id")
     newer = (
         latest_per_key(proposed, ["bill_id"], "change_id")
         .join(before.select("bill_id", F.struct("*").alias("old")), "bill_id", "left")

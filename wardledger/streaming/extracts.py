@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import MONEY_COLUMNS
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, narrowed_to
 from wardledger.plans.extracts.patient import as_extract, with_lineage
 from wardledger.plans.extracts.refresh import stored_extract
 from wardledger.plans.totals import totals_per_patient
@@ -92,7 +92,8 @@ def start_flat_export(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        found = lookup(batch, details, "patient_id", row_id="bill_id")
+        billed = narrowed_to(details, batch, "patient_id")
+        found = lookup(batch, billed, "patient_id", row_id="bill_id")
         rows = with_lineage(found.fillna({"destination": "unmatched"}), schema, run_date)
         numbered = rows.select(*EXPORTED_BILL.names, F.lit(batch_id).alias("batch_id"))
         write_partitions(numbered, table, "destination", "batch_id")

@@ -78,7 +78,7 @@ def _match_batch(ledger: str, max_lag_days: int, batch: DataFrame, batch_id: int
     key = "appointment_id"
     visits = batch.dropna(subset=[key, "visit_date"]).select(_VISIT)
     bills = batch.dropna(subset=[key, "bill_date"]).select(_BILL)
-    known = narrowed_to(earlier("visit", _VISIT), bills.select(key)).unionByName(visits)
+    known = narrowed_to(earlier("visit", _VISIT), bills, key).unionByName(visits)
     tried = lookup(bills, known, key, row_id="bill_id")
     woken = lookup(earlier("waiting", _BILL), visits, key, row_id="bill_id", how="inner")
 
