@@ -122,7 +122,12 @@ def extract_save_report(
     fallback: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
-    """Save the patient extract as CSV in the output folder and return its report."""
+    """Save the patient extract as CSV in the output folder and return its report.
+
+    The report has a row each for the number of rows and of columns, and one for each column with
+    nulls; ``size_kb`` is what this run saved. A rerun replaces the CSV, unless the extract is
+    empty.
+    """
     extract = take_extract(open_source(spark, source, schema), run_date, fallback=fallback)
     folder = output or new_folder(spark, "extract")
     return extract.report(extract.save(f"{folder}/{EXTRACT_NAME}", single_file=single_file))

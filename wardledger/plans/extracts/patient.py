@@ -61,5 +61,11 @@ def patient_billing_extract(
     schema: str | None = None,
     run_date: date = CLOSING_DATE,
 ) -> DataFrame:
-    """Every patient with lifetime totals, recovery rate and balance, as of the closing date."""
+    """Every patient with lifetime totals, recovery rate and balance, as of the closing date.
+
+    This is the flat table that finance and analytics start from. The recovery rate is both payment
+    totals as a percentage of the amount billed; it is not capped, and is null if nothing was
+    billed. Bills of null or unknown patients are in no row, and ``extract_reconciliation`` accounts
+    for them.
+    """
     return extract_patients(spark, source, schema=schema, run_date=run_date)

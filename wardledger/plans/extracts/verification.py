@@ -59,7 +59,11 @@ def verify_extract(
     run_date: date = CLOSING_DATE,
     required_columns: Sequence[str] = REQUIRED_COLUMNS,
 ) -> DataFrame:
-    """Save the patient and the bill extract, and check their row counts and required columns."""
+    """Save the patient and the bill extract, and check their row counts and required columns.
+
+    Every check gives a row, passed or not. With the default columns the patient extract fails two,
+    which is what a recipient who expects the flat layout needs to know.
+    """
     tables = open_source(spark, source)
     folder = output or new_folder(spark, "extract")
     extracts = {

@@ -92,7 +92,11 @@ def bill_level_extract(
     output: str | None = None,
     run_date: date = CLOSING_DATE,
 ) -> DataFrame:
-    """Save and return each patient beside each of their bills, in the flat layout."""
+    """Save and return each patient beside each of their bills, in the flat layout.
+
+    Real data then fits whatever reads the sites' files or generated rows. Ids are printed as labels
+    and dates as text. Bills of null or unknown patients are left out.
+    """
     return _saved(flat_bills(open_source(spark, source), run_date), output, "bills.csv")
 
 
@@ -103,7 +107,11 @@ def patient_history_extract(
     output: str | None = None,
     run_date: date = CLOSING_DATE,
 ) -> DataFrame:
-    """Save and return one row per patient with billing totals and appointment history."""
+    """Save and return one row per patient with billing totals and appointment history.
+
+    Bills and appointments are totalled apart, so neither multiplies the other. The appointment
+    counts are 0 without appointments, and the last visit is the latest completed one.
+    """
     rows = patient_histories(open_source(spark, source), run_date)
     return _saved(rows, output, "patient-histories.csv")
 
@@ -115,7 +123,11 @@ def visit_billing_extract(
     output: str | None = None,
     run_date: date = CLOSING_DATE,
 ) -> DataFrame:
-    """Save and return all five source tables flattened to one row per appointment."""
+    """Save and return all five source tables flattened to one row per appointment.
+
+    A link that is null or points nowhere gives nulls and never drops the appointment. The totals
+    cover all bills for the appointment, whichever patient they name.
+    """
     return _saved(flat_visits(open_source(spark, source), run_date), output, "visits.csv")
 
 

@@ -31,7 +31,10 @@ def defect_flags() -> dict[str, Column]:
 
 
 def defective_bills(spark: SparkSession, source: Location) -> DataFrame:
-    """The bills with missing, negative, placeholder or mismatched amounts, with a flag for each."""
+    """The bills with missing, negative, placeholder or mismatched amounts, with a flag for each.
+
+    A mismatch is a bill marked as paid whose two payments don't add up to its charge.
+    """
     flags = defect_flags()
     flagged = read_table(spark, source, "billing").withColumns(flags)
     defective = flagged.where(F.greatest(*flags))
@@ -46,7 +49,11 @@ def masked_update(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def duplicate_bills(spark: SparkSession, source: Location) -> DataFrame:
-    """Bills that repeat the patient, visit, charge and date of one with a smaller id."""
+    """Bills that repeat the patient, visit, charge and date of one with a smaller id.
+
+    Payments, status and method may differ. Two bills without a visit can be copies, but one without
+    a patient, charge or date is never one.
+    """
     required = ["patient_id", "amount_charged", "bill_date"]
     bills = read_table(spark, source, "billing").dropna(subset=required)
     copies = later_copies(bills, [*required, "appointment_id"], row_id="bill_id")

@@ -81,14 +81,23 @@ def load_records(records: DataFrame, table: str) -> None:
 def flat_file_ingest(
     spark: SparkSession, source: Location, *, output: str | None = None
 ) -> DataFrame:
-    """Load the flat records into a typed table, quarantine the unreadable, and return them all."""
+    """Load the flat records into a typed table, quarantine the unreadable, and return them all.
+
+    Headers are skipped. A record is rejected for its ``layout`` unless it is exactly 21 well-formed
+    fields, and for a ``value`` if an id, date or amount can't be read. Amounts are rounded to
+    cents. Loading the same records again adds nothing.
+    """
     table = f"{output or new_folder(spark, 'ingest')}/flat-rows"
     load_records(read_table(spark, source, "flat_records"), table)
     return read_stored(spark, table, LOADED_RECORD)
 
 
 def flat_file_report(spark: SparkSession, source: Location) -> DataFrame:
-    """Per file: readable and unreadable records, empty values, and suspect charges."""
+    """Per file: readable and unreadable records, empty values, and suspect charges.
+
+    Fields are judged as text, so a record with an unreadable date still counts. ``pct`` is the
+    share of the file's readable records in which a column is empty. Findings of 0 give no row.
+    """
     charge = _field("amount_charged")
     conditions = {
         ("rows", None): F.isnotnull("fields"),
@@ -119,7 +128,11 @@ def flat_file_report(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def flat_file_infer_types(spark: SparkSession, source: Location) -> DataFrame:
-    """The narrowest type that holds all values of each column in each file, which shows drift."""
+    """The narrowest type that holds all values of each column in each file, which shows drift.
+
+    Every readable record counts, so one stray value turns a column of numbers into text. Dates are
+    text.
+    """
     value = F.col("value")
     needed = (
         F.when(value == "", _INFERRED_TYPES.index("empty"))

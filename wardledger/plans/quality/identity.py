@@ -40,7 +40,11 @@ def registration_groups(patients: DataFrame) -> DataFrame:
 
 
 def duplicate_patient_groups(spark: SparkSession, source: Location) -> DataFrame:
-    """Registrations linked by chains of shared birth date and contact, and their billing."""
+    """Registrations linked by chains of shared birth date and contact, and their billing.
+
+    Two registrations are linked by the same known birth date together with the same email or phone,
+    ignoring case, layout and fillers. Each patient in a group of two or more gets a row.
+    """
     patients, billing = read_tables(spark, source, "patients", "billing")
     members = registration_groups(patients)
     totals = totals_per_patient(narrowed_to(billing, members, "patient_id"))
@@ -81,7 +85,12 @@ def merged_patient_records(spark: SparkSession, source: Location) -> DataFrame:
 def fuzzy_patient_matching(
     spark: SparkSession, source: Location, *, max_edits: int = 2
 ) -> DataFrame:
-    """All pairs of patients with the same birth date and first name, and a similar last name."""
+    """All pairs of patients with the same birth date and first name, and a similar last name.
+
+    Names are compared without outer spaces and the case of A-Z, and ``edits`` counts the characters
+    to insert, delete or replace. Missing names and unknown birth dates match nothing. The pairs are
+    for a clerk to check, so they are not chained into groups.
+    """
     names = read_table(spark, source, "patients").select(
         "patient_id",
         known_birth_date().alias("date_of_birth"),

@@ -41,7 +41,11 @@ def link_health(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def broken_references(spark: SparkSession, source: Location) -> DataFrame:
-    """For each foreign key, the rows that an inner join on it would silently drop."""
+    """For each foreign key, the rows that an inner join on it would silently drop.
+
+    ``num_null`` counts those without a key, ``num_unknown`` those whose key the parent table lacks,
+    and ``distinct_unknown`` the different keys among the latter.
+    """
     tables = open_source(spark, source)
     return stack(
         link_health(tables.table(child), tables.table(parent), key).select(
@@ -65,7 +69,11 @@ def misfiled_bills(spark: SparkSession, source: Location) -> DataFrame:
 def impossible_dates(
     spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
 ) -> DataFrame:
-    """Patients and bills with two dates in an order that can't be, and by how many days."""
+    """Patients and bills with two dates in an order that can't be, and by how many days.
+
+    There is a row for each rule that a record breaks. ``record_id`` is the patient's id for a birth
+    after registration and otherwise the bill's. A missing date or link breaks no rule.
+    """
     patients, billing, appointments = read_tables(
         spark, source, "patients", "billing", "appointments"
     )

@@ -41,7 +41,10 @@ def profile_nulls(
     *,
     tables: Sequence[str] = ("patients", "billing", "appointments"),
 ) -> DataFrame:
-    """The shape of each table, and the number and share of nulls in each column that has any."""
+    """The shape of each table, and the number and share of nulls in each column that has any.
+
+    Only null and NaN are missing. Empty text, the word None and placeholders count as values.
+    """
     opened = open_source(spark, source)
     return stack(
         missing_values(opened.table(name)).select(F.lit(name).alias("table_name"), "*")
@@ -57,7 +60,10 @@ def profile_negatives_sentinels(
 
 
 def profile_categories(spark: SparkSession, source: Location) -> DataFrame:
-    """Every value of the category columns with its frequency and its number of spellings."""
+    """Every value of the category columns with its frequency and its number of spellings.
+
+    Two values are spellings of each other if they differ only in outer spaces and the case of A-Z.
+    """
     opened = open_source(spark, source)
     return stack(
         category_values(opened.table(name), columns) for name, columns in CATEGORY_COLUMNS.items()

@@ -69,7 +69,11 @@ def _with_cumulative_share(deciles: DataFrame) -> DataFrame:
 
 
 def registration_cohorts(spark: SparkSession, source: Location) -> DataFrame:
-    """For each month's new patients, how many were billed and for how much in each later month."""
+    """For each month's new patients, how many were billed and for how much in each later month.
+
+    ``months_since`` counts calendar months from 0. Undated bills and those from before the month of
+    registration are left out. ``cohort_size`` includes the patients who were never billed.
+    """
     patients, billing = read_tables(spark, source, "patients", "billing")
     members = patients.where("registered_at IS NOT NULL").select(
         "patient_id", F.trunc("registered_at", "month").alias("cohort_month")

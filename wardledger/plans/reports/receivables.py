@@ -19,7 +19,11 @@ from wardledger.sources.tables import Location, read_table, read_tables
 def receivables_aging(
     spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
 ) -> DataFrame:
-    """Bills with a positive balance, by the patient's insurance type and the age of the bill."""
+    """Bills with a positive balance, by the patient's insurance type and the age of the bill.
+
+    The status of a bill doesn't matter. Bills dated after the run date and undated ones have
+    buckets of their own, and bills of null or unknown patients fall under the null type.
+    """
     patients, billing = read_tables(spark, source, "patients", "billing")
     age = F.datediff(F.lit(run_date), "bill_date")
     bucket = (
@@ -47,7 +51,11 @@ def receivables_aging(
 
 
 def top_debtors_by_city(spark: SparkSession, source: Location, *, count: int = 10) -> DataFrame:
-    """Collection lists: the patients who owe most in each city, and what all its debtors owe."""
+    """Collection lists: the patients who owe most in each city, and what all its debtors owe.
+
+    A debtor is a patient whose balances add up to more than 0. Ties go to the smaller id, and null
+    is a city of its own.
+    """
     patients, billing = read_tables(spark, source, "patients", "billing")
     accounts = patients.join(totals_per_patient(billing), "patient_id")
     debtors = accounts.where("outstanding_balance > 0")
@@ -65,7 +73,11 @@ def top_debtors_by_city(spark: SparkSession, source: Location, *, count: int = 1
 
 
 def patient_running_balance(spark: SparkSession, source: Location) -> DataFrame:
-    """Account statements: each patient's bills by date, undated last, with a running balance."""
+    """Account statements: each patient's bills by date, undated last, with a running balance.
+
+    Bills of one day go by id. The running balance skips bills without a balance and ends on the
+    patient's outstanding balance in the extract. Unknown patient ids get a statement too.
+    """
     lines = (
         read_table(spark, source, "billing")
         .where("patient_id IS NOT NULL")

@@ -12,7 +12,11 @@ from wardledger.sources.tables import Location, read_table, read_tables
 
 
 def monthly_revenue(spark: SparkSession, source: Location) -> DataFrame:
-    """Amounts billed and paid per month, with the monthly change and the year to date."""
+    """Amounts billed and paid per month, with the monthly change and the year to date.
+
+    Undated bills are left out, and a sum with nothing to add is 0. The change is null when the
+    calendar month before has no bills.
+    """
     months = (
         read_table(spark, source, "billing")
         .where("bill_date IS NOT NULL")
@@ -40,7 +44,11 @@ def monthly_revenue(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def recovery_by_insurance(spark: SparkSession, source: Location) -> DataFrame:
-    """Patients, amounts billed and paid, recovery rate and open balance per insurance type."""
+    """Patients, amounts billed and paid, recovery rate and open balance per insurance type.
+
+    The rate is taken from the type's totals and is not a mean of patients' rates. Null is a type of
+    its own, and bills of null or unknown patients don't count.
+    """
     patients, billing = read_tables(spark, source, "patients", "billing")
     sums = (
         patients.join(totals_per_patient(billing), "patient_id", "left")
@@ -60,7 +68,10 @@ def recovery_by_insurance(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, source: Location) -> DataFrame:
-    """Bills by payment status and method, with subtotals for each and a grand total."""
+    """Bills by payment status and method, with subtotals for each and a grand total.
+
+    A column that is not grouped on is null, so ``breakdown`` tells a subtotal from a stored null.
+    """
     axes = ("payment_status", "payment_method")
     # The cube multiplies its input by four, so it gets the totals per pair and not the bills.
     pairs = (

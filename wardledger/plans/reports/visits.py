@@ -22,7 +22,12 @@ _PROMPT_BILLING_DAYS = 30
 
 
 def doctor_activity(spark: SparkSession, source: Location) -> DataFrame:
-    """Each doctor's visits, no-shows, patients and billing, ranked by billing in the department."""
+    """Each doctor's visits, no-shows, patients and billing, ranked by billing in the department.
+
+    Doctors without appointments are listed with zeros. ``patients_seen`` counts the different
+    patients of completed visits. Equal totals share a rank, and doctors without a department rank
+    together.
+    """
     doctors, appointments, billing = read_tables(
         spark, source, "doctors", "appointments", "billing"
     )
