@@ -87,7 +87,7 @@ def test_a_header_that_differs_from_the_schema_is_an_error(spark, tmp_path):
 
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    with pytest.raises(FileExistsError, match="not overwritten"):
         write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.draws import Draws
 
 _BITS_PER_PASS = 10
-_MAX_SORTED_ROWS = 1_000_000
+_MAX_SORTED_ROWS = 100_000
 
 
 def in_exact_sample(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ class HotKeys:
     """The hot values of some key columns, by hash, with the pieces that each should be cut into."""
 
     columns: Sequence[str]
-    pieces: Mapping[int, int] = field(default_factory=dict)
+    pieces: Mapping[int, int]
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -38,7 +38,7 @@ class HotKeys:
 
     def contains_row(self) -> Column:
         """Whether a row's key is hot; never null."""
-        return self._hash_in(self.pieces) if self else F.lit(False)
+        return self._hash_in(self.pieces)
 
     def pieces_of_row(self) -> Column:
         """The number of pieces for a row's key, which is 1 unless the key is hot."""
@@ -61,21 +61,15 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     There are at most two per shuffle partition, whatever the size of the table. They are estimated
     from a sample, which only decides how work is split and never what the result is.
     """
-    tasks = shuffle_partitions(rows)
-    counts = (
-        rows.select(*columns)
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .rollup(F.xxhash64(*columns).alias("key"))
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= _MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("rows"))
-        .take(2 * tasks + 1)
+    sample = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy(F.xxhash64(*columns).alias("key")).count()
+    task_share = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
+    hot = (
+        counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        .select("key", (F.col("count") / task_share).alias("load"))
+        .where("load > 0.5")
+        .collect()
     )
-    sampled = dict(counts)
-    task_share = sampled.pop(None, 0) / tasks
-    pieces = {
-        key: 2 ** math.ceil(math.log2(_PIECES_PER_TASK * count / task_share))
-        for key, count in sampled.items()
-        if count > task_share / 2
-    }
+    # Powers of two leave only a few different counts to test a row for.
+    pieces = {key: 2 ** math.ceil(math.log2(_PIECES_PER_TASK * load)) for key, load in hot}
     return HotKeys(tuple(columns), pieces)

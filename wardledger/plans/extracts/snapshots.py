@@ -75,8 +75,8 @@ def finished_dates(spark: SparkSession, table: str) -> list[date]:
     """The dates whose snapshot was written to the end."""
     return [
         date.fromisoformat(name.removeprefix(_PARTITION))
-        for name in files.names_in(spark, table)
-        if name.startswith(_PARTITION) and files.is_complete(spark, f"{table}/{name}")
+        for name in files.names_in(spark, table, f"{_PARTITION}*")
+        if files.is_complete(spark, f"{table}/{name}")
     ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,30 +16,28 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _entries(spark: SparkSession, path: str) -> list[JavaObject]:
-    system, location = locate(spark, path)
-    return list(system.listStatus(location)) if system.exists(location) else []
-
-
-def _is_hidden(name: str) -> bool:
-    """Whether Spark's readers skip a file or folder of this name."""
-    return name.startswith(("_", "."))
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder does not exist."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder does not exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether all names in a folder match a glob. However many there are, they stay in the JVM."""
+    return len(_entries(spark, folder, pattern)) == len(_entries(spark, folder, "*"))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the visible files directly inside a folder."""
-    entries = _entries(spark, path)
-    return sum(entry.getLen() for entry in entries if not _is_hidden(entry.getPath().getName()))
+    """The size of a file, or of a folder without its success marker; 0 if there is neither."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return 0
+    marker = sum(entry.getLen() for entry in _entries(spark, path, SUCCESS_MARKER))
+    return system.getContentSummary(location).getLength() - marker
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
@@ -59,3 +59,10 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
         target_system.create(target_location),
         spark._jsc.hadoopConfiguration(),
     )
+
+
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))

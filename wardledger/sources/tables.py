@@ -56,8 +56,8 @@ class FolderSource(Source):
         return reader.parquet(self.path_of(name))
 
     def table_names(self) -> list[str]:
-        names = files.names_in(self.spark, self._folder())
-        return [name.removesuffix(_PARQUET) for name in names if name.endswith(_PARQUET)]
+        names = files.names_in(self.spark, self._folder(), f"*{_PARQUET}")
+        return [name.removesuffix(_PARQUET) for name in names]
 
     def _folder(self) -> str:
         nested = f"{self.root}/{self.schema}"

@@ -82,7 +82,8 @@ class VersionedTable:
                 "_removed": F.lit(False) if remove_if is None else remove_if,
             }
         )
-        path = self._write(changes, version, "changes")
+        # Without rebalancing, every small batch would leave a file per shuffle partition.
+        path = self._write(changes.hint("rebalance", *self.keys), version, "changes")
         if sum(not write.is_snapshot for write in self._writes_behind(version)) >= self.max_changes:
             self.replace(self.read(version), version)
         return self.spark.read.schema(self.schema).parquet(path)

@@ -46,7 +46,11 @@ def start_query(
 ) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``"5 minutes"``; without one, catch up and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_DEFAULTS):
+    settings, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each shuffle partition has a state store, and 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
