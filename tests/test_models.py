@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_scales, tuples, unordered, write_tables
+from tests.support import MANY_TASKS, assert_scales, settings, tuples, unordered, write_tables
 from wardledger.models import risks
 from wardledger.models.anomalies import unusual_billing_review
 from wardledger.models.charges import missing_charge_model
@@ -119,6 +119,12 @@ def test_segments_are_tight(spark, medium):
     assert (nearest == patients.segment).mean() >= 0.95
 
 
+def test_segments_do_not_depend_on_how_the_work_is_split(spark, small):
+    segments = unordered(patient_segments(spark, small))
+    with settings(spark, MANY_TASKS | {"spark.sql.shuffle.partitions": "3"}):
+        assert unordered(patient_segments(spark, small)) == segments
+
+
 def test_patients_who_are_all_alike_share_a_segment(spark, tmp_path):
     usable = [(patient, "0.10", "2025-06-20") for patient in (1, 2, 3)]
     unusable = [

@@ -65,9 +65,12 @@ def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> lis
 
     The grid hardly grows with the rows, so the iterations cost the same at any size.
     """
-    grid = rows.groupBy(F.array(*(F.rint(axis * _CELLS_PER_DEVIATION) for axis in point)))
-    occupied = grid.agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
-    cells = materialize(occupied.select("mean", "weight"))
+    cell = F.array(*(F.rint(axis * _CELLS_PER_DEVIATION).cast("int") for axis in point))
+    grid = rows.groupBy(cell.alias("cell")).agg(
+        F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
+    )
+    # The seeding picks cells by position, so a fixed order makes the segments repeatable.
+    cells = materialize(grid.repartition(1).sortWithinPartitions("cell"))
     few = cells.take(count + 1)
     if len(few) <= count:
         return sorted(cell.mean for cell in few) or [[0.0] * len(point)]
