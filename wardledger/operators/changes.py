@@ -17,27 +17,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
 
 
 def apply_changes(
-    rows: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    sequence: str,
-    is_delete: Column,
-    *,
-    null_keys: bool = False,
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, is_delete: Column
 ) -> DataFrame:
-    """The rows after a log of changes, each of which carries a whole row.
+    """The rows after a log of changes, each of which carries a whole row. Keys are never null.
 
     The change with the largest ``sequence`` decides for its key, so the order of the log and any
     repeats in it don't matter. The result has that ``sequence`` too, null on untouched rows.
-    Set ``null_keys`` if null is a key like any other; the join can then use no bucketing.
     """
+    untouched = rows.join(changes.select(*keys).distinct(), list(keys), "anti")
     latest = latest_per_key(changes, keys, sequence)
-    touched = changes.select(*(F.col(key).alias(f"_touched_{key}") for key in keys)).distinct()
-    equals = "<=>" if null_keys else "="
-    same_key = [F.expr(f"`{key}` {equals} `_touched_{key}`") for key in keys]
-    untouched = rows.join(touched, same_key, "anti")
     replaced = latest.where(~is_delete.eqNullSafe(True)).select(*rows.columns, sequence)
-    return untouched.unionByName(replaced, allowMissingColumns=True)
+    return untouched.select(rows.columns).unionByName(replaced, allowMissingColumns=True)
 
 
 def update_where(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.operators.changes import apply_changes
+from wardledger.operators.changes import latest_per_key
 from wardledger.schemas import BOOLEAN, LONG, layout
 from wardledger.sources import files
 from wardledger.sources.literals import literal_rows
@@ -59,10 +59,11 @@ class VersionedTable:
             return rows
         reader = self.spark.read.schema(StructType([*self.schema, *_CHANGE_COLUMNS]))
         changes = reader.parquet(*(write.path for write in writes))
-        merged = apply_changes(
-            rows, changes, self.keys, "_version", F.col("_removed"), null_keys=True
-        )
-        return merged.drop("_version")
+        # As part of a struct, a null key equals itself.
+        key = F.struct(*self.keys)
+        untouched = rows.join(changes.select(key.alias("_key")), key == F.col("_key"), "anti")
+        latest = latest_per_key(changes, self.keys, "_version") if len(writes) > 1 else changes
+        return untouched.unionByName(latest.where("NOT _removed").select(self.schema.names))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -79,11 +80,10 @@ class VersionedTable:
         changes = rows.to(self.schema).withColumns(
             {
                 "_version": F.lit(version).cast(LONG),
-                "_removed": F.lit(False) if remove_if is None else remove_if,
+                "_removed": F.lit(remove_if).eqNullSafe(True),
             }
         )
-        # Without rebalancing, every small batch would leave a file per shuffle partition.
-        path = self._write(changes.hint("rebalance", *self.keys), version, "changes")
+        path = self._write(changes, version, "changes")
         if sum(not write.is_snapshot for write in self._writes_behind(version)) >= self.max_changes:
             self.replace(self.read(version), version)
         return self.spark.read.schema(self.schema).parquet(path)

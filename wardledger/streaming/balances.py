@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardledger.functions.money import bill_balance, total
 from wardledger.operators.changes import latest_per_key
@@ -19,15 +20,16 @@ from wardledger.streaming.lifecycle import (
     DEFAULT_BATCHES,
     StreamJob,
     add_to_sums,
-    computed_once,
     replay,
     start_query,
 )
 
 OPEN_BALANCE = layout(patient_id=LONG, open_bills=LONG, amount_due=BALANCE)
 
-# What each bill adds to its account; ``due`` is null once the bill is settled or deleted.
-_BILL_STATE = layout(bill_id=LONG, change_id=LONG, patient_id=LONG, due=BALANCE)
+# What a bill adds to its account; ``due`` is null once the bill is settled or deleted.
+_CLAIM = layout(change_id=LONG, patient_id=LONG, due=BALANCE)
+# Each bill's claim, and the one that its last change replaced.
+_BILL_STATE = StructType([*layout(bill_id=LONG), *_CLAIM, *layout(old=_CLAIM)])
 
 
 def start_open_balances(
@@ -43,7 +45,8 @@ def start_open_balances(
     bills = VersionedTable(spark, f"{folder}/bill-state", _BILL_STATE, ["bill_id"])
     balances = VersionedTable(spark, f"{folder}/open-balances", OPEN_BALANCE, ["patient_id"])
     if balances.latest_version() is None:
-        opening = billing.withColumns({"change_id": F.lit(None).cast(LONG), "due": _due()})
+        unchanged = {"change_id": F.lit(None).cast(LONG), "old": F.lit(None).cast(_CLAIM)}
+        opening = billing.withColumns({"due": _due(), **unchanged})
         bills.replace(opening.where("due IS NOT NULL"), version=0)
         owed = bills.read(0).groupBy("patient_id").agg(F.count("*"), total("due", BALANCE))
         balances.replace(owed.toDF(*OPEN_BALANCE.names), version=0)
@@ -72,15 +75,15 @@ def _apply_batch(
     bills: VersionedTable, balances: VersionedTable, batch: DataFrame, batch_id: int
 ) -> None:
     """Take both tables from version ``batch_id`` to the next; run again, it writes the same."""
-    proposed = batch.withColumn("due", F.when(~is_delete(), _due())).select(_BILL_STATE.names)
+    claims = batch.withColumn("due", F.when(~is_delete(), _due()))
+    proposed = claims.select("bill_id", *_CLAIM.names)
     before = narrowed_to(bills.read(batch_id), proposed, "bill_id")
     newer = (
         latest_per_key(proposed, ["bill_id"], "change_id")
-        .join(before.select("bill_id", F.struct("*").alias("old")), "bill_id", "left")
+        .join(before.select("bill_id", F.struct(*_CLAIM.names).alias("old")), "bill_id", "left")
         .where("old.change_id IS NULL OR change_id > old.change_id")
     )
-    with computed_once(newer) as accepted:
-        bills.upsert(accepted, batch_id + 1)
-        entries = accepted.selectExpr("stack(2, old.patient_id, -1, -old.due, patient_id, 1, due)")
-        moves = entries.toDF(*OPEN_BALANCE.names).where("amount_due IS NOT NULL")
-        add_to_sums(balances, moves, batch_id + 1, remove_if=F.col("open_bills") == 0)
+    accepted = bills.upsert(newer, batch_id + 1)
+    entries = accepted.selectExpr("stack(2, old.patient_id, -1, -old.due, patient_id, 1, due)")
+    moves = entries.toDF(*OPEN_BALANCE.names).where("amount_due IS NOT NULL")
+    add_to_sums(balances, moves, batch_id + 1, remove_if=F.col("open_bills") == 0)

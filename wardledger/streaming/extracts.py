@@ -18,13 +18,7 @@ from wardledger.sources.literals import literal_rows
 from wardledger.sources.parquet import read_stored, write_partitions
 from wardledger.sources.tables import Location, open_source
 from wardledger.sources.workspace import new_folder
-from wardledger.streaming.lifecycle import (
-    DEFAULT_BATCHES,
-    StreamJob,
-    computed_once,
-    replay,
-    start_query,
-)
+from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, cached, replay, start_query
 
 EXPORTED_BILL = layout(
     bill_id=LONG,
@@ -64,7 +58,9 @@ def start_patient_extract(
         extract.replace(as_extract(unbilled, schema, run_date), version=0)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as changed:
+        with cached(batch) as changed:
+            # The state is saved only once the whole batch is read, and a join may stop short.
+            changed.count()
             rows = as_extract(patients.join(changed, "patient_id"), schema, run_date)
             extract.upsert(rows, version=batch_id + 1)
 

@@ -55,15 +55,10 @@ def start_query(
 
 
 @contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache what a batch uses more than once.
-
-    All rows are computed up front, because a stateful stream saves its state only when the whole
-    batch is read, and a join may stop short of that.
-    """
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache what a batch uses more than once, until the batch is done."""
     try:
-        rows.persist().count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
@@ -78,7 +73,7 @@ def add_to_sums(
         for column in table.schema
         if column.name not in table.keys
     ]
-    with computed_once(deltas.groupBy(*table.keys).agg(*sums)) as moves:
+    with cached(deltas.groupBy(*table.keys).agg(*sums)) as moves:
         moved = moves.select(key.alias("_moved"))
         current = table.read(version - 1).join(moved, key == F.col("_moved"), "semi")
         updated = current.unionByName(moves).groupBy(*table.keys).agg(*sums)
