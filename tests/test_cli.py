@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,11 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_in_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_run_is_dated_today(spark, small, tmp_path):
     before = date.today()
     assert main(["run", "--source", small, "--output", str(tmp_path), "--skip-reports"]) == 0

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_spec, settings
+from tests.support import assert_matches_spec, records, settings, tuples, write_table, write_tables
 from wardledger.schemas import TABLES
 from wardledger.settings import CLOSING_DATE
 from wardledger.sources.tables import open_source
@@ -99,3 +99,30 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small, tmp_path)
     assert_matches_spec(result, monitors.stream_defect_monitor, small)
     assert len(commits(output)) == 2 and not (output / "arrivals").exists()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_running_job_keeps_the_stored_balances_current(spark, tmp_path):
+    columns = "bill_id patient_id amount_charged insurance_paid patient_paid"
+    folder = write_tables(tmp_path, billing=records(columns, (1, 5, "100", "0", "0")))
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    stream = spark.readStream.schema(TABLES["billing_changes"]).parquet(str(arrivals))
+    billing = open_source(spark, folder).table("billing")
+    job = balances.start_open_balances(stream, billing, f"{folder}/output", interval="1 second")
+
+    def balances_after(change_id: int, *change) -> list[tuple]:
+        written = tmp_path / f"{change_id}.parquet"
+        rows = records(f"change_id change_type {columns}", (change_id, *change))
+        write_table(written, "billing_changes", rows)
+        written.rename(arrivals / written.name)
+        job.query.processAllAvailable()
+        return tuples(job.read())
+
+    try:
+        assert tuples(job.read()) == [(5, 1, 100)]
+        assert balances_after(10, "update", 1, None, "100", "30", "0") == [(None, 1, 70)]
+        assert balances_after(30, "delete", 1, None, None, None, None) == []
+        assert balances_after(20, "update", 1, 6, "100", "0", "0") == []
+        assert balances_after(40, "insert", 1, 7, "9", "0", "0") == [(7, 1, 9)]
+    finally:
+        job.query.stop()

@@ -26,7 +26,7 @@ class RiskQuality(NamedTuple):
 
 
 def risk_quality(scored: DataFrame, outcome: str, risk: str) -> RiskQuality:
-    """Judge the rows whose outcome is known, from their counts at 10,001 steps of risk."""
+    """Measure the rows whose outcome is known, from their counts at 10,001 steps of risk."""
     steps = (
         scored.where(F.isnotnull(outcome))
         .groupBy(F.rint(F.col(risk) * _RISK_STEPS))

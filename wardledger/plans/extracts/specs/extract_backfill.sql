@@ -1,6 +1,7 @@
 WITH wanted AS (
     SELECT patient_id,
-           unnest(['2024-09-30', '2024-12-31', '2025-03-31', '2025-06-30']::DATE[]) AS extracted_date
+           unnest(['2024-09-30', '2024-12-31', '2025-03-31', '2025-06-30']::DATE[])
+               AS extracted_date
     FROM patients
 )
 SELECT extracted_date, wanted.patient_id,

@@ -13,7 +13,8 @@ WITH accounts AS (
 )
 SELECT * EXCLUDE (balance, latest, paid_cents, billed_cents),
        try_cast(sign(paid_cents) * sign(billed_cents)
-           * ((2000 * abs(paid_cents) + abs(billed_cents)) // (2 * abs(billed_cents)))::DECIMAL(30, 0)
+           * ((2000 * abs(paid_cents) + abs(billed_cents)) // (2 * abs(billed_cents)))
+               ::DECIMAL(30, 0)
            * 0.1 AS DECIMAL(20, 1)) AS recovery_rate_pct,
        balance::DECIMAL(30, 2) AS outstanding_balance,
        latest AS last_claim_date,

@@ -8,7 +8,8 @@ checks(extract_name, check_name, expected, found) AS (
     UNION ALL
     SELECT extract_name, 'has_patient_id', 1, 1 FROM sizes
     UNION ALL
-    SELECT extract_name, unnest(['has_bill_id', 'has_amount_charged']), 1, (extract_name = 'bill')::INT
+    SELECT extract_name, unnest(['has_bill_id', 'has_amount_charged']), 1,
+           (extract_name = 'bill')::INT
     FROM sizes
 )
 SELECT *, found = expected AS passed FROM checks

@@ -17,8 +17,9 @@ WITH judged AS (
     FROM {{flat_record_fields}}
 )
 SELECT record_id, file_name,
-       f[1]::BIGINT AS patient_id, f[2] AS first_name, f[3] AS last_name, f[4]::DATE AS date_of_birth,
-       f[5] AS gender, f[6] AS blood_type, f[7] AS email, f[8] AS phone, f[9] AS city,
+       f[1]::BIGINT AS patient_id, f[2] AS first_name, f[3] AS last_name,
+       f[4]::DATE AS date_of_birth, f[5] AS gender, f[6] AS blood_type,
+       f[7] AS email, f[8] AS phone, f[9] AS city,
        f[10] AS insurance_type, f[11]::DATE AS registered_at, f[12] AS bill_id,
        f[13] AS appointment_id, f[14]::DECIMAL(18, 2) AS amount_charged,
        f[15]::DECIMAL(18, 2) AS insurance_paid, f[16]::DECIMAL(18, 2) AS patient_paid,

@@ -23,6 +23,7 @@ counted AS (
     GROUP BY file_name, metric, column_name
 )
 SELECT * EXCLUDE (readable),
-       if(metric = 'nulls', round_even(1000 * total / readable, 0)::BIGINT * 0.1, NULL)::DECIMAL(20, 1)
+       if(metric = 'nulls', round_even(1000 * total / readable, 0)::BIGINT * 0.1, NULL)
+           ::DECIMAL(20, 1)
            AS pct
 FROM counted

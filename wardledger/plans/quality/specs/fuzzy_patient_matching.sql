@@ -1,8 +1,10 @@
 WITH names AS (
     SELECT patient_id, date_of_birth,
-           translate(trim(first_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           translate(trim(first_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+               'abcdefghijklmnopqrstuvwxyz')
                AS given,
-           translate(trim(last_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           translate(trim(last_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+               'abcdefghijklmnopqrstuvwxyz')
                AS family
     FROM patients
     WHERE date_of_birth <> DATE '1900-01-01' AND given <> '' AND family <> ''

@@ -5,4 +5,6 @@ LEFT JOIN appointments AS visit
     ON visit.patient_id = lost.patient_id
    AND visit_status = 'completed'
    AND scheduled_at::DATE <= bill_date
-QUALIFY row_number() OVER (PARTITION BY bill_id ORDER BY scheduled_at DESC, visit.appointment_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY bill_id ORDER BY scheduled_at DESC, visit.appointment_id DESC
+) = 1

@@ -9,7 +9,8 @@ SELECT group_id AS patient_id,
        last(first_name ORDER BY recency) FILTER (trim(first_name, ' ') <> '') AS first_name,
        last(last_name ORDER BY recency) FILTER (trim(last_name, ' ') <> '') AS last_name,
        last(city ORDER BY recency) FILTER (trim(city, ' ') <> '') AS city,
-       last(insurance_type ORDER BY recency) FILTER (trim(insurance_type, ' ') <> '') AS insurance_type,
+       last(insurance_type ORDER BY recency) FILTER (trim(insurance_type, ' ') <> '')
+           AS insurance_type,
        last(email ORDER BY recency) FILTER (contains(email, '@')) AS email,
        last(phone ORDER BY recency) FILTER (regexp_matches(phone, '[1-9]')) AS phone
 FROM members

@@ -7,7 +7,8 @@ WITH slots AS (
 )
 SELECT slot.appointment_id, slot.doctor_id, slot.scheduled_at,
        earlier.appointment_id AS earlier_appointment_id,
-       ((epoch_us(least(slot.ends_at, earlier.ends_at)) - epoch_us(slot.scheduled_at)) // 60000000)::INT
+       ((epoch_us(least(slot.ends_at, earlier.ends_at)) - epoch_us(slot.scheduled_at)) // 60000000)
+           ::INT
            AS overlap_minutes
 FROM slots AS slot
 JOIN slots AS earlier

@@ -8,7 +8,8 @@ WITH cells AS (
 ),
 counted AS (
     SELECT column_name, raw_value, count(*) AS num_rows,
-           translate(trim(raw_value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           translate(trim(raw_value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+               'abcdefghijklmnopqrstuvwxyz')
                AS folded_value
     FROM cells
     GROUP BY column_name, raw_value

@@ -1,5 +1,6 @@
 WITH amounts AS (
-    UNPIVOT billing ON amount_charged, insurance_paid, patient_paid INTO NAME column_name VALUE amount
+    UNPIVOT billing ON amount_charged, insurance_paid, patient_paid
+        INTO NAME column_name VALUE amount
 )
 SELECT column_name,
        count(amount) AS num_values,

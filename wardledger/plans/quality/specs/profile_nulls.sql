@@ -6,7 +6,8 @@ WITH counts AS (
     ON COLUMNS(* EXCLUDE (table_name, num_rows)) INTO NAME column_name VALUE filled
     UNION ALL
     UNPIVOT (
-        SELECT 'appointments' AS table_name, count(*) AS num_rows, count(COLUMNS(*)) FROM appointments
+        SELECT 'appointments' AS table_name, count(*) AS num_rows, count(COLUMNS(*))
+        FROM appointments
     )
     ON COLUMNS(* EXCLUDE (table_name, num_rows)) INTO NAME column_name VALUE filled
 ),

@@ -1,6 +1,7 @@
 WITH accounts AS (
     SELECT CASE WHEN date_of_birth <> DATE '1900-01-01' AND date_of_birth <= DATE '2025-06-30'
-                THEN (20250630 - strftime(date_of_birth, '%Y%m%d')::INT) // 100000 * 10 END AS age_band,
+                THEN (20250630 - strftime(date_of_birth, '%Y%m%d')::INT) // 100000 * 10 END
+                    AS age_band,
            gender, coalesce(lifetime_billed, 0) AS billed
     FROM {{patient_billing_extract}}
 )

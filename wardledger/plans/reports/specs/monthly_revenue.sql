@@ -10,6 +10,6 @@ WITH months AS (
 )
 SELECT months.*,
        (months.total_billed - earlier.total_billed)::DECIMAL(30, 2) AS billed_change,
-       (sum(months.total_billed) OVER (PARTITION BY year(months.bill_month) ORDER BY months.bill_month))
-           ::DECIMAL(30, 2) AS billed_ytd
+       (sum(months.total_billed) OVER same_year)::DECIMAL(30, 2) AS billed_ytd
 FROM months LEFT JOIN months AS earlier ON earlier.bill_month + INTERVAL 1 MONTH = months.bill_month
+WINDOW same_year AS (PARTITION BY year(months.bill_month) ORDER BY months.bill_month)

@@ -1,4 +1,5 @@
-SELECT ['both', 'status', 'method', 'total'][grouping(payment_status, payment_method) + 1] AS breakdown,
+SELECT ['both', 'status', 'method', 'total'][grouping(payment_status, payment_method) + 1]
+       AS breakdown,
        payment_status, payment_method,
        count(*) AS num_bills,
        sum(amount_charged)::DECIMAL(28, 2) AS total_billed,

@@ -6,4 +6,5 @@ WITH accounts AS (
 SELECT *, avg(total_billed) OVER peers AS peer_mean
 FROM accounts
 WINDOW peers AS (PARTITION BY insurance_type)
-QUALIFY (total_billed * 100)::HUGEINT * count(*) OVER peers > (sum(total_billed) OVER peers * 100)::HUGEINT
+QUALIFY (total_billed * 100)::HUGEINT * count(*) OVER peers
+    > (sum(total_billed) OVER peers * 100)::HUGEINT
