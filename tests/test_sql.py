@@ -62,6 +62,28 @@ def test_one_template_serves_two_schemas_at_once(spark, two_schemas):
     ]
 
 
+def test_a_missing_table_is_never_taken_from_another_schema(spark, two_schemas):
+    assert SqlRunner(spark, two_schemas).measure("SELECT * FROM billing").num_rows == 1
+    elsewhere = SqlRunner(spark, two_schemas, schema="dental", fail_soft=True)
+    for table in ("billing", "{industry}.billing"):
+        assert "TABLE_OR_VIEW_NOT_FOUND" in elsewhere.measure(f"SELECT * FROM {table}").error
+
+
+@pytest.mark.parametrize(
+    ("text", "size"),
+    [
+        ("SELECT 1 AS one", (1, 1)),
+        ("SELECT * FROM billing WHERE false", (0, 9)),
+        ("SELECT bill_id FROM billing LIMIT 5", (5, 1)),
+        ("CREATE OR REPLACE TEMP VIEW v AS SELECT 1", (0, 0)),
+    ],
+)
+def test_results_that_need_little_or_no_work_are_sized_too(spark, small, text, size):
+    runner = SqlRunner(spark, small)
+    assert runner.run(text).count() == size[0]
+    assert (runner.history[0].num_rows, runner.history[0].num_cols) == size
+
+
 def test_the_template_agrees_with_the_extract(spark, awkward):
     totals = examples.account_totals(spark, awkward)
     expected = run_spec(patient_billing_extract, awkward).select(totals.columns)
