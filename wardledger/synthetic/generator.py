@@ -18,7 +18,7 @@ from wardledger.synthetic import defects
 DEFAULT_ROWS = 300
 
 # The source_schema by which recipients tell generated rows from real ones.
-GENERATED_LABEL = "healthcare_pipeline"
+GENERATED_LABEL = "generated"
 
 # The values that each text column is drawn from. Names and places are made up.
 POOLS = {
