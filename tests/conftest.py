@@ -8,6 +8,16 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import MANY_TASKS, NO_BROADCAST, settings, write_tables
+from wardledger.settings import RUN_DATE_VARIABLE, TOKEN_SECRET_VARIABLE
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sample_environment():
+    """The day on which the sample tables stood, and a secret that is made up for the tests."""
+    with pytest.MonkeyPatch.context() as environment:
+        environment.setenv(RUN_DATE_VARIABLE, "2025-06-30")
+        environment.setenv(TOKEN_SECRET_VARIABLE, "test-secret")
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +43,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import write_tables
 from wardledger.cli import main
 from wardledger.jobs import all_jobs
+from wardledger.settings import RUN_DATE_VARIABLE
 from wardledger.sources.csv_files import read_csv
 
 
@@ -14,6 +16,7 @@ from wardledger.sources.csv_files import read_csv
 def plain_environment(spark, monkeypatch):
     monkeypatch.delenv("DB_URL", raising=False)
     monkeypatch.delenv("INDUSTRY", raising=False)
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
 
 
 def test_every_job_is_listed_with_a_summary(capsys):
@@ -49,6 +52,12 @@ def test_a_job_takes_a_run_date_and_saves_its_result(spark, small, tmp_path):
     assert main(["job", "bill_count", *arguments]) == 1
 
 
+def test_a_job_runs_as_of_today(spark, tmp_path):
+    source = write_tables(tmp_path, billing=[{"bill_id": 1, "bill_date": date.today()}])
+    assert main(["job", "bill_ages", "--source", source, "--save", f"{source}/ages"]) == 0
+    assert spark.read.parquet(f"{source}/ages").first().age_days in (0, 1)
+
+
 def test_a_job_takes_its_own_options(spark, small, tmp_path):
     saved = str(tmp_path / "largest")
     arguments = ["--source", small, "--set", "count", "3", "--save", saved]

@@ -18,9 +18,11 @@ from wardledger.models.forecast import billing_forecast, monthly_bills, trend_we
 from wardledger.models.scorecard import fit_scorecard
 from wardledger.models.segments import patient_segments
 from wardledger.schemas import TABLES
-from wardledger.settings import OPENING_DATE, TRAINING_CUTOFF
+from wardledger.settings import OPENING_DATE
 from wardledger.sources.tables import open_source, read_table
 
+TRAINING_CUTOFF = date(2025, 1, 1)
+
 
 def altered(spark, folder, table, condition, **values):
     """The source with some columns of one table overwritten where a condition holds."""

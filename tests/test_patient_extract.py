@@ -9,6 +9,7 @@ from tests.support import plan_of, records, tuples, write_tables
 from wardledger.plans.extracts.patient import extract_patients, patient_billing_extract
 from wardledger.plans.reports import standard
 from wardledger.schemas import PATIENT_EXTRACT
+from wardledger.settings import RUN_DATE_VARIABLE
 
 # Made-up patients; 1 and 3 are namesakes.
 PATIENTS = records(
@@ -64,11 +65,12 @@ def test_totals_rates_and_order(spark, clinic):
     ]
 
 
-def test_both_tables_come_from_the_named_schema_and_the_date_is_today(spark, tmp_path):
+def test_both_tables_come_from_the_named_schema_and_the_date_is_today(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
     write_tables(tmp_path, patients=PATIENTS, billing=BILLS)
     write_tables(tmp_path / "dental", patients=PATIENTS[:1], billing=BILLS[:1])
     before = date.today()
-    (row,) = extract_patients(spark, tmp_path, schema="dental").collect()
+    (row,) = patient_billing_extract(spark, tmp_path, schema="dental").collect()
     assert (row.num_bills, row.source_schema) == (1, "dental")
     assert before <= row.extracted_date <= date.today()
 

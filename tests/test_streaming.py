@@ -8,7 +8,6 @@ import pytest
 
 from tests.support import assert_matches_spec, records, settings, tuples, write_table, write_tables
 from wardledger.schemas import TABLES
-from wardledger.settings import CLOSING_DATE
 from wardledger.sources.tables import open_source
 from wardledger.streaming import balances, extracts, matching, monitors
 from wardledger.streaming.lifecycle import replay
@@ -18,13 +17,13 @@ STREAMS = {
     extracts.stream_patient_extract: (
         ["billing"],
         lambda source, bills, folder: extracts.start_patient_extract(
-            bills, source.table("patients"), folder, run_date=CLOSING_DATE
+            bills, source.table("patients"), folder
         ),
     ),
     extracts.stream_flat_export: (
         ["billing"],
         lambda source, bills, folder: extracts.start_flat_export(
-            bills, source.table("patients"), folder, run_date=CLOSING_DATE
+            bills, source.table("patients"), folder
         ),
     ),
     balances.stream_open_balances: (

@@ -48,7 +48,7 @@ def _run(options: argparse.Namespace) -> None:
         source.spark,
         source,
         output=options.output,
-        run_date=options.run_date or date.today(),
+        run_date=options.run_date,
         skip_reports=options.skip_reports,
         fallback=options.fallback,
         single_file=options.single_file,

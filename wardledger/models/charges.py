@@ -11,14 +11,14 @@ from wardledger.functions.money import PLACEHOLDER_CHARGE, has_real_charge
 from wardledger.functions.visits import booked_minutes
 from wardledger.models.context import with_visit
 from wardledger.models.scorecard import fit_scorecard
-from wardledger.settings import TRAINING_CUTOFF
+from wardledger.settings import training_cutoff
 from wardledger.sources.tables import Location, open_source
 
 _LENGTH_STEPS_PER_DOUBLING = 8
 
 
 def missing_charge_model(
-    spark: SparkSession, source: Location, *, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, source: Location, *, cutoff: date | None = None
 ) -> DataFrame:
     """Estimate missing and placeholder charges from the type, length and department of the visit.
 
@@ -37,7 +37,7 @@ def missing_charge_model(
         visited = with_visit(bills, tables, "visit_type", "duration_minutes", "department_id")
         return visited.withColumns(lengths)
 
-    is_earlier = F.col("bill_date") < F.lit(cutoff)
+    is_earlier = F.col("bill_date") < F.lit(training_cutoff(cutoff))
     scorecard = fit_scorecard(
         with_features(billing.where(has_real_charge() & is_earlier)),
         F.ln(charge),

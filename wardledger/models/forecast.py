@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import month_number
-from wardledger.settings import CLOSING_DATE, OPENING_DATE
+from wardledger.settings import OPENING_DATE, day_of_run
 from wardledger.sources.tables import Location, Source, open_source
 
 # Each month counts this much of the one after it, so that the trend follows recent growth.
@@ -49,14 +49,14 @@ def trend_weights(known_months: int, target_month: int) -> list[float]:
 
 
 def billing_forecast(
-    spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE, horizon: int = 3
+    spark: SparkSession, source: Location, *, run_date: date | None = None, horizon: int = 3
 ) -> DataFrame:
     """Forecast each department's bills for the last months up to the run date, beside the actual.
 
     The forecast carries on the trend in bills per day of the months before those. With a run date
     in the future, it is a forecast of months that have no bills yet.
     """
-    tables = open_source(spark, source)
+    tables, run_date = open_source(spark, source), day_of_run(run_date)
     months = (run_date.year - OPENING_DATE.year) * 12 + run_date.month - OPENING_DATE.month + 1
     known = months - horizon
     if horizon < 1 or known < 1:

@@ -22,7 +22,7 @@ from wardledger.models.context import with_insurance, with_visit
 from wardledger.models.evaluation import RISK_QUALITY, risk_quality, stored_quality
 from wardledger.models.scorecard import Scorecard, fit_scorecard
 from wardledger.operators.joins import lookup
-from wardledger.settings import TRAINING_CUTOFF
+from wardledger.settings import training_cutoff
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import Location, Source, open_source
 from wardledger.sources.workspace import materialize, new_folder
@@ -43,9 +43,9 @@ class RiskModel:
     numbers: Sequence[str]
     categories: Sequence[str]
 
-    def train(self, source: Source, cutoff: date, folder: str) -> DataFrame:
+    def train(self, source: Source, cutoff: date | None, folder: str) -> DataFrame:
         """Save a model of the earlier rows and its quality on the later; return those, scored."""
-        examples = materialize(self.examples(source))
+        examples, cutoff = materialize(self.examples(source)), training_cutoff(cutoff)
         earlier = examples.where(F.col("day") < F.lit(cutoff))
         scorecard = fit_scorecard(
             earlier,
@@ -136,7 +136,7 @@ def denial_risk_model(
     source: Location,
     *,
     output: str | None = None,
-    cutoff: date = TRAINING_CUTOFF,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Learn which claims get denied and score the later bills, to check the risky ones first."""
     return DENIAL.train(open_source(spark, source), cutoff, output or new_folder(spark, "denial"))
@@ -147,7 +147,7 @@ def no_show_model(
     source: Location,
     *,
     output: str | None = None,
-    cutoff: date = TRAINING_CUTOFF,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Learn which appointments are missed and score the later ones, to aim the reminders."""
     return NO_SHOW.train(open_source(spark, source), cutoff, output or new_folder(spark, "no-show"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import has_real_charge
-from wardledger.settings import CLOSING_DATE, DEFAULT_SEED, OPENING_DATE
+from wardledger.settings import DEFAULT_SEED, OPENING_DATE, day_of_run
 from wardledger.sources.tables import Location, read_tables
 from wardledger.sources.workspace import materialize
 
@@ -27,7 +27,7 @@ def patient_segments(
     source: Location,
     *,
     segments: int = 5,
-    run_date: date = CLOSING_DATE,
+    run_date: date | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster the patients by how often, how heavily and how recently they were really charged.
@@ -35,6 +35,7 @@ def patient_segments(
     Segments are numbered from the one with the fewest bills. Patients without a real charge since
     the billing system opened are in none.
     """
+    run_date = day_of_run(run_date)
     patients, billing = read_tables(spark, source, "patients", "billing")
     habits = materialize(
         billing.where(has_real_charge() & F.col("bill_date").between(OPENING_DATE, run_date))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from wardledger.functions.money import recovery_rate
 from wardledger.plans.totals import totals_per_patient
 from wardledger.schemas import PATIENT_EXTRACT
-from wardledger.settings import CLOSING_DATE
+from wardledger.settings import day_of_run
 from wardledger.sources.tables import Location, open_source
 
 
 def with_lineage(rows: DataFrame, schema: str, run_date: date | None = None) -> DataFrame:
     """Stamp each row with the schema it came from and the day of the run, by default today."""
-    stamps = {"source_schema": F.lit(schema), "extracted_date": F.lit(run_date or date.today())}
+    stamps = {"source_schema": F.lit(schema), "extracted_date": F.lit(day_of_run(run_date))}
     return rows.withColumns(stamps)
 
 
@@ -59,9 +59,9 @@ def patient_billing_extract(
     source: Location,
     *,
     schema: str | None = None,
-    run_date: date = CLOSING_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Every patient with lifetime totals, recovery rate and balance, as of the closing date.
+    """Every patient with lifetime totals, recovery rate and balance.
 
     This is the flat table that finance and analytics start from. The recovery rate is both payment
     totals as a percentage of the amount billed; it is not capped, and is null if nothing was

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import bill_balance, total
 from wardledger.schemas import BALANCE, DATE, LONG, TOTAL, layout
-from wardledger.settings import CLOSING_DATE
+from wardledger.settings import day_of_run
 from wardledger.sources import files
 from wardledger.sources.parquet import read_stored, write_partitions
 from wardledger.sources.tables import Location, Source, open_source
@@ -106,11 +106,12 @@ def extract_backfill(
     source: Location,
     *,
     output: str | None = None,
-    run_date: date = CLOSING_DATE,
+    run_date: date | None = None,
     quarters: int = 4,
     redo: bool = False,
 ) -> DataFrame:
     """Fill in the snapshots of the last few quarter ends and return all that are stored."""
     table = f"{output or new_folder(spark, 'backfill')}/patient-snapshots"
-    store_snapshots(open_source(spark, source), table, quarter_ends(run_date, quarters), redo=redo)
+    dates = quarter_ends(day_of_run(run_date), quarters)
+    store_snapshots(open_source(spark, source), table, dates, redo=redo)
     return read_snapshots(spark, table)

@@ -11,7 +11,7 @@ from wardledger.functions.dates import visit_day
 from wardledger.functions.money import bill_balance, percent_half_up
 from wardledger.functions.text import appointment_label, bill_label, email_key
 from wardledger.schemas import MONEY
-from wardledger.settings import CLOSING_DATE
+from wardledger.settings import day_of_run
 from wardledger.sources.tables import Location, read_table
 
 
@@ -66,10 +66,10 @@ def patient_remainders(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def bill_ages(
-    spark: SparkSession, source: Location, *, run_date: date | None = CLOSING_DATE
+    spark: SparkSession, source: Location, *, run_date: date | None = None
 ) -> DataFrame:
-    """The age of each bill in days on the run date, or today if that is None."""
-    age = F.datediff(F.lit(run_date) if run_date else F.current_date(), "bill_date")
+    """The age of each bill in days on the run date."""
+    age = F.datediff(F.lit(day_of_run(run_date)), "bill_date")
     return read_table(spark, source, "billing").select("bill_id", age.alias("age_days"))
 
 

@@ -16,7 +16,6 @@ from wardledger.functions.money import PLACEHOLDER_CHARGE, bill_balance
 from wardledger.operators.joins import with_children
 from wardledger.operators.profiling import is_missing
 from wardledger.plans.extracts.patient import with_lineage
-from wardledger.settings import CLOSING_DATE
 from wardledger.sources.tables import Location, open_source, read_table, read_tables
 
 
@@ -31,7 +30,7 @@ def patient_contacts(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def stamped_patients(
-    spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
+    spark: SparkSession, source: Location, *, run_date: date | None = None
 ) -> DataFrame:
     """The patients table, stamped with its schema and the run date for handing on."""
     tables = open_source(spark, source)

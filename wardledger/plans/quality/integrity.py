@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import visit_day
 from wardledger.operators.joins import lookup
 from wardledger.operators.stacking import stack
-from wardledger.settings import CLOSING_DATE
+from wardledger.settings import day_of_run
 from wardledger.sources.tables import Location, open_source, read_tables
 
 # Child table, the column in it, and the table whose key of the same name it points to.
@@ -67,7 +67,7 @@ def misfiled_bills(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def impossible_dates(
-    spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
+    spark: SparkSession, source: Location, *, run_date: date | None = None
 ) -> DataFrame:
     """Patients and bills with two dates in an order that can't be, and by how many days.
 
@@ -90,7 +90,7 @@ def impossible_dates(
         "born_after_registration": (registrations, "date_of_birth", "registered_at"),
         "billed_before_registration": (with_patient, "registered_at", "bill_date"),
         "billed_before_visit": (with_visit, visit_day(), "bill_date"),
-        "billed_in_future": (bills, "bill_date", F.lit(run_date)),
+        "billed_in_future": (bills, "bill_date", F.lit(day_of_run(run_date))),
     }
     gaps = stack(
         rows.select(

@@ -12,7 +12,7 @@ from wardledger.functions.money import total, total_of_bills
 from wardledger.operators.ranking import percentile_of_ranks, value_ranks
 from wardledger.plans.totals import totals_per_patient
 from wardledger.schemas import BALANCE
-from wardledger.settings import CLOSING_DATE
+from wardledger.settings import day_of_run
 from wardledger.sources.tables import Location, read_tables
 
 _DECILES = 10
@@ -104,14 +104,14 @@ def registration_cohorts(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def billing_by_age_gender(
-    spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
+    spark: SparkSession, source: Location, *, run_date: date | None = None
 ) -> DataFrame:
     """Patients with their total and exact median billing, by decade of age and gender.
 
     The age band is null for a birth date that is missing, the placeholder, or still to come.
     """
     patients, billing = read_tables(spark, source, "patients", "billing")
-    age = completed_years(known_birth_date(), F.lit(run_date))
+    age = completed_years(known_birth_date(), F.lit(day_of_run(run_date)))
     accounts = patients.join(totals_per_patient(billing), "patient_id", "left").select(
         F.when(age >= 0, age - age % _YEARS_PER_AGE_BAND).alias("age_band"),
         "gender",

@@ -12,12 +12,12 @@ from wardledger.operators.ranking import top_per_group
 from wardledger.operators.running import Previous, RunningSum, running
 from wardledger.plans.totals import totals_per_patient
 from wardledger.schemas import BALANCE
-from wardledger.settings import CLOSING_DATE
+from wardledger.settings import day_of_run
 from wardledger.sources.tables import Location, read_table, read_tables
 
 
 def receivables_aging(
-    spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
+    spark: SparkSession, source: Location, *, run_date: date | None = None
 ) -> DataFrame:
     """Bills with a positive balance, by the patient's insurance type and the age of the bill.
 
@@ -25,7 +25,7 @@ def receivables_aging(
     buckets of their own, and bills of null or unknown patients fall under the null type.
     """
     patients, billing = read_tables(spark, source, "patients", "billing")
-    age = F.datediff(F.lit(run_date), "bill_date")
+    age = F.datediff(F.lit(day_of_run(run_date)), "bill_date")
     bucket = (
         F.when(age.isNull(), "undated")
         .when(age < 0, "future")

@@ -14,7 +14,7 @@ from wardledger.operators.graphs import chain_roots
 from wardledger.operators.joins import lookup
 from wardledger.operators.ranking import percentile_of_ranks, value_ranks, with_rank
 from wardledger.plans.totals import totals_per_visit
-from wardledger.settings import CLOSING_DATE
+from wardledger.settings import day_of_run
 from wardledger.sources.tables import Location, read_table, read_tables
 from wardledger.sources.workspace import materialize
 
@@ -51,7 +51,7 @@ def doctor_activity(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def unbilled_visits(
-    spark: SparkSession, source: Location, *, run_date: date = CLOSING_DATE
+    spark: SparkSession, source: Location, *, run_date: date | None = None
 ) -> DataFrame:
     """Lost revenue: completed visits that no bill names, and how long they have waited."""
     appointments, billing = read_tables(spark, source, "appointments", "billing")
@@ -65,7 +65,7 @@ def unbilled_visits(
             "doctor_id",
             "visit_type",
             visit_day().alias("visit_date"),
-            F.datediff(F.lit(run_date), visit_day()).alias("days_waiting"),
+            F.datediff(F.lit(day_of_run(run_date)), visit_day()).alias("days_waiting"),
         )
     )
 

@@ -10,17 +10,26 @@ from datetime import date
 DEFAULT_SCHEMA = "healthcare"
 DEFAULT_SEED = 42
 
-# The last day of the closed accounting period. The named jobs report as of this day unless they
-# are given another, so that a rerun reproduces the figures that finance signed off.
-CLOSING_DATE = date(2025, 6, 30)
-
-# Models learn from the years before the one being closed, and are judged on that one.
-TRAINING_CUTOFF = date(CLOSING_DATE.year, 1, 1)
+# Environment variables: the day that a scheduled or repeated run stands for, and the secret that
+# patients' tokens are made with.
+RUN_DATE_VARIABLE = "WARDLEDGER_RUN_DATE"
+TOKEN_SECRET_VARIABLE = "WARDLEDGER_TOKEN_SECRET"
 
 # The first day of the billing system. Bills dated earlier are mistakes.
 OPENING_DATE = date(2023, 1, 1)
 
 
+def day_of_run(given: date | None = None) -> date:
+    """The given day, or else the one in ``WARDLEDGER_RUN_DATE``, or else today."""
+    named = os.environ.get(RUN_DATE_VARIABLE)
+    return given or (date.fromisoformat(named) if named else date.today())
+
+
+def training_cutoff(given: date | None = None) -> date:
+    """Unless told otherwise, models learn from the years before the run's, and are judged on it."""
+    return given or date(day_of_run().year, 1, 1)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Which schema to read, and the database that holds it. The URL may carry a password."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.draws import Draws
 from wardledger.functions.text import appointment_label, bill_label
 from wardledger.schemas import FLAT_LAYOUT
-from wardledger.settings import CLOSING_DATE, DEFAULT_SEED
+from wardledger.settings import DEFAULT_SEED, day_of_run
 from wardledger.sources.tables import Location, read_table
 from wardledger.synthetic import defects
 
@@ -72,7 +72,7 @@ def generate_flat_rows(
     The same count, seed and date give the same rows on any cluster.
     """
     draws = Draws("patient_id", seed)
-    number, today = F.col("patient_id"), F.lit(run_date or date.today())
+    number, today = F.col("patient_id"), F.lit(day_of_run(run_date))
     exchange, line = draws.integer("exchange", 100, 999), draws.integer("line", 1_000, 9_999)
     clean = {
         **{name: draws.choice(name, pool) for name, pool in POOLS.items()},
@@ -108,7 +108,7 @@ def generate_raw_extract(
     source: Location,
     *,
     seed: int = DEFAULT_SEED,
-    run_date: date = CLOSING_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """A generated stand-in for the source, with as many rows as it has patients."""
     count = read_table(spark, source, "patients").count()
