@@ -24,7 +24,7 @@ from wardledger.operators.running import (
     split_hot_groups,
 )
 from wardledger.operators.sampling import in_exact_sample
-from wardledger.operators.similarity import close_pairs
+from wardledger.operators.similarity import _signatures, close_pairs
 from wardledger.schemas import LONG, TEXT, layout
 from wardledger.sources.literals import literal_rows
 
@@ -163,6 +163,16 @@ def test_close_pairs_miss_nothing_in_blocks_of_any_size(spark, max_edits):
     assert unordered(found) == unordered([pair for pair in distances if pair[3] <= max_edits])
 
 
+def test_a_block_of_long_names_is_compared_in_many_small_lots(spark):
+    names = spark.range(1_500).selectExpr(
+        "id", "1 AS block", "concat(sha2(string(id DIV 2), 256), id % 2) AS text"
+    )
+    lots = _signatures(names.withColumn("block_rows", F.lit(1_500)), 2).groupBy("signature").count()
+    assert lots.count() > 50 and lots.agg(F.max("count")).first()[0] < 350
+    found = close_pairs(names, ["block"], "text", row_id="id", max_edits=2)
+    assert unordered(found) == [(1, first, first + 1, 1) for first in range(0, 1_500, 2)]
+
+
 @pytest.mark.parametrize(
     ("size", "share", "wanted"), [(19, 0.05, 0), (100, 0.29, 29), (50, 1, 50), (ROWS, 0.05, 1_500)]
 )

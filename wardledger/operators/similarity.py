@@ -12,6 +12,8 @@ from wardledger.operators.joins import lookup
 from wardledger.operators.skew import shuffle_partitions
 from wardledger.sources.workspace import materialize
 
+_TEXTS_PER_LOT = 128
+
 
 def close_pairs(
     rows: DataFrame, block: Sequence[str], text: str, *, row_id: str, max_edits: int
@@ -67,11 +69,19 @@ def _signatures(spellings: DataFrame, max_edits: int) -> DataFrame:
 
     Close texts become equal when up to ``max_edits`` characters are deleted from each, so these
     remainders are the signatures. A text with more remainders than its block has rows is cheaper to
-    compare directly, so all such texts share one signature instead. Lengths around that limit get
-    both kinds, which keeps the pairs that straddle it.
+    compare directly. Such texts are dealt into small lots, and each pair of lots is a signature, so
+    the comparisons spread over many tasks. Lengths around that limit get both kinds, which keeps the
+    pairs that straddle it.
     """
     limit = F.pow(F.col("block_rows") * math.factorial(max_edits), 1 / max_edits)
-    direct = spellings.where(F.length("text") >= limit).withColumn("signature", F.lit(0))
+    lots = F.ceil(F.col("block_rows") / _TEXTS_PER_LOT)
+    own = F.pmod(F.xxhash64("text"), lots)
+    direct = (
+        spellings.where(F.length("text") >= limit)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), lots - 1)))
+        .withColumn("signature", F.xxhash64(F.least(own, "other"), F.greatest(own, "other")))
+        .drop("other")
+    )
 
     remainders = spellings.where(F.length("text") < limit + max_edits).withColumns(
         {"remainder": F.col("text"), "place": F.lit(1)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.money import bill_balance, recovery_rate
 from wardledger.plans.quality.bills import defect_flags
 from wardledger.plans.totals import totals_per_patient
+from wardledger.schemas import BALANCE
 from wardledger.sources.tables import Location, read_table, read_tables
 
 
@@ -84,9 +85,20 @@ def accounts_by_last_claim_year(spark: SparkSession, source: Location) -> DataFr
 
 
 def credit_balances(spark: SparkSession, source: Location) -> DataFrame:
-    """The accounts that have paid more than they were billed, and may be due a refund."""
-    accounts = totals_per_patient(read_table(spark, source, "billing"))
-    return accounts.where("outstanding_balance < 0").select("patient_id", "outstanding_balance")
+    """The accounts that have paid more than they were billed, and may be due a refund.
+
+    All known payments are held against all known charges, whichever bills they are on. An account
+    without any known charge or payment can't be judged, and bills without a patient are no account.
+    """
+    accounts = totals_per_patient(read_table(spark, source, "billing").dropna(subset="patient_id"))
+    own, insurer = F.col("paid_by_patient"), F.col("paid_by_insurance")
+    paid = F.coalesce(own + insurer, own, insurer).cast(BALANCE)
+    return accounts.where(paid > F.col("lifetime_billed")).select(
+        "patient_id",
+        "lifetime_billed",
+        paid.alias("total_paid"),
+        (paid - F.col("lifetime_billed")).cast(BALANCE).alias("credit"),
+    )
 
 
 def patient_bill_counts(spark: SparkSession, source: Location) -> DataFrame:

@@ -64,9 +64,8 @@ def merged_patient_records(spark: SparkSession, source: Location) -> DataFrame:
     from the latest registration that has a usable one.
     """
     patients = read_table(spark, source, "patients")
-    usable = {
-        name: F.trim(name) != "" for name in ("first_name", "last_name", "city", "insurance_type")
-    }
+    texts = ("first_name", "last_name", "gender", "city", "insurance_type", "blood_group")
+    usable = {name: F.trim(name) != "" for name in texts}
     usable |= {"email": email_key("email").isNotNull(), "phone": phone_key("phone").isNotNull()}
     recency = F.struct("registered_at", "patient_id")
     return (
