@@ -1,19 +1,38 @@
 """Reading over JDBC, from a Derby database that is embedded in the session and needs no server."""
 
+import os
+import shutil
+import subprocess
+import sys
 import threading
 import time
+from datetime import date
+from decimal import Decimal
+from pathlib import Path
+from textwrap import dedent
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_spec, plan_of, unordered
+from wardledger.plans.extracts.delivery import take_extract
 from wardledger.plans.extracts.patient import patient_billing_extract
 from wardledger.plans.totals import totals_per_patient
 from wardledger.settings import Settings
-from wardledger.sources.database import Database, DatabaseUnreachable, redact, slice_conditions
+from wardledger.sources.csv_files import read_csv
+from wardledger.sources.database import (
+    Database,
+    DatabaseUnreachable,
+    MissingJdbcLibrary,
+    redact,
+    slice_conditions,
+)
 from wardledger.sources.pushdown import ACCOUNT_TOTALS, account_totals_in_database
-from wardledger.sources.tables import read_table
+from wardledger.sources.tables import open_source, read_table, read_tables
+from wardledger.sql.remote import extract_in_database
 from wardledger.sql.runner import SqlRunner
+from wardledger.sql.text import with_literals
 
 URL = "jdbc:derby:memory:hospital"
 
@@ -73,6 +92,70 @@ def test_a_query_in_the_dialect_of_the_database_is_audited(spark, database):
     ]
 
 
+# Made-up attempts at SQL injection.
+HOSTILE = ["x' OR 'a'='a", "\\' OR 1=1 --", ":skip_type {industry} /*", "Private "]
+
+
+def test_the_database_takes_named_values_as_data(spark, small, database, tmp_path):
+    period = {"since": date(2024, 1, 1), "until": date(2024, 12, 31), "min_amount": Decimal("-5")}
+    skipped = [None, "Private", *HOSTILE]
+    sets = [period | {"skip_type": value} for value in skipped]
+    found = extract_in_database(spark, database, sets, output=str(tmp_path))
+    patients, billing = read_tables(spark, small, "patients", "billing")
+    counted = totals_per_patient(billing.where("year(bill_date) = 2024 AND amount_charged >= -5"))
+    columns = ["patient_id", "insurance_type", "num_bills", "lifetime_billed", "last_claim_date"]
+    accounts = unordered(patients.join(counted, "patient_id").select(columns))
+    assert unordered(found) == [
+        (number, *account)
+        for number, value in enumerate(skipped, start=1)
+        for account in accounts
+        if value is None or account[1] != value
+    ]
+    assert read_csv(spark, str(tmp_path / "database-extract.csv")).count() == found.count()
+    with pytest.raises(LookupError, match=":skip_type"):
+        extract_in_database(spark, database, [period], output=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == len(sets) + 1
+
+
+def test_only_markers_in_code_are_bound():
+    text = "SELECT ':a', \":a\", $$:a$$, E'\\':a', x::a, -:n, :a -- :a"
+    assert with_literals(text, {"a": "\\'", "n": -1}, "jdbc:postgresql:ward") == (
+        "SELECT ':a', \":a\", $$:a$$, E'\\':a', x::a, -(-1), (E'\\\\''') -- :a"
+    )
+    with pytest.raises(ValueError, match="backslash"):
+        with_literals(":a", {"a": "\\"}, "jdbc:other:ward")
+
+
+@pytest.mark.parametrize("url", ["postgresql://db.example/ward", "jdbc:unheard-of:ward"])
+def test_a_missing_jar_is_a_setup_error_and_never_falls_back(spark, url):
+    with pytest.raises(MissingJdbcLibrary, match="--jars"):
+        take_extract(open_source(spark, url), fallback=True)
+
+
+def test_a_jar_that_is_given_only_at_launch_is_found(tmp_path):
+    if not shutil.which("javac"):
+        pytest.skip("building the jar takes a JDK")
+    tests = Path(__file__).parent
+    subprocess.run(["javac", "-d", tmp_path, tests / "Relay.java"], check=True, timeout=120)
+    with ZipFile(tmp_path / "relay.jar", "w") as jar:
+        jar.write(tmp_path / "Relay.class", "Relay.class")
+        jar.writestr("META-INF/services/java.sql.Driver", "Relay\n")
+    script = """
+        from pyspark.sql import SparkSession
+        from wardledger.sources.database import Database
+        settings = {"spark.jars": "relay.jar", "spark.ui.enabled": "false"}
+        spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+        for properties in ({}, {"driver": "Relay"}):
+            database = Database("jdbc:relay:memory:ward;create=true", properties)
+            database.check(spark, timeout=120)
+            assert "systables" in database.table_names(spark, "sys")
+            assert database.read_query(spark, "SELECT 7 AS n FROM sysibm.sysdummy1").first()[0] == 7
+    """
+    environment = os.environ | {"PYTHONPATH": str(tests.parent)}
+    command = [sys.executable, "-c", dedent(script)]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+
+
 # The credentials in the following tests are made up.
 
 
@@ -85,6 +168,7 @@ def test_a_postgresql_url_becomes_jdbc_with_the_credentials_apart():
         "user": "clerk",
         "password": "p@ss",
         "sslmode": "require",
+        "driver": "org.postgresql.Driver",
         "loginTimeout": "10",
     }
     assert configured.schema == "dental"

@@ -3,19 +3,24 @@
 import csv
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support import MANY_TASKS, run_spec, settings, tuples
 from wardledger.plans.extracts import wide
-from wardledger.plans.extracts.delivery import extract_save_report, take_extract
+from wardledger.plans.extracts.delivery import (
+    extract_from_sql_file,
+    extract_save_report,
+    take_extract,
+)
 from wardledger.plans.extracts.patient import patient_billing_extract
 from wardledger.plans.extracts.run import full_run
 from wardledger.plans.extracts.verification import check_saved_csv
 from wardledger.plans.reports.standard import STANDARD_REPORTS
 from wardledger.schemas import FLAT_LAYOUT
-from wardledger.sources.tables import open_source, read_tables
+from wardledger.sources.tables import FolderSource, open_source, read_tables
 from wardledger.synthetic.generator import GENERATED_LABEL
 
 
@@ -61,6 +66,50 @@ def test_a_rerun_leaves_one_copy_in_order_and_the_report_describes_it(
     ]
 
 
+@pytest.mark.parametrize("job", [extract_save_report, partial(full_run, skip_reports=True)])
+def test_either_form_of_the_extract_replaces_the_other(spark, small, tmp_path, job):
+    saved, patients = tmp_path / "raw-data.csv", len(run_spec(patient_billing_extract, small))
+    for single_file in (False, True, False):
+        job(spark, small, output=str(tmp_path), single_file=single_file)
+        assert saved.is_file() == single_file and len(saved_rows(saved)) == patients
+
+
+def test_the_stored_sql_file_delivers_the_same_extract(spark, awkward, tmp_path):
+    with settings(spark, MANY_TASKS):
+        extract_save_report(spark, awkward, output=str(tmp_path / "code"))
+        extract_save_report(spark, awkward, output=str(tmp_path / "file"), sql_file="standard.sql")
+    assert saved_rows(tmp_path / "file/raw-data.csv") == saved_rows(tmp_path / "code/raw-data.csv")
+
+
+def test_an_edited_file_decides_and_a_bad_one_keeps_the_earlier_output(spark, small, tmp_path):
+    file, output = tmp_path / "own.sql", tmp_path / "output"
+
+    def delivered(text: str | None) -> int:
+        if text:
+            file.write_text(text)
+        name = str(file if text else tmp_path / "absent" / file.name)
+        return extract_from_sql_file(spark, small, sql_files=name, output=str(output)).count()
+
+    assert delivered("SELECT 1 AS n") == 1
+    assert delivered("SELECT id AS `a.b`, :run_date AS day FROM range(2) ORDER BY id DESC") == 2
+    assert [delivered(text) for text in ("SELECT nothing", "SELECT 1 LIMIT 0", None)] == [0, 0, 0]
+    assert saved_rows(output / "own.csv") == [{"a.b": n, "day": "2025-06-30"} for n in "10"]
+    assert [row["total"] for row in saved_rows(output / "own-report.csv")] == ["2", "2"]
+    assert spark.read.parquet(str(output / "audit")).count() == 5
+
+
+def test_a_run_reads_billing_once(spark, small):
+    asked = []
+
+    class Watched(FolderSource):
+        def as_stored(self, name):
+            asked.append(name)
+            return super().as_stored(name)
+
+    assert full_run(spark, Watched(spark, small)).where("status = 'success'").count() == 6
+    assert asked.count("billing") == 1
+
+
 def test_an_empty_or_failing_extract_keeps_the_earlier_output(spark, small, empty, tmp_path):
     extract_save_report(spark, small, output=str(tmp_path))
     earlier = saved_rows(tmp_path / "raw-data.csv")
@@ -140,6 +189,7 @@ def test_wide_extracts_save_what_they_return(spark, small, tmp_path, job):
     (path,) = tmp_path.iterdir()
     saved = saved_rows(path)
     assert len(saved) == rows.count() and list(saved[0]) == rows.columns
+    assert not any(small in path for path in rows.inputFiles())
 
 
 def test_checks_notice_lost_rows_and_a_missing_output(spark, tmp_path):

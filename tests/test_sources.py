@@ -1,20 +1,26 @@
 """Opening sources, CSV files and the shared workspace."""
 
+import math
 import random
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import tuples, unordered
+from tests.support import records, tuples, unordered, write_tables
+from wardledger.plans.extracts.delivery import extract_save_report
+from wardledger.plans.quality.bills import masked_update
+from wardledger.plans.quality.profiles import profile_nulls
 from wardledger.plans.reports.standard import billing_summary
-from wardledger.schemas import LONG, TEXT, layout
+from wardledger.schemas import BILLING, LONG, TEXT, layout
 from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import open_source, read_table
 from wardledger.sources.workspace import materialize, shared_folder
+from wardledger.sql.examples import sql_adhoc
 
 
 def test_a_mistyped_schema_is_not_served_from_the_root(spark, small):
@@ -35,13 +41,36 @@ def test_catalog_tables_get_the_declared_names_and_types(spark):
     )
     source = open_source(spark, "catalog:", "branch")
     assert source.table_names() == ["billing"]
-    assert source.table("billing").dtypes == [
+    assert source.table("billing", all_columns=True).dtypes == [
         ("bill_id", "bigint"),
         ("amount_charged", "decimal(18,2)"),
         ("Till", "string"),
     ]
 
 
+def test_parquet_tables_are_checked_and_cast(spark, tmp_path):
+    columns = "bill_id patient_id amount_charged"
+    bills = records(columns, (1, 1, "0.10"), (2, 1, "0.20"))
+    folder = write_tables(tmp_path, patients=[{"patient_id": 1, "city": "Ash"}], billing=bills)
+    path, output = f"{folder}/billing.parquet", f"{folder}/output"
+    drifted = pq.read_table(path).drop_columns("amount_charged")
+    drifted = drifted.append_column("city", [[math.nan] * 2])
+    pq.write_table(drifted.append_column("AMOUNT_CHARGED", [[0.1, 0.2]]), path)
+
+    profile = profile_nulls(spark, folder, tables=["billing"]).where("column_name = 'city'")
+    assert tuples(profile.select("num_cols", "num_rows")) == [(10, 2)]
+    assert sql_adhoc(spark, folder, text="SELECT * FROM billing").columns == [*BILLING.names, "city"]
+    assert masked_update(spark, folder).columns == [*BILLING.names, "updated"]
+    extract_save_report(spark, folder, output=output, single_file=True)
+    saved = Path(output, "raw-data.csv").read_text()
+    assert ",Ash,,,2,0.30," in saved
+
+    pq.write_table(drifted.append_column("charge", [[0.1, 0.2]]), path)
+    with pytest.raises(AnalysisException, match="amount_charged"):
+        extract_save_report(spark, folder, output=output, single_file=True)
+    assert Path(output, "raw-data.csv").read_text() == saved
+
+
 def test_fine_amounts_are_rounded_after_summing_and_nan_is_missing(spark):
     billing = spark.range(3).selectExpr(
         "1 AS patient_id",
@@ -92,6 +121,16 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_write_that_fails_halfway_keeps_the_earlier_output(spark, tmp_path, single_file):
+    path = str(tmp_path / "numbers.csv")
+    write_csv(spark.range(2), path)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_csv(spark.range(999).selectExpr("1 / (id - 998) AS id"), path, single_file=single_file)
+    assert unordered(read_csv(spark, path)) == [(0,), (1,)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["numbers.csv"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(10))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

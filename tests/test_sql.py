@@ -11,7 +11,7 @@ from wardledger.sources.tables import read_tables
 from wardledger.sql import examples
 from wardledger.sql.audit import summarize_trail
 from wardledger.sql.runner import SqlRunner
-from wardledger.sql.text import split_statements, widen_bare_casts
+from wardledger.sql.text import split_statements
 
 
 @pytest.fixture
@@ -38,21 +38,58 @@ def test_only_bare_semicolons_end_a_statement(text, statements):
     assert split_statements(text) == statements
 
 
-def test_only_bare_casts_are_widened():
-    assert widen_bare_casts("a::numeric, b::NUMERIC(5, 1), '::text', c :: VARCHAR") == (
-        "a::DECIMAL(38, 10), b::NUMERIC(5, 1), '::text', c ::STRING"
-    )
-
-
-def test_sql_in_the_style_of_postgresql_keeps_its_cents(spark, two_schemas):
-    text = """
-        SELECT '{industry}'::VARCHAR, 'healthcare.billing', round(sum(b.amount_charged)::NUMERIC, 2)
-        FROM {industry}.patients JOIN healthcare.billing b ON b.patient_id = patients.patient_id;
+@pytest.mark.parametrize("table", ["healthcare.billing", "`{industry}`.`billing`", "HEALTHCARE . Billing"])
+def test_qualified_names_reach_the_schema_and_texts_stay(spark, two_schemas, table):
+    text = f"""
+        SELECT '{{industry}}', 'healthcare.billing', sum(b.amount_charged) /* a; /* nested; */ b; */
+        FROM {{industry}}.patients JOIN {table} b ON b.patient_id = patients.patient_id;
     """
     result = SqlRunner(spark, two_schemas).run(text)
     assert tuples(result) == [("healthcare", "healthcare.billing", Decimal("123.45"))]
 
 
+@pytest.mark.parametrize("kind", ["NUMERIC", "NUMERIC(9, 2)"])
+def test_both_spellings_of_a_cast_agree(spark, two_schemas, kind):
+    row = SqlRunner(spark, two_schemas).query(f"SELECT 1.25::{kind}, CAST(1.25 AS {kind})").first()
+    assert row[0] == row[1]
+
+
+def test_interleaved_runners_never_see_each_others_rows(spark, two_schemas):
+    runners = [SqlRunner(spark, two_schemas, schema=name) for name in ("healthcare", "archive")]
+    for runner in runners:
+        runner.run("CREATE TEMP VIEW own AS SELECT * FROM {industry}.billing UNION TABLE billing")
+    charges = [runner.run("SELECT amount_charged FROM own") for runner in runners]
+    assert list(map(tuples, charges)) == [[(Decimal("123.45"),)], [(Decimal("7.25"),)]]
+    assert not spark.catalog.tableExists("own") and not spark.catalog.tableExists("billing")
+
+
+def test_ad_hoc_jobs_can_be_audited_and_fail_softly(spark, two_schemas, tmp_path):
+    options = {"output": str(tmp_path / "output"), "fail_soft": True}
+    text = "SELECT bill_id FROM {industry}.billing WHERE amount_charged > :least"
+    assert examples.sql_adhoc(spark, two_schemas, text=text, params={"least": 9}, **options).count()
+    assert examples.sql_adhoc(spark, two_schemas, text=text, **options).isEmpty()
+    assert examples.sql_named_params(spark, two_schemas, searches=[{}], **options).isEmpty()
+    trail = spark.read.parquet(f"{options['output']}/audit").orderBy("started_at")
+    assert [row.status[:5] for row in trail.collect()] == ["succe", "error", "error"]
+
+
+def test_an_analysts_session(spark, tmp_path):
+    bills = records(
+        "bill_id patient_id amount_charged payment_status bill_date",
+        (1, 1, "10", "pending", "2025-01-01"),
+        (2, 9, "20", "pending", "2025-02-01"),
+        (3, 1, "40", "pending", "2024-12-31"),
+    )
+    patients = records("patient_id city", (1, "Ash"), (2, None))
+    rows = examples.sql_analyst_session(spark, write_tables(tmp_path, patients=patients, billing=bills))
+    assert tuples(rows.select("seq", "rows", "cols", "total_charged", "succeeded")) == [
+        (1, 2, 9, 30, True), (2, 0, 0, None, False), (3, 0, 0, None, False), (4, 2, 2, 50, True)
+    ]
+    assert rows.first().sql_preview == (
+        "SELECT * FROM healthcare.billing WHERE payment_status = :status AND bill_date >="
+    )
+
+
 def test_one_template_serves_two_schemas_at_once(spark, two_schemas):
     current = examples.account_totals(spark, two_schemas)
     archive = examples.account_totals(spark, two_schemas, schema="archive")

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
@@ -49,6 +50,7 @@ def _run(options: argparse.Namespace) -> None:
         source,
         output=options.output,
         run_date=options.run_date,
+        sql_file=options.sql_file,
         skip_reports=options.skip_reports,
         fallback=options.fallback,
         single_file=options.single_file,
@@ -74,10 +76,8 @@ def _sql(options: argparse.Namespace) -> None:
     text = options.file.read_text(encoding="utf-8-sig") if options.file else options.text
     source = _open(options)
     runner = SqlRunner(source.spark, source, audit_folder=options.audit)
-    if options.in_database:
-        _present(runner.run_in_database(text), options)
-    else:
-        _present(runner.run(text, dict(options.param)), options)
+    run = runner.run_in_database if options.in_database else runner.run
+    _present(run(text, dict(options.param)), options)
 
 
 def _generate(options: argparse.Namespace) -> None:
@@ -144,6 +144,7 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
 
     run = add(_run, reading, dated)
     run.add_argument("--output", required=True, help="the folder for all that is delivered")
+    run.add_argument("--sql-file", type=os.path.abspath, help="a file that defines the extract")
     run.add_argument("--skip-reports", action="store_true", help="deliver only the extract")
     run.add_argument(
         "--fallback", action="store_true", help="use generated rows if the source fails"
@@ -159,9 +160,8 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     statements = sql.add_mutually_exclusive_group(required=True)
     statements.add_argument("text", nargs="?")
     statements.add_argument("--file", type=Path)
-    engine = sql.add_mutually_exclusive_group()
-    engine.add_argument("--param", **_PAIRS, help="bind the marker :NAME to a text")
-    engine.add_argument("--in-database", action="store_true", help="let the database evaluate it")
+    sql.add_argument("--param", **_PAIRS, help="bind the marker :NAME to a text")
+    sql.add_argument("--in-database", action="store_true", help="let the database evaluate it")
     sql.add_argument("--audit", metavar="FOLDER", help="the audit table to append to")
 
     generate = add(_generate, dated, result)

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables, with columns matched by name."""
-    return reduce(lambda above, below: above.unionByName(below), tables)
+def stack(tables: Iterable[DataFrame], *, any_columns: bool = False) -> DataFrame:
+    """All rows of one or more tables, with columns matched by name.
+
+    With ``any_columns``, a column that only some tables have is null in the rows of the others.
+    """
+    return reduce(lambda above, below: above.unionByName(below, any_columns), tables)

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import percent_half_even
 from wardledger.operators.profiling import is_missing
+from wardledger.operators.stacking import stack
 from wardledger.plans.extracts.patient import extract_patients, largest_balance_first
 from wardledger.schemas import LONG, TEXT, layout
+from wardledger.settings import day_of_run
 from wardledger.sources import files
-from wardledger.sources.csv_files import write_csv
+from wardledger.sources.csv_files import read_csv, write_csv
+from wardledger.sources.database import MissingJdbcLibrary
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import Location, Source, open_source
-from wardledger.sources.workspace import materialize_measured, new_folder
-from wardledger.sql.audit import AuditLog
+from wardledger.sources.workspace import checkpoint, materialize, new_folder, observed
+from wardledger.sql.audit import AUDIT_FOLDER, AuditLog
+from wardledger.sql.runner import SqlRunner
 from wardledger.synthetic.generator import generate_flat_rows
 
 EXTRACT_NAME = "raw-data.csv"
@@ -30,7 +36,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extract:
-    """Rows that are computed and stored, with what was counted on the way.
+    """Rows that are computed and stored, in the order for saving, with what was counted on the way.
 
     Storing them before the output is touched means that a failing source leaves the earlier output
     in place, and that the report and the CSV describe the very same rows.
@@ -43,14 +49,23 @@ class Extract:
     negative_charges: int
 
     @classmethod
-    def of(cls, rows: DataFrame, *, generated: bool = False) -> Extract:
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        generated: bool = False,
+    ) -> Extract:
+        """Store rows that ``order`` will sort; without one, they keep the order that they have."""
         has_charges = "amount_charged" in rows.columns
-        stored, counts = materialize_measured(
+        watched, observation = observed(
             rows,
             rows=F.count("*"),
             nulls=F.array(*(F.count_if(is_missing(column)) for column in rows.schema)),
             negatives=F.count_if(F.col("amount_charged") < 0 if has_charges else F.lit(False)),
         )
+        stored = order(materialize(watched)) if order else checkpoint(watched)
+        counts = observation.get
         nulls = dict(zip(rows.columns, counts["nulls"], strict=True))
         return cls(stored, generated, counts["rows"], nulls, counts["negatives"])
 
@@ -59,8 +74,7 @@ class Extract:
         if not self.num_rows:
             log.error("The extract has no rows; %s was left as it was", path)
             return 0
-        rows = self.rows.sort("patient_id") if self.generated else largest_balance_first(self.rows)
-        write_csv(rows, path, single_file=single_file)
+        write_csv(self.rows, path, single_file=single_file)
         size = files.size_in_bytes(self.rows.sparkSession, path)
         log.info("Saved %d rows (%.1f KB) to %s", self.num_rows, size / 1024, path)
         return size
@@ -84,23 +98,31 @@ def take_extract(
     source: Source,
     run_date: date | None = None,
     *,
+    sql_file: str | None = None,
     fallback: bool = False,
     audit: AuditLog | None = None,
 ) -> Extract:
-    """Compute the patient extract.
+    """Compute the patient extract, or whatever rows ``sql_file`` selects, in its order.
+
+    That is the name of a stored SQL file or an absolute path. It is read anew each time, and may use
+    ``{industry}`` and ``:run_date``.
 
     With ``fallback``, a source that is unreachable, fails or has no patients gives generated rows
     in the flat layout instead, labelled as such. It is off by default, because invented rows would
-    then take the place of the last real extract.
+    then take the place of the last real extract. A missing jar or SQL file is always an error.
     """
-    audit = audit or AuditLog(source.spark)
+    spark, audit = source.spark, audit or AuditLog(source.spark)
     try:
-        with audit.attempt("patient_billing_extract") as attempt:
-            rows = extract_patients(source.spark, source, run_date=run_date, ordered=False)
-            extract = Extract.of(rows)
-            attempt.delivered(extract.num_rows, len(rows.columns))
+        with audit.attempt(sql_file or "patient_billing_extract") as attempt:
+            if sql_file:
+                runner, values = SqlRunner(spark, source), {"run_date": day_of_run(run_date)}
+                extract = Extract.of(runner.query(runner.load(sql_file), values))
+            else:
+                rows = extract_patients(spark, source, run_date=run_date, ordered=False)
+                extract = Extract.of(rows, largest_balance_first)
+            attempt.delivered(extract.num_rows, len(extract.rows.columns))
     except Exception as error:
-        if not fallback:
+        if not fallback or isinstance(error, MissingJdbcLibrary | FileNotFoundError):
             raise
         reason = "is unreachable" if isinstance(error, ConnectionError) else "could not be queried"
     else:
@@ -108,7 +130,8 @@ def take_extract(
             return extract
         reason = "has no patients"
     log.warning("Schema %s %s; using generated rows instead of real ones", source.schema, reason)
-    return Extract.of(generate_flat_rows(source.spark, run_date=run_date), generated=True)
+    rows = generate_flat_rows(spark, run_date=run_date)
+    return Extract.of(rows, lambda stored: stored.sort("patient_id"), generated=True)
 
 
 def extract_save_report(
@@ -118,6 +141,7 @@ def extract_save_report(
     schema: str | None = None,
     output: str | None = None,
     run_date: date | None = None,
+    sql_file: str | None = None,
     fallback: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
@@ -125,8 +149,43 @@ def extract_save_report(
 
     The report has a row each for the number of rows and of columns, and one for each column with
     nulls; ``size_kb`` is what this run saved. A rerun replaces the CSV, unless the extract is
-    empty.
+    empty. For ``sql_file`` and ``fallback``, see ``take_extract``.
     """
-    extract = take_extract(open_source(spark, source, schema), run_date, fallback=fallback)
+    tables = open_source(spark, source, schema)
+    extract = take_extract(tables, run_date, sql_file=sql_file, fallback=fallback)
     folder = output or new_folder(spark, "extract")
     return extract.report(extract.save(f"{folder}/{EXTRACT_NAME}", single_file=single_file))
+
+
+def extract_from_sql_file(
+    spark: SparkSession,
+    source: Location,
+    *,
+    sql_files: str | Sequence[str] = ("standard.sql", "debtors.sql"),
+    schema: str | None = None,
+    output: str | None = None,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Deliver the extracts that editable SQL files define, and return them as read back.
+
+    Each file gives ``<name>.csv`` and ``<name>-report.csv`` in the output folder, an audit row, and
+    rows labelled with its ``extract_name``, null in the columns that only other files have. A file
+    that is missing, fails or selects nothing leaves its earlier output alone and gives no rows.
+    """
+    tables, folder = open_source(spark, source, schema), output or new_folder(spark, "extract")
+    audit = AuditLog(spark, f"{folder}/{AUDIT_FOLDER}")
+    delivered = [literal_rows(spark, [], layout(extract_name=TEXT))]
+    for sql_file in [sql_files] if isinstance(sql_files, str) else sql_files:
+        name = PurePath(sql_file).stem
+        try:
+            extract = take_extract(tables, run_date, sql_file=sql_file, audit=audit)
+        except MissingJdbcLibrary:
+            raise
+        except Exception:
+            log.warning("Going on without the extract %s", name)
+            continue
+        if saved_bytes := extract.save(f"{folder}/{name}.csv"):
+            write_csv(extract.report(saved_bytes), f"{folder}/{name}-report.csv", single_file=True)
+            saved = read_csv(spark, f"{folder}/{name}.csv", extract.rows.schema)
+            delivered.append(saved.withColumn("extract_name", F.lit(name)))
+    return stack(delivered, any_columns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import recovery_rate
-from wardledger.plans.totals import totals_per_patient
+from wardledger.plans.totals import patient_totals_of
 from wardledger.schemas import PATIENT_EXTRACT
 from wardledger.settings import day_of_run
 from wardledger.sources.tables import Location, open_source
@@ -48,8 +48,7 @@ def extract_patients(
     first; turning ``ordered`` off saves that sort.
     """
     tables = open_source(spark, source, schema)
-    totals = totals_per_patient(tables.table("billing"))
-    joined = tables.table("patients").join(totals, "patient_id", "left")
+    joined = tables.table("patients").join(patient_totals_of(tables), "patient_id", "left")
     extract = as_extract(joined, tables.schema, run_date)
     return largest_balance_first(extract) if ordered else extract
 

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.plans.extracts.delivery import EXTRACT_NAME, take_extract
 from wardledger.plans.reports.standard import STANDARD_REPORTS
 from wardledger.sources.csv_files import write_csv
-from wardledger.sources.tables import Location, Source, open_source
+from wardledger.sources.tables import Location, SharedSource, Source, open_source
 from wardledger.sources.workspace import new_folder
-from wardledger.sql.audit import AuditLog
+from wardledger.sql.audit import AUDIT_FOLDER, AuditLog
 
 REPORTS_FOLDER = "reports"
 EXTRACT_REPORT_NAME = "extract-report.csv"
-AUDIT_FOLDER = "audit"
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +27,7 @@ def full_run(
     schema: str | None = None,
     output: str | None = None,
     run_date: date | None = None,
+    sql_file: str | None = None,
     skip_reports: bool = False,
     fallback: bool = False,
     single_file: bool = False,
@@ -36,15 +36,15 @@ def full_run(
 
     Everything is saved in the output folder, where the audit table grows from run to run. A report
     that fails is audited and the run goes on. A failure to take or save the extract is audited and
-    raised.
+    raised. Billing is read and totalled once, by the first step that needs it.
     """
-    tables = open_source(spark, source, schema)
+    tables = SharedSource(open_source(spark, source, schema))
     folder = output or new_folder(spark, "run")
     audit = AuditLog(spark, f"{folder}/{AUDIT_FOLDER}")
     if not skip_reports:
         _deliver_reports(tables, f"{folder}/{REPORTS_FOLDER}", audit)
 
-    extract = take_extract(tables, run_date, fallback=fallback, audit=audit)
+    extract = take_extract(tables, run_date, sql_file=sql_file, fallback=fallback, audit=audit)
     with audit.attempt("save_extract", failures_only=True):
         saved_bytes = extract.save(f"{folder}/{EXTRACT_NAME}", single_file=single_file)
         write_csv(extract.report(saved_bytes), f"{folder}/{EXTRACT_REPORT_NAME}", single_file=True)

@@ -16,7 +16,7 @@ from wardledger.plans.totals import totals_per_visit
 from wardledger.schemas import DATE, FLAT_LAYOUT
 from wardledger.sources.csv_files import write_csv
 from wardledger.sources.tables import Location, Source, open_source
-from wardledger.sources.workspace import new_folder
+from wardledger.sources.workspace import materialize, new_folder
 
 _LINEAGE = ("source_schema", "extracted_date")
 
@@ -96,7 +96,7 @@ def bill_level_extract(
     Real data then fits whatever reads the sites' files or generated rows. Ids are printed as labels
     and dates as text. Bills of null or unknown patients are left out.
     """
-    return _saved(flat_bills(open_source(spark, source), run_date), output, "bills.csv")
+    return saved_extract(flat_bills(open_source(spark, source), run_date), output, "bills.csv")
 
 
 def patient_history_extract(
@@ -112,7 +112,7 @@ def patient_history_extract(
     counts are 0 without appointments, and the last visit is the latest completed one.
     """
     rows = patient_histories(open_source(spark, source), run_date)
-    return _saved(rows, output, "patient-histories.csv")
+    return saved_extract(rows, output, "patient-histories.csv")
 
 
 def visit_billing_extract(
@@ -127,9 +127,11 @@ def visit_billing_extract(
     A link that is null or points nowhere gives nulls and never drops the appointment. The totals
     cover all bills for the appointment, whichever patient they name.
     """
-    return _saved(flat_visits(open_source(spark, source), run_date), output, "visits.csv")
+    return saved_extract(flat_visits(open_source(spark, source), run_date), output, "visits.csv")
 
 
-def _saved(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    write_csv(rows, f"{output or new_folder(rows.sparkSession, 'extract')}/{name}")
-    return rows
+def saved_extract(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Compute the rows once, so that the ones returned are the ones saved."""
+    stored = materialize(rows)
+    write_csv(stored, f"{output or new_folder(rows.sparkSession, 'extract')}/{name}")
+    return stored

@@ -20,8 +20,8 @@ from wardledger.sources.tables import Location, open_source, read_table, read_ta
 
 
 def all_bills(spark: SparkSession, source: Location) -> DataFrame:
-    """The billing table with its declared types."""
-    return read_table(spark, source, "billing")
+    """The billing table with its declared types, and any further columns that it has."""
+    return read_table(spark, source, "billing", all_columns=True)
 
 
 def patient_contacts(spark: SparkSession, source: Location) -> DataFrame:

@@ -13,6 +13,7 @@ from wardledger.operators.duplicates import later_copies
 from wardledger.operators.joins import lookup
 from wardledger.operators.ranking import percentile_of_ranks, value_ranks
 from wardledger.operators.running import RunningMax, running
+from wardledger.schemas import BILLING
 from wardledger.sources.tables import Location, read_table, read_tables
 from wardledger.sources.workspace import materialize
 
@@ -44,7 +45,7 @@ def defective_bills(spark: SparkSession, source: Location) -> DataFrame:
 def masked_update(spark: SparkSession, source: Location) -> DataFrame:
     """All bills, with placeholder charges turned back into missing ones and marked as updated."""
     is_placeholder = F.col("amount_charged") == PLACEHOLDER_CHARGE
-    billing = read_table(spark, source, "billing")
+    billing = read_table(spark, source, "billing").select(BILLING.names)
     return update_where(billing, is_placeholder, "amount_charged", None, flag="updated")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.money import MONEY_COLUMNS
 from wardledger.operators.profiling import amount_defects, category_values, missing_values
 from wardledger.operators.stacking import stack
-from wardledger.sources.tables import Location, open_source, read_table, read_tables
+from wardledger.sources.tables import Location, open_source, read_table
 
 CATEGORY_COLUMNS = {
     "patients": ("gender", "city", "insurance_type", "blood_group"),
@@ -25,13 +25,15 @@ def profile_shape(
     tables: Sequence[str] = ("patients", "billing", "appointments", "doctors", "departments"),
 ) -> DataFrame:
     """The number of rows and columns of each table."""
+    opened = open_source(spark, source)
+    whole = {name: opened.table(name, all_columns=True) for name in tables}
     return stack(
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("num_rows"),
             F.lit(len(rows.columns)).alias("num_cols"),
         )
-        for name, rows in zip(tables, read_tables(spark, source, *tables), strict=True)
+        for name, rows in whole.items()
     )
 
 
@@ -47,7 +49,9 @@ def profile_nulls(
     """
     opened = open_source(spark, source)
     return stack(
-        missing_values(opened.table(name)).select(F.lit(name).alias("table_name"), "*")
+        missing_values(opened.table(name, all_columns=True)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
         for name in tables
     )
 
@@ -56,7 +60,7 @@ def profile_negatives_sentinels(
     spark: SparkSession, source: Location, *, columns: Sequence[str] = MONEY_COLUMNS
 ) -> DataFrame:
     """Negative and placeholder amounts in billing, and how far they move each column's total."""
-    return amount_defects(read_table(spark, source, "billing"), columns)
+    return amount_defects(read_table(spark, source, "billing", all_columns=True), columns)
 
 
 def profile_categories(spark: SparkSession, source: Location) -> DataFrame:

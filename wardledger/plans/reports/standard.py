@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.plans.totals import totals_per_patient
-from wardledger.sources.tables import Location, read_table, read_tables
+from wardledger.plans.totals import patient_totals_of
+from wardledger.sources.tables import Location, open_source, read_table
 
 RARE_BLOOD_GROUPS = ("O-", "B-")
 COMMERCIAL_INSURANCE = ("Private", "Corporate")
@@ -45,7 +45,7 @@ def patients_by_insurance(
 def billing_summary(spark: SparkSession, source: Location) -> DataFrame:
     """Bills and payments per patient id, from billing alone, so unknown and null ids show too."""
     return (
-        totals_per_patient(read_table(spark, source, "billing"))
+        patient_totals_of(open_source(spark, source))
         .select(
             "patient_id", "num_bills", "lifetime_billed", "paid_by_patient", "paid_by_insurance"
         )
@@ -55,9 +55,10 @@ def billing_summary(spark: SparkSession, source: Location) -> DataFrame:
 
 def top_billed_patients(spark: SparkSession, source: Location, *, count: int = 10) -> DataFrame:
     """The patients who were billed most. No bills count as 0, and ties go to the smaller id."""
-    patients, billing = read_tables(spark, source, "patients", "billing")
+    tables = open_source(spark, source)
     return (
-        patients.join(totals_per_patient(billing), "patient_id", "left")
+        tables.table("patients")
+        .join(patient_totals_of(tables), "patient_id", "left")
         .withColumns(
             {
                 "num_bills": F.zeroifnull("num_bills"),

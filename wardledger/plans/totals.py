@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import BILL_BALANCE, total_of_bills
 from wardledger.schemas import BALANCE
+from wardledger.sources.tables import Source
 
 
 def bill_totals() -> list[Column]:
@@ -35,6 +36,11 @@ def totals_per_patient(billing: DataFrame) -> DataFrame:
     return billing.groupBy("patient_id").agg(*bill_totals())
 
 
+def patient_totals_of(source: Source) -> DataFrame:
+    """The ``totals_per_patient`` of a source's billing, which the steps of one run share."""
+    return source.derived(_billing_totals)
+
+
 def totals_per_visit(billing: DataFrame) -> DataFrame:
     """One row per appointment id on a bill, null included."""
     return billing.groupBy("appointment_id").agg(
@@ -44,3 +50,7 @@ def totals_per_visit(billing: DataFrame) -> DataFrame:
         total_of_bills(BILL_BALANCE, BALANCE).alias("outstanding_balance"),
         F.min("bill_date").alias("first_bill_date"),
     )
+
+
+def _billing_totals(source: Source) -> DataFrame:
+    return totals_per_patient(source.table("billing"))

@@ -7,13 +7,14 @@ import re
 import threading
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import parse_qsl, unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CONNECT_TIMEOUT_SECONDS = 10
@@ -29,6 +30,10 @@ class DatabaseUnreachable(ConnectionError):
     """The database refused the connection or did not answer in time."""
 
 
+class MissingJdbcLibrary(RuntimeError):
+    """No jar of the application can open the URL. The setup is at fault, not the database."""
+
+
 def checked_name(name: str) -> str:
     """The name of a schema, table or column, if it is safe to put into SQL text."""
     if not _PLAIN_NAME.fullmatch(name):
@@ -76,6 +81,7 @@ class Database:
             raise ValueError("a database URL must start with jdbc: or postgresql://")
         credentials = {"user": parts.username, "password": parts.password}
         properties = {
+            "driver": "org.postgresql.Driver",
             "loginTimeout": str(CONNECT_TIMEOUT_SECONDS),
             **dict(parse_qsl(parts.query)),
             **{name: unquote(value) for name, value in credentials.items() if value},
@@ -86,7 +92,11 @@ class Database:
         return f"Database({redact(self.url)!r})"
 
     def check(self, spark: SparkSession, timeout: float = CONNECT_TIMEOUT_SECONDS) -> None:
-        """Raise ``DatabaseUnreachable`` unless a connection opens within ``timeout`` seconds."""
+        """Raise ``DatabaseUnreachable`` unless a connection opens within ``timeout`` seconds.
+
+        If it can't even be tried, for want of a jar, ``MissingJdbcLibrary`` is raised instead.
+        """
+        self._connector(spark)
         outcome: Future[str | None] = Future()
 
         def attempt() -> None:
@@ -171,12 +181,30 @@ class Database:
         properties = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        return self._connector(spark).connect(self.url, properties)
+
+    def _connector(self, spark: SparkSession) -> JavaObject:
+        """The ``java.sql.Driver`` for the URL, from any jar of the session.
+
+        Java's own registry does not see the jars that come by ``--jars`` or ``--packages``.
+        """
+        loader = spark._jsparkSession.sharedState().jarClassLoader()
+        with suppress(Py4JJavaError):
+            if name := self.properties.get("driver"):
+                return loader.loadClass(name).newInstance()
+            kind = loader.loadClass("java.sql.Driver")
+            for connector in spark._jvm.java.util.ServiceLoader.load(kind, loader).iterator():
+                if connector.acceptsURL(self.url):
+                    return connector
+        raise MissingJdbcLibrary(
+            f"no JDBC library opens {redact(self.url)}; add its jar with --jars or --packages"
+        )
 
     def _read(
         self, spark: SparkSession, relation: str, conditions: Sequence[str] | None
     ) -> DataFrame:
         # Without a fetch size, PostgreSQL would hand a whole slice over in one piece.
         properties = {"fetchsize": str(_FETCH_ROWS), **self.properties}
+        properties["driver"] = self._connector(spark).getClass().getName()
         predicates = list(conditions) if conditions else None
         return spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)

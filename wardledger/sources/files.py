@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -12,7 +15,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,6 +24,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stamp_of_file(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """When a plain file was last written, and its size; None for a folder or a missing path."""
+    system, location = locate(spark, path)
+    if not system.isFile(location):
+        return None
+    status = system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob; none if the folder does not exist."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
@@ -50,19 +62,48 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the bytes of one file to another, which may lie on a different file system."""
-    source_system, source_location = locate(spark, source)
-    target_system, target_location = locate(spark, target)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
-        source_system.open(source_location),
-        target_system.create(target_location),
-        spark._jsc.hadoopConfiguration(),
-    )
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to an unused path on the same file system."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+@contextmanager
+def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new, hidden path in the same folder. What is written and left there is removed after."""
+    staging = sibling(path, f"_staging-{uuid.uuid4().hex}")
+    try:
+        yield staging
+    finally:
+        system, location = locate(spark, staging)
+        system.delete(location, True)
+
+
+def sibling(path: str, name: str) -> str:
+    return posixpath.join(posixpath.dirname(path), name)
 
 
 def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern))
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    # Asked for part by part, the JVM would first search for a class named like each package.
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

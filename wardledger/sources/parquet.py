@@ -1,7 +1,9 @@
-"""Partitioned Parquet tables that jobs add to run after run."""
+"""Parquet tables: those of a source, and partitioned ones that jobs add to run after run."""
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,13 @@ from wardledger.sources import files
 from wardledger.sources.literals import literal_rows
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A table with its stored schema. That of a single file is read again only if the file changed."""
+    stamp = files.stamp_of_file(spark, path)
+    reader = spark.read.schema(_schema_of_file(spark, path, stamp)) if stamp else spark.read
+    return reader.parquet(path)
+
+
 def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stored table with its columns in declared order; empty if nothing was written yet."""
     if not files.exists(spark, folder):
@@ -23,3 +32,8 @@ def write_partitions(rows: DataFrame, folder: str, *partition_columns: str) -> N
     """
     writer = rows.write.partitionBy(*partition_columns).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+
+@lru_cache(maxsize=256)
+def _schema_of_file(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    return spark.read.parquet(path).schema

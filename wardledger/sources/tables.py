@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
@@ -15,6 +15,8 @@ from wardledger.schemas import MONEY, TABLES
 from wardledger.settings import DEFAULT_SCHEMA
 from wardledger.sources import files
 from wardledger.sources.database import DEFAULT_SLICES, Database, checked_name
+from wardledger.sources.parquet import read_parquet
+from wardledger.sources.workspace import materialize
 
 CATALOG = "catalog:"
 
@@ -29,9 +31,21 @@ class Source(ABC):
         self.spark = spark
         self.schema = checked_name(schema)
 
+    def table(self, name: str, *, all_columns: bool = False) -> DataFrame:
+        """The named table, its columns cast to their declared types if it has any.
+
+        Undeclared columns are kept only with ``all_columns``, so they can't change what a job
+        returns. A declared column that is not stored stays absent, and a job that needs it fails.
+        """
+        return conform(self.as_stored(name), TABLES.get(name), all_columns=all_columns)
+
+    def derived(self, make: Callable[[Source], DataFrame]) -> DataFrame:
+        """Rows that several jobs make from these tables in the same way."""
+        return make(self)
+
     @abstractmethod
-    def table(self, name: str) -> DataFrame:
-        """The named table, with the declared types if it has any."""
+    def as_stored(self, name: str) -> DataFrame:
+        """The named table with the columns and types that it really has."""
 
     @abstractmethod
     def table_names(self) -> list[str]:
@@ -51,9 +65,8 @@ class FolderSource(Source):
     def path_of(self, name: str) -> str:
         return f"{self._folder()}/{name}{_PARQUET}"
 
-    def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-        return reader.parquet(self.path_of(name))
+    def as_stored(self, name: str) -> DataFrame:
+        return read_parquet(self.spark, self.path_of(name))
 
     def table_names(self) -> list[str]:
         names = files.names_in(self.spark, self._folder(), f"*{_PARQUET}")
@@ -68,8 +81,8 @@ class FolderSource(Source):
 class CatalogSource(Source):
     """Tables in the session's catalog. Bucketed tables keep their bucketing."""
 
-    def table(self, name: str) -> DataFrame:
-        return conform(self.spark.table(f"{self.schema}.{name}"), TABLES.get(name))
+    def as_stored(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.schema}.{name}")
 
     def table_names(self) -> list[str]:
         tables = self.spark.catalog.listTables(self.schema)
@@ -91,13 +104,12 @@ class DatabaseSource(Source):
         self.slices = slices
         self._conditions: dict[str, list[str] | None] = {}
 
-    def table(self, name: str) -> DataFrame:
+    def as_stored(self, name: str) -> DataFrame:
         table = f"{self.schema}.{name}"
         self.database.check(self.spark)
         if table not in self._conditions:
             self._conditions[table] = self._slices_of(table)
-        rows = self.database.read_table(self.spark, table, self._conditions[table])
-        return conform(rows, TABLES.get(name))
+        return self.database.read_table(self.spark, table, self._conditions[table])
 
     def table_names(self) -> list[str]:
         return self.database.table_names(self.spark, self.schema)
@@ -119,15 +131,35 @@ class FrameSource(Source):
         super().__init__(spark, schema)
         self.frames = frames
 
-    def table(self, name: str) -> DataFrame:
+    def as_stored(self, name: str) -> DataFrame:
         if name not in self.frames:
             raise LookupError(f"schema {self.schema} has no table {name}")
-        return conform(self.frames[name], TABLES.get(name))
+        return self.frames[name]
 
     def table_names(self) -> list[str]:
         return list(self.frames)
 
 
+class SharedSource(Source):
+    """Another source as the steps of one run see it: what they derive is computed and stored once."""
+
+    def __init__(self, source: Source):
+        super().__init__(source.spark, source.schema)
+        self.source = source
+        self._stored: dict[Callable, DataFrame] = {}
+
+    def derived(self, make: Callable[[Source], DataFrame]) -> DataFrame:
+        if make not in self._stored:
+            self._stored[make] = materialize(make(self))
+        return self._stored[make]
+
+    def as_stored(self, name: str) -> DataFrame:
+        return self.source.as_stored(name)
+
+    def table_names(self) -> list[str]:
+        return self.source.table_names()
+
+
 Location = Source | Database | Mapping[str, DataFrame] | str | os.PathLike
 
 
@@ -150,8 +182,10 @@ def open_source(spark: SparkSession, location: Location, schema: str | None = No
     return FolderSource(spark, address, schema)
 
 
-def read_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
-    return open_source(spark, location).table(name)
+def read_table(
+    spark: SparkSession, location: Location, name: str, *, all_columns: bool = False
+) -> DataFrame:
+    return open_source(spark, location).table(name, all_columns=all_columns)
 
 
 def read_tables(spark: SparkSession, location: Location, *names: str) -> list[DataFrame]:
@@ -159,19 +193,21 @@ def read_tables(spark: SparkSession, location: Location, *names: str) -> list[Da
     return [source.table(name) for name in names]
 
 
-def conform(rows: DataFrame, declared: StructType | None) -> DataFrame:
-    """Give the declared columns their declared spelling and type, and keep any others.
+def conform(rows: DataFrame, declared: StructType | None, *, all_columns: bool = False) -> DataFrame:
+    """The declared columns in their declared order, spelling and type, and on request the others.
 
     Money that is stored more finely than in cents stays so, and is rounded after summing.
     """
-    kinds = {column.name: column.dataType for column in declared or ()}
+    if declared is None or rows.schema == declared:
+        return rows
+    stored = {column.name.lower(): column for column in rows.schema}
     columns = []
-    for stored in rows.schema:
-        column, name = column_named(stored.name), stored.name.lower()
-        if name in kinds and not _fits(stored.dataType, kinds[name]):
-            column = column.cast(kinds[name])
-        columns.append(column.alias(name if name in kinds else stored.name))
-    return rows.select(columns)
+    for wanted in declared:
+        if found := stored.pop(wanted.name, None):
+            column, fits = column_named(found.name), _fits(found.dataType, wanted.dataType)
+            columns.append((column if fits else column.cast(wanted.dataType)).alias(wanted.name))
+    others = [column_named(column.name) for column in stored.values()] if all_columns else []
+    return rows.select(*columns, *others)
 
 
 def _fits(stored: DataType, declared: DataType) -> bool:

@@ -1,6 +1,9 @@
 """Ready-made SQL jobs, each of which shows one way to use the runner.
 
-The last two are drills with deliberate failures. Run them on a new cluster to see that errors are
+Given an ``output`` folder, a job adds to the audit table there, and with ``fail_soft`` a failed query
+gives no rows instead of an error.
+
+The last three are drills with deliberate failures. Run them on a new cluster to see that errors are
 contained and audited there.
 """
 
@@ -15,13 +18,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.functions.money import total
 from wardledger.operators.stacking import stack
-from wardledger.schemas import BOOLEAN, INT, LONG, TEXT, layout
+from wardledger.schemas import BOOLEAN, INT, LONG, TEXT, TOTAL, layout
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import Location
 from wardledger.sources.workspace import new_folder
-from wardledger.sql.audit import SUCCESS
-from wardledger.sql.runner import SqlRunner
+from wardledger.sql.audit import AUDIT_FOLDER, SUCCESS
+from wardledger.sql.runner import Params, SqlRunner
 
 BILL_SEARCHES = (
     {"status": "pending", "min_amount": Decimal("500.00"), "since": date(2025, 1, 1)},
@@ -38,25 +42,55 @@ AUDIT_DRILL = (
     "SELECT * FROM billing",
 )
 
+_RECENT_BILLS = (
+    "SELECT * FROM {industry}.billing WHERE payment_status = :status AND bill_date >= :since"
+)
+ANALYST_SESSION = (
+    (_RECENT_BILLS, {"status": "pending", "since": date(2025, 1, 1)}),
+    (_RECENT_BILLS, {"status": "pending"}),
+    ("SELECT no_such_column FROM {industry}.patients", None),
+    (
+        "SELECT city, SUM(amount_charged) AS amount_charged FROM {industry}.patients"
+        " LEFT JOIN {industry}.billing USING (patient_id) GROUP BY city",
+        None,
+    ),
+)
+
 _OUTCOMES = layout(attempt=INT, label=TEXT, succeeded=BOOLEAN, num_rows=LONG, error_text=TEXT)
 
 
-def sql_adhoc(spark: SparkSession, source: Location, *, text: str | None = None) -> DataFrame:
+def sql_adhoc(
+    spark: SparkSession,
+    source: Location,
+    *,
+    text: str | None = None,
+    params: Params = None,
+    schema: str | None = None,
+    output: str | None = None,
+    fail_soft: bool = False,
+) -> DataFrame:
     """Any SQL over the source tables; by default, the patients billed above their peers."""
-    runner = SqlRunner(spark, source)
-    return runner.query(text or runner.load("billed_above_peers.sql"))
+    runner = _runner(spark, source, schema, output, fail_soft)
+    return runner.answer(text or runner.load("billed_above_peers.sql"), params)
 
 
 def sql_named_params(
-    spark: SparkSession, source: Location, *, searches: Sequence[Mapping[str, Any]] = BILL_SEARCHES
+    spark: SparkSession,
+    source: Location,
+    *,
+    searches: Sequence[Mapping[str, Any]] = BILL_SEARCHES,
+    schema: str | None = None,
+    output: str | None = None,
+    fail_soft: bool = False,
 ) -> DataFrame:
     """One search for bills by status, amount and date, run for several sets of values."""
-    runner = SqlRunner(spark, source)
+    runner = _runner(spark, source, schema, output, fail_soft)
     text = runner.load("bill_search.sql")
-    return stack(
-        runner.query(text, values).select(F.lit(number).alias("param_set"), "*")
+    results = (
+        runner.answer(text, values).select(F.lit(number).alias("param_set"), "*")
         for number, values in enumerate(searches, start=1)
     )
+    return stack(results, any_columns=True)
 
 
 def sql_file_job(
@@ -71,11 +105,16 @@ def sql_file_job(
 
 
 def account_totals(
-    spark: SparkSession, source: Location, *, schema: str | None = None
+    spark: SparkSession,
+    source: Location,
+    *,
+    schema: str | None = None,
+    output: str | None = None,
+    fail_soft: bool = False,
 ) -> DataFrame:
     """Each patient's totals from one SQL template that fits any schema, stamped with the schema."""
-    runner = SqlRunner(spark, source, schema=schema)
-    return runner.query(runner.load("account_totals.sql"))
+    runner = _runner(spark, source, schema, output, fail_soft)
+    return runner.answer(runner.load("account_totals.sql"))
 
 
 def sql_fail_soft(spark: SparkSession, source: Location) -> DataFrame:
@@ -105,10 +144,45 @@ def query_audit(
     output: str | None = None,
 ) -> DataFrame:
     """Drill: run some queries, one of them broken, and return the audit rows that were stored."""
-    folder = f"{output or new_folder(spark, 'audit')}/audit"
-    runner = SqlRunner(spark, source, audit_folder=folder, fail_soft=True)
+    runner = _runner(spark, source, None, output or new_folder(spark, "audit"), fail_soft=True)
     for text in texts:
         runner.measure(text)
+    return _trail(runner)
+
+
+def sql_analyst_session(
+    spark: SparkSession,
+    source: Location,
+    *,
+    requests: Sequence[tuple[str, Params]] = ANALYST_SESSION,
+    schema: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Drill: an analyst's texts, each with its values, audited and with failures tolerated.
+
+    Returns the stored audit rows. ``total_charged`` sums the ``amount_charged`` of the result that the
+    analyst got, as a check on it, and is null if there is none.
+    """
+    runner = _runner(spark, source, schema, output or new_folder(spark, "audit"), fail_soft=True)
+    totals = []
+    for number, (text, values) in enumerate(requests, start=1):
+        result = runner.run(text, values)
+        if "amount_charged" in result.columns:
+            totals.append((number, result.agg(total("amount_charged")).first()[0]))
+    checks = literal_rows(spark, totals, layout(seq=INT, total_charged=TOTAL))
+    trail = _trail(runner)
+    columns = [*trail.columns[:4], "total_charged", *trail.columns[4:]]
+    return trail.join(checks, "seq", "left").select(columns).orderBy("seq")
+
+
+def _runner(
+    spark: SparkSession, source: Location, schema: str | None, output: str | None, fail_soft: bool
+) -> SqlRunner:
+    audit_folder = output and f"{output}/{AUDIT_FOLDER}"
+    return SqlRunner(spark, source, schema=schema, audit_folder=audit_folder, fail_soft=fail_soft)
+
+
+def _trail(runner: SqlRunner) -> DataFrame:
     return runner.audit.this_run().select(
         "seq",
         "sql_preview",

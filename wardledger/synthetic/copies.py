@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.draws import Draws
 from wardledger.operators.sampling import exact_sample
+from wardledger.schemas import BILLING
 from wardledger.settings import DEFAULT_SEED
 from wardledger.sources.tables import Location, read_table
 from wardledger.synthetic import defects
@@ -19,7 +20,8 @@ def sample_exact(
     spark: SparkSession, source: Location, *, share: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A random sample of exactly the given share of the bills, without replacement."""
-    return exact_sample(read_table(spark, source, "billing"), Draws("bill_id", seed), share)
+    billing = read_table(spark, source, "billing").select(BILLING.names)
+    return exact_sample(billing, Draws("bill_id", seed), share)
 
 
 def inject_nulls(
