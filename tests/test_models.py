@@ -15,7 +15,7 @@ from wardledger.models.anomalies import unusual_billing_review
 from wardledger.models.charges import missing_charge_model
 from wardledger.models.evaluation import stored_quality
 from wardledger.models.forecast import billing_forecast, monthly_bills, trend_weights
-from wardledger.models.scorecard import fit_scorecard
+from wardledger.models.scorecard import Scorecard, fit_scorecard
 from wardledger.models.segments import patient_segments
 from wardledger.schemas import TABLES
 from wardledger.settings import OPENING_DATE
@@ -72,17 +72,34 @@ def test_risks_are_sharp_calibrated_saved_and_blind_to_later_outcomes(
     assert unordered(blind.drop(model.outcome)) == unordered(scored.drop(model.outcome))
 
 
+def largest_error(scorecard, rows, label):
+    scored = scorecard.scored(rows, "guess", row_id="size")
+    return scored.agg(F.max(F.abs(F.col("guess") - label))).first()[0]
+
+
 def test_a_scorecard_recovers_known_weights(spark):
     rows = spark.range(20_000).selectExpr("id % 7 AS size", "array('a', 'b', NULL)[id % 3] AS kind")
     label = F.expr("2 + 0.5 * size + CASE kind WHEN 'a' THEN 1 WHEN 'b' THEN -3 ELSE 0 END")
     scorecard = fit_scorecard(rows, label, "gaussian", numbers=["size"], categories=["kind"])
-    assert rows.agg(F.max(F.abs(scorecard.predict() - label))).first()[0] < 0.01
+    assert largest_error(scorecard, rows, label) < 0.01
+
+
+def test_each_of_a_thousand_levels_gets_its_effect(spark, tmp_path, as_if_large):
+    rows = spark.range(30_000).selectExpr(
+        "id", "id % 7 AS size", "if(id % 3 = 0, 0, id DIV 3 % 1000) AS kind"
+    )
+    label = F.expr("0.5 * size + kind * 37 % 11")
+    scorecard = fit_scorecard(rows, label, "gaussian", numbers=["size"], categories=["kind"])
+    scorecard.save(spark, str(tmp_path))
+    stored = Scorecard.load(spark, str(tmp_path))
+    assert stored.levels.count() == 1_000 and largest_error(stored, rows, label) < 0.1
 
 
 def test_with_one_outcome_only_the_risk_is_small_but_not_zero(spark):
     rows = spark.range(98).selectExpr("id AS size", "'a' AS kind")
     scorecard = fit_scorecard(rows, F.lit(False), "binomial", numbers=["size"], categories=["kind"])
-    assert rows.select(scorecard.predict()).first()[0] == pytest.approx(0.01, rel=1e-4)
+    risk = scorecard.scored(rows, "risk", row_id="size").first().risk
+    assert risk == pytest.approx(0.01, rel=1e-4)
 
 
 def test_estimated_charges_beat_the_median_without_seeing_the_charge(spark, medium):

@@ -48,5 +48,6 @@ def missing_charge_model(
     is_missing = charge.isNull() | (charge == PLACEHOLDER_CHARGE)
     kind = F.when(is_missing, "missing").when(has_real_charge() & ~is_earlier, "holdout")
     wanted = billing.withColumn("kind", kind).where("kind IS NOT NULL")
-    estimate = F.exp(scorecard.predict()).alias("estimated_charge")
-    return with_features(wanted).select("bill_id", "kind", "amount_charged", estimate)
+    scored = scorecard.scored(with_features(wanted), "log_charge", row_id="bill_id")
+    estimate = F.exp("log_charge").alias("estimated_charge")
+    return scored.select("bill_id", "kind", "amount_charged", estimate)

@@ -69,7 +69,8 @@ class RiskModel:
 
     def _scored(self, examples: DataFrame, scorecard: Scorecard, since: date) -> DataFrame:
         later = examples.where(F.col("day") >= F.lit(since))
-        return later.select(self.key, self.outcome, scorecard.predict().alias(self.risk))
+        scored = scorecard.scored(later, self.risk, row_id=self.key)
+        return scored.select(self.key, self.outcome, self.risk)
 
 
 def claim_examples(source: Source) -> DataFrame:

@@ -1,79 +1,84 @@
-"""Linear models kept as a table of weights, which finance can read and Spark can apply as a column.
+"""Linear models kept as a table of weights, which finance can read and Spark can join.
 
 The training rows are first counted per combination of feature values. Fitting iterates over those
 cells, whose number hardly grows with the data, so the rows themselves are read only once.
+
+A category may have any number of levels, and each gets a weight. A pass works out, as a table, what
+every level would add to the current score. A regression then decides how much of that each category
+contributes beside the numbers, so it has one coefficient per feature and never sees the levels.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.schemas import DOUBLE, INT, TEXT, layout
+from wardledger.operators.joins import lookup
+from wardledger.schemas import DOUBLE, TEXT, layout
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.versioned import VersionedTable
-from wardledger.sources.workspace import materialize_measured
+from wardledger.sources.workspace import materialize, materialize_measured
 
 Family = Literal["binomial", "gaussian"]
 
-# The most frequent levels get a weight; rarer ones, and those never seen, get the weight 0.
-MAX_LEVELS = 250
-
 _MISSING = "(missing)"
 # A ridge penalty worth this many rows keeps the weights of rare levels small.
 _PRIOR_ROWS = {"binomial": 20.0, "gaussian": 2.0}
-_MIN_PENALTY = 1e-6
+_PENALTY = 1e-6
 # Tasks add up floats in no fixed order. Rounding the weights hides that, so scores are repeatable.
 _WEIGHT_DECIMALS = 5
 
-_STORED_TERM = layout(place=INT, family=TEXT, feature=TEXT, level=TEXT, weight=DOUBLE)
-
-
-class Term(NamedTuple):
-    """The intercept has no feature and a slope has no level; a category has a term per level."""
-
-    feature: str | None
-    level: str | None
-    weight: float
+_LEVELS = layout(feature=TEXT, level=TEXT, weight=DOUBLE)
+# The intercept has no feature and a slope has no level. A row with a feature alone names a category.
+_STORED_TERM = layout(family=TEXT, feature=TEXT, level=TEXT, weight=DOUBLE)
 
 
 @dataclass(frozen=True)
 class Scorecard:
+    """``levels`` is a table of ``feature``, ``level`` and ``weight``. Unseen levels weigh 0."""
+
     family: Family
-    terms: tuple[Term, ...]
-
-    def predict(self) -> Column:
-        """A probability if the family is binomial, else the expected label. Never null."""
-        score = F.lit(0.0)
-        categories: dict[str, dict[str, float]] = {}
-        for feature, level, weight in self.terms:
-            if level is not None:
-                categories.setdefault(feature, {})[level] = weight
-            else:
-                score += weight if feature is None else _number(feature) * weight
-        for feature, weights in categories.items():
-            table = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-            score += F.coalesce(F.try_element_at(table, _level(feature)), F.lit(0.0))
-        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
+    intercept: float
+    slopes: Mapping[str, float]
+    categories: Sequence[str]
+    levels: DataFrame
+
+    def scored(self, rows: DataFrame, name: str, *, row_id: str) -> DataFrame:
+        """Add a probability if the family is binomial, else the expected label. It is never null."""
+        weighed = _with_weights(rows, self.levels, self.categories, row_id)
+        terms = [_number(feature) * slope for feature, slope in sorted(self.slopes.items())]
+        terms += [_weight(feature) for feature in sorted(self.categories)]
+        expected = _expected(self.family, sum(terms, F.lit(self.intercept)))
+        return weighed.select(*rows.columns, expected.alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as the folder's newest version; earlier ones stay."""
-        rows = [(place, self.family, *term) for place, term in enumerate(self.terms)]
-        _stored(spark, folder).replace(literal_rows(spark, rows, _STORED_TERM).coalesce(1))
+        features = {None: self.intercept, **self.slopes, **dict.fromkeys(self.categories)}
+        heading = literal_rows(spark, [(f, None, weight) for f, weight in features.items()], _LEVELS)
+        terms = heading.coalesce(1).unionByName(self.levels)
+        _stored(spark, folder).replace(terms.withColumn("family", F.lit(self.family)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorecard:
-        rows = sorted(_stored(spark, folder).read().collect())
-        if not rows:
+        terms = _stored(spark, folder).read()
+        heading = terms.where("level IS NULL").collect()
+        if not heading:
             raise FileNotFoundError(f"no model is saved in {folder}")
-        return cls(rows[0].family, tuple(Term(row.feature, row.level, row.weight) for row in rows))
+        features = {row.feature: row.weight for row in heading}
+        return cls(
+            family=heading[0].family,
+            intercept=features.pop(None),
+            slopes={name: weight for name, weight in features.items() if weight is not None},
+            categories=[name for name, weight in features.items() if weight is None],
+            levels=terms.where("level IS NOT NULL").select(_LEVELS.names),
+        )
 
 
 def fit_scorecard(
@@ -83,11 +88,13 @@ def fit_scorecard(
     *,
     numbers: Sequence[str],
     categories: Sequence[str],
+    passes: int = 2,
 ) -> Scorecard:
     """Fit a model to the rows that have a label. With nothing to tell apart, it is a constant.
 
     Numbers should be rounded to a few dozen values, since each distinct one makes cells. A missing
-    number counts as 0, and a missing category is a level of its own.
+    number counts as 0, and a missing category is a level of its own. Further ``passes`` sort out
+    features that go together.
     """
     features = [_number(name).alias(name) for name in numbers]
     features += [_level(name).alias(name) for name in categories]
@@ -99,19 +106,73 @@ def fit_scorecard(
         label_sum=F.expr("coalesce(sum(_rows * _label), 0)"),
         varies=F.expr("min(_label) < max(_label)"),
     )
-    if not summary["varies"]:
-        return _constant(family, summary["rows"], summary["label_sum"])
-    levels = _frequent_levels(cells, categories)
+    intercept = _overall_score(family, summary["rows"], summary["label_sum"])
+    slopes, levels = dict.fromkeys(numbers, 0.0), literal_rows(rows.sparkSession, [], _LEVELS)
+    cells = cells.withColumns({"_cell": F.xxhash64(*numbers, *categories), "_score": F.lit(intercept)})
+    for _ in range(passes if summary["varies"] else 0):
+        steps = materialize(_level_steps(cells, family, categories)) if categories else levels
+        inputs = {name: F.col(name) for name in numbers} | {name: _weight(name) for name in categories}
+        encoded = materialize(_with_weights(cells, steps, categories, "_cell"))
+        shift, gains = _regression(encoded, family, inputs)
+
+        intercept += shift
+        slopes = {name: slope + gains[name] for name, slope in slopes.items()}
+        gain = F.coalesce(*(F.when(F.col("feature") == name, gains[name]) for name in gains))
+        levels = levels.unionByName(steps.withColumn("weight", F.col("weight") * gain))
+        score = sum((inputs[name] * gains[name] for name in inputs), F.col("_score") + shift)
+        cells = encoded.withColumn("_score", score).select(cells.columns)
+
+    weight = F.sum(F.col("weight").cast(f"decimal(28, {_WEIGHT_DECIMALS})")).cast("double")
+    levels = materialize(levels.groupBy("feature", "level").agg(weight.alias("weight")))
+    return Scorecard(family, intercept, slopes, categories, levels)
+
+
+def _level_steps(cells: DataFrame, family: Family, categories: Sequence[str]) -> DataFrame:
+    """For each level, the Newton step that would best explain what the score misses on its rows."""
+    expected = _expected(family, F.col("_score"))
+    variance = expected * (1 - expected) if family == "binomial" else F.lit(1.0)
+    missed, rows = F.sum(F.col("_rows") * (F.col("_label") - expected)), F.sum("_rows")
+    curvature = F.sum(F.col("_rows") * variance) * (1 + _PRIOR_ROWS[family] / rows)
+    return (
+        cells.unpivot(["_rows", "_label", "_score"], list(categories), "feature", "level")
+        .groupBy("feature", "level")
+        .agg(F.round(F.try_divide(missed, curvature), _WEIGHT_DECIMALS).alias("weight"))
+    )
+
+
+def _regression(
+    cells: DataFrame, family: Family, inputs: Mapping[str, Column]
+) -> tuple[float, dict[str, float]]:
+    """The constant, and the multiple of each input, that are best added to the cells' scores."""
     model = GeneralizedLinearRegression(
         family=family,
         labelCol="_label",
         weightCol="_rows",
-        regParam=max(_PRIOR_ROWS[family] / summary["rows"], _MIN_PENALTY),
+        offsetCol="_score",
+        regParam=_PENALTY,
         tol=10**-_WEIGHT_DECIMALS,
-    ).fit(cells.withColumn("features", _encoded(numbers, levels)))
-    names = [(None, None), *((name, None) for name in numbers), *levels]
-    weights = (round(float(w), _WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients))
-    return Scorecard(family, tuple(Term(*name, w) for name, w in zip(names, weights, strict=True)))
+    ).fit(cells.withColumn("features", array_to_vector(F.array(*inputs.values()))))
+    shift, *gains = (round(float(w), _WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients))
+    return shift, dict(zip(inputs, gains, strict=True))
+
+
+def _with_weights(
+    rows: DataFrame, levels: DataFrame, categories: Sequence[str], row_id: str
+) -> DataFrame:
+    """The rows with the weight of their level in each category, for ``_weight`` to read."""
+    keyed = rows.withColumns({f"_level_{name}": _level(name) for name in categories})
+    weighed = keyed
+    for name in categories:
+        key = f"_level_{name}"
+        weights = levels.where(F.col("feature") == name).select(
+            F.col("level").alias(key), F.col("weight").alias(f"_weight_{name}")
+        )
+        weighed = lookup(weighed, weights, key, row_id=row_id, keys_from=keyed)
+    return weighed
+
+
+def _weight(feature: str) -> Column:
+    return _number(f"_weight_{feature}")
 
 
 def _number(feature: str) -> Column:
@@ -122,28 +183,14 @@ def _level(feature: str) -> Column:
     return F.coalesce(F.col(feature).cast("string"), F.lit(_MISSING))
 
 
-def _constant(family: Family, count: int, label_sum: float) -> Scorecard:
-    if family == "binomial":
-        intercept = math.log((label_sum + 1) / (count - label_sum + 1))
-    else:
-        intercept = label_sum / max(count, 1)
-    return Scorecard(family, (Term(None, None, round(intercept, _WEIGHT_DECIMALS)),))
-
+def _expected(family: Family, score: Column) -> Column:
+    return 1 / (1 + F.exp(-score)) if family == "binomial" else score
 
-def _frequent_levels(cells: DataFrame, categories: Sequence[str]) -> list[tuple[str, str]]:
-    frequent = (
-        cells.unpivot("_rows", list(categories), "feature", "level")
-        .groupBy("feature", "level")
-        .agg(F.sum("_rows").alias("rows"))
-        .orderBy(F.desc("rows"), "feature", "level")
-        .take(MAX_LEVELS)
-    )
-    return sorted((row.feature, row.level) for row in frequent)
 
-
-def _encoded(numbers: Sequence[str], levels: Sequence[tuple[str, str]]) -> Column:
-    indicators = F.array(*(F.equal_null(feature, F.lit(level)) for feature, level in levels))
-    return array_to_vector(F.concat(F.array(*numbers), indicators.cast("array<double>")))
+def _overall_score(family: Family, count: int, label_sum: float) -> float:
+    if family == "binomial":
+        return round(math.log((label_sum + 1) / (count - label_sum + 1)), _WEIGHT_DECIMALS)
+    return round(label_sum / max(count, 1), _WEIGHT_DECIMALS)
 
 
 def _stored(spark: SparkSession, folder: str) -> VersionedTable:
