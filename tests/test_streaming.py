@@ -1,16 +1,26 @@
 """Streams give the same result whatever the order of arrival, and across stops and restarts."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_spec, records, settings, tuples, write_table, write_tables
-from wardledger.schemas import TABLES
+from tests.support import (
+    assert_matches_spec,
+    records,
+    settings,
+    tuples,
+    unordered,
+    write_table,
+    write_tables,
+)
+from wardledger.schemas import LONG, TABLES, layout
 from wardledger.sources.tables import open_source
 from wardledger.streaming import balances, extracts, matching, monitors
 from wardledger.streaming.lifecycle import replay
+from wardledger.streaming.state import BucketedState
 
 # For each job, the tables that it reads as streams and how it is started on them.
 STREAMS = {
@@ -80,6 +90,54 @@ def test_a_crash_after_writing_a_batch_loses_and_doubles_nothing(spark, awkward,
     assert len(commits(output)) == 2
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_rerun_catches_up_with_a_folder_that_has_grown(spark, awkward, tmp_path, job):
+    names, source, whole = STREAMS[job][0], tmp_path / "source", tmp_path / "whole"
+    shutil.copytree(awkward, whole)
+    shutil.copytree(awkward, source, ignore=lambda *_: [f"{name}.parquet" for name in names])
+    for part in range(3):
+        for name in names:
+            table, folder = pq.read_table(f"{awkward}/{name}.parquet"), source / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
+            pq.write_table(table[part::3], folder / f"{part}.parquet")
+            pq.write_table(pq.read_table(folder), whole / f"{name}.parquet")
+        assert_matches_spec(job(spark, source, output=str(tmp_path / "output")), job, str(whole))
+
+
+def test_a_rerun_catches_up_with_a_single_file_that_has_grown(spark, tmp_path):
+    output = tmp_path / "output"
+    for count in (0, 4, 6):
+        folder = write_tables(tmp_path, billing=[{"bill_id": -number} for number in range(count)])
+        result = extracts.stream_flat_export(spark, folder, output=str(output), batches=2)
+        assert unordered(result.select("bill_id")) == [(n,) for n in range(1 - count, 1)]
+    assert len(commits(output)) >= 3
+
+
+def test_a_matched_bill_stops_waiting(spark, tmp_path):
+    output = str(tmp_path / "output")
+    bills = records("bill_id appointment_id bill_date", (1, 7, "2025-01-03"), (2, 8, "2025-01-03"))
+    for visits in ([], records("appointment_id scheduled_at", (7, "2025-01-01T23:00"))):
+        folder = write_tables(tmp_path, billing=bills, appointments=visits)
+        result = matching.stream_visit_bill_match(spark, folder, output=output, batches=1)
+    assert tuples(result.select("bill_id", "lag_days")) == [(1, 2)]
+    assert tuples(matching.waiting_bills(spark, output).read(1).select("bill_id")) == [(2,)]
+
+
+def test_a_small_batch_reads_and_compacts_only_its_buckets(spark, tmp_path):
+    schema = layout(id=LONG, value=LONG)
+    state = BucketedState(spark, str(tmp_path), schema, "id", "id", ids_per_bucket=10, max_parts=3)
+    state.upsert(spark.range(100).selectExpr("id", "0 AS value"), 0)
+    batch = spark.range(41, 43)
+    for version in (1, 2, 2):
+        rows = batch.selectExpr("id", f"{version} AS value")
+        state.upsert(rows, version, remove_if=rows.id + rows.value == 44)
+    near = state.near(batch, 2)
+    assert tuples(near) == [(41, 2)]
+    assert all("/compacted/bucket=4/" in path for path in near.inputFiles())
+    assert len(list(tmp_path.glob("*/compacted/bucket=*"))) == 1
+    assert (state.read(1).count(), state.read(2).count()) == (100, 99)
+
+
 def test_a_replay_comes_in_batches_and_a_rerun_adds_nothing(spark, small, tmp_path):
     for _ in range(2):
         result = extracts.stream_flat_export(spark, small, output=str(tmp_path), batches=5)

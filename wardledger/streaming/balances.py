@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from wardledger.functions.money import bill_balance, total
 from wardledger.operators.changes import latest_per_key
-from wardledger.operators.joins import narrowed_to
 from wardledger.plans.extracts.refresh import is_delete
 from wardledger.schemas import BALANCE, LONG, layout
 from wardledger.sources.tables import Location, open_source
@@ -23,6 +22,7 @@ from wardledger.streaming.lifecycle import (
     replay,
     start_query,
 )
+from wardledger.streaming.state import BucketedState
 
 OPEN_BALANCE = layout(patient_id=LONG, open_bills=LONG, amount_due=BALANCE)
 
@@ -40,15 +40,16 @@ def start_open_balances(
     A change takes a bill's old amount off one account and puts the new one on an account, which a
     streaming aggregate can't express. So the state of the bills is a stored table too. It remembers
     the last change to each, also to a deleted one, and older changes that come later are ignored.
+    A batch reads only the buckets of that table that its bills fall in.
     """
     spark = changes.sparkSession
-    bills = VersionedTable(spark, f"{folder}/bill-state", _BILL_STATE, ["bill_id"])
+    bills = BucketedState(spark, f"{folder}/bill-state", _BILL_STATE, "bill_id", "bill_id")
     balances = VersionedTable(spark, f"{folder}/open-balances", OPEN_BALANCE, ["patient_id"])
     if balances.latest_version() is None:
         unchanged = {"change_id": F.lit(None).cast(LONG), "old": F.lit(None).cast(_CLAIM)}
         opening = billing.withColumns({"due": _due(), **unchanged})
-        bills.replace(opening.where("due IS NOT NULL"), version=0)
-        owed = bills.read(0).groupBy("patient_id").agg(F.count("*"), total("due", BALANCE))
+        open_bills = bills.upsert(opening.where("due IS NOT NULL"), version=0)
+        owed = open_bills.groupBy("patient_id").agg(F.count("*"), total("due", BALANCE))
         balances.replace(owed.toDF(*OPEN_BALANCE.names), version=0)
     writer = changes.writeStream.foreachBatch(partial(_apply_batch, bills, balances))
     return StreamJob(start_query(spark, writer, folder, interval), balances.read)
@@ -72,12 +73,12 @@ def _due() -> Column:
 
 
 def _apply_batch(
-    bills: VersionedTable, balances: VersionedTable, batch: DataFrame, batch_id: int
+    bills: BucketedState, balances: VersionedTable, batch: DataFrame, batch_id: int
 ) -> None:
     """Take both tables from version ``batch_id`` to the next; run again, it writes the same."""
     claims = batch.withColumn("due", F.when(~is_delete(), _due()))
     proposed = claims.select("bill_id", *_CLAIM.names)
-    before = narrowed_to(bills.read(batch_id), proposed, "bill_id")
+    before = bills.near(proposed, batch_id)
     newer = (
         latest_per_key(proposed, ["bill_id"], "change_id")
         .join(before.select("bill_id", F.struct(*_CLAIM.names).alias("old")), "bill_id", "left")

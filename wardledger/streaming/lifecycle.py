@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardledger.schemas import TABLES
 from wardledger.sources import files
-from wardledger.sources.tables import FolderSource, Source
+from wardledger.sources.parquet import read_stored
+from wardledger.sources.tables import FolderSource, Source, conform
 from wardledger.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
 
+_CHECKPOINT = "checkpoint"
+
 # State without a watermark outgrows the heap, so by default it is kept on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,7 +55,7 @@ def start_query(
         # Each shuffle partition has a state store, and 200 are too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _defaults(spark, settings):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/{_CHECKPOINT}")
 
 
 @contextmanager
@@ -89,29 +93,35 @@ def replay(
 ) -> DataFrame:
     """Some columns of a stored table as a stream that arrives in about ``batches`` batches.
 
-    A Parquet table of enough files is streamed where it lies. Any other is first written out as
-    files in the job's folder, once, so that a restart finds the same ones.
+    A folder of Parquet files, which must only ever grow, is streamed where it lies. Any other table
+    comes through the job's folder of arrivals, to which each run adds the rows that it lacks. A job
+    keeps to the way that it began with, since its checkpoint names the files that it has read.
     """
-    spark, rows = source.spark, source.table(name).select(*columns)
-    if isinstance(source, FolderSource) and len(rows.inputFiles()) >= max(batches, 2):
-        path = source.path_of(name)
+    spark, arrivals = source.spark, f"{folder}/arrivals/{name}"
+    path = source.path_of(name) if isinstance(source, FolderSource) else None
+    is_staged = files.exists(spark, arrivals)
+    if path and not files.stamp_of_file(spark, path) and not is_staged:
+        stored = source.as_stored(name)
+    elif is_staged or not files.exists(spark, f"{folder}/{_CHECKPOINT}"):
+        path, stored = arrivals, _staged(source.table(name), columns, arrivals, batches)
     else:
-        path = _as_files(rows, f"{folder}/arrivals/{name}", batches)
-    file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", max(1, round(file_count / batches)))
-    return reader.schema(rows.schema).parquet(path)
-
-
-def _as_files(rows: DataFrame, folder: str, count: int) -> str:
-    """The path of a complete copy of the rows in at least ``count`` files, written if need be."""
-    spark = rows.sparkSession
-    for attempt in files.names_in(spark, folder):
-        if files.is_complete(spark, f"{folder}/{attempt}"):
-            return f"{folder}/{attempt}"
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(path)
-    files.mark_complete(spark, path)
-    return path
+        raise ValueError(f"the job in {folder} began on a folder of files, which {name} is no longer")
+    per_batch = max(1, round(len(stored.inputFiles()) / batches))
+    stream = spark.readStream.option("maxFilesPerTrigger", per_batch).schema(stored.schema)
+    return conform(stream.parquet(path), TABLES.get(name)).select(*columns)
+
+
+def _staged(table: DataFrame, columns: Sequence[str], folder: str, count: int) -> DataFrame:
+    """Add the rows that a folder lacks, in at least ``count`` files, and return all that it has.
+
+    Rows are known by the table's first column. After a stop halfway, the next run adds the rest.
+    """
+    spark, key = table.sparkSession, table.columns[0]
+    rows = table.select(*dict.fromkeys([key, *table.select(*columns).columns]))
+    new = rows.join(read_stored(spark, folder, rows.schema).select(key).distinct(), key, "anti")
+    if (missing := new.count()) or not files.exists(spark, folder):
+        new.write.option("maxRecordsPerFile", math.ceil(missing / count)).parquet(folder, "append")
+    return read_stored(spark, folder, rows.schema)
 
 
 @contextmanager

@@ -6,15 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardledger.functions.dates import visit_day
-from wardledger.operators.joins import lookup, narrowed_to
+from wardledger.operators.joins import lookup
 from wardledger.schemas import DATE, INT, LONG, MONEY, layout
 from wardledger.sources.parquet import read_stored, write_partitions
 from wardledger.sources.tables import Location, open_source
 from wardledger.sources.workspace import new_folder
-from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, replay, start_query
+from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, cached, replay, start_query
+from wardledger.streaming.state import BucketedState
 
 MATCH = layout(
     bill_id=LONG,
@@ -25,9 +25,13 @@ MATCH = layout(
     amount_charged=MONEY,
 )
 
-_LEDGER = StructType([*MATCH, *layout(bill_date=DATE, batch_id=LONG)])
-_VISIT = ["appointment_id", "doctor_id", "visit_date"]
-_BILL = ["appointment_id", "bill_id", "bill_date", "amount_charged"]
+_VISIT = layout(appointment_id=LONG, doctor_id=LONG, visit_date=DATE)
+_BILL = layout(appointment_id=LONG, bill_id=LONG, bill_date=DATE, amount_charged=MONEY)
+
+
+def waiting_bills(spark: SparkSession, folder: str) -> BucketedState:
+    """The bills whose visit has not come yet, with a version for each batch."""
+    return BucketedState(spark, f"{folder}/waiting", _BILL, "bill_id", "appointment_id")
 
 
 def start_visit_bill_match(
@@ -42,14 +46,15 @@ def start_visit_bill_match(
 
     Either may be late by any time. A stream-stream join would therefore hold every bill for ever,
     and all those of a hot visit in one task. This job keeps the visits and only the bills that
-    still wait for theirs, in Parquet beside the matches, and salts its joins batch by batch.
+    still wait for theirs. A batch reads just the buckets of them that it touches, and salts its joins.
     """
-    spark, ledger = bills.sparkSession, f"{folder}/ledger"
-    visits = appointments.withColumn("visit_date", visit_day()).select(_VISIT)
-    arrivals = visits.unionByName(bills.select(_BILL), allowMissingColumns=True)
-    writer = arrivals.writeStream.foreachBatch(partial(_match_batch, ledger, max_lag_days))
-    query = start_query(spark, writer, folder, interval)
-    return StreamJob(query, lambda: read_stored(spark, f"{ledger}/kind=match", MATCH))
+    spark, matches = bills.sparkSession, f"{folder}/matches"
+    seen = BucketedState(spark, f"{folder}/visits", _VISIT, "appointment_id", "appointment_id")
+    visits = appointments.withColumn("visit_date", visit_day()).select(_VISIT.names)
+    arrivals = visits.unionByName(bills.select(_BILL.names), allowMissingColumns=True)
+    step = partial(_match_batch, seen, waiting_bills(spark, folder), matches, max_lag_days)
+    query = start_query(spark, arrivals.writeStream.foreachBatch(step), folder, interval)
+    return StreamJob(query, lambda: read_stored(spark, matches, MATCH))
 
 
 def stream_visit_bill_match(
@@ -64,33 +69,27 @@ def stream_visit_bill_match(
     appointments = replay(
         tables, "appointments", folder, batches, ["appointment_id", "doctor_id", "scheduled_at"]
     )
-    bills = replay(tables, "billing", folder, batches, _BILL)
+    bills = replay(tables, "billing", folder, batches, _BILL.names)
     return start_visit_bill_match(appointments, bills, folder).finish()
 
 
-def _match_batch(ledger: str, max_lag_days: int, batch: DataFrame, batch_id: int) -> None:
+def _match_batch(
+    seen: BucketedState,
+    waiting: BucketedState,
+    matches: str,
+    max_lag_days: int,
+    batch: DataFrame,
+    batch_id: int,
+) -> None:
     """Read only what earlier batches wrote, so that a batch that is run again writes the same."""
-
-    def earlier(kind: str, columns: list[str]) -> DataFrame:
-        rows = read_stored(batch.sparkSession, f"{ledger}/kind={kind}", _LEDGER)
-        return rows.where(F.col("batch_id") < batch_id).select(columns)
-
     key = "appointment_id"
-    visits = batch.dropna(subset=[key, "visit_date"]).select(_VISIT)
-    bills = batch.dropna(subset=[key, "bill_date"]).select(_BILL)
-    known = narrowed_to(earlier("visit", _VISIT), bills, key).unionByName(visits)
-    tried = lookup(bills, known, key, row_id="bill_id")
-    woken = lookup(earlier("waiting", _BILL), visits, key, row_id="bill_id", how="inner")
-
-    lag = F.datediff("bill_date", "visit_date")
-    kind = (
-        F.when(F.isnull("bill_date"), "visit")
-        .when(F.isnull("visit_date"), "waiting")
-        .when(lag.between(0, max_lag_days), "match")
-    )
-    rows = (
-        tried.unionByName(woken)
-        .unionByName(visits, allowMissingColumns=True)
-        .withColumns({"lag_days": lag, "kind": kind, "batch_id": F.lit(batch_id)})
-    )
-    write_partitions(rows.dropna(subset="kind"), ledger, "kind", "batch_id")
+    visits = seen.upsert(batch.dropna(subset=[key, "visit_date"]), batch_id)
+    bills = batch.dropna(subset=[key, "bill_date"]).select(_BILL.names)
+    known = seen.near(bills, batch_id - 1).unionByName(visits)
+    tried = lookup(bills, known, key, row_id="bill_id").withColumn("woken", F.lit(False))
+    woken = lookup(waiting.near(visits, batch_id - 1), visits, key, row_id="bill_id", how="inner")
+    with cached(tried.unionByName(woken.withColumn("woken", F.lit(True)))) as rows:
+        waiting.upsert(rows.where("woken OR visit_date IS NULL"), batch_id, remove_if=F.col("woken"))
+        lagged = rows.withColumn("lag_days", F.datediff("bill_date", "visit_date"))
+        prompt = lagged.where(F.col("lag_days").between(0, max_lag_days)).select(MATCH.names)
+        write_partitions(prompt.withColumn("batch_id", F.lit(batch_id)), matches, "batch_id")
