@@ -55,15 +55,16 @@ class HotKeys:
         return F.expr(f"xxhash64({columns}) IN ({values})")
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], *, tasks: int | None = None) -> HotKeys:
     """The keys, null among them, that would fill over half of a task's share of a shuffle.
 
-    There are at most two per shuffle partition, whatever the size of the table. They are estimated
-    from a sample, which only decides how work is split and never what the result is.
+    There are at most two per task, by default the session's shuffle partitions, whatever the size
+    of the table. They are estimated from a sample, which only decides how work is split and never
+    what the result is.
     """
     sample = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.xxhash64(*columns).alias("key")).count()
-    task_share = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
+    task_share = counts.agg(F.sum("count") / (tasks or shuffle_partitions(rows))).scalar()
     hot = (
         counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
         .select("key", (F.col("count") / task_share).alias("load"))
