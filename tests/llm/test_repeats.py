@@ -61,6 +61,14 @@ def test_odd_rows(spark, as_if_large):
     assert result.count() == len(texts) + 1
 
 
+def test_a_long_copy_with_many_small_changes(spark):
+    text = prose(1, 700_000)[:4_000_000]
+    changed = "".join(f"{text[start : start + 199]}#" for start in range(0, len(text), 200))
+    found = by_id(remove_repeats(corpus(spark, {1: text, 2: changed}), batches=1))
+    spans = [(start, start + 199) for start in range(0, len(text), 200)]
+    assert found == {1: (len(text), [], text.encode()), 2: (len(text), spans, b"#" * len(spans))}
+
+
 @pytest.mark.parametrize("length", [8, 21])
 def test_texts_of_two_letters_repeat_everywhere(spark, length):
     draw = random.Random(length)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,11 @@ def shard_count(rows: DataFrame, total: int | None, per_shard: int) -> int:
     return max(shuffle_partitions(rows), math.ceil((total or 0) / per_shard))
 
 
+def read_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a binary value inside a lambda. Spark would copy it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """The text with its ``(start, end)`` spans replaced. They are in order and do not overlap.
 
@@ -39,10 +44,12 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text)))
-    between = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))
-    return F.when(F.size(spans) > 0, F.array_join(between, replacement)).otherwise(
-        text.cast("string")
-    )
+
+    def joined(whole: Column) -> Column:
+        between = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+        return F.array_join(between.cast("array<string>"), replacement)
+
+    return F.when(F.size(spans) > 0, read_once(text, joined)).otherwise(text.cast("string"))
 
 
 @contextmanager

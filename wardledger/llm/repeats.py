@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
-from wardledger.llm.corpus import identified_texts, replace_spans, shard_count
+from wardledger.llm.corpus import identified_texts, read_once, replace_spans, shard_count
 from wardledger.llm.suffix_index import BYTES_PER_SHARD, SuffixIndex, sort_depth
 from wardledger.operators.skew import find_hot_keys
 from wardledger.sources.workspace import scratch_path
@@ -64,15 +64,18 @@ def without_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     texts = identified_texts(documents).select("doc_id", F.col("text").cast("binary"))
     suffix = F.struct("anchor", "place", "lead", "windows")
     suspects = matches.groupBy("doc_id").agg(F.collect_set(suffix).alias("suffixes"))
+    cut_out = read_once(
+        F.col("text"), lambda text: F.transform("suffixes", lambda s: _stretch(text, s, length))
+    )
     stretches = (
         texts.join(suspects, "doc_id")
-        .select("doc_id", F.inline(F.transform("suffixes", lambda s: _stretch(s, length))))
+        .select("doc_id", F.inline(cut_out))
         .where(F.length("bytes") == F.col("windows") + length - 1)
     )
-    hot = find_hot_keys(matches, ["anchor"])
+    hot = find_hot_keys(matches, ["anchor"], tasks=index.shards)
     ordinary = stretches.where(~hot.contains_row()) if hot else stretches
     runs = (
-        ordinary.repartition("anchor")
+        ordinary.repartition(index.shards, "anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(partial(_repeated_windows, length=length), _RUNS)
     )
@@ -96,7 +99,7 @@ def _id_in_range(low: int | None, high: int | None) -> Column:
     return F.coalesce(doc_id >= low, F.lit(True)) & F.coalesce(doc_id < high, F.lit(True))
 
 
-def _stretch(suffix: Column, length: int) -> Column:
+def _stretch(text: Column, suffix: Column, length: int) -> Column:
     """The bytes of all the windows that picked a suffix."""
     start, windows = suffix["place"] - suffix["lead"], suffix["windows"].cast("int")
     return F.struct(
@@ -104,7 +107,7 @@ def _stretch(suffix: Column, length: int) -> Column:
         start.alias("start"),
         suffix["lead"].cast("int").alias("lead"),
         windows.alias("windows"),
-        F.substring("text", start + 1, windows + length - 1).alias("bytes"),
+        F.substring(text, start + 1, windows + length - 1).alias("bytes"),
     )
 
 
