@@ -37,7 +37,8 @@ def test_spans_equal_plain_matching_on_sample_and_hostile_texts(spark, small):
     draw = random.Random(1)
     parts = ["token", "Secret", "API_KEY", "toKen", "=", ": ", '"', " ", "\n", "𠀋", "AKIA"]
     parts += ["abc", "Z9Z9Z9", HEX[:16], HEX, "token="]
-    texts = stored_texts(small) | {-n: "".join(draw.choices(parts, k=n % 60)) for n in range(1, 400)}
+    texts = stored_texts(small)
+    texts |= {-n: "".join(draw.choices(parts, k=n % 60)) for n in range(1, 400)}
     texts |= {-500: None, -501: prose(1, 100_000) + f" {HEX}" * 3000, -502: "a" * 300_000}
     result = secret_findings(spark, {"documents": with_clashes(corpus(spark, texts))})
     assert_scales(result)
@@ -50,7 +51,7 @@ def test_owners_tell_examples_from_live_credentials(spark, as_if_large):
     rows += [(n, f"é {HEX}", None) for n in range(10, 20)]
     rows += [rows[-1], (20, "password=changeme123", "a"), (None, HEX, "b")]
     rows += [(21, "db://me:made-up@host ghp_" + "MadeUp0" * 5, "a")]
-    found = find_secrets(corpus(spark, rows)).drop("fingerprint")
+    found = find_secrets(corpus(spark, rows)).drop("secret", "fingerprint")
     assert unordered(found) == [
         *((n, "access", 4, 24, 10, 5, "example") for n in range(10)),
         *((n, "hex", 2, 34, 10, 1, "live") for n in range(10, 20)),
@@ -61,12 +62,13 @@ def test_owners_tell_examples_from_live_credentials(spark, as_if_large):
 
 
 def test_only_live_credentials_are_masked(spark):
-    rows = [(1, f'𠀋 token = "{HEX}", {HEX}f {ACCESS}', "a"), (2, ACCESS, "b"), (3, None, None)]
+    rows = [(1, f'𠀋 token = "{HEX}", x://me:made-up@h {ACCESS}', "a")]
+    rows += [(2, ACCESS, "b"), (3, None, None)]
     documents = with_clashes(corpus(spark, [*rows, rows[0]])).withColumn("n_chars", F.lit(-1))
     masked = redact_secrets(documents, example_owners=2, length_column="n_chars")
     assert masked.dtypes == documents.dtypes
     assert unordered(masked.select("doc_id", "text", "n_chars")) == [
-        *[(1, f'𠀋 <SECRET>", <SECRET> {ACCESS}', 42)] * 2,
+        *[(1, f'𠀋 token = "<SECRET>", x://me:<SECRET>@h {ACCESS}', 60)] * 2,
         (2, ACCESS, -1),
         (3, None, -1),
     ]

@@ -19,7 +19,7 @@ from wardledger.sources.workspace import materialize
 
 
 class Rule(NamedTuple):
-    """Matches of ``pattern`` are candidates if the secret, its ``group``, has ``shortest`` letters."""
+    """A match is a candidate if its ``group``, the secret, has at least ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -61,9 +61,10 @@ def find_secrets(
     """A row for each match of a rule, leftmost and without overlap within its kind.
 
     Returns ``doc_id``, ``kind``, ``start`` and ``end`` of the whole match in code points, the end
-    excluded, ``fingerprint``, the secret's SHA-256, the distinct ``repositories`` and ``owners`` that
-    hold it, and a ``verdict``: ``example`` from ``example_owners`` owners on, ``placeholder`` for
-    obvious fillers, and otherwise ``live``. ``owner`` and ``repository`` name columns.
+    excluded, and the same two for the ``secret`` within it. Then come its SHA-256 ``fingerprint``,
+    the distinct ``repositories`` and ``owners`` that hold it, and a ``verdict``: ``example`` from
+    ``example_owners`` owners on, ``placeholder`` for obvious fillers, and otherwise ``live``.
+    ``owner`` and ``repository`` name columns.
 
     A null text is empty, and all null owners, or repositories of one owner, count as one. Rows
     without an id are left out, a repeated row counts once, and other columns are ignored.
@@ -80,7 +81,7 @@ def find_secrets(
     )
     verdict = F.when(F.col("owners") >= example_owners, EXAMPLE).when(F.col("filler"), PLACEHOLDER)
     return lookup(candidates, spread, "fingerprint", row_id="doc_id").select(
-        *("doc_id", "kind", "start", "end", "fingerprint", "repositories", "owners"),
+        *("doc_id", "kind", "start", "end", "secret", "fingerprint", "repositories", "owners"),
         verdict.otherwise(LIVE).alias("verdict"),
     )
 
@@ -88,13 +89,14 @@ def find_secrets(
 def redact_secrets(
     documents: DataFrame, *, mask: str = "<SECRET>", length_column: str | None = None, **options
 ) -> DataFrame:
-    """All rows and columns, with each ``live`` match of ``find_secrets`` replaced in the text.
+    """All rows and columns, with each secret that ``find_secrets`` deems live replaced in the text.
 
-    Matches that overlap get one mask, and ``length_column``, if the rows have it, gets the new number
-    of characters. Other rows, those with a null text among them, stay as they are.
+    Secrets that overlap get one mask, and ``length_column``, if the rows have it, gets the new
+    number of characters. Other rows, those with a null text among them, stay as they are.
     """
-    live = find_secrets(documents, **options).where(F.col("verdict") == LIVE)
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end", "kind")
+    found = find_secrets(documents, **options)
+    live = found.where(F.col("verdict") == LIVE).select("doc_id", "secret.*")
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
         live.withColumn("opens", F.coalesce(F.col("start") >= covered, F.lit(True)))
@@ -108,7 +110,8 @@ def redact_secrets(
     masked = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans"), mask))
     rows = rows.join(spans, "doc_id", "left").withColumn("row", masked)
     if length_column in documents.columns:
-        length = F.when(F.isnull("spans"), F.col("row")[length_column]).otherwise(F.length("row.text"))
+        unchanged = F.col("row")[length_column]
+        length = F.when(F.isnull("spans"), unchanged).otherwise(F.length("row.text"))
         rows = rows.withColumn("row", F.col("row").withField(length_column, length))
     return rows.select("row.*")
 
@@ -126,6 +129,8 @@ def _candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 F.lit(rule.kind).alias("kind"),
                 F.length(gap).alias("gap"),
                 F.length(match).alias("length"),
+                F.length(secret).alias("secret_length"),
+                (F.instr(F.reverse(match), F.reverse(secret)) - 1).alias("tail"),
                 (F.length(secret) >= rule.shortest).alias("passes"),
                 F.sha2(secret, 256).alias("fingerprint"),
                 (secret.rlike(_FILLER) | (symbols < _FEWEST_SYMBOLS)).alias("filler"),
@@ -146,5 +151,9 @@ def _candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
         .where("passes")
-        .selectExpr(*holder, "kind", "end - length AS start", "end", "fingerprint", "filler")
+        .selectExpr(
+            *holder,
+            *("kind", "end - length AS start", "end", "fingerprint", "filler"),
+            "struct(end - tail - secret_length AS start, end - tail AS end) AS secret",
+        )
     )
