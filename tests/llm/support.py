@@ -10,9 +10,12 @@ from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.llm.token_files import Vocabulary
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use for columns of their own.
@@ -53,6 +56,13 @@ def stored_texts(folder: str, table: str = "documents") -> dict[int, str | None]
     return dict(zip(rows.column(0).to_pylist(), rows["text"].to_pylist()))
 
 
+def plain_encoding() -> tiktoken.Encoding:
+    tokens = Vocabulary.load()
+    return tiktoken.Encoding(
+        "plain", pat_str=tokens.pattern, mergeable_ranks=tokens.ranks, special_tokens={}
+    )
+
+
 def plain_repeats(texts: Mapping[int, str | None], length: int) -> dict[int, tuple]:
     """By id: the size, the removed runs and the kept bytes, from a set of all windows so far."""
     seen, results = set(), {}
@@ -107,6 +117,7 @@ def plain_fewest_edits(pattern: list, text: list) -> int:
     for symbol in text:
         before, column = column, [0]
         for place, wanted in enumerate(pattern):
-            column.append(min(before[place] + (wanted != symbol), before[place + 1] + 1, column[-1] + 1))
+            replaced = before[place] + (wanted != symbol)
+            column.append(min(replaced, before[place + 1] + 1, column[-1] + 1))
         fewest = min(fewest, column[-1])
     return fewest

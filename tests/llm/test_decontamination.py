@@ -5,11 +5,10 @@ import re
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, edited, plain_fewest_edits, prose, stored_texts, with_clashes
 from tests.support import plan_of, unordered
-from wardledger.llm.decontamination import benchmark_leaks, drop_contaminated, fewest_edits
+from wardledger.llm.decontamination import drop_contaminated, fewest_edits, find_leaks
 from wardledger.llm.queries import benchmark_contamination
 
 QUESTION = "Which river flows through the old town of Straßburg, and where?"
@@ -22,8 +21,10 @@ def benchmark(spark, *items):
 
 
 def leaks_by_id(documents, items, **options):
-    found = documents.select("doc_id", benchmark_leaks(F.col("text"), items, **options))
-    return {doc_id: [tuple(leak) for leak in leaks] for doc_id, leaks in found.collect()}
+    found = {doc_id: [] for (doc_id,) in unordered(documents.select("doc_id"))}
+    for doc_id, *leak in unordered(find_leaks(documents, items, **options)):
+        found[doc_id].append(tuple(leak))
+    return found
 
 
 def test_bit_parallel_distance_equals_the_table():
@@ -58,7 +59,7 @@ def test_a_worked_example_with_odd_rows(spark):
 def test_no_occurrence_is_missed_however_the_benchmark_is_sliced(spark, broadcast_bytes):
     items = {n: prose(n, 4 + 3 * n, 12) for n in range(12)}
     texts = {
-        n: f"{prose(-n, n % 9, 12)} {edited(items[2 + n % 10], n, n % 7)} {prose(n + 99, n % 5, 12)}"
+        n: f"{prose(-n, n % 9, 12)} {edited(items[2 + n % 10], n, n % 7)} {prose(7 * n, n % 5, 12)}"
         for n in range(140)
     }
     expected = {
@@ -71,6 +72,9 @@ def test_no_occurrence_is_missed_however_the_benchmark_is_sliced(spark, broadcas
     }
     table = benchmark(spark, *items.items())
     assert leaks_by_id(corpus(spark, texts), table, broadcast_bytes=broadcast_bytes) == expected
+    kept = drop_contaminated(corpus(spark, texts), table, broadcast_bytes=broadcast_bytes)
+    assert "Exchange" not in plan_of(kept)
+    assert [row[0] for row in unordered(kept)] == [n for n in texts if not expected[n]]
 
 
 def test_the_sample_documents(spark, medium):
@@ -81,8 +85,9 @@ def test_the_sample_documents(spark, medium):
     texts = {doc_id: plain(text) for doc_id, text in stored_texts(medium).items()}
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     result = benchmark_contamination(spark, medium)
+    assert plan_of(result).count("ArrowEvalPython") == 1
     rows = result.collect()
-    assert "Exchange" not in plan_of(result) and len(rows) == len(texts)
+    assert len(rows) == len(texts)
     assert verbatim and {row.doc_id for row in rows if row.fewest_edits == 0} == verbatim
 
 

@@ -4,20 +4,26 @@ import random
 
 import numpy as np
 import pytest
-import tiktoken
 
-from tests.llm.support import corpus, prose, stored_texts, with_clashes
+from tests.llm.support import corpus, plain_encoding, prose, stored_texts, with_clashes
 from tests.support import unordered
-from wardledger.llm.queries import token_counts
-from wardledger.llm.token_files import Vocabulary, scan_token_files, write_token_files
+from wardledger.llm.token_files import (
+    Vocabulary,
+    count_document_tokens,
+    scan_token_files,
+    write_token_files,
+)
 
 
 @pytest.fixture(scope="module")
 def encoding():
+    return plain_encoding()
+
+
+def counts_of(documents, folder):
     tokens = Vocabulary.load()
-    return tiktoken.Encoding(
-        "plain", pat_str=tokens.pattern, mergeable_ranks=tokens.ranks, special_tokens={}
-    )
+    files = write_token_files(documents, str(folder), tokens)
+    return unordered(count_document_tokens(files, tokens.separator))
 
 
 def plain_documents(tokens, separator):
@@ -54,11 +60,11 @@ def test_documents_are_joined_up_across_blocks(spark, tmp_path, token_type, bloc
     ]
 
 
-def test_counts_equal_the_tokenizer_on_sample_and_odd_rows(spark, small, encoding):
+def test_counts_equal_the_tokenizer_on_sample_and_odd_rows(spark, small, tmp_path, encoding):
     odd = {-1: None, -2: "", -3: "<|endoftext|>", -4: prose(1, 100_000)}
     rows = sorted([*(stored_texts(small) | odd).items(), (-3, odd[-3])])
     documents = with_clashes(corpus(spark, [*rows, (None, "no id")]))
-    assert unordered(token_counts(spark, {"documents": documents})) == [
+    assert counts_of(documents, tmp_path) == [
         (doc_id, len(encoding.encode_ordinary(text or ""))) for doc_id, text in rows
     ]
 
@@ -78,5 +84,5 @@ def test_the_files_give_the_texts_back_and_a_rerun_adds_none(spark, tmp_path, en
     }
 
 
-def test_no_rows(spark):
-    assert token_counts(spark, {"documents": corpus(spark, [])}).collect() == []
+def test_no_rows(spark, tmp_path):
+    assert counts_of(corpus(spark, []), tmp_path) == []

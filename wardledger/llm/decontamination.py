@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
-from wardledger.llm.corpus import text_or_empty
+from wardledger.llm.corpus import identified_texts, text_or_empty
+from wardledger.operators.stacking import stack
+from wardledger.sources.workspace import materialize
 
-LEAKS = "ARRAY<STRUCT<item_id: BIGINT, edits: INT>>"
+BROADCAST_BYTES = 16 << 20
 
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 _IN_WORD = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
@@ -32,35 +34,44 @@ _FILTER_BITS = 20
 _ITEM_OVERHEAD = 64
 
 
-def benchmark_leaks(
-    text: Column, benchmark: DataFrame, *, error_rate: float = 0.2, broadcast_bytes: int = 16 << 20
-) -> Column:
-    """``LEAKS``: the items of ``benchmark`` that a text holds, by id, each with its fewest edits.
+def find_leaks(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    error_rate: float = 0.2,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """``doc_id``, ``item_id`` and the fewest ``edits`` for each item that a document holds.
 
     An item of n words is held if some stretch of the text is within floor(n * ``error_rate``) words
     inserted, deleted or replaced. Case, punctuation and spacing make no difference, and in scripts
     without spaces each character is a word.
 
-    The benchmark is measured, and broadcast in as many slices of about ``broadcast_bytes`` as it
-    takes. A null or empty text holds nothing. Items without an id or without words are never held,
-    and a repeated item is listed once.
-    """
-    if not 0 <= error_rate < 1:
-        raise ValueError("the error rate must be at least 0 and below 1")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 1
-    slices = math.ceil(size / broadcast_bytes)
-    rate = Fraction(error_rate).limit_denominator(1000)
-    found = [
-        _leaks_of_slice(text, items.where(F.pmod(F.xxhash64("item_id"), slices) == number), rate)
-        for number in range(slices)
-    ]
-    return F.sort_array(F.concat(*found))
-
+    The benchmark is measured and cut into slices of about ``broadcast_bytes``. A task holds one
+    slice, so the documents are read once for each.
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows, unchanged, whose text has no ``benchmark_leaks``. Each row is judged by itself."""
-    return documents.where(F.size(benchmark_leaks(text_or_empty(), benchmark, **options)) == 0)
+    A null or empty text holds nothing, and an item without words is never held. Rows and items
+    without an id are left out, repeated ones count once, and other columns are ignored.
+    """
+    texts = identified_texts(documents)
+    found = stack(
+        texts.select("doc_id", F.inline_outer(leaks))
+        for leaks in _leaks_by_slice(benchmark, error_rate, broadcast_bytes)
+    )
+    return found.dropna().groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+
+
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    error_rate: float = 0.2,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """The rows, unchanged, in whose text ``find_leaks`` finds nothing. Each is judged by itself."""
+    for number, leaks in enumerate(_leaks_by_slice(benchmark, error_rate, broadcast_bytes)):
+        documents = (materialize(documents) if number else documents).where(F.size(leaks) == 0)
+    return documents
 
 
 def fewest_edits(pattern: Sequence[int], text: Iterable[int]) -> int:
@@ -86,17 +97,29 @@ def fewest_edits(pattern: Sequence[int], text: Iterable[int]) -> int:
     return fewest
 
 
-def _leaks_of_slice(text: Column, items: DataFrame, rate: Fraction) -> Column:
+def _leaks_by_slice(benchmark: DataFrame, error_rate: float, slice_bytes: int) -> Iterator[Column]:
+    """For each slice of the benchmark, the array of its items that the column ``text`` holds."""
+    if not 0 <= error_rate < 1:
+        raise ValueError("the error rate must be at least 0 and below 1")
+    rate = Fraction(error_rate).limit_denominator(1_000_000)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna()
+    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 1
+    slices = math.ceil(size / slice_bytes)
+    for number in range(slices):
+        yield _leaks_of_slice(items.where(F.pmod(F.xxhash64("item_id"), slices) == number), rate)
+
+
+def _leaks_of_slice(items: DataFrame, rate: Fraction) -> Column:
     shared = items.sparkSession.sparkContext.broadcast(items.distinct().toArrow())
 
-    @F.arrow_udf(LEAKS)
+    @F.arrow_udf("ARRAY<STRUCT<item_id: BIGINT, edits: INT>>")
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _Pieces(shared.value, rate)
         for texts in batches:
             found = [row for chunk in arrays.chunks(texts) for row in pieces.leaks(texts[chunk])]
             yield pa.array(found, _LEAKS)
 
-    return leaks(text)
+    return leaks(text_or_empty())
 
 
 class _Pieces:
@@ -123,7 +146,7 @@ class _Pieces:
 
     def leaks(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
         words, bounds = _words(texts)
-        found: list[dict[int, int]] = [{} for _ in range(len(texts))]
+        found: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
         for (row, item), starts in self._hits(words, bounds).items():
             pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
             budget, text = self.budgets[item], words[bounds[row] : bounds[row + 1]]
@@ -132,9 +155,8 @@ class _Pieces:
                 for low, high in _windows(starts, len(pattern), budget)
             )
             if edits <= budget:
-                item_id = self.item_ids[item]
-                found[row][item_id] = min(edits, found[row].get(item_id, edits))
-        return [list(row.items()) for row in found]
+                found[row].append((self.item_ids[item], edits))
+        return found
 
     def _hits(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """By text and item, where the item would start if a piece that hit were in its place."""

@@ -1,13 +1,13 @@
-"""Each corpus operator, with its production settings, over the whole tables of a source."""
+"""The corpus operators, with their production settings, over the whole tables of a source."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm import credentials, personal_data, token_files
+from wardledger.llm import credentials, personal_data
 from wardledger.llm.corpus import identified_texts
-from wardledger.llm.decontamination import benchmark_leaks
+from wardledger.llm.decontamination import find_leaks
 from wardledger.llm.licenses import scan_licenses
 from wardledger.llm.mixing import plan_mix
 from wardledger.llm.near_duplicates import similar_groups
@@ -15,7 +15,6 @@ from wardledger.llm.quality import QualityModel, train_quality_model
 from wardledger.llm.repeats import remove_repeats
 from wardledger.llm.search import quantized, top_matches
 from wardledger.sources.tables import Location, read_table, read_tables
-from wardledger.sources.workspace import scratch_path
 
 # The score from which a document counts as good.
 QUALITY_CUTOFF = 0.3
@@ -49,12 +48,20 @@ def benchmark_contamination(spark: SparkSession, source: Location) -> DataFrame:
     ``n_items`` counts those items, and ``fewest_edits`` is that of the closest, or null.
     """
     documents, benchmark = read_tables(spark, source, "documents", "benchmark")
-    leaks = benchmark_leaks(F.col("text"), benchmark)
-    return documents.select("doc_id", leaks.alias("leaks")).selectExpr(
-        "doc_id",
-        "size(leaks) > 0 AS contaminated",
-        "bigint(size(leaks)) AS n_items",
-        "array_min(leaks.edits) AS fewest_edits",
+    leaks = (
+        find_leaks(documents, benchmark)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("items"), F.min("edits").alias("fewest_edits"))
+    )
+    return (
+        documents.select("doc_id")
+        .join(leaks, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "items IS NOT NULL AS contaminated",
+            "coalesce(items, 0) AS n_items",
+            "fewest_edits",
+        )
     )
 
 
@@ -96,27 +103,12 @@ def source_mix(spark: SparkSession, source: Location) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def token_counts(
-    spark: SparkSession, source: Location, *, output: str | None = None, vocabulary: str | None = None
-) -> DataFrame:
-    """Export the documents as flat token files, and count each one's tokens in what was written.
-
-    Returns ``doc_id`` and ``n_tokens``. ``vocabulary`` is the path of a file of BPE ranks. Without an
-    ``output`` folder, the files last until the application ends.
-    """
-    tokens = token_files.Vocabulary.load(vocabulary)
-    documents = read_table(spark, source, "documents")
-    written = token_files.write_token_files(documents, output or scratch_path(spark), tokens)
-    found = token_files.scan_token_files(written, tokens.separator, token_type=tokens.token_type)
-    names = written.select("path", F.posexplode("doc_ids").alias("ordinal", "doc_id"))
-    return found.join(names, ["path", "ordinal"]).select("doc_id", "n_tokens")
-
-
 def secret_findings(spark: SparkSession, source: Location) -> DataFrame:
     """The secrets in each document, as ``kind:start:end`` by start and then kind.
 
-    ``spans`` lists them all, and ``base_sha256`` digests those of the three counted kinds. ``n_live``
-    counts the ones that look like someone's own, and ``n_examples`` those that many sources share.
+    ``spans`` lists them all, and ``base_sha256`` digests those of the three counted kinds.
+    ``n_live`` counts the ones that look like someone's own, and ``n_examples`` those that many
+    sources share.
     """
     documents = read_table(spark, source, "documents")
     kinds = F.lit([rule.kind for rule in credentials.RULES])

@@ -69,12 +69,12 @@ def scan_token_files(
     """The documents in the files that a table lists by ``path`` and ``length`` in bytes.
 
     Spark's ``binaryFile`` source gives such a table. Returns ``path``, ``ordinal`` within the file
-    and ``first_token``, both from 0, ``n_tokens`` without the separator, and ``terminated``, which is
-    false for tokens that follow a file's last separator.
+    and ``first_token``, both from 0, ``n_tokens`` without the separator, and ``terminated``, which
+    is false for tokens that follow a file's last separator.
 
-    Two separators in a row enclose a document of 0 tokens. An empty file has no documents, and bytes
-    short of a whole token at the end are ignored. A file that is listed twice is scanned once, rows
-    with nulls are skipped, and other columns are ignored.
+    Two separators in a row enclose a document of 0 tokens. An empty file has no documents, and
+    bytes short of a whole token at the end are ignored. A file that is listed twice is scanned
+    once, rows with nulls are skipped, and other columns are ignored.
     """
     blocks = (
         files.select("path", "length")
@@ -87,7 +87,7 @@ def scan_token_files(
     scan = partial(_block_ends, separator=separator, token_type=token_type, size=block_tokens)
     found = materialize(
         blocks.repartition(shuffle_partitions(blocks), "path", "start").mapInArrow(
-            scan, "path STRING, start BIGINT, tokens BIGINT, ends ARRAY<BIGINT>"
+            scan, "path STRING, tokens BIGINT, start BIGINT, ends ARRAY<BIGINT>"
         )
     )
     summaries = found.selectExpr("path", "start", "size(ends) AS count", "array_max(ends) AS last")
@@ -113,6 +113,16 @@ def scan_token_files(
     )
 
 
+def count_document_tokens(files: DataFrame, separator: int, **options) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` from ``scan_token_files``, for files listed with ``doc_ids``.
+
+    Those name a file's documents in order. A document beyond them has a null id.
+    """
+    names = files.select("path", F.posexplode("doc_ids").alias("ordinal", "doc_id")).distinct()
+    found = scan_token_files(files, separator, **options)
+    return found.join(names, ["path", "ordinal"], "left").select("doc_id", "n_tokens")
+
+
 def write_token_files(
     documents: DataFrame, folder: str, vocabulary: Vocabulary, *, file_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -142,7 +152,8 @@ def write_token_files(
                 digest.update(content)
                 path = f"{folder}/tokens-{digest.hexdigest()[:32]}.bin"
                 _write_whole(path, content)
-                yield pa.record_batch({"path": [path], "length": [len(content)], "doc_ids": [doc_ids]})
+                file = {"path": path, "length": len(content), "doc_ids": doc_ids}
+                yield pa.RecordBatch.from_pylist([file])
 
     texts = identified_texts(documents)
     return materialize(texts.mapInArrow(write, "path STRING, length BIGINT, doc_ids ARRAY<BIGINT>"))
@@ -172,7 +183,7 @@ def _block_ends(
         ends = start + np.flatnonzero(ids == separator)
         if start + count == tokens and ids[-1] != separator:
             ends = np.append(ends, tokens)
-        yield pa.record_batch({"path": [path], "start": [start], "tokens": [tokens], "ends": [ends]})
+        yield pa.RecordBatch.from_pylist([block | {"ends": ends}])
 
 
 def _write_whole(path: str, content: bytearray) -> None:
@@ -186,5 +197,5 @@ def _write_whole(path: str, content: bytearray) -> None:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    # Spark spells local paths in ways that are no valid URIs.
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+    # Spark has spellings of its own for local paths and for S3.
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", path)))
