@@ -23,6 +23,7 @@ FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 
 _BIAS = 0
+_SHARD_BYTES = 16 << 20
 _SPACE, _WORD, _MARK, _LINE_END = range(4)
 _WORD_WIDTHS, _SHAPE_WIDTHS = (1, 2), (1, 2, 3)
 
@@ -133,10 +134,11 @@ def train_quality_model(
         .limit(max_examples)
     )
     examples, measured = materialize_measured(
-        identified_texts(documents).join(F.broadcast(chosen), "doc_id"), count=F.count("*")
+        identified_texts(documents).join(F.broadcast(chosen), "doc_id"),
+        shards=F.greatest(F.count("*") / shard_size, F.sum(F.octet_length("text")) / _SHARD_BYTES),
     )
     state = np.zeros((2, FEATURES))
-    if shards := math.ceil(measured["count"] / shard_size):
+    if shards := math.ceil(measured["shards"]):
         for _ in range(passes):
             state = _mixed_pass(examples, shards, state, ftrl)
     return QualityModel(ftrl.weights(*state))
@@ -184,8 +186,8 @@ def _mixed_pass(examples: DataFrame, shards: int, state: np.ndarray, ftrl: Ftrl)
 
     def changes(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        before = shared.value
-        z, n = ftrl.learn(before, shard["text"].combine_chunks(), shard["label"].to_pylist()) - before
+        texts, labels = shard["text"].combine_chunks(), shard["label"].to_pylist()
+        z, n = ftrl.learn(shared.value, texts, labels) - shared.value
         seen = np.flatnonzero(n)
         return pa.table({"feature": seen, "z": z[seen], "n": n[seen]})
 
