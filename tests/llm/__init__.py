@@ -1 +1 @@
-"""Tests of the corpus operators. All texts, addresses, numbers and credentials in them are made up."""
+"""Tests of the corpus operators. All texts, addresses, numbers and credentials are made up."""

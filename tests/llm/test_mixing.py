@@ -47,7 +47,9 @@ def test_the_sample_documents(spark, medium):
 
 def test_a_hot_source_is_sampled_by_quality_and_alike_on_any_partitions(spark, as_if_large):
     documents = spark.range(12_000).selectExpr(
-        "id AS doc_id", "repeat('w ', int(1 + id % 7)) AS text", "if(id % 3 = 0, 'a', 'b') AS source"
+        "id AS doc_id",
+        "repeat('w ', int(1 + id % 7)) AS text",
+        "if(id % 3 = 0, 'a', 'b') AS source",
     )
     options = {"budget": 0.1, "quality": F.expr("CASE doc_id % 5 WHEN 0 THEN 4 WHEN 1 THEN 1 END")}
     plan = plan_mix(documents, {"b": 1}, **options)

@@ -49,7 +49,8 @@ def test_spans_equal_plain_matching_on_sample_and_hostile_texts(spark, small):
     draw = random.Random(1)
     parts = ["a", "b.c", "@", "@d.e", ".", "_", "-", " ", "+", "+1", "(", "𠀋", "1.2", "0255", "256"]
     parts += ["4111 1111 1111 1111", "5550", " version ", " example ", " test "]
-    texts = stored_texts(small) | {-n: "".join(draw.choices(parts, k=n % 70)) for n in range(1, 2000)}
+    texts = stored_texts(small)
+    texts |= {-n: "".join(draw.choices(parts, k=n % 70)) for n in range(1, 2000)}
     rows = sorted([*texts.items(), (-5000, None), (-1, texts[-1])])
     result = personal_data_findings(spark, {"documents": with_clashes(corpus(spark, rows))})
     assert [row[:6] for row in unordered(result)] == [plain_findings(*row) for row in rows]

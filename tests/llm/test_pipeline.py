@@ -57,7 +57,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("texts", "kept"), [([], set()), ([(100, None), (101, ""), (None, "a"), (103, "b")], {101, 103})]
+    ("texts", "kept"),
+    [([], set()), ([(100, None), (101, ""), (None, "a"), (103, "b")], {101, 103})],
 )
 def test_a_run_on_no_rows_or_odd_ones(spark, tmp_path, texts, kept):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, texts))

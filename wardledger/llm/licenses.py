@@ -80,10 +80,10 @@ def scan_licenses(
 ) -> DataFrame:
     """The licenses that each document names in a phrase, or words like a template.
 
-    Returns ``doc_id``, ``n_words``, ``mentions``, which lists the ``word``, from 0, and ``label`` of
-    every place where a phrase starts, the sorted ``labels`` of both kinds of finding, and ``score``,
-    the highest containment among its ``template_matches``, or 0. A template gives no label if
-    another explains all its words in that block and more, as CC BY-NC does for CC BY.
+    Returns ``doc_id``, ``n_words``, ``mentions``, which lists the ``word``, from 0, and ``label``
+    of every place where a phrase starts, the sorted ``labels`` of both kinds of finding, and
+    ``score``, the highest containment among its ``template_matches``, or 0. A template gives no
+    label if another explains all its words in that block and more, as CC BY-NC does for CC BY.
 
     A null text is empty, rows without an id are left out and other columns are ignored. Repeated
     rows each get their result. No rows give no rows.
@@ -127,9 +127,9 @@ def template_matches(
     Returns ``doc_id``, ``block`` and ``template``, both numbered from 0, ``label``, ``containment``
     and ``common``, the ranks of the words that they share. Templates without words match nothing.
 
-    Words are ranked from rare to frequent by the blocks of the whole corpus that hold them. A pair is
-    verified only if both are long enough, and share a word so early that enough can still follow.
-    The templates are part of the plan, so their size is fixed whatever the data.
+    Words are ranked from rare to frequent by the blocks of the whole corpus that hold them. A pair
+    is verified only if both are long enough, and share a word so early that enough can still
+    follow. The templates are part of the plan, so their size is fixed whatever the data.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -178,7 +178,7 @@ def template_matches(
 
 
 def _blocks(texts: DataFrame, vocabulary: set[str]) -> DataFrame:
-    """The distinct words of each block, as far as any template has them. Others can't add overlap."""
+    """The distinct words of each block that any template has. Others can't add to an overlap."""
     known = ", ".join(f"'{word}'" for word in sorted(vocabulary))
     blocks = (
         texts.select("doc_id", F.posexplode(F.split("text", _BLOCK_END)).alias("block", "text"))

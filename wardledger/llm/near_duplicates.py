@@ -1,7 +1,8 @@
 """Grouping documents by the Jaccard similarity of their word shingles, without missing a link.
 
 Equal sets shrink to one. The rest are dealt into blocks in which all similar sets meet, and each
-block is joined with itself through a signature tree. Only links that connect something new are kept.
+block is joined with itself through a signature tree. Only links that connect something new are
+kept.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ def similar_groups(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-    Two documents link if the Jaccard similarity of their ``shingle_sets`` is at least ``threshold``.
-    Shingles are compared by 64-bit hashes. A block of over ``part_size`` shingles is cut into parts,
-    of which a task holds two at most; this has no effect on the result.
+    Two documents link if the Jaccard similarity of their ``shingle_sets`` is at least
+    ``threshold``. Shingles are compared by 64-bit hashes. A block of over ``part_size`` shingles is
+    cut into parts, of which a task holds two at most; this has no effect on the result.
 
-    A null text, or one without words, links with nothing. Rows without an id are left out, rows with
-    the same id count as one document, and other columns are ignored. No rows give no rows.
+    A null text, or one without words, links with nothing. Rows without an id are left out, rows
+    with the same id count as one document, and other columns are ignored. No rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -162,7 +163,8 @@ def _outsider_seats(members: DataFrame, groups: DataFrame, part_size: int) -> Da
     in_main = F.col("component") == F.col("main")
     own = F.when(in_main, outer + F.pmod(draw, main)).otherwise(F.pmod(draw, outer))
     last = F.when(in_main, outer).otherwise(outer + main) - 1
-    return _seats(lookup(labelled, mains, "block", row_id="doc_id", how="inner"), own, F.lit(0), last)
+    placed = lookup(labelled, mains, "block", row_id="doc_id", how="inner")
+    return _seats(placed, own, F.lit(0), last)
 
 
 def _parts(size: Column, part_size: int) -> Column:
@@ -175,7 +177,7 @@ def _seats(members: DataFrame, own: Column, first: Column, last: Column) -> Data
         "doc_id", "block", own.alias("own"), F.explode(F.sequence(first, last)).alias("other")
     )
     tile = F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other"))
-    side = F.expr(f"CASE WHEN own < other THEN {LEFT} WHEN own > other THEN {RIGHT} ELSE {BOTH} END")
+    side = F.expr(f"if(own = other, {BOTH}, if(own < other, {LEFT}, {RIGHT}))")
     return paired.select("doc_id", F.struct(tile.alias("tile"), side.alias("side")).alias("seat"))
 
 

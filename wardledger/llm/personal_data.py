@@ -1,4 +1,4 @@
-"""Finding personal data: patterns propose spans, validators confirm them, context adjusts the score.
+"""Finding personal data: patterns propose spans, validators confirm them and context scores them.
 
 Both functions are column expressions, so each row is judged by itself, whatever else it holds.
 Every pattern takes time in proportion to the text, however hostile that is.
@@ -48,8 +48,8 @@ class Recognizer(NamedTuple):
                 yield self.kind, *match.span(), self._score_at(text, *match.span())
 
     def _score_at(self, text: str, start: int, end: int) -> float:
-        around = f"{text[max(start - _CONTEXT_BEFORE, 0) : start]} {text[end : end + _CONTEXT_AFTER]}"
-        words = set(_WORD.findall(around.lower()))
+        before = text[max(start - _CONTEXT_BEFORE, 0) : start]
+        words = set(_WORD.findall(f"{before} {text[end : end + _CONTEXT_AFTER]}".lower()))
         raised = _SUPPORT * bool(words.intersection(self.supporting.split()))
         lowered = _DOUBT * bool(words.intersection(self.doubting.split()))
         return round(min(self.score + raised - lowered, 1.0), 2)
@@ -151,8 +151,8 @@ def personal_data_spans(
     """``SPANS`` with at least ``min_score``, by recognizer and then by start.
 
     Within a kind, matches are leftmost and do not overlap, and one that fails is not tried again in
-    part. Places are code points, the end excluded. With the defaults, no context can dismiss a valid
-    email, IP address, card, phone number or IBAN. A null or empty text has no spans.
+    part. Places are code points, the end excluded. With the defaults, no context can dismiss a
+    valid email, IP address, card, phone number or IBAN. A null or empty text has no spans.
     """
 
     @F.arrow_udf(SPANS)
@@ -172,8 +172,8 @@ def redact_personal_data(
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        found = _spans_of(texts, recognizers, min_score)
-        masked = [_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+        found = zip(texts, _spans_of(texts, recognizers, min_score))
+        masked = [_masked(text.as_py(), spans) if spans else None for text, spans in found]
         return pc.coalesce(pa.array(masked, texts.type), texts)
 
     return redacted(text)

@@ -41,15 +41,15 @@ def top_matches(
     shard_size: int = 16_384,
     query_group_size: int = 2_048,
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best hits.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds its own id,
-    and equal scores go to the smaller id. A task searches one shard of the candidates for one group
-    of the queries; their sizes have no effect on the result.
+    Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds its own
+    id, and equal scores go to the smaller id. A task searches one shard of the candidates for one
+    group of the queries; their sizes have no effect on the result.
 
     Rows with a null id, vector or component take no part, rows with the same id count as one, and
-    other columns are ignored. A shorter vector has zeros for the rest. Scores beyond 64 bits stop at
-    the largest or smallest long. With fewer than ``k`` candidates, all are returned.
+    other columns are ignored. A shorter vector has zeros for the rest. Scores beyond 64 bits stop
+    at the largest or smallest long. With fewer than ``k`` candidates, all are returned.
     """
     queries, groups = _dealt(queries, query_group_size)
     candidates, shards = _dealt(candidates, shard_size)

@@ -8,8 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wardledger.llm import arrays
-
 # Two sets are compared if they have both sides between them.
 LEFT, RIGHT, BOTH = 1, 2, 3
 
