@@ -15,16 +15,16 @@ from wardledger.llm.decontamination import drop_contaminated
 from wardledger.llm.mixing import mix_sources
 from wardledger.llm.near_duplicates import drop_near_duplicates
 from wardledger.llm.queries import MIX, QUALITY_CUTOFF, fitted_quality_model
-from wardledger.sources.tables import read_table
+from wardledger.sources.tables import read_table, read_tables
 from wardledger.sources.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a classifier, trained on the ``labels`` among them, scores below 0.3.
+    """Drop the rows that score below 0.3 in a model of the folder's labelled documents.
 
     A null text is scored as an empty one. Without any label, all rows stay.
     """
-    model = fitted_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    model = fitted_quality_model(*read_tables(spark, sf_dir, "documents", "labels"))
     return docs.where(model.score(F.col("text")) >= QUALITY_CUTOFF)
 
 
