@@ -59,7 +59,8 @@ def test_parquet_tables_are_checked_and_cast(spark, tmp_path):
 
     profile = profile_nulls(spark, folder, tables=["billing"]).where("column_name = 'city'")
     assert tuples(profile.select("num_cols", "num_rows")) == [(10, 2)]
-    assert sql_adhoc(spark, folder, text="SELECT * FROM billing").columns == [*BILLING.names, "city"]
+    selected = sql_adhoc(spark, folder, text="SELECT * FROM billing")
+    assert selected.columns == [*BILLING.names, "city"]
     assert masked_update(spark, folder).columns == [*BILLING.names, "updated"]
     extract_save_report(spark, folder, output=output, single_file=True)
     saved = Path(output, "raw-data.csv").read_text()
@@ -125,8 +126,9 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
 def test_a_write_that_fails_halfway_keeps_the_earlier_output(spark, tmp_path, single_file):
     path = str(tmp_path / "numbers.csv")
     write_csv(spark.range(2), path)
+    failing = spark.range(999).selectExpr("1 / (id - 998) AS id")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        write_csv(spark.range(999).selectExpr("1 / (id - 998) AS id"), path, single_file=single_file)
+        write_csv(failing, path, single_file=single_file)
     assert unordered(read_csv(spark, path)) == [(0,), (1,)]
     assert [entry.name for entry in tmp_path.iterdir()] == ["numbers.csv"]
 

@@ -38,7 +38,9 @@ def test_only_bare_semicolons_end_a_statement(text, statements):
     assert split_statements(text) == statements
 
 
-@pytest.mark.parametrize("table", ["healthcare.billing", "`{industry}`.`billing`", "HEALTHCARE . Billing"])
+@pytest.mark.parametrize(
+    "table", ["healthcare.billing", "`{industry}`.`billing`", "HEALTHCARE . Billing"]
+)
 def test_qualified_names_reach_the_schema_and_texts_stay(spark, two_schemas, table):
     text = f"""
         SELECT '{{industry}}', 'healthcare.billing', sum(b.amount_charged) /* a; /* nested; */ b; */
@@ -81,7 +83,8 @@ def test_an_analysts_session(spark, tmp_path):
         (3, 1, "40", "pending", "2024-12-31"),
     )
     patients = records("patient_id city", (1, "Ash"), (2, None))
-    rows = examples.sql_analyst_session(spark, write_tables(tmp_path, patients=patients, billing=bills))
+    source = write_tables(tmp_path, patients=patients, billing=bills)
+    rows = examples.sql_analyst_session(spark, source)
     assert tuples(rows.select("seq", "rows", "cols", "total_charged", "succeeded")) == [
         (1, 2, 9, 30, True), (2, 0, 0, None, False), (3, 0, 0, None, False), (4, 2, 2, 50, True)
     ]

@@ -25,7 +25,9 @@ IN_ORDER = {
 LOOKUPS = {
     "all_bills": ("* WHERE bill_id = 3", "3 2 12 50 40 20 paid 2025-01-05 Wire"),
     "patient_contacts": ("*", "Lee Ann Ann@x.org 555-01; Lea Ann ann@x.org _; Ray Bo _ _"),
-    "stamped_patients": ("source_schema extracted_date WHERE city = 'Elm'", "healthcare 2025-06-30"),
+    "stamped_patients": (
+        "source_schema extracted_date WHERE city = 'Elm'", "healthcare 2025-06-30"
+    ),
     "patient_bill_lines": ("last_name bill_id", "Lee 1; Lee 2; Lee 4; Lea 3; Ray _"),
     "unsettled_bills": ("bill_id", "1; 2"),
     "negative_charges": ("bill_id", "5"),
@@ -114,7 +116,8 @@ CHECKS = {
     ),
     "fuzzy_patient_matching": ("*", "1 2 1980-07-01 1"),
     "flat_file_ingest": (
-        "record_id patient_id amount_charged reject_reason", "2 7 -1.01 _; 3 _ _ value; 4 _ _ layout"
+        "record_id patient_id amount_charged reject_reason",
+        "2 7 -1.01 _; 3 _ _ value; 4 _ _ layout",
     ),
     "flat_file_report": (
         "metric column_name total",
@@ -140,7 +143,8 @@ REPORTS = {
     ),
     "payment_mix": (
         "breakdown payment_method num_bills WHERE payment_status IS NULL",
-        "both Card 1; status _ 1; method Card 3; method Wire 1; method card 1; method _ 1; total _ 6",
+        "both Card 1; status _ 1; method Card 3; method Wire 1; method card 1; method _ 1;"
+        " total _ 6",
     ),
     "department_revenue": ("*", "10 Heart 3 0 250.1 120.1; 20 Skin 0 0 _ _; _ _ 3 1 99979.99 -20"),
     "receivables_aging": ("*", "Private over_90 2 1 130.1"),
@@ -177,7 +181,8 @@ EXTRACTS = {
     ),
     "extract_csv_round_trip": ("recovery_rate_pct outstanding_balance", "0.1 130.1; 120 -10; _ _"),
     "extract_from_sql_file": (
-        "extract_name patient_id blood_group", "standard 1 _; standard 2 _; standard 3 _; debtors 1 O-"
+        "extract_name patient_id blood_group",
+        "standard 1 _; standard 2 _; standard 3 _; debtors 1 O-",
     ),
     "extract_reconciliation": (
         "bucket num_bills total_billed outstanding_balance balance_gap",
@@ -198,7 +203,9 @@ EXTRACTS = {
         "11 1 2024-12-05 0 0 0 0 _; 12 1 2025-01-09 1 0 2 200.1 20; 14 2 2025-06-20 0 0 1 50 _",
     ),
     "stream_patient_extract": ("num_bills outstanding_balance", "3 130.1; 1 -10; _ _"),
-    "stream_flat_export": ("bill_id destination WHERE bill_id > 3", "4 export; 5 unmatched; 6 unmatched"),
+    "stream_flat_export": (
+        "bill_id destination WHERE bill_id > 3", "4 export; 5 unmatched; 6 unmatched"
+    ),
     "stream_open_balances": ("*", "1 1 30.05; 3 1 30"),
     "stream_hourly_changes": (
         "hour(hour_start) change_type num_changes num_late total_charged",

@@ -7,7 +7,9 @@ BILL_COLUMNS = (
     " bill_date payment_method"
 )
 
-_FLAT_FIELDS = "Al,Ng,1990-01-02,M,O-,,,Ash,,2024-01-01,B,A,-1.005,1,2,paid,2025-01-01,Card,s,2025-06-30"
+_FLAT_FIELDS = (
+    "Al,Ng,1990-01-02,M,O-,,,Ash,,2024-01-01,B,A,-1.005,1,2,paid,2025-01-01,Card,s,2025-06-30"
+)
 _SETTLED = (2, 1, 11, "100.05", "100.05", "0", "paid", "2024-12-22", "Card")
 _ADDED = (7, 3, None, "30", "0", "0", "pending", "2025-07-01", None)
 

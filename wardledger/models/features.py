@@ -74,8 +74,8 @@ def visit_feature_table(
     """Store and return each appointment with its patient's visits and bills before the booking.
 
     The cutoff is the earlier of the booking and the visit, and only days before it count: the last
-    365 for the counts and the sum, and all for the days since a completed visit. Without a patient or
-    a cutoff, all five features are null. Each run replaces the table.
+    365 for the counts and the sum, and all for the days since a completed visit. Without a patient
+    or a cutoff, all five features are null. Each run replaces the table.
     """
     folder = f"{output or new_folder(spark, 'features')}/visit-features"
     table = VersionedTable(spark, folder, VISIT_FEATURES)

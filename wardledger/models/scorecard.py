@@ -36,7 +36,7 @@ _PENALTY = 1e-6
 _WEIGHT_DECIMALS = 5
 
 _LEVELS = layout(feature=TEXT, level=TEXT, weight=DOUBLE)
-# The intercept has no feature and a slope has no level. A row with a feature alone names a category.
+# The intercept has no feature and a slope has no level. A feature alone names a category.
 _STORED_TERM = layout(family=TEXT, feature=TEXT, level=TEXT, weight=DOUBLE)
 
 
@@ -51,7 +51,7 @@ class Scorecard:
     levels: DataFrame
 
     def scored(self, rows: DataFrame, name: str, *, row_id: str) -> DataFrame:
-        """Add a probability if the family is binomial, else the expected label. It is never null."""
+        """Add a probability if the family is binomial, else the expected label. Never null."""
         weighed = _with_weights(rows, self.levels, self.categories, row_id)
         terms = [_number(feature) * slope for feature, slope in sorted(self.slopes.items())]
         terms += [_weight(feature) for feature in sorted(self.categories)]
@@ -61,8 +61,8 @@ class Scorecard:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as the folder's newest version; earlier ones stay."""
         features = {None: self.intercept, **self.slopes, **dict.fromkeys(self.categories)}
-        heading = literal_rows(spark, [(f, None, weight) for f, weight in features.items()], _LEVELS)
-        terms = heading.coalesce(1).unionByName(self.levels)
+        heading = [(feature, None, weight) for feature, weight in features.items()]
+        terms = literal_rows(spark, heading, _LEVELS).coalesce(1).unionByName(self.levels)
         _stored(spark, folder).replace(terms.withColumn("family", F.lit(self.family)))
 
     @classmethod
@@ -108,10 +108,12 @@ def fit_scorecard(
     )
     intercept = _overall_score(family, summary["rows"], summary["label_sum"])
     slopes, levels = dict.fromkeys(numbers, 0.0), literal_rows(rows.sparkSession, [], _LEVELS)
-    cells = cells.withColumns({"_cell": F.xxhash64(*numbers, *categories), "_score": F.lit(intercept)})
+    cell_id = F.xxhash64(*numbers, *categories)
+    cells = cells.withColumns({"_cell": cell_id, "_score": F.lit(intercept)})
     for _ in range(passes if summary["varies"] else 0):
         steps = materialize(_level_steps(cells, family, categories)) if categories else levels
-        inputs = {name: F.col(name) for name in numbers} | {name: _weight(name) for name in categories}
+        inputs = {name: F.col(name) for name in numbers}
+        inputs |= {name: _weight(name) for name in categories}
         encoded = materialize(_with_weights(cells, steps, categories, "_cell"))
         shift, gains = _regression(encoded, family, inputs)
 
@@ -152,7 +154,8 @@ def _regression(
         regParam=_PENALTY,
         tol=10**-_WEIGHT_DECIMALS,
     ).fit(cells.withColumn("features", array_to_vector(F.array(*inputs.values()))))
-    shift, *gains = (round(float(w), _WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients))
+    fitted = (model.intercept, *model.coefficients)
+    shift, *gains = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted)
     return shift, dict(zip(inputs, gains, strict=True))
 
 

@@ -24,8 +24,8 @@ bills AS (
            count(bill_id) AS bills_365d,
            coalesce(sum(amount_charged), 0)::DECIMAL(28, 2) AS billed_365d
     FROM asked
-    LEFT JOIN billing b
-        ON b.patient_id = asked.patient_id AND bill_date BETWEEN cutoff_date - 365 AND cutoff_date - 1
+    LEFT JOIN billing b ON b.patient_id = asked.patient_id
+        AND bill_date BETWEEN cutoff_date - 365 AND cutoff_date - 1
     GROUP BY ALL
 )
 SELECT bookings.*, visits_365d, no_shows_365d, bills_365d, billed_365d, days_since_visit

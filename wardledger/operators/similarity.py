@@ -70,8 +70,8 @@ def _signatures(spellings: DataFrame, max_edits: int) -> DataFrame:
     Close texts become equal when up to ``max_edits`` characters are deleted from each, so these
     remainders are the signatures. A text with more remainders than its block has rows is cheaper to
     compare directly. Such texts are dealt into small lots, and each pair of lots is a signature, so
-    the comparisons spread over many tasks. Lengths around that limit get both kinds, which keeps the
-    pairs that straddle it.
+    the comparisons spread over many tasks. Lengths around that limit get both kinds, which keeps
+    the pairs that straddle it.
     """
     limit = F.pow(F.col("block_rows") * math.factorial(max_edits), 1 / max_edits)
     lots = F.ceil(F.col("block_rows") / _TEXTS_PER_LOT)

@@ -104,8 +104,8 @@ def take_extract(
 ) -> Extract:
     """Compute the patient extract, or whatever rows ``sql_file`` selects, in its order.
 
-    That is the name of a stored SQL file or an absolute path. It is read anew each time, and may use
-    ``{industry}`` and ``:run_date``.
+    That is the name of a stored SQL file or an absolute path. It is read anew each time, and may
+    use ``{industry}`` and ``:run_date``.
 
     With ``fallback``, a source that is unreachable, fails or has no patients gives generated rows
     in the flat layout instead, labelled as such. It is off by default, because invented rows would

@@ -29,8 +29,9 @@ def pseudonymised_extract(
     """Save and return each patient's totals under a token, hiding details that too few share.
 
     The token is the SHA-256 of the secret, by default ``WARDLEDGER_TOKEN_SECRET``, and the id. If
-    fewer than ``min_group`` patients share decade of birth, gender and city, the city is ``withheld``.
-    If too few of those patients share the other two, all three are. Null is a value like any other.
+    fewer than ``min_group`` patients share decade of birth, gender and city, the city is
+    ``withheld``. If too few of those patients share the other two, all three are. Null is a value
+    like any other.
     """
     secret = secret or os.environ.get(TOKEN_SECRET_VARIABLE)
     if not secret:
@@ -38,7 +39,8 @@ def pseudonymised_extract(
     patients, billing = read_tables(spark, source, "patients", "billing")
     year = F.year(known_birth_date())
     cohort = F.struct((year - F.pmod(year, F.lit(10))).alias("birth_decade"), "gender")
-    described = patients.select("patient_id", F.struct(cohort.alias("cohort"), "city").alias("peers"))
+    peers = F.struct(cohort.alias("cohort"), "city")
+    described = patients.select("patient_id", peers.alias("peers"))
 
     rare = materialize(described.groupBy("peers").count().where(F.col("count") < min_group))
     rare = rare.withColumn("cohort", F.col("peers.cohort"))

@@ -4,7 +4,9 @@ WITH described AS (
            (floor(year(nullif(date_of_birth, DATE '1900-01-01')) / 10) * 10)::INT AS decade
     FROM patients
 ),
-sized AS (SELECT *, count(*) OVER (PARTITION BY decade, gender, city) >= 5 AS common FROM described),
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY decade, gender, city) >= 5 AS common FROM described
+),
 judged AS (
     SELECT *, CASE
         WHEN common THEN 'nothing'

@@ -28,7 +28,7 @@ def quarantined_bills(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def judge_bills(billing: DataFrame, patients: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Each bill tidied, with its ``reject_reason`` or null, and as it came in the struct ``raw``."""
+    """Each bill tidied, with its ``reject_reason`` or null, and as it came under ``raw``."""
     rows = billing.withColumn("raw", F.struct(BILLING.names))
     for table, key in ((patients, "patient_id"), (appointments, "appointment_id")):
         known = table.select(key, F.lit(True).alias(f"known_{key}"))
@@ -56,8 +56,8 @@ def judge_bills(billing: DataFrame, patients: DataFrame, appointments: DataFrame
         row_id="bill_id",
     )
     repeats = materialize(copies.select("bill_id", F.lit("duplicate").alias("repeat")))
-    reason = F.coalesce("reject_reason", "repeat")
-    return judged.join(repeats, "bill_id", "left").withColumn("reject_reason", reason).drop("repeat")
+    reason = F.coalesce("reject_reason", "repeat").alias("reject_reason")
+    return judged.join(repeats, "bill_id", "left").select(*BILLING.names, reason, "raw")
 
 
 def clean_billing_table(
@@ -67,8 +67,8 @@ def clean_billing_table(
 
     Placeholders and unknown visits become null, and status and method lose case and outer spaces. A
     bill is then rejected for the first of: no known patient, no charge, a negative amount, payments
-    above the charge, or repeating a sound, dated bill with a smaller id. The quarantine keeps the raw
-    values. Each run replaces both tables, and fails unless they add up to billing.
+    above the charge, or repeating a sound, dated bill with a smaller id. The quarantine keeps the
+    raw values. Each run replaces both tables, and fails unless they add up to billing.
     """
     billing, *referenced = read_tables(spark, source, "billing", "patients", "appointments")
     judged, folder = judge_bills(billing, *referenced), output or new_folder(spark, "cleaning")

@@ -16,8 +16,8 @@ judged AS (
         WHEN NOT EXISTS (FROM patients p WHERE p.patient_id = tidied.patient_id) THEN 'no_patient'
         WHEN amount_charged IS NULL THEN 'no_charge'
         WHEN amount_charged < 0 OR insurance_paid < 0 OR patient_paid < 0 THEN 'negative_amount'
-        WHEN coalesce(insurance_paid, 0)::DECIMAL(30, 2) + coalesce(patient_paid, 0) > amount_charged
-            THEN 'overpaid'
+        WHEN coalesce(insurance_paid, 0)::DECIMAL(30, 2) + coalesce(patient_paid, 0)
+            > amount_charged THEN 'overpaid'
     END AS fault
     FROM tidied
 )

@@ -12,7 +12,7 @@ from wardledger.sources.literals import literal_rows
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A table with its stored schema. That of a single file is read again only if the file changed."""
+    """A table with its stored schema. That of a single file is read again only after a change."""
     stamp = files.stamp_of_file(spark, path)
     reader = spark.read.schema(_schema_of_file(spark, path, stamp)) if stamp else spark.read
     return reader.parquet(path)

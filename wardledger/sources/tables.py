@@ -141,7 +141,7 @@ class FrameSource(Source):
 
 
 class SharedSource(Source):
-    """Another source as the steps of one run see it: what they derive is computed and stored once."""
+    """Another source as the steps of one run see it: what they derive is computed only once."""
 
     def __init__(self, source: Source):
         super().__init__(source.spark, source.schema)
@@ -193,7 +193,9 @@ def read_tables(spark: SparkSession, location: Location, *names: str) -> list[Da
     return [source.table(name) for name in names]
 
 
-def conform(rows: DataFrame, declared: StructType | None, *, all_columns: bool = False) -> DataFrame:
+def conform(
+    rows: DataFrame, declared: StructType | None, *, all_columns: bool = False
+) -> DataFrame:
     """The declared columns in their declared order, spelling and type, and on request the others.
 
     Money that is stored more finely than in cents stays so, and is rounded after summing.

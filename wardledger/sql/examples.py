@@ -1,7 +1,7 @@
 """Ready-made SQL jobs, each of which shows one way to use the runner.
 
-Given an ``output`` folder, a job adds to the audit table there, and with ``fail_soft`` a failed query
-gives no rows instead of an error.
+Given an ``output`` folder, a job adds to the audit table there, and with ``fail_soft`` a failed
+query gives no rows instead of an error.
 
 The last three are drills with deliberate failures. Run them on a new cluster to see that errors are
 contained and audited there.
@@ -160,8 +160,8 @@ def sql_analyst_session(
 ) -> DataFrame:
     """Drill: an analyst's texts, each with its values, audited and with failures tolerated.
 
-    Returns the stored audit rows. ``total_charged`` sums the ``amount_charged`` of the result that the
-    analyst got, as a check on it, and is null if there is none.
+    Returns the stored audit rows. ``total_charged`` sums the ``amount_charged`` of the result that
+    the analyst got, as a check on it, and is null if there is none.
     """
     runner = _runner(spark, source, schema, output or new_folder(spark, "audit"), fail_soft=True)
     totals = []

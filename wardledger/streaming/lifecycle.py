@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -105,7 +104,7 @@ def replay(
     elif is_staged or not files.exists(spark, f"{folder}/{_CHECKPOINT}"):
         path, stored = arrivals, _staged(source.table(name), columns, arrivals, batches)
     else:
-        raise ValueError(f"the job in {folder} began on a folder of files, which {name} is no longer")
+        raise ValueError(f"{name} was a folder of files when the job in {folder} began")
     per_batch = max(1, round(len(stored.inputFiles()) / batches))
     stream = spark.readStream.option("maxFilesPerTrigger", per_batch).schema(stored.schema)
     return conform(stream.parquet(path), TABLES.get(name)).select(*columns)

@@ -46,7 +46,8 @@ def start_visit_bill_match(
 
     Either may be late by any time. A stream-stream join would therefore hold every bill for ever,
     and all those of a hot visit in one task. This job keeps the visits and only the bills that
-    still wait for theirs. A batch reads just the buckets of them that it touches, and salts its joins.
+    still wait for theirs. A batch reads just the buckets of them that it touches, and salts its
+    joins.
     """
     spark, matches = bills.sparkSession, f"{folder}/matches"
     seen = BucketedState(spark, f"{folder}/visits", _VISIT, "appointment_id", "appointment_id")
@@ -89,7 +90,8 @@ def _match_batch(
     tried = lookup(bills, known, key, row_id="bill_id").withColumn("woken", F.lit(False))
     woken = lookup(waiting.near(visits, batch_id - 1), visits, key, row_id="bill_id", how="inner")
     with cached(tried.unionByName(woken.withColumn("woken", F.lit(True)))) as rows:
-        waiting.upsert(rows.where("woken OR visit_date IS NULL"), batch_id, remove_if=F.col("woken"))
+        coming_or_going = rows.where("visit_date IS NULL OR woken")
+        waiting.upsert(coming_or_going, batch_id, remove_if=F.col("woken"))
         lagged = rows.withColumn("lag_days", F.datediff("bill_date", "visit_date"))
         prompt = lagged.where(F.col("lag_days").between(0, max_lag_days)).select(MATCH.names)
         write_partitions(prompt.withColumn("batch_id", F.lit(batch_id)), matches, "batch_id")

@@ -48,13 +48,15 @@ class BucketedState:
         return self._current(self._parts(contents, contents))
 
     def near(self, rows: DataFrame, version: int) -> DataFrame:
-        """The rows as of a version that share ``bucket_by`` with the given ones, and perhaps more."""
+        """At least those of a version's rows that share ``bucket_by`` with the given ones."""
         contents = self._contents(version)
         touched = rows.select(self._bucket()).distinct().collect() if contents else []
         parts = self._parts(contents, (f"bucket={bucket}" for (bucket,) in touched))
         return self._current(narrowed_to(parts, rows, self.bucket_by))
 
-    def upsert(self, rows: DataFrame, version: int, *, remove_if: Column | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, version: int, *, remove_if: Column | None = None
+    ) -> DataFrame:
         """Write a version: the one before with these rows put in, or taken out by ``remove_if``.
 
         Returns the given rows as they were stored, to spare the caller computing them again.
@@ -77,11 +79,15 @@ class BucketedState:
         return f"{self.folder}/{version:012d}/buckets.json"
 
     def _contents(self, version: int) -> Contents:
-        return json.loads(files.read_text(self.spark, self._list_of(version))) if version >= 0 else {}
+        if version < 0:
+            return {}
+        return json.loads(files.read_text(self.spark, self._list_of(version)))
 
     def _parts(self, contents: Contents, buckets: Iterable[str]) -> DataFrame:
         stored = StructType([*self.schema, *_BOOKKEEPING])
-        paths = [f"{self.folder}/{part}/{name}" for name in buckets for part in contents.get(name, ())]
+        paths = [
+            f"{self.folder}/{part}/{name}" for name in buckets for part in contents.get(name, ())
+        ]
         if not paths:
             return literal_rows(self.spark, [], stored)
         return self.spark.read.schema(stored).parquet(*paths)
@@ -92,7 +98,11 @@ class BucketedState:
 
     def _write(self, rows: DataFrame, version: int, kind: str, removed: Column) -> Contents:
         part = f"{version:012d}/{kind}"
-        added = {"_version": F.lit(version).cast(LONG), "_removed": removed, "bucket": self._bucket()}
+        added = {
+            "_version": F.lit(version).cast(LONG),
+            "_removed": removed,
+            "bucket": self._bucket(),
+        }
         typed = (F.col(column.name).cast(column.dataType) for column in self.schema)
         stored = rows.withColumns(added).select(*typed, *added).hint("rebalance", "bucket")
         writer = stored.write.partitionBy("bucket").option("partitionOverwriteMode", "static")
