@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from wardledger.llm.arrays import joined_bytes, run_bounds
 
@@ -26,6 +27,11 @@ def pack(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[cuts[:-1]].astype(np.int32), "records": rows})
 
 
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Rows grouped by ``shard``, with a task for each. Hashing would give some tasks several."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
+
+
 def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
     """The records of ``PACKED`` rows."""
     parts = [joined_bytes(part)[0] for part in rows["records"].chunks if len(part)]

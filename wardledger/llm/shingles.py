@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
 from wardledger.llm.corpus import shard_count
-from wardledger.llm.packing import PACKED, pack, records_of, shard_of, unpack
+from wardledger.llm.packing import PACKED, by_shard, pack, records_of, shard_of, unpack
 
 _NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 _SHINGLES_PER_SHARD = 1 << 20
@@ -65,12 +65,12 @@ def candidate_blocks(texts: DataFrame, width: int, threshold: Fraction, total: i
     """
     shards = shard_count(texts, total, _SHINGLES_PER_SHARD)
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width, total, shards))
-    return (
-        texts.mapInArrow(lambda batches: _postings(batches, width, shards, hot.value), PACKED)
-        .groupBy("shard")
-        .applyInArrow(lambda rows: _shared_postings(rows, shards, hot.value), PACKED)
-        .groupBy("shard")
-        .applyInArrow(lambda rows: _early_blocks(rows, threshold), "doc_id BIGINT, block BIGINT")
+    postings = texts.mapInArrow(lambda rows: _postings(rows, width, shards, hot.value), PACKED)
+    shared = by_shard(postings, shards).applyInArrow(
+        lambda rows: _shared_postings(rows, shards, hot.value), PACKED
+    )
+    return by_shard(shared, shards).applyInArrow(
+        lambda rows: _early_blocks(rows, threshold), "doc_id BIGINT, block BIGINT"
     )
 
 
