@@ -126,11 +126,19 @@ def _linked_groups(
 
     blocks, measured = materialize_measured(
         members.groupBy("block")
-        .agg(_parts(F.col("n_shingles"), part_size).alias("parts"), F.count("*").alias("members"))
+        .agg(
+            F.count("*").alias("members"),
+            F.min("n_shingles").alias("smallest"),
+            F.least(F.ceil(F.sum("n_shingles") / part_size), F.count("*")).alias("parts"),
+        )
         .where("members > 1"),
         parts=F.max("parts"),
     )
-    placed = lookup(members, blocks, "block", row_id="doc_id", how="inner")
+    # A member that could not even link with the smallest set of its block need not travel there.
+    least_union = F.col("n_shingles") + F.col("smallest") - F.col("reach")
+    placed = lookup(members, blocks, "block", row_id="doc_id", how="inner").where(
+        F.col("reach") * threshold.denominator >= least_union * threshold.numerator
+    )
     own, last = F.pmod(F.xxhash64("doc_id"), "parts"), F.col("parts") - 1
     links = links_within(_seats(placed, own, F.greatest(own - 1, F.lit(0)), F.least(own + 1, last)))
     groups = connected_components(links)
@@ -167,10 +175,6 @@ def _outsider_seats(members: DataFrame, groups: DataFrame, part_size: int) -> Da
     return _seats(placed, own, F.lit(0), last)
 
 
-def _parts(size: Column, part_size: int) -> Column:
-    return F.least(F.ceil(F.sum(size) / part_size), F.count("*"))
-
-
 def _seats(members: DataFrame, own: Column, first: Column, last: Column) -> DataFrame:
     """Seat each member in the tiles where its own part meets the parts from first to last."""
     paired = members.select(

@@ -62,6 +62,8 @@ def candidate_blocks(texts: DataFrame, width: int, threshold: Fraction, total: i
     need has to follow it. So a set joins the blocks of its early shingles only, and none if those
     are all its own. A shingle's block is named after the first document that has it, which brings
     the many shingles that a group of copies shares down to a few blocks.
+
+    ``reach`` is the most that the set can share with one that it first meets in this block.
     """
     shards = shard_count(texts, total, _SHINGLES_PER_SHARD)
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width, total, shards))
@@ -70,7 +72,7 @@ def candidate_blocks(texts: DataFrame, width: int, threshold: Fraction, total: i
         lambda rows: _shared_postings(rows, shards, hot.value), PACKED
     )
     return by_shard(shared, shards).applyInArrow(
-        lambda rows: _early_blocks(rows, threshold), "doc_id BIGINT, block BIGINT"
+        lambda rows: _early_blocks(rows, threshold), "doc_id BIGINT, block BIGINT, reach BIGINT"
     )
 
 
@@ -157,6 +159,8 @@ def _early_blocks(rows: pa.Table, threshold: Fraction) -> pa.Table:
     bounds = arrays.run_bounds(shared["doc_id"])
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(shared))
     needed = shared["size"].astype(np.int64) * threshold.numerator
-    early = shared[left * threshold.denominator >= needed]
-    pairs = pa.table({name: np.ascontiguousarray(early[name]) for name in ("doc_id", "block")})
-    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+    early = left * threshold.denominator >= needed
+    keys = ["doc_id", "block"]
+    pairs = pa.table({name: shared[name][early] for name in keys} | {"left": left[early]})
+    reaches = pairs.group_by(keys, use_threads=False).aggregate([("left", "max")])
+    return reaches.rename_columns({"left_max": "reach"})
