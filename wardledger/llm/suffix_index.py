@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from wardledger.llm import arrays
 from wardledger.llm.corpus import identified_texts, shuffles_released
-from wardledger.llm.packing import PACKED, pack, records_of, shard_of, unpack
+from wardledger.llm.packing import PACKED, by_shard, pack, records_of, shard_of, unpack
 from wardledger.operators.stacking import stack
 from wardledger.sources import files
 from wardledger.sources.parquet import read_stored
@@ -51,7 +51,8 @@ def sort_depth(min_length: int) -> int:
 class SuffixIndex:
     """The index in a folder that all executors reach. Opening the folder again continues it.
 
-    ``shards`` is fixed for the life of the index; allow one per ``BYTES_PER_SHARD`` of text to come.
+    ``shards`` is fixed for the life of the index; allow one per ``BYTES_PER_SHARD`` of text to
+    come.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, shards: int, min_length: int = 100):
@@ -79,13 +80,16 @@ class SuffixIndex:
         """Sort a batch, record its matches and merge it in. It counts only once fully written."""
         step = self.batches + 1
         absorbed = [level for level, size in self.levels().items() if size < step & -step]
-        runs = identified_texts(documents).mapInArrow(
+        # A task that is run again must form the same chunks, as they decide where a suffix is sent.
+        texts = identified_texts(documents).sortWithinPartitions("doc_id")
+        runs = texts.mapInArrow(
             partial(_sorted_runs, min_length=self.min_length, shards=self.shards), PACKED
         )
-        inputs = {_NEW: runs} | {level: self._read(level, "level", PACKED) for level in self.levels()}
+        inputs = {level: self._read(level, "level", PACKED) for level in self.levels()}
+        inputs[_NEW] = runs
         rows = stack([part.withColumn("level", F.lit(level)) for level, part in inputs.items()])
         layout = _layout(self.min_length)
-        scanned = rows.groupBy("shard").applyInArrow(
+        scanned = by_shard(rows, self.shards).applyInArrow(
             lambda shard: _scan_and_merge(shard, layout, absorbed), f"{PACKED}, {MATCHES}"
         )
         kind = F.when(F.isnull("records"), "match").otherwise("level")
