@@ -7,9 +7,10 @@ the keys, by a prefix sum of the sizes. It all runs on Spark's own functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm.corpus import text_or_empty
@@ -52,21 +53,15 @@ def plan_mix(
     sized = _sized(documents, quality)
     sources = _targets(_weighed_sources(sized, weights), budget, max_epochs)
     unit = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
-    keyed = sized.withColumn("key", -F.log(unit) / F.col("quality"))
-    placed = running(keyed, "source", ["key", "doc_id"], reached=RunningSum("size"))
+    # In a struct, a null source joins like any other.
+    named = F.struct("source").alias("named")
+    keyed = sized.select("*", named, (-F.log(unit) / F.col("quality")).alias("key"))
+    keyed = lookup(keyed, sources.select(named, *sources.columns[1:]), "named", row_id="doc_id")
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")
-    copies = epochs + (F.col("reached") - F.col("size") / 2 < rest).cast("long")
-    # In a struct, a null source joins like any other.
-    named = F.struct("source").alias("named")
-    return lookup(
-        placed.select("*", named),
-        sources.select(named, "source_size", "target"),
-        "named",
-        row_id="doc_id",
-        keys_from=sized.select(named),
-    ).select(
+    copies = epochs + (F.col("ahead") + F.col("size") / 2 < rest).cast("long")
+    return _with_words_ahead(keyed).select(
         *("doc_id", "source", "size", "source_size", "target"),
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
@@ -89,6 +84,25 @@ def mix_sources(documents: DataFrame, weights: SourceWeights, **options) -> Data
     )
 
 
+def _with_words_ahead(keyed: DataFrame) -> DataFrame:
+    """Add ``ahead``, the words of the source's documents with a smaller key, summed band by band.
+
+    Whatever the qualities, the logarithms of such keys are nowhere denser than 1/e. So a source of
+    n documents falls into bands of about sqrt(n), and no task sorts more than a band or their
+    totals.
+    """
+    banded = keyed.withColumn("band", F.floor(F.log("key") * F.sqrt("source_documents") / math.e))
+    in_source = Window.partitionBy("named").orderBy("band")
+    offsets = (
+        banded.groupBy("named", "band")
+        .agg(F.sum("size").alias("size"))
+        .select("named", "band", (F.sum("size").over(in_source) - F.col("size")).alias("offset"))
+    )
+    in_band = Window.partitionBy("named", "band").orderBy("key", "doc_id")
+    ahead = F.col("offset") + F.sum("size").over(in_band) - F.col("size")
+    return banded.join(offsets, ["named", "band"]).withColumn("ahead", ahead)
+
+
 def _sized(documents: DataFrame, quality: Column | None) -> DataFrame:
     """One stored row per document: its id, source, size and a quality above 0."""
     text = text_or_empty()
@@ -100,14 +114,17 @@ def _sized(documents: DataFrame, quality: Column | None) -> DataFrame:
         evidence.cast("double").alias("evidence"),
     )
     single = measured.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in measured.columns[1:]))
-    weight = F.expr("1 / (1 + 10 * evidence / greatest(size, 1))" if quality is None else "evidence")
+    plainness = F.expr("1 / (1 + 10 * evidence / greatest(size, 1))")
+    weight = plainness if quality is None else F.col("evidence")
     usable = F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(_LEAST_QUALITY))
     return materialize(single.select("doc_id", "source", "size", usable.alias("quality")))
 
 
 def _weighed_sources(sized: DataFrame, weights: SourceWeights) -> DataFrame:
-    """``source``, ``source_size`` and ``weight``. There may be any number of sources."""
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    """Each source with its words, its documents and its ``weight``. There may be any number."""
+    sources = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("source_documents")
+    )
     if isinstance(weights, Mapping):
         given = (F.when(F.col("source").eqNullSafe(s), float(w)) for s, w in weights.items())
         return sources.withColumn("weight", F.coalesce(*given, F.lit(0.0)))
@@ -115,7 +132,7 @@ def _weighed_sources(sized: DataFrame, weights: SourceWeights) -> DataFrame:
     numbered = running(in_line, "one", ["last", "source"], place=RunningSum("one"))
     turn = ((F.col("place") - 1) % len(weights)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in weights]), turn)
-    return numbered.select("source", "source_size", weight.alias("weight"))
+    return numbered.select(*sources.columns, weight.alias("weight"))
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
