@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
 from wardledger.llm.corpus import identified_texts
+from wardledger.llm.packing import by_shard
 from wardledger.sources.workspace import materialize_measured
 
 FEATURE_BITS = 18
@@ -24,6 +25,8 @@ FEATURES = 1 << FEATURE_BITS
 
 _BIAS = 0
 _SHARD_BYTES = 16 << 20
+# The shards report whole steps, which add up to the same in any order.
+_STEPS_PER_UNIT = 1 << 32
 _SPACE, _WORD, _MARK, _LINE_END = range(4)
 _WORD_WIDTHS, _SHAPE_WIDTHS = (1, 2), (1, 2, 3)
 
@@ -187,23 +190,20 @@ def _mixed_pass(examples: DataFrame, shards: int, state: np.ndarray, ftrl: Ftrl)
     def changes(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         texts, labels = shard["text"].combine_chunks(), shard["label"].to_pylist()
-        z, n = ftrl.learn(shared.value, texts, labels) - shared.value
-        seen = np.flatnonzero(n)
+        moved = ftrl.learn(shared.value, texts, labels) - shared.value
+        z, n = np.rint(moved * _STEPS_PER_UNIT).astype(np.int64)
+        seen = np.flatnonzero(z | n)
         return pa.table({"feature": seen, "z": z[seen], "n": n[seen]})
 
-    # Decimals add up to the same in any order.
-    sums = (F.sum(F.col(name).cast("decimal(18,9)")).cast("double").alias(name) for name in "zn")
     total = (
-        examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
-        .repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(changes, "feature BIGINT, z DOUBLE, n DOUBLE")
+        by_shard(examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")), shards)
+        .applyInArrow(changes, "feature BIGINT, z BIGINT, n BIGINT")
         .groupBy("feature")
-        .agg(*sums)
+        .agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
         .toArrow()
     )
-    mixed = state.copy()
-    mixed[:, total["feature"].to_numpy()] += np.array([total["z"], total["n"]]) / shards
+    mixed, steps = state.copy(), np.array([total["z"], total["n"]])
+    mixed[:, total["feature"].to_numpy()] += steps / _STEPS_PER_UNIT / shards
     return mixed
 
 
