@@ -184,8 +184,9 @@ def extract_from_sql_file(
         except Exception:
             log.warning("Going on without the extract %s", name)
             continue
+        saved = extract.rows
         if saved_bytes := extract.save(f"{folder}/{name}.csv"):
             write_csv(extract.report(saved_bytes), f"{folder}/{name}-report.csv", single_file=True)
             saved = read_csv(spark, f"{folder}/{name}.csv", extract.rows.schema)
-            delivered.append(saved.withColumn("extract_name", F.lit(name)))
+        delivered.append(saved.withColumn("extract_name", F.lit(name)))
     return stack(delivered, any_columns=True)
