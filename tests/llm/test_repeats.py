@@ -78,11 +78,11 @@ def test_texts_of_two_letters_repeat_everywhere(spark, length):
 
 
 def test_a_passage_in_most_documents_is_split_over_tasks(spark, tmp_path, as_if_large):
-    texts = {n: f"{prose(n, 3, 9)} {'=' * (20 + n % 25)} {prose(-n, 3, 9)}" for n in range(900)}
+    texts = {n: f"{prose(n, 4, 9)} a common line {prose(n + 9000, 4, 9)}" for n in range(9000)}
     documents = corpus(spark, texts)
-    index = SuffixIndex(spark, str(tmp_path), shards=4, min_length=24)
+    index = SuffixIndex(spark, str(tmp_path), shards=12, min_length=24)
     index.add(documents)
-    assert find_hot_keys(index.matches(), ["anchor"])
+    assert find_hot_keys(index.matches().dropna(), ["anchor"], tasks=index.shards)
     assert by_id(without_repeats(documents, index)) == plain_repeats(texts, 24)
 
 
@@ -95,6 +95,9 @@ def test_levels_merge_like_a_binary_counter_and_the_index_resumes(spark, tmp_pat
         sizes.append(list(index.levels().values()))
     assert sizes == [[1], [2], [1, 2], [4], [1, 4]]
     assert by_id(without_repeats(documents, index)) == plain_repeats(texts, 100)
+    index.close()
+    with pytest.raises(ValueError, match="closed"):
+        SuffixIndex(spark, str(tmp_path), shards=3).add(documents)
     with pytest.raises(ValueError, match="other settings"):
         SuffixIndex(spark, str(tmp_path), shards=4)
 

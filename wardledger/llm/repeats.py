@@ -60,7 +60,8 @@ def without_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     The index tells which suffixes agree for a while. Only the windows that picked those can be
     repeats, and they are compared here byte by byte.
     """
-    length, matches = index.min_length, index.matches()
+    length, found = index.min_length, index.matches()
+    matches = found.where("anchor IS NOT NULL")
     texts = identified_texts(documents).select("doc_id", F.col("text").cast("binary"))
     suffix = F.struct("anchor", "place", "lead", "windows")
     suspects = matches.groupBy("doc_id").agg(F.collect_set(suffix).alias("suffixes"))
@@ -78,9 +79,11 @@ def without_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
         ordinary.repartition(index.shards, "anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(partial(_repeated_windows, length=length), _RUNS)
+        .unionByName(_as_runs(found.where("anchor IS NULL")))
     )
     if hot:
-        runs = runs.unionByName(_hot_runs(stretches.where(hot.contains_row()), length))
+        firsts = _first_windows(stretches.where(hot.contains_row()), length)
+        runs = runs.unionByName(_as_runs(matches.where(hot.contains_row()))).unionByName(firsts)
 
     covered = F.arrow_udf(lambda lists: _covered_spans(lists, length), _SPANS)
     removed = runs.groupBy("doc_id").agg(
@@ -111,13 +114,17 @@ def _stretch(text: Column, suffix: Column, length: int) -> Column:
     )
 
 
-def _hot_runs(stretches: DataFrame, length: int) -> DataFrame:
-    """``_RUNS`` for anchors too frequent for one task: all their windows, less each one's first.
+def _as_runs(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr("doc_id", "place - lead AS start", "windows", "1 AS sign")
+
+
+def _first_windows(stretches: DataFrame, length: int) -> DataFrame:
+    """``_RUNS`` that clear the first of each window, for anchors too frequent for one task.
 
     Equal stretches, and then equal windows, shrink to the first of them ahead of each shuffle.
     """
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    firsts = (
+    return (
         stretches.groupBy("bytes")
         .agg(first)
         .select("*", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("shift"))
@@ -130,7 +137,6 @@ def _hot_runs(stretches: DataFrame, length: int) -> DataFrame:
         .agg(first)
         .selectExpr("first.*", "1 AS windows", "-1 AS sign")
     )
-    return stretches.selectExpr("doc_id", "start", "windows", "1 AS sign").unionByName(firsts)
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -34,11 +34,13 @@ from wardledger.sources.parquet import read_stored
 BYTES_PER_SHARD = 8 << 20
 
 # The suffix at byte ``place`` was picked by ``windows`` windows in a row, the first of which starts
-# ``lead`` bytes before it. ``anchor`` is a hash of the bytes that it is sorted by.
+# ``lead`` bytes before it. ``anchor`` is a hash of the bytes that it is sorted by. Without one, the
+# row stands for windows that are already known to be repeats.
 MATCHES = "anchor BIGINT, doc_id BIGINT, place INT, lead SMALLINT, windows SMALLINT"
 
 _LOCATION = [("doc_id", "i8"), ("place", "i4"), ("lead", "i2"), ("windows", "i2")]
-_ALONE, _FIRST_OF_SEVERAL, _FOLLOWER = range(3)
+_ALONE, _FIRST_OF_SEVERAL, _FOLLOWER, _REPEAT = range(4)
+_LONGEST_RUN = 1 << 14
 _NEW = 0
 _WINDOWS_AT_ONCE = 1 << 15
 
@@ -56,8 +58,8 @@ class SuffixIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, shards: int, min_length: int = 100):
-        if not 8 <= min_length < 2**15:
-            raise ValueError("min_length must be from 8 to 32767")
+        if not 8 <= min_length <= _LONGEST_RUN:
+            raise ValueError(f"min_length must be from 8 to {_LONGEST_RUN}")
         self.spark, self.shards, self.min_length = spark, shards, min_length
         layout = f"length-{min_length}-shards-{shards}"
         if others := set(files.names_in(spark, folder, "length-*")) - {layout}:
@@ -78,6 +80,8 @@ class SuffixIndex:
 
     def add(self, documents: DataFrame) -> None:
         """Sort a batch, record its matches and merge it in. It counts only once fully written."""
+        if files.is_complete(self.spark, self.folder):
+            raise ValueError(f"the index in {self.folder} is closed")
         step = self.batches + 1
         absorbed = [level for level, size in self.levels().items() if size < step & -step]
         # A task that is run again must form the same chunks, as they decide where a suffix is sent.
@@ -109,6 +113,7 @@ class SuffixIndex:
 
     def close(self) -> None:
         """Free the levels that this object wrote. The matches stay, but no batch may follow."""
+        files.mark_complete(self.spark, self.folder)
         self._discard(self.levels())
 
     def _step(self, step: int) -> str:
@@ -134,26 +139,67 @@ def _sorted_runs(
 ) -> Iterator[pa.RecordBatch]:
     """The suffix array of each chunk of text, dealt out over the shards.
 
-    Of the suffixes that already agree within a chunk, only the first has to meet the others of its
-    kind. The rest go to any shard, so a passage that is everywhere overloads none.
+    A suffix whose windows all equal those of its neighbour is settled on the spot. Of the others
+    that agree within a chunk, only the first has to meet its kind. The rest go to any shard, so a
+    passage that is everywhere overloads none.
     """
     for batch in batches:
         for chunk in arrays.chunks(batch["text"], 4 * arrays.CHUNK_BYTES):
-            suffixes = _in_order(_picked_suffixes(batch[chunk], min_length))
-            bounds = arrays.run_bounds(suffixes["head"])
+            content, bounds = arrays.joined_bytes(batch["text"][chunk])
+            if len(content) < min_length:
+                continue
+            doc_ids = batch["doc_id"][chunk].to_numpy()
+            picked, starts = _picked_suffixes(content, bounds, doc_ids, min_length)
+            order = np.argsort(picked["head"], kind="stable")
+            settled = _equal_to_neighbour(picked.take(order), starts[order], content, min_length)
+            suffixes = picked.take(order[~settled])
+            heads = arrays.run_bounds(suffixes["head"])
             suffixes["role"] = _FOLLOWER
-            suffixes["role"][bounds[:-1]] = np.where(np.diff(bounds) > 1, _FIRST_OF_SEVERAL, _ALONE)
-            anywhere = arrays.scrambled(suffixes["doc_id"] + suffixes["place"])
-            route = np.where(suffixes["role"] == _FOLLOWER, anywhere, _anchors(suffixes))
-            yield pack(suffixes, shard_of(route, shards))
+            suffixes["role"][heads[:-1]] = np.where(np.diff(heads) > 1, _FIRST_OF_SEVERAL, _ALONE)
+
+            records = np.concatenate([suffixes, _as_repeats(picked.take(np.sort(order[settled])))])
+            anywhere = arrays.scrambled(records["doc_id"] + records["place"])
+            route = np.where(records["role"] >= _FOLLOWER, anywhere, _anchors(records))
+            yield pack(records, shard_of(route, shards))
+
+
+def _equal_to_neighbour(
+    suffixes: np.ndarray, starts: np.ndarray, content: bytes, min_length: int
+) -> np.ndarray:
+    """Which sorted suffixes have the very windows of the one before them, which lies earlier."""
+    later, earlier = suffixes[1:], suffixes[:-1]
+    alike = (later["doc_id"] > earlier["doc_id"]) | (later["place"] > earlier["place"])
+    for field in ("head", "lead", "windows"):
+        alike &= later[field] == earlier[field]
+    rows, octets = np.flatnonzero(alike) + 1, arrays.octets_at(content)
+    last = suffixes["windows"].astype(np.int64) + min_length - 9
+    for offset in range(0, last.max(initial=0) + 8, 8):
+        at = np.minimum(offset, last[rows])
+        rows = rows[octets[starts[rows] + at] == octets[starts[rows - 1] + at]]
+    return np.isin(np.arange(len(suffixes)), rows, kind="table")
+
+
+def _as_repeats(suffixes: np.ndarray) -> np.ndarray:
+    """One record for each unbroken run of the windows of suffixes that come in text order."""
+    starts, offsets = suffixes["place"] - suffixes["lead"], arrays.offsets_of(suffixes["windows"])
+    runs = arrays.run_bounds(suffixes["doc_id"], starts - offsets[:-1], starts // _LONGEST_RUN)
+    return records_of(
+        suffixes.dtype,
+        doc_id=suffixes["doc_id"][runs[:-1]],
+        place=starts[runs[:-1]],
+        windows=np.diff(offsets[runs]),
+        role=_REPEAT,
+    )
+
 
+def _picked_suffixes(
+    content: bytes, bounds: np.ndarray, doc_ids: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that the windows pick, and where in the content the first window of each starts.
 
-def _picked_suffixes(documents: pa.RecordBatch, min_length: int) -> np.ndarray:
-    """The suffixes that the windows pick: each the first whose eight bytes hash lowest."""
-    content, bounds = arrays.joined_bytes(documents["text"])
+    A window picks the first of its suffixes whose eight bytes hash lowest.
+    """
     depth = sort_depth(min_length)
-    if len(content) < min_length:
-        return np.empty(0, _layout(min_length))
     picks = _lowest_places(arrays.octets_at(content), min_length - depth + 1)
     limits = np.maximum(bounds[1:] - min_length + 1, bounds[:-1])
     cuts = np.sort(np.concatenate([arrays.run_bounds(picks), bounds, limits]), kind="stable")
@@ -163,14 +209,15 @@ def _picked_suffixes(documents: pa.RecordBatch, min_length: int) -> np.ndarray:
     starts, owners = cuts[inside], owners[inside]
     places = picks[starts].astype(np.int64)
     heads = sliding_window_view(np.frombuffer(content, np.uint8), depth)[places]
-    return records_of(
+    suffixes = records_of(
         _layout(min_length),
         head=heads.view(f"S{depth}").ravel(),
-        doc_id=documents["doc_id"].to_numpy()[owners],
+        doc_id=doc_ids[owners],
         place=places - bounds[owners],
         lead=places - starts,
         windows=cuts[inside + 1] - starts,
     )
+    return suffixes, starts
 
 
 def _lowest_places(values: np.ndarray, width: int) -> np.ndarray:
@@ -199,7 +246,7 @@ def _scan_and_merge(shard: pa.Table, layout: np.dtype, absorbed: list[int]) -> p
         return unpack(shard.filter(pc.field("level") == level), layout)
 
     arrived = array_of(_NEW)
-    follows = arrived["role"] == _FOLLOWER
+    follows = arrived["role"] >= _FOLLOWER
     suffixes = _in_order(arrived[~follows])
     bounds = arrays.run_bounds(suffixes["head"])
     firsts, sizes = suffixes[bounds[:-1]], np.diff(bounds)
@@ -217,9 +264,10 @@ def _scan_and_merge(shard: pa.Table, layout: np.dtype, absorbed: list[int]) -> p
     merged = _in_order(np.concatenate([*merging, firsts[~known]]))
     matches = np.concatenate(matched)
     columns = {name: np.ascontiguousarray(matches[name]) for name, _ in _LOCATION}
+    anchors = pa.array(_anchors(matches).view(np.int64), mask=matches["role"] == _REPEAT)
     parts = [
         pa.table(pack(merged, np.full(len(merged), shard["shard"][0].as_py()))),
-        pa.table({"anchor": _anchors(matches).view(np.int64), **columns}),
+        pa.table({"anchor": anchors, **columns}),
     ]
     return pa.concat_tables(parts, promote_options="default")
 
