@@ -120,7 +120,8 @@ def count_document_tokens(files: DataFrame, separator: int, **options) -> DataFr
     """
     names = files.select("path", F.posexplode("doc_ids").alias("ordinal", "doc_id")).distinct()
     found = scan_token_files(files, separator, **options)
-    return found.join(names, ["path", "ordinal"], "left").select("doc_id", "n_tokens")
+    # Spark's size estimate overlooks how many ids a file has, so it must not broadcast them.
+    return found.join(names.hint("merge"), ["path", "ordinal"], "left").select("doc_id", "n_tokens")
 
 
 def write_token_files(
