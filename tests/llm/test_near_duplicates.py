@@ -77,9 +77,9 @@ def test_a_large_group_is_cut_into_parts_and_loses_no_link(spark):
 
 
 def test_a_line_in_every_document_makes_no_block_of_them_all(spark):
-    texts = {n: f"one common line {prose(n, 4, 10**9)}" for n in range(4000)}
+    texts = {n: f"one common line {prose(n, 4, 10**9)}" for n in range(-24_000, 0)}
     texts |= {5000: "one common line", 5001: "One common line"}
-    blocks = candidate_blocks(corpus(spark, texts).drop("source"), 3, Fraction(4, 5), 20_000)
+    blocks = candidate_blocks(corpus(spark, texts).drop("source"), 3, Fraction(4, 5), 120_000)
     members = unordered(blocks.drop("reach"))
     assert [doc_id for doc_id, _ in members] == [5000, 5001] and members[0][1] == members[1][1]
 

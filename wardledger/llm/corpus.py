@@ -28,8 +28,9 @@ def identified_texts(documents: DataFrame, **more: Column) -> DataFrame:
 
 
 def shard_count(rows: DataFrame, total: int | None, per_shard: int) -> int:
-    """Enough shards to keep each within ``per_shard``, and to give every task one."""
-    return max(shuffle_partitions(rows), math.ceil((total or 0) / per_shard))
+    """Enough shards to keep each within ``per_shard``, and one per task unless they'd be tiny."""
+    full_shards = (total or 1) / per_shard
+    return math.ceil(max(full_shards, min(shuffle_partitions(rows), 64 * full_shards)))
 
 
 def read_once(value: Column, use: Callable[[Column], Column]) -> Column:
