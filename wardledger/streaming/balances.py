@@ -13,15 +13,8 @@ from wardledger.operators.changes import latest_per_key
 from wardledger.plans.extracts.refresh import is_delete
 from wardledger.schemas import BALANCE, LONG, layout
 from wardledger.sources.tables import Location, open_source
-from wardledger.sources.versioned import VersionedTable
 from wardledger.sources.workspace import new_folder
-from wardledger.streaming.lifecycle import (
-    DEFAULT_BATCHES,
-    StreamJob,
-    add_to_sums,
-    replay,
-    start_query,
-)
+from wardledger.streaming.lifecycle import DEFAULT_BATCHES, StreamJob, cached, replay, start_query
 from wardledger.streaming.state import BucketedState
 
 OPEN_BALANCE = layout(patient_id=LONG, open_bills=LONG, amount_due=BALANCE)
@@ -40,17 +33,17 @@ def start_open_balances(
     A change takes a bill's old amount off one account and puts the new one on an account, which a
     streaming aggregate can't express. So the state of the bills is a stored table too. It remembers
     the last change to each, also to a deleted one, and older changes that come later are ignored.
-    A batch reads only the buckets of that table that its bills fall in.
+    A batch reads only the buckets that its bills and their accounts fall in.
     """
     spark = changes.sparkSession
     bills = BucketedState(spark, f"{folder}/bill-state", _BILL_STATE, "bill_id", "bill_id")
-    balances = VersionedTable(spark, f"{folder}/open-balances", OPEN_BALANCE, ["patient_id"])
-    if balances.latest_version() is None:
+    balances = BucketedState(spark, f"{folder}/balances", OPEN_BALANCE, "patient_id", "patient_id")
+    if balances.latest_version() < 0:
         unchanged = {"change_id": F.lit(None).cast(LONG), "old": F.lit(None).cast(_CLAIM)}
         opening = billing.withColumns({"due": _due(), **unchanged})
         open_bills = bills.upsert(opening.where("due IS NOT NULL"), version=0)
-        owed = open_bills.groupBy("patient_id").agg(F.count("*"), total("due", BALANCE))
-        balances.replace(owed.toDF(*OPEN_BALANCE.names), version=0)
+        owed = open_bills.selectExpr("patient_id", "1 AS open_bills", "due AS amount_due")
+        balances.upsert(_per_account(owed), version=0)
     writer = changes.writeStream.foreachBatch(partial(_apply_batch, bills, balances))
     return StreamJob(start_query(spark, writer, folder, interval), balances.read)
 
@@ -73,7 +66,7 @@ def _due() -> Column:
 
 
 def _apply_batch(
-    bills: BucketedState, balances: VersionedTable, batch: DataFrame, batch_id: int
+    bills: BucketedState, balances: BucketedState, batch: DataFrame, batch_id: int
 ) -> None:
     """Take both tables from version ``batch_id`` to the next; run again, it writes the same."""
     claims = batch.withColumn("due", F.when(~is_delete(), _due()))
@@ -87,4 +80,15 @@ def _apply_batch(
     accepted = bills.upsert(newer, batch_id + 1)
     entries = accepted.selectExpr("stack(2, old.patient_id, -1, -old.due, patient_id, 1, due)")
     moves = entries.toDF(*OPEN_BALANCE.names).where("amount_due IS NOT NULL")
-    add_to_sums(balances, moves, batch_id + 1, remove_if=F.col("open_bills") == 0)
+    with cached(_per_account(moves)) as moves:
+        moved = moves.selectExpr("patient_id AS moved")
+        near = balances.near(moves, batch_id)
+        current = near.join(moved, F.expr("patient_id <=> moved"), "semi")
+        updated = _per_account(current.unionByName(moves))
+        balances.upsert(updated, batch_id + 1, remove_if=F.col("open_bills") == 0)
+
+
+def _per_account(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("patient_id").agg(
+        F.sum("open_bills").alias("open_bills"), total("amount_due", BALANCE).alias("amount_due")
+    )

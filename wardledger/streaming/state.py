@@ -29,8 +29,8 @@ class BucketedState:
     Recent ids are the ones that change, so a batch touches few buckets. Only those are read, and a
     bucket is compacted by itself once it has ``max_parts`` parts. A key never changes its bucket.
 
-    Each version lists the folders of every bucket, and counts once that list is written. It builds
-    on the version before alone, so a batch that is run again simply writes its version again.
+    Each version lists the folders of every bucket, and counts only once it is complete. A batch
+    that is run again finishes its version, or finds it done. Null is a key like any other.
     """
 
     spark: SparkSession
@@ -42,9 +42,14 @@ class BucketedState:
     buckets: int = 4096
     max_parts: int = 8
 
-    def read(self, version: int) -> DataFrame:
-        """All rows as of a version."""
-        contents = self._contents(version)
+    def latest_version(self) -> int:
+        """The last complete version, or -1 before the first."""
+        versions = map(int, reversed(files.names_in(self.spark, self.folder, "[0-9]*")))
+        return next(filter(self._is_complete, versions), -1)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows as of a version, by default the latest."""
+        contents = self._contents(self.latest_version() if version is None else version)
         return self._current(self._parts(contents, contents))
 
     def near(self, rows: DataFrame, version: int) -> DataFrame:
@@ -52,7 +57,9 @@ class BucketedState:
         contents = self._contents(version)
         touched = rows.select(self._bucket()).distinct().collect() if contents else []
         parts = self._parts(contents, (f"bucket={bucket}" for (bucket,) in touched))
-        return self._current(narrowed_to(parts, rows, self.bucket_by))
+        # As part of a struct, a null id equals itself.
+        wanted = F.struct(self.bucket_by).alias("_id")
+        return self._current(narrowed_to(parts.select("*", wanted), rows.select(wanted), "_id"))
 
     def upsert(
         self, rows: DataFrame, version: int, *, remove_if: Column | None = None
@@ -61,19 +68,30 @@ class BucketedState:
 
         Returns the given rows as they were stored, to spare the caller computing them again.
         """
-        contents = self._contents(version - 1)
-        changed = self._write(rows, version, "changes", F.lit(remove_if).eqNullSafe(True))
+        if not self._is_complete(version):
+            self._write(rows, version, "changes", F.lit(remove_if).eqNullSafe(True))
+            self._complete(version)
+        changed = self._written(version, "changes")
+        return self._parts(changed, changed).select(self.schema.names)
+
+    def _complete(self, version: int) -> None:
+        """List a version's changes after the earlier ones, and compact the buckets they crowd."""
+        contents, changed = self._contents(version - 1), self._written(version, "changes")
         for bucket, folders in changed.items():
             contents[bucket] = contents.get(bucket, []) + folders
         if crowded := [bucket for bucket in changed if len(contents[bucket]) >= self.max_parts]:
             current = self._current(self._parts(contents, crowded))
-            contents |= dict.fromkeys(crowded, [])
-            contents |= self._write(current, version, "compacted", F.lit(False))
+            self._write(current, version, "compacted", F.lit(False))
+            contents |= dict.fromkeys(crowded, []) | self._written(version, "compacted")
         files.write_text(self.spark, self._list_of(version), json.dumps(contents))
-        return self._parts(changed, changed).select(self.schema.names)
+        files.mark_complete(self.spark, f"{self.folder}/{version:012d}")
+
+    def _is_complete(self, version: int) -> bool:
+        return files.is_complete(self.spark, f"{self.folder}/{version:012d}")
 
     def _bucket(self) -> Column:
-        return F.expr(f"pmod({self.bucket_by} DIV {self.ids_per_bucket}, {self.buckets})")
+        stretch = f"coalesce({self.bucket_by}, 0) DIV {self.ids_per_bucket}"
+        return F.expr(f"pmod({stretch}, {self.buckets})")
 
     def _list_of(self, version: int) -> str:
         return f"{self.folder}/{version:012d}/buckets.json"
@@ -96,8 +114,7 @@ class BucketedState:
         latest = latest_per_key(parts, [self.key], "_version")
         return latest.where("NOT _removed").select(self.schema.names)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, removed: Column) -> Contents:
-        part = f"{version:012d}/{kind}"
+    def _write(self, rows: DataFrame, version: int, kind: str, removed: Column) -> None:
         added = {
             "_version": F.lit(version).cast(LONG),
             "_removed": removed,
@@ -106,6 +123,9 @@ class BucketedState:
         typed = (F.col(column.name).cast(column.dataType) for column in self.schema)
         stored = rows.withColumns(added).select(*typed, *added).hint("rebalance", "bucket")
         writer = stored.write.partitionBy("bucket").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.folder}/{part}", mode="overwrite")
+        writer.parquet(f"{self.folder}/{version:012d}/{kind}", mode="overwrite")
+
+    def _written(self, version: int, kind: str) -> Contents:
+        part = f"{version:012d}/{kind}"
         written = files.names_in(self.spark, f"{self.folder}/{part}", "bucket=*")
         return {bucket: [part] for bucket in written}
