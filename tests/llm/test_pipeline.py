@@ -49,7 +49,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert removed == [list(range(40, 65)), [3, 70, 71], [72], []]
 
     final = {row.doc_id: row for row in docs.collect()}
-    assert final[73].text.endswith(" <SECRET>") and final[73].n_chars == len(final[73].text)
+    assert final[73].text.endswith(" password=<SECRET>")
+    assert final[73].n_chars == len(final[73].text)
     assert all(final[n].text == texts[n] for n in range(40))
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     words = [sum(len(row.text.split()) for row in rows) for rows in (mixed, final.values())]
