@@ -72,6 +72,12 @@ def test_risks_are_sharp_calibrated_saved_and_blind_to_later_outcomes(
     assert unordered(blind.drop(model.outcome)) == unordered(scored.drop(model.outcome))
 
 
+def test_the_fit_stays_stable_on_more_bookings(spark, sample_data, tmp_path):
+    risks.no_show_model(spark, str(sample_data / "sf0.1"), output=str(tmp_path))
+    (report,) = stored_quality(spark, str(tmp_path)).read().collect()
+    assert report.auc >= 0.70 and abs(report.mean_risk - report.observed_rate) <= 0.05
+
+
 def largest_error(scorecard, rows, label):
     scored = scorecard.scored(rows, "guess", row_id="size")
     return scored.agg(F.max(F.abs(F.col("guess") - label))).first()[0]

@@ -15,8 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,16 @@ Family = Literal["binomial", "gaussian"]
 _MISSING = "(missing)"
 # A ridge penalty worth this many rows keeps the weights of rare levels small.
 _PRIOR_ROWS = {"binomial": 20.0, "gaussian": 2.0}
-_PENALTY = 1e-6
+_PENALTY, _TOLERANCE, _MAX_STEPS = 0.1, 1e-3, 30
+# The expected label, its variance and the loss, at the score s.
+_LIKELIHOOD = {
+    "binomial": (
+        "1 / (1 + exp(-s))",
+        "0.5 / (1 + cosh(s))",
+        "greatest(s, 0) + log1p(exp(-abs(s))) - _label * s",
+    ),
+    "gaussian": ("s", "1", "(_label - s) * (_label - s) / 2"),
+}
 # Tasks add up floats in no fixed order. Rounding the weights hides that, so scores are repeatable.
 _WEIGHT_DECIMALS = 5
 
@@ -145,16 +153,31 @@ def _level_steps(cells: DataFrame, family: Family, categories: Sequence[str]) ->
 def _regression(
     cells: DataFrame, family: Family, inputs: Mapping[str, Column]
 ) -> tuple[float, dict[str, float]]:
-    """The constant, and the multiple of each input, that are best added to the cells' scores."""
-    model = GeneralizedLinearRegression(
-        family=family,
-        labelCol="_label",
-        weightCol="_rows",
-        offsetCol="_score",
-        regParam=_PENALTY,
-        tol=10**-_WEIGHT_DECIMALS,
-    ).fit(cells.withColumn("features", array_to_vector(F.array(*inputs.values()))))
-    fitted = (model.intercept, *model.coefficients)
+    """The constant, and the multiple of each input, that are best added to the cells' scores.
+
+    Newton's method starts from the scores as they are. A step that raises the loss is halved.
+    """
+    names = [f"x{place}" for place in range(len(inputs) + 1)]
+    terms = cells.withColumns(dict(zip(names, [F.lit(1.0), *inputs.values()], strict=True)))
+    expected, variance, loss = _LIKELIHOOD[family]
+    slope = ", ".join(f"sum(_rows * (_label - {expected}) * {x})" for x in names)
+    curve = ", ".join(f"sum(_rows * {variance} * {x} * {y})" for x in names for y in names)
+    fitted, step, lowest = np.zeros(len(names)), np.zeros(len(names)), math.inf
+    for _ in range(_MAX_STEPS):
+        tried = fitted + step
+        score = F.expr(" + ".join(["_score", *(f"{x} * {w:.17e}" for x, w in zip(names, tried))]))
+        sums = terms.withColumn("s", score).selectExpr(
+            f"sum(_rows * ({loss}))", f"array({slope})", f"array({curve})"
+        )
+        total, gradient, hessian = map(np.array, sums.first())
+        if (total := total + _PENALTY * tried @ tried / 2) <= lowest:
+            fitted, lowest = tried, total
+            hessian = hessian.reshape(len(names), -1) + _PENALTY * np.eye(len(names))
+            step = np.linalg.solve(hessian, gradient - _PENALTY * fitted)
+        else:
+            step /= 2
+        if np.abs(step).max() < _TOLERANCE:
+            break
     shift, *gains = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted)
     return shift, dict(zip(inputs, gains, strict=True))
 
