@@ -13,6 +13,8 @@ from wardledger.llm.queries import benchmark_contamination
 
 QUESTION = "Which river flows through the old town of Straßburg, and where?"
 
+either_way = pytest.mark.parametrize("limit", [1 << 20, 0], ids=["broadcast", "joined"])
+
 
 def benchmark(spark, *items):
     ids, texts = zip(*items) if items else ((), ())
@@ -35,7 +37,8 @@ def test_bit_parallel_distance_equals_the_table():
         assert fewest_edits(pattern, text) == plain_fewest_edits(pattern, text)
 
 
-def test_a_worked_example_with_odd_rows(spark):
+@either_way
+def test_a_worked_example_with_odd_rows(spark, limit):
     items = benchmark(
         spark, (1, QUESTION), (1, QUESTION), (2, None), (3, "?!"), (None, "river"), (4, "今天天气很好")
     )
@@ -52,11 +55,12 @@ def test_a_worked_example_with_odd_rows(spark):
         9: "他说今天天气真好。",
     }
     expected = dict.fromkeys(texts, []) | {0: [(1, 0)], 1: [(1, 0)], 2: [(1, 2)], 8: [(1, 0)]}
-    assert leaks_by_id(corpus(spark, texts), with_clashes(items)) == expected | {9: [(4, 1)]}
+    found = leaks_by_id(corpus(spark, texts), with_clashes(items), broadcast_bytes=limit)
+    assert found == expected | {9: [(4, 1)]}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 600])
-def test_no_occurrence_is_missed_however_the_benchmark_is_sliced(spark, broadcast_bytes):
+@either_way
+def test_no_occurrence_is_missed(spark, limit):
     items = {n: prose(n, 4 + 3 * n, 12) for n in range(12)}
     texts = {
         n: f"{prose(-n, n % 9, 12)} {edited(items[2 + n % 10], n, n % 7)} {prose(7 * n, n % 5, 12)}"
@@ -71,12 +75,21 @@ def test_no_occurrence_is_missed_however_the_benchmark_is_sliced(spark, broadcas
         for doc_id, text in texts.items()
     }
     table = benchmark(spark, *items.items())
-    assert leaks_by_id(corpus(spark, texts), table, broadcast_bytes=broadcast_bytes) == expected
-    kept = drop_contaminated(corpus(spark, texts), table, broadcast_bytes=broadcast_bytes)
-    assert "Exchange" not in plan_of(kept)
+    assert leaks_by_id(corpus(spark, texts), table, broadcast_bytes=limit) == expected
+    kept = drop_contaminated(corpus(spark, texts), table, broadcast_bytes=limit)
+    assert "Exchange" not in plan_of(kept).replace("BroadcastExchange", "")
     assert [row[0] for row in unordered(kept)] == [n for n in texts if not expected[n]]
 
 
+def test_a_joined_benchmark_with_a_hot_item_and_a_text_that_holds_all(spark, as_if_large):
+    items = {n: prose(n, 40) for n in range(1, 2000)}
+    texts = {n: f"{prose(-n, 3)} {QUESTION}" for n in range(1, 4000)}
+    documents = corpus(spark, texts | {0: " ".join(items.values())})
+    table = benchmark(spark, (0, QUESTION), *items.items())
+    expected = [(0, item_id, 0) for item_id in items] + [(doc_id, 0, 0) for doc_id in texts]
+    assert unordered(find_leaks(documents, table, broadcast_bytes=1000)) == expected
+
+
 def test_the_sample_documents(spark, medium):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.casefold()))
@@ -91,10 +104,14 @@ def test_the_sample_documents(spark, medium):
     assert verbatim and {row.doc_id for row in rows if row.fewest_edits == 0} == verbatim
 
 
-def test_clean_rows_stay_as_they_are(spark):
-    rows = [(1, QUESTION, "a"), (2, "clean", None), (2, "clean", None), (None, None, "b")]
-    documents = with_clashes(corpus(spark, rows))
-    kept = drop_contaminated(documents, benchmark(spark, (1, QUESTION)))
-    assert unordered(kept) == unordered(documents.where("doc_id IS DISTINCT FROM 1"))
-    assert unordered(drop_contaminated(documents, benchmark(spark))) == unordered(documents)
-    assert drop_contaminated(corpus(spark, []), benchmark(spark, (1, QUESTION))).collect() == []
+@either_way
+def test_clean_rows_stay_as_they_are(spark, limit):
+    def kept(documents, *items):
+        table = benchmark(spark, *items)
+        return unordered(drop_contaminated(documents, table, broadcast_bytes=limit))
+
+    clean = [(1, "same id", "a"), (2, "clean", None), (2, "clean", None), (None, None, "b")]
+    documents = with_clashes(corpus(spark, [(1, QUESTION, "a"), (None, QUESTION, "a"), *clean]))
+    assert kept(documents, (1, QUESTION)) == unordered(with_clashes(corpus(spark, clean)))
+    assert kept(documents) == kept(documents, (1, "?!")) == unordered(documents)
+    assert kept(corpus(spark, []), (1, QUESTION)) == []

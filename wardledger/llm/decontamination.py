@@ -2,7 +2,7 @@
 
 An item that may be k edits away is cut into k + 1 pieces. The edits can't touch them all, so every
 occurrence holds one piece exactly. Pieces are looked up by hash, and the words around each hit are
-checked with Myers' bit-parallel edit distance. The documents are never shuffled.
+checked with Myers' bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -11,18 +11,19 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
 from wardledger.llm.corpus import identified_texts, text_or_empty
-from wardledger.operators.stacking import stack
-from wardledger.sources.workspace import materialize
+from wardledger.operators.joins import lookup, narrowed_to
+from wardledger.sources.workspace import materialize, materialize_measured
 
 BROADCAST_BYTES = 16 << 20
 
@@ -33,6 +34,10 @@ _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _FILTER_BITS = 20
 _ITEM_OVERHEAD = 64
 
+# A joined benchmark sends a bitmap of 16 MB ahead, and its items meet a text in bundles of 256 KB.
+_BITMAP_WORDS = 1 << 21
+_BUNDLE_BYTES = 1 << 18
+
 
 def find_leaks(
     documents: DataFrame,
@@ -47,18 +52,19 @@ def find_leaks(
     inserted, deleted or replaced. Case, punctuation and spacing make no difference, and in scripts
     without spaces each character is a word.
 
-    The benchmark is measured and cut into slices of about ``broadcast_bytes``. A task holds one
-    slice, so the documents are read once for each.
+    The benchmark is measured first. Up to ``broadcast_bytes`` it goes to every task, and the
+    documents are read once and never shuffled. A larger one is joined with them by its pieces,
+    which reads them twice and gives the same rows.
 
     A null or empty text holds nothing, and an item without words is never held. Rows and items
     without an id are left out, repeated ones count once, and other columns are ignored.
     """
-    texts = identified_texts(documents)
-    found = stack(
-        texts.select("doc_id", F.inline_outer(leaks))
-        for leaks in _leaks_by_slice(benchmark, error_rate, broadcast_bytes)
-    )
-    return found.dropna().groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    texts, items, rate = identified_texts(documents), _items(benchmark), _exact_rate(error_rate)
+    if _size_of(items) <= broadcast_bytes:
+        found = texts.select("doc_id", F.inline_outer(_held_items(items, rate))).dropna()
+    else:
+        found = _joined_leaks(texts, items, rate)
+    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def drop_contaminated(
@@ -69,9 +75,13 @@ def drop_contaminated(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in whose text ``find_leaks`` finds nothing. Each is judged by itself."""
-    for number, leaks in enumerate(_leaks_by_slice(benchmark, error_rate, broadcast_bytes)):
-        documents = (materialize(documents) if number else documents).where(F.size(leaks) == 0)
-    return documents
+    items, rate = _items(benchmark), _exact_rate(error_rate)
+    if _size_of(items) <= broadcast_bytes:
+        return documents.where(F.size(_held_items(items, rate)) == 0)
+    row_key = F.xxhash64(documents["doc_id"], documents["text"])
+    texts = documents.select(row_key.alias("doc_id"), text_or_empty().alias("text"))
+    leaking = materialize(_joined_leaks(texts, items, rate).select("doc_id").distinct())
+    return documents.join(leaking, row_key == leaking["doc_id"], "anti")
 
 
 def fewest_edits(pattern: Sequence[int], text: Iterable[int]) -> int:
@@ -97,19 +107,26 @@ def fewest_edits(pattern: Sequence[int], text: Iterable[int]) -> int:
     return fewest
 
 
-def _leaks_by_slice(benchmark: DataFrame, error_rate: float, slice_bytes: int) -> Iterator[Column]:
-    """For each slice of the benchmark, the array of its items that the column ``text`` holds."""
+def _exact_rate(error_rate: float) -> Fraction:
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
-    rate = Fraction(error_rate).limit_denominator(1_000_000)
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 1
-    slices = math.ceil(size / slice_bytes)
-    for number in range(slices):
-        yield _leaks_of_slice(items.where(F.pmod(F.xxhash64("item_id"), slices) == number), rate)
+    return Fraction(error_rate).limit_denominator(1_000_000)
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), "text").dropna()
+
 
+def _item_bytes() -> Column:
+    return F.octet_length("text") + _ITEM_OVERHEAD
 
-def _leaks_of_slice(items: DataFrame, rate: Fraction) -> Column:
+
+def _size_of(items: DataFrame) -> int:
+    return items.agg(F.sum(_item_bytes())).first()[0] or 0
+
+
+def _held_items(items: DataFrame, rate: Fraction) -> Column:
+    """The array of those items of a small benchmark that the column ``text`` holds."""
     shared = items.sparkSession.sparkContext.broadcast(items.distinct().toArrow())
 
     @F.arrow_udf("ARRAY<STRUCT<item_id: BIGINT, edits: INT>>")
@@ -122,6 +139,85 @@ def _leaks_of_slice(items: DataFrame, rate: Fraction) -> Column:
     return leaks(text_or_empty())
 
 
+def _joined_leaks(texts: DataFrame, items: DataFrame, rate: Fraction) -> DataFrame:
+    """The leaks of a benchmark of any size. A text meets only the items that it has a piece of."""
+    items = materialize(items.distinct())
+    suspects = _piece_hits(texts, items, rate)
+    bytes_so_far = F.sum(_item_bytes()).over(Window.partitionBy("doc_id").orderBy("item_id"))
+    bundles = (
+        lookup(suspects, items, "item_id", row_id="doc_id", how="inner")
+        .withColumn("bundle", F.floor(bytes_so_far / _BUNDLE_BYTES))
+        .groupBy("doc_id", "bundle")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+    # Spark's size estimate overlooks how often an item is repeated, so it must not broadcast them.
+    paired = narrowed_to(texts, suspects, "doc_id").join(bundles.hint("merge"), "doc_id")
+    return paired.mapInArrow(
+        partial(_verified, rate=rate), "doc_id BIGINT, item_id BIGINT, edits INT"
+    )
+
+
+def _piece_hits(texts: DataFrame, items: DataFrame, rate: Fraction) -> DataFrame:
+    """The stored pairs of ``doc_id`` and ``item_id`` in which the text holds a piece of the item.
+
+    Each piece sets one bit of a bitmap, which keeps most word runs out of the join. It has a fixed
+    size, so a larger benchmark lets more of them through, but none that matters is held back.
+    """
+    pieces, measured = materialize_measured(
+        items.mapInArrow(partial(_listed, rate=rate), "piece BIGINT, item_id BIGINT, words BIGINT"),
+        lengths=F.collect_set("words"),
+    )
+    filled = (
+        pieces.groupBy(F.pmod(F.shiftright("piece", 6), _BITMAP_WORDS).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(piece & 63))) AS bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    shared, lengths = texts.sparkSession.sparkContext.broadcast(bitmap), measured["lengths"]
+    runs = texts.mapInArrow(
+        lambda batches: _likely_pieces(batches, lengths, shared.value),
+        "doc_id BIGINT, piece BIGINT",
+    )
+    hits = lookup(materialize(runs), pieces, "piece", row_id="doc_id", how="inner")
+    return materialize(hits.select("doc_id", "item_id").distinct())
+
+
+def _listed(batches: Iterator[pa.RecordBatch], rate: Fraction) -> Iterator[pa.RecordBatch]:
+    """The hash of each piece, with its item and its number of words."""
+    for items in (batch[chunk] for batch in batches for chunk in arrays.chunks(batch["text"])):
+        for length, (hashes, owners, _) in _Pieces(pa.table(items), rate).by_length.items():
+            columns = {"piece": hashes.view(np.int64), "item_id": items["item_id"].take(owners)}
+            yield pa.record_batch(columns | {"words": np.full(len(hashes), length)})
+
+
+def _likely_pieces(
+    batches: Iterator[pa.RecordBatch], lengths: list[int], bitmap: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of words in each text that have the length and the bit of some piece."""
+    for texts in (batch[chunk] for batch in batches for chunk in arrays.chunks(batch["text"])):
+        words, bounds = _words(texts["text"])
+        for length in lengths:
+            grams = arrays.ngram_hashes(words, length).view(np.int64)
+            places = np.flatnonzero(bitmap[(grams >> 6) % len(bitmap)] >> (grams & 63) & 1)
+            doc_ids = texts["doc_id"].take(np.searchsorted(bounds, places, "right") - 1)
+            runs = pa.table({"doc_id": doc_ids, "piece": grams[places]})
+            yield from _distinct(runs).to_batches()
+
+
+def _verified(batches: Iterator[pa.RecordBatch], rate: Fraction) -> Iterator[pa.RecordBatch]:
+    """The leaks of texts that come with their suspected ``items``."""
+    for texts in (batch[chunk] for batch in batches for chunk in arrays.chunks(batch["text"])):
+        items = _distinct(pa.Table.from_struct_array(texts["items"].flatten()))
+        leaks = pa.array(_Pieces(items, rate).leaks(texts["text"]), _LEAKS)
+        doc_ids = texts["doc_id"].take(leaks.value_parent_indices())
+        yield pa.RecordBatch.from_struct_array(leaks.flatten()).add_column(0, "doc_id", doc_ids)
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.schema.names, use_threads=False).aggregate([])
+
+
 class _Pieces:
     """The pieces of some items, sorted by hash for each length."""
 
