@@ -10,7 +10,7 @@ import pyarrow as pa
 from tests.llm.support import with_clashes
 from tests.support import unordered
 from wardledger.llm.queries import nearest_embeddings
-from wardledger.llm.search import BlockIndex, top_matches
+from wardledger.llm.search import BlockIndex, dealt_by_range, top_matches
 from wardledger.specs import spec_of
 
 
@@ -76,6 +76,12 @@ def test_blocks_without_the_terms_of_a_query_are_never_scored():
     assert index.blocks_scored <= 4
 
 
+def test_neighbouring_ids_share_a_shard(spark):
+    dealt, shards = dealt_by_range(vectors(spark, [(n, [1]) for n in range(6400)]), 640, 64)
+    placed = {(row.vec_id // 64, row.part) for row in dealt.collect()}
+    assert len(placed) == 100 and len({part for _, part in placed}) == shards == 10
+
+
 def test_no_rows(spark):
     assert top_matches(vectors(spark, []), vectors(spark, [(1, [1])])).collect() == []
     assert top_matches(vectors(spark, [(1, [1])]), vectors(spark, [])).collect() == []

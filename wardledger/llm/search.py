@@ -21,6 +21,7 @@ from wardledger.sources.workspace import materialize_measured
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _LONG = np.iinfo(np.int64)
 _FIRST_WAVE = 4
+_BLOCKS_PER_RANGE = 4
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -45,14 +46,15 @@ def top_matches(
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds its own
     id, and equal scores go to the smaller id. A task searches one shard of the candidates for one
-    group of the queries; their sizes have no effect on the result.
+    group of the queries; their sizes have no effect on the result. Shards are dealt whole ranges of
+    ids, so a block holds neighbours and keeps its tight bounds however many shards there are.
 
     Rows with a null id, vector or component take no part, rows with the same id count as one, and
     other columns are ignored. A shorter vector has zeros for the rest. Scores beyond 64 bits stop
     at the largest or smallest long. With fewer than ``k`` candidates, all are returned.
     """
-    queries, groups = _dealt(queries, query_group_size)
-    candidates, shards = _dealt(candidates, shard_size)
+    queries, groups = dealt_by_range(queries, query_group_size, 1)
+    candidates, shards = dealt_by_range(candidates, shard_size, _BLOCKS_PER_RANGE * block_size)
 
     def tiled(rows: DataFrame, own: str, other: str, others: int) -> DataFrame:
         each = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
@@ -124,13 +126,17 @@ class BlockIndex:
         return self.ids[held], _as_longs(queries @ self.vectors[held].T)
 
 
-def _dealt(rows: DataFrame, part_size: int) -> tuple[DataFrame, int]:
-    """The usable rows, each with a ``part`` of about the given size, and the number of parts."""
+def dealt_by_range(rows: DataFrame, part_size: int, width: int) -> tuple[DataFrame, int]:
+    """The usable rows, each with a ``part`` of about the given size, and the number of parts.
+
+    The ids are cut into ranges of the given width, and no range is split.
+    """
     usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     stored, measured = materialize_measured(usable, count=F.count("vector"))
     stored = stored.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
     parts = max(math.ceil(measured["count"] / part_size), 1)
-    return stored.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int")), parts
+    part = F.pmod(F.xxhash64(F.expr(f"vec_id DIV {min(width, part_size)}")), parts)
+    return stored.withColumn("part", part.cast("int")), parts
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, block_size: int) -> pa.Table:
