@@ -19,6 +19,7 @@ _NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 _SHINGLES_PER_SHARD = 1 << 20
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED = 20
+_MOST_HOT_SHINGLES = 1 << 21
 
 # Within its shard a shingle is known by 32 bits. Shingles that share them only look more frequent.
 _POSTING = np.dtype([("shingle", "u4"), ("size", "i4"), ("doc_id", "i8")])
@@ -77,9 +78,10 @@ def candidate_blocks(texts: DataFrame, width: int, threshold: Fraction, total: i
 
 
 def _hot_shingles(texts: DataFrame, width: int, total: int, shards: int) -> HotShingles:
-    """The sorted shingles that would fill half a shard, at most two per shard, and their blocks.
+    """The sorted shingles that would fill half a shard, and their blocks, in 32 MB at most.
 
-    They are told from a sample, which decides how work is split and never what the result is.
+    They are told from a sample, which decides how work is split and never what the result is. If
+    there are more, the least frequent are counted in their shards like all other shingles.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,11 +95,12 @@ def _hot_shingles(texts: DataFrame, width: int, total: int, shards: int) -> HotS
         .agg(F.count("*").alias("seen"), F.min("doc_id").alias("block"))
         .where(F.col("seen") >= max(_MIN_SAMPLED, _SAMPLE_FRACTION * total / shards / 2))
         .orderBy(F.desc("seen"), "shingle")
-        .take(2 * shards)
+        .limit(min(2 * shards, _MOST_HOT_SHINGLES))
+        .toArrow()
     )
-    shingles = np.array([row.shingle for row in found], np.int64).view(np.uint64)
+    shingles = found["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], np.array([row.block for row in found], np.int64)[order]
+    return shingles[order], found["block"].to_numpy()[order]
 
 
 def _flat_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
