@@ -6,11 +6,11 @@ import random
 import pytest
 
 from tests.llm.support import corpus, plain_repeats, prose, stored_texts, with_clashes
-from tests.support import unordered
+from tests.support import plan_of, unordered
+from wardledger.llm.corpus import task_count
 from wardledger.llm.queries import repeated_passages
 from wardledger.llm.repeats import remove_repeats, without_repeats
 from wardledger.llm.suffix_index import SuffixIndex
-from wardledger.operators.skew import find_hot_keys
 
 
 def by_id(result):
@@ -82,8 +82,20 @@ def test_a_passage_in_most_documents_is_split_over_tasks(spark, tmp_path, as_if_
     documents = corpus(spark, texts)
     index = SuffixIndex(spark, str(tmp_path), shards=12, min_length=24)
     index.add(documents)
-    assert find_hot_keys(index.matches().dropna(), ["anchor"], tasks=index.shards)
-    assert by_id(without_repeats(documents, index)) == plain_repeats(texts, 24)
+    cut = without_repeats(documents, index)
+    assert "partial_min" in plan_of(cut)
+    assert by_id(cut) == plain_repeats(texts, 24)
+
+
+def test_a_task_can_take_several_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardledger.llm.corpus._MOST_TASKS", 1)
+    texts = {n: f"{prose(n, 30)} {prose(100 + n % 7, 25)}" for n in range(40)}
+    documents = corpus(spark, texts)
+    index = SuffixIndex(spark, str(tmp_path), shards=50)
+    assert task_count(documents, index.shards) < index.shards
+    for batch in range(2):
+        index.add(documents.where(f"doc_id % 2 = {batch}"))
+    assert by_id(without_repeats(documents, index)) == plain_repeats(texts, 100)
 
 
 def test_levels_merge_like_a_binary_counter_and_the_index_resumes(spark, tmp_path):

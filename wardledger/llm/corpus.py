@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardledger.operators.skew import shuffle_partitions
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_TASKS = 1 << 15
 
 
 def text_or_empty() -> Column:
@@ -33,6 +34,11 @@ def shard_count(rows: DataFrame, total: int | None, per_shard: int) -> int:
     return math.ceil(max(full_shards, min(shuffle_partitions(rows), 64 * full_shards)))
 
 
+def task_count(rows: DataFrame, shards: int) -> int:
+    """A task per shard, as far as Spark can track them. Beyond that, each takes several in turn."""
+    return min(shards, max(shuffle_partitions(rows), _MOST_TASKS))
+
+
 def read_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, for a binary value inside a lambda. Spark would copy it for every element."""
     return F.transform(F.array(value), use)[0]

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from wardledger.llm.arrays import joined_bytes, run_bounds
+from wardledger.llm.corpus import task_count
 
 PACKED = "shard INT, records BINARY"
 
@@ -28,8 +29,8 @@ def pack(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Rows grouped by ``shard``, with a task for each. Hashing would give some tasks several."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    """Rows grouped by ``shard``, dealt to the tasks in turn. Hashing would load them unevenly."""
+    return rows.repartitionById(task_count(rows, shards), "shard").groupBy("shard")
 
 
 def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:

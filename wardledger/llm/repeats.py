@@ -13,12 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
-from wardledger.llm.corpus import identified_texts, read_once, replace_spans, shard_count
+from wardledger.llm.corpus import (
+    identified_texts,
+    read_once,
+    replace_spans,
+    shard_count,
+    task_count,
+)
 from wardledger.llm.suffix_index import BYTES_PER_SHARD, SuffixIndex, sort_depth
-from wardledger.operators.skew import find_hot_keys
-from wardledger.sources.workspace import scratch_path
+from wardledger.operators.joins import lookup
+from wardledger.sources.workspace import materialize_measured, scratch_path
 
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
+_SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED = 20
 
 # ``windows`` windows in a row from byte ``start``. A window is a repeat if its signs sum above 0.
 _RUNS = "doc_id BIGINT, start INT, windows INT, sign INT"
@@ -61,9 +69,9 @@ def without_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     repeats, and they are compared here byte by byte.
     """
     length, found = index.min_length, index.matches()
-    matches = found.where("anchor IS NOT NULL")
+    matches, any_hot = _with_heat(found.where("anchor IS NOT NULL"), index.shards)
     texts = identified_texts(documents).select("doc_id", F.col("text").cast("binary"))
-    suffix = F.struct("anchor", "place", "lead", "windows")
+    suffix = F.struct("anchor", "place", "lead", "windows", "hot")
     suspects = matches.groupBy("doc_id").agg(F.collect_set(suffix).alias("suffixes"))
     cut_out = read_once(
         F.col("text"), lambda text: F.transform("suffixes", lambda s: _stretch(text, s, length))
@@ -73,17 +81,16 @@ def without_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
         .select("doc_id", F.inline(cut_out))
         .where(F.length("bytes") == F.col("windows") + length - 1)
     )
-    hot = find_hot_keys(matches, ["anchor"], tasks=index.shards)
-    ordinary = stretches.where(~hot.contains_row()) if hot else stretches
+    ordinary = stretches.where("NOT hot").drop("hot")
     runs = (
-        ordinary.repartition(index.shards, "anchor")
+        ordinary.repartition(task_count(ordinary, index.shards), "anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(partial(_repeated_windows, length=length), _RUNS)
         .unionByName(_as_runs(found.where("anchor IS NULL")))
     )
-    if hot:
-        firsts = _first_windows(stretches.where(hot.contains_row()), length)
-        runs = runs.unionByName(_as_runs(matches.where(hot.contains_row()))).unionByName(firsts)
+    if any_hot:
+        firsts = _first_windows(stretches.where("hot"), length)
+        runs = runs.unionByName(_as_runs(matches.where("hot"))).unionByName(firsts)
 
     covered = F.arrow_udf(lambda lists: _covered_spans(lists, length), _SPANS)
     removed = runs.groupBy("doc_id").agg(
@@ -102,11 +109,30 @@ def _id_in_range(low: int | None, high: int | None) -> Column:
     return F.coalesce(doc_id >= low, F.lit(True)) & F.coalesce(doc_id < high, F.lit(True))
 
 
+def _with_heat(matches: DataFrame, shards: int) -> tuple[DataFrame, bool]:
+    """Add ``hot``, for the anchors that would fill half a shard, and tell whether there are any.
+
+    They are told from a sample, which decides how work is split and never what the result is. Their
+    number grows with the corpus, so they stay in a table.
+    """
+    counts = matches.select("anchor").sample(_SAMPLE_FRACTION, seed=0).groupBy("anchor").count()
+    limit = counts.agg(F.greatest(F.sum("count") / shards / 2, F.lit(_MIN_SAMPLED))).scalar()
+    hot, measured = materialize_measured(
+        counts.where(F.col("count") >= limit).select("anchor", F.lit(True).alias("hot")),
+        anchors=F.count("*"),
+    )
+    if not measured["anchors"]:
+        return matches.withColumn("hot", F.lit(False)), False
+    marked = lookup(matches, hot, "anchor", row_id="doc_id")
+    return marked.withColumn("hot", F.isnotnull("hot")), True
+
+
 def _stretch(text: Column, suffix: Column, length: int) -> Column:
     """The bytes of all the windows that picked a suffix."""
     start, windows = suffix["place"] - suffix["lead"], suffix["windows"].cast("int")
     return F.struct(
         suffix["anchor"].alias("anchor"),
+        suffix["hot"].alias("hot"),
         start.alias("start"),
         suffix["lead"].cast("int").alias("lead"),
         windows.alias("windows"),
