@@ -28,6 +28,34 @@ def identified_texts(documents: DataFrame, **more: Column) -> DataFrame:
     )
 
 
+def decodable(texts: DataFrame) -> DataFrame:
+    """The rows with U+FFFD for any broken UTF-8 in ``text``, which Spark's readers let through."""
+    return texts.withColumn("text", F.make_valid_utf8("text"))
+
+
+def with_edited_texts(
+    documents: DataFrame,
+    spans: DataFrame,
+    edit: Callable[[Column, Column], Column],
+    length_column: str | None = None,
+) -> DataFrame:
+    """All rows and columns, with ``edit(text, spans)`` as the text of each id that has ``spans``.
+
+    There, ``length_column`` gets the new number of characters, if the rows have it.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    row = F.col("row").withField("text", F.col("edited"))
+    if length_column in documents.columns:
+        length = F.length("edited").cast(documents.schema[length_column].dataType)
+        row = row.withField(length_column, length)
+    return (
+        rows.join(spans, "doc_id", "left")
+        .withColumn("edited", F.when(F.isnotnull("spans"), edit(F.col("row.text"), F.col("spans"))))
+        .select(F.when(F.isnull("edited"), F.col("row")).otherwise(row).alias("row"))
+        .select("row.*")
+    )
+
+
 def shard_count(rows: DataFrame, total: int | None, per_shard: int) -> int:
     """Enough shards to keep each within ``per_shard``, and one per task unless they'd be tiny."""
     full_shards = (total or 1) / per_shard

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.llm.corpus import identified_texts, replace_spans
+from wardledger.llm.corpus import decodable, identified_texts, replace_spans, with_edited_texts
 from wardledger.operators.joins import lookup
 from wardledger.sources.workspace import materialize
 
@@ -66,11 +66,12 @@ def find_secrets(
     ``example_owners`` owners on, ``placeholder`` for obvious fillers, and otherwise ``live``.
     ``owner`` and ``repository`` name columns.
 
-    A null text is empty, and all null owners, or repositories of one owner, count as one. Rows
-    without an id are left out, a repeated row counts once, and other columns are ignored.
+    A null text is empty, and broken UTF-8 reads as U+FFFD. All null owners, or repositories of one
+    owner, count as one. Rows without an id are left out, a repeated row counts once, and other
+    columns are ignored.
     """
     texts = identified_texts(documents, owner=F.col(owner), repository=F.col(repository))
-    candidates = materialize(_candidates(texts, rules))
+    candidates = materialize(_candidates(decodable(texts), rules))
     spread = (
         candidates.select("fingerprint", "owner", "repository")
         .distinct()
@@ -106,14 +107,11 @@ def redact_secrets(
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
-    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    masked = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans"), mask))
-    rows = rows.join(spans, "doc_id", "left").withColumn("row", masked)
-    if length_column in documents.columns:
-        unchanged = F.col("row")[length_column]
-        length = F.when(F.isnull("spans"), unchanged).otherwise(F.length("row.text"))
-        rows = rows.withColumn("row", F.col("row").withField(length_column, length))
-    return rows.select("row.*")
+
+    def masked(text: Column, secrets: Column) -> Column:
+        return replace_spans(F.make_valid_utf8(text), secrets, mask)
+
+    return with_edited_texts(documents, spans, masked, length_column)
 
 
 def _candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
-from wardledger.llm.corpus import identified_texts, text_or_empty
+from wardledger.llm.corpus import decodable, identified_texts, text_or_empty
 from wardledger.operators.joins import lookup, narrowed_to
 from wardledger.sources.workspace import materialize, materialize_measured
 
@@ -56,8 +56,9 @@ def find_leaks(
     documents are read once and never shuffled. A larger one is joined with them by its pieces,
     which reads them twice and gives the same rows.
 
-    A null or empty text holds nothing, and an item without words is never held. Rows and items
-    without an id are left out, repeated ones count once, and other columns are ignored.
+    A null or empty text holds nothing, an item without words is never held, and broken UTF-8 parts
+    words like punctuation. Rows and items without an id are left out, repeated ones count once, and
+    other columns are ignored.
     """
     texts, items, rate = identified_texts(documents), _items(benchmark), _exact_rate(error_rate)
     if _size_of(items) <= broadcast_bytes:
@@ -114,7 +115,7 @@ def _exact_rate(error_rate: float) -> Fraction:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    return benchmark.select(F.col("item_id").cast("long"), "text").dropna()
+    return decodable(benchmark.select(F.col("item_id").cast("long"), "text").dropna())
 
 
 def _item_bytes() -> Column:
@@ -136,12 +137,12 @@ def _held_items(items: DataFrame, rate: Fraction) -> Column:
             found = [row for chunk in arrays.chunks(texts) for row in pieces.leaks(texts[chunk])]
             yield pa.array(found, _LEAKS)
 
-    return leaks(text_or_empty())
+    return leaks(F.make_valid_utf8(text_or_empty()))
 
 
 def _joined_leaks(texts: DataFrame, items: DataFrame, rate: Fraction) -> DataFrame:
     """The leaks of a benchmark of any size. A text meets only the items that it has a piece of."""
-    items = materialize(items.distinct())
+    texts, items = decodable(texts), materialize(items.distinct())
     suspects = _piece_hits(texts, items, rate)
     bytes_so_far = F.sum(_item_bytes()).over(Window.partitionBy("doc_id").orderBy("item_id"))
     bundles = (

@@ -152,14 +152,15 @@ def personal_data_spans(
 
     Within a kind, matches are leftmost and do not overlap, and one that fails is not tried again in
     part. Places are code points, the end excluded. With the defaults, no context can dismiss a
-    valid email, IP address, card, phone number or IBAN. A null or empty text has no spans.
+    valid email, IP address, card, phone number or IBAN. A null or empty text has no spans, and
+    broken UTF-8 reads as U+FFFD.
     """
 
     @F.arrow_udf(SPANS)
     def personal_data(texts: pa.Array) -> pa.Array:
         return pa.array(_spans_of(texts, recognizers, min_score), _SPANS)
 
-    return personal_data(text)
+    return personal_data(F.make_valid_utf8(text))
 
 
 def redact_personal_data(
@@ -167,7 +168,7 @@ def redact_personal_data(
 ) -> Column:
     """The text with its ``personal_data_spans`` replaced by tags such as ``<EMAIL>``.
 
-    Spans that overlap get the tag of the first. A null text stays null.
+    Spans that overlap get the tag of the first. Null stays null, and broken UTF-8 becomes U+FFFD.
     """
 
     @F.arrow_udf("string")
@@ -176,7 +177,7 @@ def redact_personal_data(
         masked = [_masked(text.as_py(), spans) if spans else None for text, spans in found]
         return pc.coalesce(pa.array(masked, texts.type), texts)
 
-    return redacted(text)
+    return redacted(F.make_valid_utf8(text))
 
 
 def _spans_of(texts: pa.Array, recognizers: Sequence[Recognizer], least: float) -> list[list[Span]]:

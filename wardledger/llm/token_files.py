@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
-from wardledger.llm.corpus import identified_texts
+from wardledger.llm.corpus import decodable, identified_texts
 from wardledger.operators.running import RunningMax, RunningSum, running
 from wardledger.operators.skew import shuffle_partitions
 from wardledger.sources.workspace import materialize
@@ -131,8 +131,8 @@ def write_token_files(
 
     Returns the stored list of the files: ``path``, ``length`` and the ``doc_ids`` in their order. A
     file is named after its content and appears only when complete, so a retried task does no harm.
-    Text that spells a special token is ordinary text. A null text is an empty document, a repeated
-    row is written again, and rows without an id are left out.
+    Text that spells a special token is ordinary text. A null text is an empty document, broken
+    UTF-8 reads as U+FFFD, a repeated row is written again, and rows without an id are left out.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     pattern, separator, token_type = vocabulary.pattern, vocabulary.separator, vocabulary.token_type
@@ -156,7 +156,7 @@ def write_token_files(
                 file = {"path": path, "length": len(content), "doc_ids": doc_ids}
                 yield pa.RecordBatch.from_pylist([file])
 
-    texts = identified_texts(documents)
+    texts = decodable(identified_texts(documents))
     return materialize(texts.mapInArrow(write, "path STRING, length BIGINT, doc_ids ARRAY<BIGINT>"))
 
 
