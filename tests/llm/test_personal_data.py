@@ -45,6 +45,11 @@ def spans_of(spark, *texts):
     return [[tuple(span) for span in spans] for _, spans in sorted(found.collect())]
 
 
+def redacted_texts(spark, texts):
+    documents = corpus(spark, enumerate(texts))
+    return dict(tuples(documents.select("text", redact_personal_data(F.col("text")))))
+
+
 def test_spans_equal_plain_matching_on_sample_and_hostile_texts(spark, small):
     draw = random.Random(1)
     parts = ["a", "b.c", "@", "@d.e", ".", "_", "-", " ", "+", "+1", "(", "𠀋", "1.2", "0255", "256"]
@@ -79,6 +84,30 @@ def test_checksums_confirm_and_context_adjusts(spark):
     ]
 
 
+def test_what_follows_a_number_does_not_hide_it(spark):
+    expected = {
+        "BE68 5390 0754 7034 2024": "<IBAN> 2024",
+        "ES91 2100 0418 4502 0005 1332 100 EUR": "<IBAN> 100 EUR",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S.": "<IBAN>.",
+        "BE69 5390 0754 7034 2024": "BE69 5390 0754 7034 2024",
+        "4111 1111 1111 1111 12/26 123": "<DATED_CARD> 12/26 123",
+        "4111 1111 1111 1112 12/26": "4111 1111 1111 1112 12/26",
+    }
+    assert redacted_texts(spark, expected) == expected
+
+
+def test_local_phones_and_long_addresses_are_told_from_their_look_alikes(spark):
+    code = "at 12:30:45, x[1::2], Face::add and 00:1a:2b:3c:4d:5e"
+    expected = {
+        "Call (212) 555-0199 or 212.555.0198": "Call <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "lot 212-555-0199": "lot 212-555-0199",
+        "from 2001:db8::8a2e:370:7334: refused": "from <IPV6>: refused",
+        code: code,
+    }
+    assert redacted_texts(spark, expected) == expected
+    assert spans_of(spark, "Call +1 (212) 555-0199") == [[("phone", 5, 22, 0.95)]]
+
+
 def test_very_long_runs_take_linear_time(spark):
     tail = " a@b.co 1.2.3.4 +1 555 010 0199"
     found = spans_of(spark, "a" * 10**6 + tail, "7" * 10**6 + ".1.1.1" + tail, "1 " * 10**6 + tail)

@@ -6,6 +6,7 @@ Every pattern takes time in proportion to the text, however hostile that is.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -27,6 +28,28 @@ _CONTEXT_BEFORE, _CONTEXT_AFTER = 48, 16
 _SUPPORT, _DOUBT = 0.3, 0.2
 _WORD = re.compile(r"[^\W\d_]+")
 
+# The length of an IBAN without spaces, and the countries that use it (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 class Recognizer(NamedTuple):
     """How to find one kind of personal data."""
@@ -76,6 +99,15 @@ def is_ip_address(text: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
+def is_ipv6_address(text: str) -> bool:
+    """A well-formed address of three groups or more. Shorter ones are mostly code, as ``1::2``."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return len(text.replace(":", " ").split()) >= 3
+
+
 def is_social_security_number(text: str) -> bool:
     area, group, serial = text.split("-")
     return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
@@ -85,6 +117,16 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _iban_pattern() -> str:
+    """A known country's IBAN ends at its length, whatever follows. Others end with their groups."""
+    known = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+    return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(known)}|{other})\b"
+
+
 RECOGNIZERS = (
     # A word without a domain is matched as well and then refused, so that it is read only once.
     Recognizer(
@@ -126,13 +168,41 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        _iban_pattern(),
         is_iban,
         0.8,
         "iban account bank transfer",
         "example sample test",
     ),
-    # Without a checksum, such a number counts only where its context supports it.
+    # The pattern for cards takes the month of an expiry date for two more digits, and then fails.
+    Recognizer(
+        "dated_card",
+        r"[0-9] [01][0-9]/[0-9]{2}",
+        r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?= [01][0-9]/[0-9]{2})",
+        is_card_number,
+        0.7,
+        "card credit debit visa mastercard cvv",
+        "isbn imei order tracking test",
+    ),
+    Recognizer(
+        "ipv6",
+        r":[0-9A-Fa-f]{0,4}:",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!:?\w)",
+        is_ipv6_address,
+        0.6,
+        "ip ipv address host client login",
+        "example fingerprint",
+    ),
+    # Without a checksum, these numbers count only where their context supports them.
+    Recognizer(
+        "local_phone",
+        r"[0-9]{3}[ .-][0-9]{4}",
+        r"(?<![\w+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        lambda text: _digits(text)[0] > "1",
+        0.3,
+        "phone tel telephone call mobile fax",
+        "example part order serial",
+    ),
     Recognizer(
         "ssn",
         r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
