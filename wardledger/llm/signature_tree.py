@@ -63,7 +63,7 @@ def spanning_links(
         levels.append(levels[-1].parents())
     at_once = max(_WORDS_AT_ONCE // max(levels[0].bitmap.shape[1], 32), 1)
 
-    group = np.arange(len(sets))
+    group, members = np.arange(len(sets)), {index: [index] for index in range(len(sets))}
     pending = [(len(levels) - 1, np.zeros((2, 1), np.int64))]
     while pending:
         height, pairs = pending.pop()
@@ -77,7 +77,9 @@ def spanning_links(
             continue
         for a, b in pairs.T.tolist():
             if group[a] != group[b] and _similar(sets[a], sets[b], threshold):
-                group[group == group[b]] = group[a]
+                smaller, larger = sorted((group[a], group[b]), key=lambda name: len(members[name]))
+                group[members[smaller]] = larger
+                members[larger] += members.pop(smaller)
                 yield order[a], order[b]
 
 
