@@ -4,12 +4,13 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, plain_repeats, prose, stored_texts, with_clashes
 from tests.support import plan_of, unordered
 from wardledger.llm.corpus import task_count
 from wardledger.llm.queries import repeated_passages
-from wardledger.llm.repeats import remove_repeats, without_repeats
+from wardledger.llm.repeats import cut_repeats, remove_repeats, without_repeats
 from wardledger.llm.suffix_index import SuffixIndex
 
 
@@ -61,6 +62,21 @@ def test_odd_rows(spark, as_if_large):
     assert result.count() == len(texts) + 1
 
 
+def test_cut_documents_keep_their_columns_and_whole_characters(spark):
+    rows = [(1, "é0123456789𠀋"), (2, "©0123456789𠀌"), (3, "0123456789"), (4, None)]
+    rows += [rows[1], (None, "0123456789")]
+    documents = with_clashes(corpus(spark, rows)).withColumn("n_chars", F.lit(-1))
+    cut = cut_repeats(documents, min_length=10, batches=1, length_column="n_chars")
+    assert cut.dtypes == documents.dtypes
+    assert unordered(cut.select("doc_id", "text", "n_chars")) == [
+        (None, "0123456789", -1),
+        (1, "é0123456789𠀋", -1),
+        *[(2, "©𠀌", 2)] * 2,
+        (3, "", 0),
+        (4, None, -1),
+    ]
+
+
 def test_a_long_copy_with_many_small_changes(spark):
     text = prose(1, 700_000)[:4_000_000]
     changed = "".join(f"{text[start : start + 199]}#" for start in range(0, len(text), 200))

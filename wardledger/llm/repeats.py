@@ -19,6 +19,7 @@ from wardledger.llm.corpus import (
     replace_spans,
     shard_count,
     task_count,
+    with_edited_texts,
 )
 from wardledger.llm.suffix_index import BYTES_PER_SHARD, SuffixIndex, sort_depth
 from wardledger.operators.joins import lookup
@@ -28,6 +29,9 @@ _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED = 20
 
+# The range of the bytes that continue a character in UTF-8.
+_FOLLOWING = b"\x80", b"\xbf"
+
 # ``windows`` windows in a row from byte ``start``. A window is a repeat if its signs sum above 0.
 _RUNS = "doc_id BIGINT, start INT, windows INT, sign INT"
 
@@ -62,6 +66,24 @@ def remove_repeats(documents: DataFrame, *, min_length: int = 100, batches: int
     return without_repeats(texts, index)
 
 
+def cut_repeats(documents: DataFrame, *, length_column: str | None = None, **options) -> DataFrame:
+    """All rows and columns, with what ``remove_repeats`` finds cut out of the text.
+
+    A character that lies only partly in a repeat stays whole, so valid UTF-8 stays valid, and
+    ``length_column``, if the rows have it, gets the new number of characters. A text that repeats
+    throughout becomes empty. Other rows, those with a null id or text among them, stay as they are.
+    """
+    found = remove_repeats(documents, **options).where(F.size("removed") > 0)
+    spans = found.selectExpr("doc_id", "removed AS spans").distinct()
+
+    def cut(text: Column, removed: Column) -> Column:
+        content = text.cast("binary")
+        inner = read_once(content, lambda whole: F.transform(removed, lambda s: _inner(whole, s)))
+        return replace_spans(content, inner, "")
+
+    return with_edited_texts(documents, spans, cut, length_column)
+
+
 def without_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     """``remove_repeats`` for the documents, of all batches, that were added to an index.
 
@@ -109,6 +131,18 @@ def _id_in_range(low: int | None, high: int | None) -> Column:
     return F.coalesce(doc_id >= low, F.lit(True)) & F.coalesce(doc_id < high, F.lit(True))
 
 
+def _inner(content: Column, span: Column) -> Column:
+    """The whole characters within a span of bytes. Each has at most three bytes after its first."""
+
+    def nearest_boundary(place: Column, step: int) -> Column:
+        tried = (place + step * moves for moves in range(4))
+        opening = (F.when(~F.substring(content, p + 1, 1).between(*_FOLLOWING), p) for p in tried)
+        return F.coalesce(*opening, place)
+
+    start, end = nearest_boundary(span["start"], 1), nearest_boundary(span["end"], -1)
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _with_heat(matches: DataFrame, shards: int) -> tuple[DataFrame, bool]:
     """Add ``hot``, for the anchors that would fill half a shard, and tell whether there are any.
 
