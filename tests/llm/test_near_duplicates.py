@@ -16,8 +16,8 @@ from tests.llm.support import (
     stored_texts,
     with_clashes,
 )
-from tests.support import tuples, unordered
-from wardledger.llm import signature_tree
+from tests.support import settings, tuples, unordered
+from wardledger.llm import near_duplicates, signature_tree
 from wardledger.llm.near_duplicates import drop_near_duplicates, similar_groups
 from wardledger.llm.queries import near_duplicate_groups
 from wardledger.llm.shingles import candidate_blocks
@@ -76,6 +76,21 @@ def test_a_large_group_is_cut_into_parts_and_loses_no_link(spark):
     assert unordered(found) == plain_groups(texts, 5, "0.8")
 
 
+def test_a_group_that_fits_one_task_is_still_shared_among_many(spark, monkeypatch):
+    base, seat, seatings = prose(1, 90), near_duplicates._seats, []
+    texts = {n: edited(base, n, 1 if n % 25 else 2) for n in range(300)}
+
+    def recorded(*arguments):
+        seatings.append(seat(*arguments))
+        return seatings[-1]
+
+    monkeypatch.setattr(near_duplicates, "_seats", recorded)
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        found = similar_groups(corpus(spark, texts), part_size=50_000)
+        assert unordered(found) == plain_groups(texts, 5, "0.8")
+    assert max(count for _, count in tuples(seatings[0].groupBy("seat.tile").count())) < 200
+
+
 def test_a_line_in_every_document_makes_no_block_of_them_all(spark):
     texts = {n: f"one common line {prose(n, 4, 10**9)}" for n in range(-24_000, 0)}
     texts |= {5000: "one common line", 5001: "One common line"}

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm import arrays
-from wardledger.llm.corpus import identified_texts, shuffles_released
+from wardledger.llm.corpus import identified_texts, shard_count, shuffles_released
 from wardledger.llm.shingles import candidate_blocks, shingle_sets
 from wardledger.llm.signature_tree import BOTH, LEFT, RIGHT, spanning_links
 from wardledger.operators.graphs import connected_components
@@ -33,8 +33,9 @@ def similar_groups(
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Two documents link if the Jaccard similarity of their ``shingle_sets`` is at least
-    ``threshold``. Shingles are compared by 64-bit hashes. A block of over ``part_size`` shingles is
-    cut into parts, of which a task holds two at most; this has no effect on the result.
+    ``threshold``. Shingles are compared by 64-bit hashes. A block with more than one task's share
+    of the work, or over ``part_size`` shingles, is cut into parts, of which a task holds two at
+    most; this has no effect on the result.
 
     A null text, or one without words, links with nothing. Rows without an id are left out, rows
     with the same id count as one document, and other columns are ignored. No rows give no rows.
@@ -46,9 +47,7 @@ def similar_groups(
     with shuffles_released(documents.sparkSession):
         sets, total = _distinct_sets(texts, width)
         originals = sets.where("doc_id = original").select("doc_id", "n_shingles")
-        members = materialize(
-            candidate_blocks(texts, width, share, total).join(originals, "doc_id")
-        )
+        members = candidate_blocks(texts, width, share, total).join(originals, "doc_id")
         groups = _linked_groups(members, texts, width, share, part_size)
     groups = groups.selectExpr("node AS original", "component")
     return lookup(sets, groups, "original", row_id="doc_id").selectExpr(
@@ -124,12 +123,14 @@ def _linked_groups(
         )
         return materialize(links)
 
+    members, work = materialize_measured(members, shingles=F.sum("n_shingles"))
+    task_share = (work["shingles"] or 1) / shard_count(members, work["shingles"], part_size)
     blocks, measured = materialize_measured(
         members.groupBy("block")
         .agg(
             F.count("*").alias("members"),
             F.min("n_shingles").alias("smallest"),
-            F.least(F.ceil(F.sum("n_shingles") / part_size), F.count("*")).alias("parts"),
+            F.least(F.ceil(F.sum("n_shingles") / task_share), F.count("*")).alias("parts"),
         )
         .where("members > 1"),
         parts=F.max("parts"),
@@ -144,26 +145,32 @@ def _linked_groups(
     groups = connected_components(links)
     if (measured["parts"] or 0) <= 2:
         return groups
-    more = links_within(_outsider_seats(placed.where("parts > 2"), groups, part_size))
+    more = links_within(_outsider_seats(placed.where("parts > 2"), groups, part_size, task_share))
     return groups if more.isEmpty() else connected_components(links.unionByName(more))
 
 
-def _outsider_seats(members: DataFrame, groups: DataFrame, part_size: int) -> DataFrame:
-    """Seats at which all members of a block meet, unless both lie in its main component."""
+def _outsider_seats(
+    members: DataFrame, groups: DataFrame, part_size: int, task_share: float
+) -> DataFrame:
+    """Seats at which all members of a block meet, unless both lie in its main component.
+
+    The outsiders travel to every part of that component, so its parts are no smaller than theirs.
+    """
     labelled = materialize(
         members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
             "block", "doc_id", "n_shingles", "coalesce(component, doc_id) AS component"
         )
     )
-    inside, whole = F.max("size"), F.sum("size")
+    inside, outside = F.max("size"), F.sum("size") - F.max("size")
+    main_size = F.greatest(F.least(outside, F.lit(part_size)), F.lit(task_share))
     mains = (
         labelled.groupBy("block", "component")
         .agg(F.sum("n_shingles").alias("size"))
         .groupBy("block")
         .agg(
             F.max(F.struct("size", "component"))["component"].alias("main"),
-            F.ceil((whole - inside) / part_size).alias("outer_parts"),
-            F.ceil(inside / part_size).alias("main_parts"),
+            F.ceil(outside / part_size).alias("outer_parts"),
+            F.ceil(inside / main_size).alias("main_parts"),
         )
         .where("outer_parts > 0")
     )
