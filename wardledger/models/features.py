Shuffle the rows of visit_feature_table once

Symptom: visit_feature_table wrote 258 MB of shuffle and read 259 MB for 55 MB of input.
Evidence: Totals per patient and day hardly shrank the rows (4.8 to 3.5 million), yet were shuffled for the aggregate (58 MB), the window (84 MB) and the join to the bookings (102 MB).
Fix: Bookings go through the patient's window of running sums together with visits and bills. Only hot accounts are still totalled per day and looked up, so none of them fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 390 s, shuffle 2.78 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.98 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 2772 -> 1174 s, shuffle 16.64 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 5.89 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 584 -> 355 s, shuffle 2.38 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.94 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from wardledger.functions.dates import visit_day
 from wardledger.functions.visits import is_completed, is_no_show
 from wardledger.operators.joins import lookup
+from wardledger.operators.skew import find_hot_keys, shuffle_partitions
 from wardledger.operators.stacking import stack
 from wardledger.schemas import DATE, INT, LONG, TOTAL, layout
 from wardledger.sources.tables import Location, read_tables
 from wardledger.sources.versioned import VersionedTable
-from wardledger.sources.workspace import new_folder
+from wardledger.sources.workspace import materialize, new_folder
 
 VISIT_FEATURES = layout(
     appointment_id=LONG,
@@ -27,45 +31,50 @@ VISIT_FEATURES = layout(
 
 _HISTORY_DAYS = 365
 
+# The kinds of event in a patient's history.
+_BOOKING, _VISIT, _NO_SHOW, _BILL = range(4)
+
 
 def visit_features(appointments: DataFrame, billing: DataFrame) -> DataFrame:
     """``VISIT_FEATURES`` for each appointment.
 
-    Visits and bills are counted per patient and day first. The window then runs over days, of which
-    even the walk-in account has no more than the calendar.
+    A patient's bookings, visits and bills meet in one window, which takes one shuffle and no join.
+    That would put all of a hot account, such as the walk-in one, in one task. So its rows are
+    totalled per day, of which it has no more than the calendar, and its bookings look up their day.
     """
-    bookings = appointments.select(
-        "appointment_id", "patient_id", F.least("booked_on", visit_day()).alias("day")
-    )
-    events = [
-        bookings.drop("appointment_id"),
-        appointments.select("patient_id", visit_day().alias("day"), "visit_status"),
-        billing.select("patient_id", F.col("bill_date").alias("day"), "bill_id", "amount_charged"),
-    ]
-    counts = {
-        "visits_365d": F.count_if(is_completed()),
-        "no_shows_365d": F.count_if(is_no_show()),
-        "bills_365d": F.count("bill_id"),
-        "billed_365d": F.sum("amount_charged"),
+    cutoff = F.least("booked_on", visit_day())
+    events = _events(appointments, billing, cutoff)
+    addends = {
+        "visits_365d": (F.col("kind") == _VISIT).cast(INT),
+        "no_shows_365d": (F.col("kind") == _NO_SHOW).cast(INT),
+        "bills_365d": (F.col("kind") == _BILL).cast(INT),
+        "billed_365d": F.col("amount_charged"),
     }
-    days = (
-        stack(events, any_columns=True)
-        .dropna(subset=["patient_id", "day"])
+    # Hot from an eighth of a task's share on, so that no other account swells its task's sort.
+    accounts = stack(table.select("patient_id") for table in (appointments, billing))
+    hot = find_hot_keys(accounts, ["patient_id"], tasks=4 * shuffle_partitions(accounts))
+    is_hot = hot.contains_row() if hot else F.lit(False)
+
+    # The addends are spelled out after the shuffle, which keeps its rows narrow.
+    ordinary = events.where(~is_hot).repartition("patient_id").withColumns(addends)
+    windowed = _with_history(ordinary, addends).where(F.col("kind") == _BOOKING)
+
+    hot_days = (
+        events.where(is_hot)
         .groupBy("patient_id", "day")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*(F.sum(addend).alias(name) for name, addend in addends.items()))
     )
-    in_order = Window.partitionBy("patient_id").orderBy(F.unix_date("day"))
-    year_before = in_order.rangeBetween(-_HISTORY_DAYS, -1)
-    all_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    last_visit = F.max(F.when(F.col("visits_365d") > 0, F.col("day"))).over(all_before)
-    history = days.select(
-        "patient_id",
-        "day",
-        *(F.coalesce(F.sum(name).over(year_before), F.lit(0)).alias(name) for name in counts),
-        F.datediff("day", last_visit).alias("days_since_visit"),
+    bookings = appointments.select("appointment_id", "patient_id", cutoff.alias("day"))
+    looked_up = lookup(
+        bookings.where(is_hot | F.isnull("patient_id") | F.isnull("day")),
+        materialize(_with_history(hot_days, addends)),
+        ["patient_id", "day"],
+        row_id="appointment_id",
+    )
+    return stack(
+        known.withColumnRenamed("day", "cutoff_date").to(VISIT_FEATURES)
+        for known in (windowed, looked_up)
     )
-    known = lookup(bookings, history, ["patient_id", "day"], row_id="appointment_id")
-    return known.withColumnRenamed("day", "cutoff_date").to(VISIT_FEATURES)
 
 
 def visit_feature_table(
@@ -81,3 +90,40 @@ def visit_feature_table(
     table = VersionedTable(spark, folder, VISIT_FEATURES)
     table.replace(visit_features(*read_tables(spark, source, "appointments", "billing")))
     return table.read()
+
+
+def _events(appointments: DataFrame, billing: DataFrame, cutoff: Column) -> DataFrame:
+    """The bookings, visits, no-shows and bills that have a patient and a day, each with its kind.
+
+    A booking is dated by its cutoff. A bill without an id has no kind, so only its amount counts.
+    """
+    booking = F.lit(_BOOKING), cutoff, F.col("appointment_id")
+    outcome = F.when(is_completed(), _VISIT).when(is_no_show(), _NO_SHOW), visit_day(), F.lit(None)
+    both = F.stack(F.lit(2), *booking, *outcome).alias("kind", "day", "appointment_id")
+    visits = appointments.select("patient_id", both).where(F.isnotnull("kind"))
+    bills = billing.select(
+        "patient_id",
+        F.when(F.isnotnull("bill_id"), _BILL).alias("kind"),
+        F.col("bill_date").alias("day"),
+        "amount_charged",
+    )
+    return stack([visits, bills], any_columns=True).dropna(subset=["patient_id", "day"])
+
+
+def _with_history(rows: DataFrame, summed: Iterable[str]) -> DataFrame:
+    """Turn the ``summed`` columns into totals of the year before, and add ``days_since_visit``.
+
+    A total is the difference of two running sums, as Spark adds up a sliding frame anew each day.
+    """
+    in_order = Window.partitionBy("patient_id").orderBy(F.unix_date("day"))
+    all_before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = in_order.rangeBetween(Window.unboundedPreceding, -_HISTORY_DAYS - 1)
+    # Without a digit to spare, Spark would round the difference of finely stored amounts.
+    money = DecimalType(37, rows.schema["billed_365d"].dataType.scale)
+
+    def running_sum(name: str, frame: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(name).over(frame)).cast(money if name == "billed_365d" else LONG)
+
+    totals = {name: running_sum(name, all_before) - running_sum(name, too_old) for name in summed}
+    last_visit = F.max(F.when(F.col("visits_365d") > 0, F.col("day"))).over(all_before)
+    return rows.withColumns({**totals, "days_since_visit": F.datediff("day", last_visit)})
