@@ -2,12 +2,13 @@
 
 import random
 import re
+import string
 
 import pytest
 
 from tests.llm.support import corpus, prose, stored_texts, with_clashes
 from tests.support import assert_scales, unordered
-from wardledger.llm.licenses import PHRASES, template_matches
+from wardledger.llm.licenses import _WORD, PHRASES, scan_licenses, template_matches
 from wardledger.llm.queries import license_findings
 
 
@@ -85,5 +86,19 @@ def test_the_sample_documents(spark, medium):
     assert {"mit", "apache", "gpl", "cc-by-nc", "proprietary"} <= {row[6] for row in rows}
 
 
+def test_only_ascii_signs_and_spaces_part_words(spark):
+    signs = [*map(chr, range(0x180)), "\u2028", "\u212a", "\U0001f600"]
+    texts = {n: f"mit{sign}license" for n, sign in enumerate(signs)}
+    found = scan_licenses(corpus(spark, texts)).select("doc_id", "n_words", "labels")
+    parting = set(signs[:128]) - set(string.ascii_letters + string.digits)
+    assert unordered(found) == [
+        (n, 2, ["mit"]) if sign in parting else (n, 1, []) for n, sign in enumerate(signs)
+    ]
+
+
+def test_the_word_pattern_has_no_ranges_to_try_in_turn():
+    assert "-" not in _WORD
+
+
 def test_no_rows(spark):
     assert license_findings(spark, {"documents": corpus(spark, [])}).collect() == []

Match words with a table lookup in the license scan

Symptom: license_findings took 289 CPU seconds per GB of documents.
Evidence: The two stages that cut text into words took 67 s and 53 s of JVM CPU on 0.51 GB. Their pattern held four character ranges, which Java tries in turn for every character.
Fix: The same separators are listed one by one, which Java looks up in a table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 726 -> 360 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6500 -> 1543 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.33 GB, longest task 74 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 331 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -61,8 +61,9 @@ TEMPLATES = (
     ("proprietary", "All rights reserved"),
 )
 
-# Digits, letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. The other characters are listed one by one, because
+# Java looks those up in a table, whereas it tries ranges in turn.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # The Kelvin sign and the dotted I would pass for ASCII letters in lower case, so they are replaced.
 _LOWER_TO_ASCII, _OTHER_LETTER = "\u212a\u0130", "\ufffd"
