@@ -7,7 +7,7 @@ import string
 import pytest
 
 from tests.llm.support import corpus, prose, stored_texts, with_clashes
-from tests.support import assert_scales, unordered
+from tests.support import assert_scales, plan_of, unordered
 from wardledger.llm.licenses import _WORD, PHRASES, scan_licenses, template_matches
 from wardledger.llm.queries import license_findings
 
@@ -68,6 +68,13 @@ def test_the_filters_lose_no_match(spark, percent):
     ]
 
 
+def test_only_blocks_with_a_rare_word_of_a_template_are_ranked(spark):
+    texts = {1: "all rights", 2: "rights of all", 3: "All rights reserved"}
+    found = template_matches(corpus(spark, texts), [("proprietary", "All rights reserved")])
+    assert re.search(r"Filter .*arrays_overlap\(words#\d+, \[reserved\]\)", plan_of(found))
+    assert unordered(found.select("doc_id", "containment")) == [(3, 1.0)]
+
+
 def test_the_sample_documents(spark, medium):
     expected = []
     for doc_id, text in stored_texts(medium).items():

Rank only the text blocks that can match a license template

Symptom: license_findings took 214 CPU seconds per GB, a quarter of them in the join with the templates.
Evidence: That stage took 27 s of JVM CPU to turn 2.5 million blocks into 10,421 rows. It ranked, sorted and exploded the words of blocks that hold nothing but common words such as "the" and "of".
Fix: Blocks without a word of any template's prefix are dropped before ranking. They had no partner in the join.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 726 -> 360 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6500 -> 1543 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.33 GB, longest task 74 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 331 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -159,10 +159,17 @@ def template_matches(
         .select(F.inline(F.array(*map(template, sets))))
         .select("*", _prefix("wanted", F.col("needed")).alias("wanted_at", "rank"))
     )
+    prefix_words = {
+        word
+        for number, words in sets.items()
+        for word in sorted(words, key=ranked.index)[: len(words) - needed[number] + 1]
+    }
     order = F.split(F.lit(" ".join(ranked)), " ")
     ranks = F.transform("words", lambda word: F.array_position(order, word).cast("int"))
     block_prefixes = (
         blocks.where(F.size("words") >= least)
+        # Without a word of some template's prefix a block joins nothing, so it isn't ranked.
+        .where(F.arrays_overlap("words", F.lit(sorted(prefix_words))))
         .select("doc_id", "block", F.sort_array(ranks).alias("held"))
         .select("*", _prefix("held", F.lit(least)).alias("held_at", "rank"))
     )
