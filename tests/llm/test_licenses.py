@@ -5,6 +5,7 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, prose, stored_texts, with_clashes
 from tests.support import assert_scales, plan_of, unordered
@@ -107,5 +108,23 @@ def test_the_word_pattern_has_no_ranges_to_try_in_turn():
     assert "-" not in _WORD
 
 
+def test_texts_under_one_id_share_their_templates_but_not_their_words(spark, as_if_large):
+    rows = [(1, "All rights reserved.\n\n\nMIT\n\nLicense"), (1, "a b"), (1, None), (2, ".\n")]
+    assert unordered(license_findings(spark, {"documents": corpus(spark, rows)})) == [
+        (1, 0, 0, None, None, "", "proprietary", 1.0),
+        (1, 2, 0, None, None, "", "proprietary", 1.0),
+        (1, 5, 1, 3, 3, "mit", "mit,proprietary", 1.0),
+        (2, 0, 0, None, None, "", "", 0.0),
+    ]
+
+
+def test_broken_bytes_count_as_letters(spark):
+    # Made up for the test: a first byte without its rest, and a byte that UTF-8 never has.
+    text = F.lit(b"\xf0 a\xffb.\nReleased under the MIT License").cast("string")
+    documents = corpus(spark, {1: ""}).withColumn("text", text)
+    found = license_findings(spark, {"documents": documents})
+    assert unordered(found) == [(1, 7, 1, 5, 5, "mit", "mit", 1.0)]
+
+
 def test_no_rows(spark):
     assert license_findings(spark, {"documents": corpus(spark, [])}).collect() == []
