@@ -7,8 +7,9 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import MANY_TASKS, run_spec, settings, tuples
+from tests.support import MANY_TASKS, assert_matches_spec, run_spec, settings, tuples
 from wardledger.plans.extracts import wide
 from wardledger.plans.extracts.delivery import (
     extract_from_sql_file,
@@ -17,9 +18,11 @@ from wardledger.plans.extracts.delivery import (
 )
 from wardledger.plans.extracts.patient import patient_billing_extract
 from wardledger.plans.extracts.run import full_run
-from wardledger.plans.extracts.verification import check_saved_csv
+from wardledger.plans.extracts.verification import check_saved_csv, verify_extract
 from wardledger.plans.reports.standard import STANDARD_REPORTS
+from wardledger.plans.totals import patient_totals_of
 from wardledger.schemas import FLAT_LAYOUT
+from wardledger.sources.csv_files import write_csv
 from wardledger.sources.tables import FolderSource, open_source, read_tables
 from wardledger.synthetic.generator import GENERATED_LABEL
 
@@ -192,6 +195,41 @@ def test_wide_extracts_save_what_they_return(spark, small, tmp_path, job):
     assert not any(small in path for path in rows.inputFiles())
 
 
+def test_verifying_reads_billing_once_for_each_extract(spark, small, as_if_large):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        read.add(1)
+        return True
+
+    patients, billing = read_tables(spark, small, "patients", "billing")
+    watched = billing.where(counted.asNondeterministic()())
+    verify_extract(spark, {"patients": patients, "billing": watched})
+    assert read.value == 2 * billing.count()
+
+
+def test_verifying_keeps_no_totals_after_a_failure(spark, small, tmp_path):
+    (tmp_path / "bill-extract.csv").write_text("not an extract")
+    with pytest.raises(FileExistsError):
+        verify_extract(spark, small, output=str(tmp_path))
+    assert not patient_totals_of(open_source(spark, small)).storageLevel.useDisk
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_verifying_saves_the_rows_of_the_single_jobs(spark, request, tmp_path, as_if_large, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_spec(verify_extract(spark, folder, output=str(tmp_path)), verify_extract, folder)
+    write_csv(patient_billing_extract(spark, folder), str(tmp_path / "patients.csv"))
+    wide.bill_level_extract(spark, folder, output=str(tmp_path))
+
+    def rows_in(name):
+        return sorted(tuple(row.items()) for row in saved_rows(tmp_path / name))
+
+    assert rows_in("patient-extract.csv") == rows_in("patients.csv")
+    assert rows_in("bill-extract.csv") == rows_in("bills.csv")
+
+
 def test_checks_notice_lost_rows_and_a_missing_output(spark, tmp_path):
     (tmp_path / "cut.csv").write_text('patient_id,Bill_Id\n1,"two\nlines"\n')
     cut = check_saved_csv(spark, str(tmp_path / "cut.csv"), 2, ["patient_id", "bill_id"])

@@ -12,7 +12,7 @@ from tests.support import NO_BROADCAST, plan_of, settings, tuples, unordered
 from wardledger.functions.draws import Draws
 from wardledger.operators.changes import update_where
 from wardledger.operators.graphs import chain_roots, connected_components
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, with_children
 from wardledger.operators.profiling import amount_defects, missing_values
 from wardledger.operators.ranking import value_ranks
 from wardledger.operators.running import (
@@ -25,6 +25,7 @@ from wardledger.operators.running import (
 )
 from wardledger.operators.sampling import in_exact_sample
 from wardledger.operators.similarity import _signatures, close_pairs
+from wardledger.operators.skew import find_hot_keys
 from wardledger.schemas import LONG, TEXT, layout
 from wardledger.sources.literals import literal_rows
 
@@ -69,6 +70,22 @@ def test_keys_of_different_types_are_refused(skewed, names):
         lookup(skewed, names.selectExpr("int(key) AS key"), "key", row_id="id")
 
 
+def test_counts_show_the_same_hot_keys_as_a_sample(skewed):
+    counted = find_hot_keys(skewed.groupBy("key").count(), ["key"], weight="count")
+    assert counted.pieces.keys() == find_hot_keys(skewed, ["key"]).pieces.keys()
+    assert sorted(counted.pieces.values()) == [16, 32]
+
+
+@pytest.mark.parametrize("counted", [False, True])
+def test_parents_with_children_equal_the_plain_join(spark, as_if_large, skewed, names, counted):
+    odd = [(None, "no key"), (0, "hot, twice"), (2, "twice"), (-1, "alone"), (-1, "alone")]
+    parents = names.union(literal_rows(spark, odd, layout(key=LONG, name=TEXT)))
+    counts = skewed.groupBy("key").count() if counted else None
+    found = with_children(parents, skewed, "key", child_id="id", counts=counts)
+    assert "_salt" in plan_of(found)
+    assert unordered(found) == unordered(parents.join(skewed, "key", "left"))
+
+
 def test_running_values_equal_a_plain_window(as_if_large, skewed):
     found = running(
         skewed,

@@ -43,6 +43,7 @@ def lookup(
     row_id: str,
     how: JoinType = "left",
     keys_from: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key.
 
@@ -50,6 +51,7 @@ def lookup(
     larger one, the hot keys of ``rows`` are found first and salted by the column ``row_id``.
     Adaptive execution can't stand in for that: it splits no join that has an aggregate on one side.
     If ``rows`` is costly to compute, pass the table that its keys came from as ``keys_from``.
+    That may also be a count of the rows per key, with ``weight`` naming the column of counts.
     """
     keys = _names(on)
     for key in keys:
@@ -57,19 +59,33 @@ def lookup(
             raise TypeError(f"{key} needs the same type on both sides, or its hashes would differ")
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, keys, weight=weight)
     return _salted_join(rows, table, hot, row_id, how)
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str, *, child_id: str) -> DataFrame:
+def with_children(
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    *,
+    child_id: str,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """A left join from one to many: each parent beside each child, or alone if it has none.
 
     The children are the large side, so they look up their parent, and the childless parents are
     added afterwards. A plain outer join from the parents would always shuffle the children, and
     could not split a hot key.
+
+    If the ``count`` of children per key is stored already, pass it as ``counts``. It shows the hot
+    keys and the childless parents, so the children are read only once.
     """
-    paired = lookup(children, parents, key, row_id=child_id, how="inner")
-    childless = parents.join(children.select(key).distinct(), key, "anti")
+    weight = None if counts is None else "count"
+    paired = lookup(
+        children, parents, key, row_id=child_id, how="inner", keys_from=counts, weight=weight
+    )
+    keys = children.select(key).distinct() if counts is None else counts.select(key)
+    childless = parents.join(keys, key, "anti")
     return childless.unionByName(paired, allowMissingColumns=True)
 
 

@@ -55,15 +55,24 @@ class HotKeys:
         return F.expr(f"xxhash64({columns}) IN ({values})")
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], *, tasks: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, columns: Sequence[str], *, tasks: int | None = None, weight: str | None = None
+) -> HotKeys:
     """The keys, null among them, that would fill over half of a task's share of a shuffle.
 
     There are at most two per task, by default the session's shuffle partitions, whatever the size
     of the table. They are estimated from a sample, which only decides how work is split and never
-    what the result is.
+    what the result is. Rows that are counted per key already need no sample: name the column of
+    their counts as ``weight``.
     """
-    sample = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*columns).alias("key")).count()
+    if weight is None:
+        sample = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(F.xxhash64(*columns).alias("key")).count()
+    else:
+        as_sampled = F.col(weight) * _SAMPLE_FRACTION
+        # Keys that are too rare to be hot only add to the total, so they share a row with no hash.
+        frequent = F.when(as_sampled >= _MIN_SAMPLED_ROWS, F.xxhash64(*columns))
+        counts = rows.groupBy(frequent.alias("key")).agg(F.sum(as_sampled).alias("count"))
     task_share = counts.agg(F.sum("count") / (tasks or shuffle_partitions(rows))).scalar()
     hot = (
         counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
@@ -72,5 +81,9 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], *, tasks: int | None
         .collect()
     )
     # Powers of two leave only a few different counts to test a row for.
-    pieces = {key: 2 ** math.ceil(math.log2(_PIECES_PER_TASK * load)) for key, load in hot}
+    pieces = {
+        key: 2 ** math.ceil(math.log2(_PIECES_PER_TASK * load))
+        for key, load in hot
+        if key is not None
+    }
     return HotKeys(tuple(columns), pieces)

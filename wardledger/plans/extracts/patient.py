@@ -41,14 +41,18 @@ def extract_patients(
     schema: str | None = None,
     run_date: date | None = None,
     ordered: bool = True,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The extract of a schema, dated today unless ``run_date`` says otherwise.
 
     A patient without bills has null in every total, the count included. The largest balances come
-    first; turning ``ordered`` off saves that sort.
+    first; turning ``ordered`` off saves that sort. A caller that keeps the source's
+    ``patient_totals_of`` for other steps too can pass them as ``totals``.
     """
     tables = open_source(spark, source, schema)
-    joined = tables.table("patients").join(patient_totals_of(tables), "patient_id", "left")
+    if totals is None:
+        totals = patient_totals_of(tables)
+    joined = tables.table("patients").join(totals, "patient_id", "left")
     extract = as_extract(joined, tables.schema, run_date)
     return largest_balance_first(extract) if ordered else extract
 

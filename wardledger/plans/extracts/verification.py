@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from wardledger.operators.stacking import stack
 from wardledger.plans.extracts.delivery import EXTRACT_NAME
 from wardledger.plans.extracts.patient import extract_patients
 from wardledger.plans.extracts.wide import flat_bills
-from wardledger.plans.totals import bill_totals, totals_per_patient
+from wardledger.plans.totals import bill_totals, patient_totals_of, totals_per_patient
 from wardledger.schemas import BALANCE, LONG, PATIENT_EXTRACT, TEXT, layout
 from wardledger.sources import files
 from wardledger.sources.csv_files import read_csv, write_csv
@@ -61,21 +62,26 @@ def verify_extract(
     """Save the patient and the bill extract, and check their row counts and required columns.
 
     Every check gives a row, passed or not. With the default columns the patient extract fails two,
-    which is what a recipient who expects the flat layout needs to know.
+    which is what a recipient who expects the flat layout needs to know. Both extracts use the same
+    totals per patient, so billing is read once for those and once for the bills themselves.
     """
     tables = open_source(spark, source)
     folder = output or new_folder(spark, "extract")
-    extracts = {
-        "patient": extract_patients(spark, tables, run_date=run_date, ordered=False),
-        "bill": flat_bills(tables, run_date),
-    }
 
-    def checked(name: str) -> DataFrame:
+    def checked(name: str, extract: DataFrame) -> DataFrame:
         path = f"{folder}/{name}-extract.csv"
-        checks = check_saved_csv(spark, path, write_csv(extracts[name], path), required_columns)
+        checks = check_saved_csv(spark, path, write_csv(extract, path), required_columns)
         return checks.select(F.lit(name).alias("extract_name"), "*")
 
-    return stack(map(checked, extracts))
+    # Unlike a scratch table, persisted totals stay partitioned by patient for the joins.
+    totals = patient_totals_of(tables).persist(StorageLevel.DISK_ONLY)
+    try:
+        patients = extract_patients(spark, tables, run_date=run_date, ordered=False, totals=totals)
+        bill_counts = totals.selectExpr("patient_id", "num_bills AS count")
+        bills = flat_bills(tables, run_date, bill_counts=bill_counts)
+        return stack([checked("patient", patients), checked("bill", bills)])
+    finally:
+        totals.unpersist()
 
 
 def extract_csv_round_trip(

@@ -21,10 +21,15 @@ from wardledger.sources.workspace import materialize, new_folder
 _LINEAGE = ("source_schema", "extracted_date")
 
 
-def flat_bills(source: Source, run_date: date | None = None) -> DataFrame:
-    """Real data in the flat layout: each patient beside each of their bills, or else alone."""
+def flat_bills(
+    source: Source, run_date: date | None = None, *, bill_counts: DataFrame | None = None
+) -> DataFrame:
+    """Real data in the flat layout: each patient beside each of their bills, or else alone.
+
+    ``bill_counts``, a stored ``count`` of bills per ``patient_id``, saves reading billing again.
+    """
     patients, billing = source.table("patients"), source.table("billing")
-    rows = with_children(patients, billing, "patient_id", child_id="bill_id")
+    rows = with_children(patients, billing, "patient_id", child_id="bill_id", counts=bill_counts)
     printed = {
         "blood_type": F.col("blood_group"),
         "bill_id": bill_label(F.col("bill_id")),
